@@ -1,0 +1,39 @@
+"""Publish DataFrames as members of a stored table of rows.
+
+A publication writes only its own rows, as a new layer that hides the earlier rows of its members. Its cost does not
+depend on the size of the table, and millions of members do not become millions of partition folders.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.frames import last_per_key
+from shelfmark.functions.dates import LATEST
+from shelfmark.model import MEMBER
+from shelfmark.operators.uploads import Validity
+from shelfmark.sinks.tables import Table
+
+_DATES = ["from_date", "to_date", "created_date"]
+
+
+def create_store(store: Table, rows: DataFrame) -> None:
+    """Fill a new store with existing member rows, which have no validity. An existing store is left alone."""
+    store.write(rows.withColumns(dict.fromkeys(_DATES, F.lit(None).cast("date"))), version=0)
+
+
+def publish(store: Table, rows: DataFrame, validity: Validity, label: str | None = None) -> None:
+    """Replace whole members by the rows, under their own ``member_id`` or under the label; 'latest' means today."""
+    if label is not None:
+        rows = rows.withColumn("member_id", F.lit(f"{validity.today:%Y%m%d}" if label == LATEST else label))
+    store.write(rows.withColumns(validity.columns()))
+
+
+def stored_rows(store: Table) -> DataFrame:
+    """The rows of every member as last published."""
+    return store.merged(MEMBER)
+
+
+def stored_members(store: Table) -> DataFrame:
+    """Every member of the store with its number of rows and its validity."""
+    layers = store.history().groupBy(*MEMBER, "version", *_DATES).agg(F.count("*").alias("row_count"))
+    return last_per_key(layers, MEMBER, "version").select(*MEMBER, "row_count", *_DATES)
