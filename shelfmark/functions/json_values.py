@@ -15,11 +15,10 @@ def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object.
 
     ``from_json`` alone overlooks whatever follows the first value and recovers from errors inside fields. Reading
-    the text as the sole element of an array, with no fields to fill, checks all of it at the speed of a skip.
+    the text as the first of two elements of an array, with no fields to fill, checks all of it at the speed of a skip.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", _STRICT)
-    is_braced = text.rlike(r"(?s)\A\s*\{.*\}\s*\z")
-    return F.coalesce(is_braced & (F.array_size(elements) == 1), F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>", _STRICT)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.array_size(elements) == 2), F.lit(False))
 
 
 def parse_object(text: Column, schema: DataType | str) -> Column:

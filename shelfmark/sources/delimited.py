@@ -105,6 +105,7 @@ def cells(opened: DataFrame) -> DataFrame:
     return (
         records(padded)
         .where("not is_malformed")
+        .withColumn("record_no", F.col("record_no") - 1)
         .select(*kept, "record_no", F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"))
         .withColumns({"column_name": F.col("cell.header"), "value": empty_to_null("cell.fields")})
         .where(F.col("column_name").isNotNull())

@@ -1,6 +1,6 @@
 """JSON-lines files held in a ``file_bytes`` column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
@@ -9,6 +9,13 @@ from shelfmark.functions.json_values import is_object, parse_object, typed_value
 from shelfmark.model import Result
 
 
+def _split_lines(content: Column) -> Column:
+    """The lines of a file, with null for one that is no UTF-8. Latin-1 carries the bytes of such files unchanged."""
+    text, raw_lines = content.cast("string"), F.split(F.decode(content, "ISO-8859-1"), "\n")
+    checked = F.transform(raw_lines, lambda line: F.try_validate_utf8(F.encode(line, "ISO-8859-1").cast("string")))
+    return F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(checked)
+
+
 def parse_json_lines(files: DataFrame, schema: StructType) -> Result:
     """Typed rows with their ``line_no``, and the non-empty lines that are no JSON object.
 
@@ -16,8 +23,8 @@ def parse_json_lines(files: DataFrame, schema: StructType) -> Result:
     """
     carried = [name for name in files.columns if name != "file_bytes"]
     line, parsed = F.col("line"), F.col("_object")
-    lines = files.select(*carried, F.posexplode(F.split(F.col("file_bytes").cast("string"), "\n")).alias("_at", "line"))
-    lines = lines.select(*carried, (F.col("_at").cast("bigint") + 1).alias("line_no"), line).where(line != "")
+    numbered = files.select(*carried, F.posexplode(_split_lines(F.col("file_bytes"))).alias("line_no", "line"))
+    lines = numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1).where(~line.eqNullSafe(""))
 
     untyped = StructType([StructField(name, VariantType()) for name in schema.names])
     objects = with_computed(lines, _object=parse_object(line, untyped)).where(parsed.isNotNull())

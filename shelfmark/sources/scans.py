@@ -13,7 +13,15 @@ from shelfmark.functions.filters import Filters, narrow
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _READ_OPTIONS = {
-    "csv": {"header": "true", "escape": '"', "multiLine": "true", "inferSchema": "true", "enforceSchema": "false"},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "inferSchema": "true",
+        "enforceSchema": "false",
+        # An empty field is null anyway. Under the default of this option a quoted empty text would be null too.
+        "nullValue": "\uffff",
+    },
     "json": {},
     "parquet": {"mergeSchema": "true"},
 }
