@@ -56,9 +56,15 @@ def _pick_per_key(frame: DataFrame, keys: Sequence[str], pick: Callable, order:
 
 
 def head_per_key(frame: DataFrame, keys: Sequence[str], order: str, limit: int | None) -> DataFrame:
-    """The first ``limit`` rows of each key, or all for ``None``. Spark applies the limit before the shuffle too."""
+    """The first ``limit`` rows of each key, or all for ``None``.
+
+    Spark applies a small limit before the shuffle too. For a larger one the rows are counted in slices instead.
+    """
     if limit is None:
         return frame
+    if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        counted = with_preceding(frame, keys, [order], F.sum, _before=F.lit(1))
+        return counted.where(F.coalesce("_before", F.lit(0)) < limit).drop("_before")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
     return frame.withColumn("_position", position).where(F.col("_position") <= limit).drop("_position")
 

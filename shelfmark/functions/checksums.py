@@ -61,8 +61,13 @@ def chunk_hashes(content: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
     if chunk_bytes < 1:
         raise ValueError("A chunk must hold at least one byte.")
     size = F.lit(chunk_bytes)
-    starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), size)
-    return F.transform(starts, lambda start: F.sha2(F.substring(content, start, size), 256))
+
+    def hashes(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), size)
+        return F.transform(starts, lambda start: F.sha2(F.substring(whole, start, size), 256))
+
+    # Every read of a binary column copies it. Bound to a variable, the content is copied once and not per chunk.
+    return F.transform(F.array(content), hashes)[0]
 
 
 def token_of_chunks(hashes: Column) -> Column:

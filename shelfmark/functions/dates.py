@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 LATEST = "latest"
 
-_SEPARATORS = "[ :T-]"
+_SEPARATORS = " :T-"
 _TIME_DIGITS = "(?!0000)[0-9]{8}(?:[0-9]{4}(?:[0-9]{2})?)?"
 _MIDNIGHT, _END_OF_DAY = "000000$", "235959"
 _BEFORE_ALL_TIMES, _AFTER_ALL_TIMES = "0", "9" * 14
@@ -37,9 +37,15 @@ def parse_date(text: Column) -> Column:
     return F.coalesce(*readings)
 
 
+def _without_separators(text: Column | str) -> Column:
+    for separator in _SEPARATORS:
+        text = F.replace(text, F.lit(separator))
+    return text
+
+
 def _digits(text: Column | str) -> Column:
-    bare = F.regexp_replace(text, _SEPARATORS, "")
-    return F.rpad(F.regexp_substr(bare, F.lit(rf"\A{_TIME_DIGITS}\z")), 14, "0")
+    bare = _without_separators(text)
+    return F.when(bare.rlike(rf"\A{_TIME_DIGITS}\z"), F.rpad(bare, 14, "0"))
 
 
 def time_of(text: Column | str) -> Column:
@@ -49,7 +55,7 @@ def time_of(text: Column | str) -> Column:
 
 def stamp_of(text: Column | str) -> Column:
     """The stamp that a member identifier or a bound spells; null for labels and impossible dates."""
-    return F.when(time_of(text).isNotNull(), _digits(text))
+    return F.when(time_of(text).isNotNull(), F.rpad(_without_separators(text), 14, "0"))
 
 
 def stamp_text(stamp: Column | str) -> Column:
@@ -108,17 +114,19 @@ class DateRange:
 
     def contains(self, member_id: Column | str) -> Column:
         """Whether the member's time lies in the range."""
-        return F.coalesce(stamp_of(member_id), F.lit("")).between(self.low, self.high)
+        return self.may_contain(member_id) & time_of(member_id).isNotNull() if self.low else F.lit(True)
 
     def may_contain(self, member_id: Column | str) -> Column:
         """A cheap superset of ``contains`` that parses no dates, for pruning large tables at the scan."""
-        return F.rpad(F.regexp_replace(member_id, "[^0-9]", ""), 14, "0").between(self.low, self.high)
+        if not self.low:
+            return F.lit(True)
+        return F.rpad(_without_separators(member_id), 14, "0").between(self.low, self.high)
 
 
 def _bound(side: str) -> str:
     if not side:
         return ""
-    digits = re.sub(_SEPARATORS, "", side)
+    digits = re.sub(f"[{_SEPARATORS}]", "", side)
     if not re.fullmatch(_TIME_DIGITS, digits):
         raise ValueError(f"{side!r} is no date or time.")
     stamp = digits.ljust(14, "0")

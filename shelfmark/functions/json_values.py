@@ -6,7 +6,12 @@ from pyspark.sql.types import DataType
 
 from shelfmark.functions.types import FRACTIONAL_TYPES, WHOLE_TYPES, from_text, name_of_type
 
-STRING, NUMBER, BOOLEAN, ARRAY, OBJECT = "STRING", "NUMBER", "BOOLEAN", "ARRAY", "OBJECT"
+# The JSON kinds, each as the set of what ``kind_of`` gives for it. Combine them with '|'.
+STRING = frozenset({"STR"})
+NUMBER = frozenset({"BIG", "DEC", "DOU"})
+BOOLEAN = frozenset({"BOO"})
+ARRAY = frozenset({"ARR"})
+OBJECT = frozenset({"OBJ"})
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -27,9 +32,13 @@ def parse_object(text: Column, schema: DataType | str) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The JSON kind of a variant: one of this module's constants, or 'VOID' for JSON null."""
-    spark_kind = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
-    return F.regexp_replace(spark_kind, "BIGINT|DECIMAL|DOUBLE", NUMBER)
+    """The first three letters of a variant's type, which tell its JSON kind."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def is_one_of(kind: Column, kinds: frozenset[str]) -> Column:
+    """Whether what ``kind_of`` gave is among the kinds. JSON null is of no kind."""
+    return kind.isin(sorted(kinds))
 
 
 def text_of(value: Column) -> Column:
@@ -43,9 +52,9 @@ def typed_value(value: Column, data_type: DataType) -> Column:
     """Read a variant as a type if it is of the JSON kind that the type calls for and fits it; otherwise null."""
     name, kind = name_of_type(data_type), kind_of(value)
     if name in WHOLE_TYPES:
-        return F.when(kind == NUMBER, from_text(text_of(value), data_type))
+        return F.when(is_one_of(kind, NUMBER), from_text(text_of(value), data_type))
     if name in FRACTIONAL_TYPES:
-        return F.when(kind == NUMBER, value.try_cast(data_type))
+        return F.when(is_one_of(kind, NUMBER), value.try_cast(data_type))
     if name == "Boolean":
-        return F.when(kind == BOOLEAN, value.try_cast(data_type))
-    return F.when(kind == STRING, from_text(value.try_cast("string"), data_type))
+        return F.when(is_one_of(kind, BOOLEAN), value.try_cast(data_type))
+    return F.when(is_one_of(kind, STRING), from_text(value.try_cast("string"), data_type))

@@ -34,7 +34,12 @@ def is_empty(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters: 'abc-DEF 3d' becomes 'Abc-Def 3D'."""
     runs = F.regexp_extract_all(fold_case(text), F.lit("[a-z]+|[^a-z]+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.when(run.rlike("^[a-z]"), F.initcap(run)).otherwise(run)), "")
+    return F.array_join(F.transform(runs, _capitalise), "")
+
+
+def _capitalise(run: Column) -> Column:
+    initial = F.translate(F.substring(run, 1, 1), string.ascii_lowercase, string.ascii_uppercase)
+    return F.overlay(run, initial, 1)
 
 
 def to_identifier(text: Column | str) -> Column:

@@ -85,22 +85,39 @@ def as_named_type(text: Column, name: str) -> Column:
     return _convert(text, name, SPARK_TYPES[name])
 
 
-def fits(text: Column, name: str) -> Column:
-    """Whether text is a value of the named type. Only whole numbers have a range."""
-    if name in FRACTIONAL_TYPES:
-        return _has_shape(text, name)
-    return as_named_type(text, name).isNotNull()
+def _bits(*names: str) -> int:
+    return sum(1 << list(SPARK_TYPES).index(name) for name in names)
 
 
-def fits_declared(text: Column, name: Column) -> Column:
-    """``fits`` for a type name that differs from row to row."""
-    verdict = F.when(name.isin(FRACTIONAL_TYPES), fits(text, "Double"))
-    for checked in (*WHOLE_TYPES, "Boolean", "Date", "Timestamp"):
-        verdict = verdict.when(name == checked, fits(text, checked))
-    return verdict.otherwise(True)
+def fitting_types(text: Column) -> Column:
+    """The set of types that text fits, as a bit mask; null for null. Only whole numbers have a range.
 
+    There are few different masks, so values can be counted by mask before it is known which type they should have.
+    """
 
-def narrowest_type(text: Column) -> Column:
-    """Aggregate: the first of ``INFERRED_TYPES`` that all non-null texts fit; 'String' if none does or all are null."""
-    candidates = (F.when(F.bool_and(F.when(text.isNotNull(), fits(text, name))), name) for name in INFERRED_TYPES)
-    return F.coalesce(*candidates, F.lit("String"))
+    def mask(*names: str) -> int:
+        return _bits("String", "Binary", *names)
+
+    number = text.try_cast("bigint")
+    whole = F.when(number.isNull(), mask(*FRACTIONAL_TYPES))
+    for count, bits in ((4, 8), (3, 16), (2, 32), (1, 64)):
+        is_in_range = number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
+        whole = whole.when(is_in_range, mask(*FRACTIONAL_TYPES, *WHOLE_TYPES[:count]))
+    return (
+        F.when(_has_shape(text, "Long"), whole)
+        .when(_has_shape(text, "Double"), mask(*FRACTIONAL_TYPES))
+        .when(as_named_type(text, "Date").isNotNull(), mask("Date"))
+        .when(as_named_type(text, "Timestamp").isNotNull(), mask("Timestamp"))
+        .when(_has_shape(text, "Boolean"), mask("Boolean"))
+        .when(text.isNotNull(), mask())
+    )
+
+
+def includes(types: Column, name: Column) -> Column:
+    """Whether a mask of ``fitting_types`` has the type of that name."""
+    return F.bit_get(types, F.array_position(F.lit(list(SPARK_TYPES)), name).cast("int") - 1) == 1
+
+
+def narrowest_type(types: Column) -> Column:
+    """The first of ``INFERRED_TYPES`` in a mask of ``fitting_types``; 'String' if there is none or no mask."""
+    return F.coalesce(*(F.when(types.bitwiseAND(_bits(name)) > 0, name) for name in INFERRED_TYPES), F.lit("String"))

@@ -125,6 +125,7 @@ def download(
 
 def transfer(plan: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Write the files whose planned ``outcome`` is 'written'; one that cannot be written becomes 'failed'."""
+    plan = materialize(plan)
     wanted = plan.where(F.col("outcome") == "written").select("file_id", "target_path")
     errors = write_files(files.select("file_id", "file_bytes").join(wanted, "file_id"), folder)
     error = F.when(F.col("outcome") == "failed", F.concat(F.lit("checksum "), "verdict")).otherwise(F.col("write_error"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import union_all
+from shelfmark.frames import lookup, union_all
 from shelfmark.sinks.tables import Table
 from shelfmark.workspace import materialize, new_folder
 
@@ -34,7 +34,8 @@ def spread(starts: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFram
     while not frontier.isEmpty():
         steps = [frontier]
         for _ in range(_HOPS_PER_JOB):
-            steps.append(best(steps[-1].join(links, "node").selectExpr("origin", "target as node", "hops + 1 as hops")))
+            followed = lookup(links, steps[-1], ["node"], "inner")
+            steps.append(best(followed.selectExpr("origin", "target as node", "hops + 1 as hops")))
         depth += _HOPS_PER_JOB
         found = best(union_all(steps[1:])).join(reached.history().select(*keys), list(keys), "left_anti")
         frontier = reached.write(found).where(F.col("hops") == depth)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import last_per_key, union_all
+from shelfmark.frames import last_per_key, lookup, union_all
 from shelfmark.functions.json_values import ARRAY, OBJECT
 from shelfmark.functions.text import fold_case, is_empty
 from shelfmark.model import ATTRIBUTE, DATASET, Result
@@ -169,8 +169,8 @@ def trace_to_origins(dependencies: DataFrame, entity_type: str) -> DataFrame:
     """For every attribute of that type of entity (``start``), the ``origin``s that feed it and depend on nothing."""
     upward = materialize(dependencies.where("source != target").selectExpr("target as source", "source as target"))
     starts = upward.where(F.col("source.type") == entity_type).selectExpr("source as origin", "source as node")
-    dependents = upward.select(F.col("source").alias("node"))
-    ends = spread(starts, upward, ["origin", "node"]).join(dependents, "node", "left_anti")
+    dependents = upward.select(F.col("source").alias("node")).distinct()
+    ends = lookup(spread(starts, upward, ["origin", "node"]), dependents, ["node"], "left_anti")
     return ends.selectExpr("origin as start", "node as origin", "hops")
 
 
@@ -180,8 +180,8 @@ def _catalog_end(value: Column) -> Column:
 
 
 _LINEAGE_FIELDS = {
-    "source": FieldType((OBJECT,), lambda entry: _catalog_end(entry["value"])),
-    "targets": FieldType((ARRAY,), lambda entry: F.transform(elements(entry), _catalog_end)),
+    "source": FieldType(OBJECT, lambda entry: _catalog_end(entry["value"])),
+    "targets": FieldType(ARRAY, lambda entry: F.transform(elements(entry), _catalog_end)),
 }
 
 

@@ -18,7 +18,7 @@ EXPRESSION = [*DATASET, "dt_str"]
 SIZES = ["member_count", "file_count", "total_bytes"]
 
 # One name or an array of names. A name is never split, because a member's label may hold commas.
-_NAMES = FieldType((STRING, NUMBER, ARRAY), lambda entry: F.transform(elements(entry), text_of))
+_NAMES = FieldType(STRING | NUMBER | ARRAY, lambda entry: F.transform(elements(entry), text_of))
 
 
 def latest_members(members: DataFrame) -> DataFrame:
@@ -106,8 +106,8 @@ def resolve_requests(requests: DataFrame, members: DataFrame) -> Result:
         .where("stamp between low and high")
     )
     selected = materialize(union_all([_single_members(requests, members), in_range]).select("request_id", *MEMBER))
-    unanswered = requests.join(selected, "request_id", "left_anti").withColumn("reason", F.lit("no_members"))
-    return Result(selected, unanswered)
+    unanswered = requests.join(selected.select("request_id").distinct(), "request_id", "left_anti")
+    return Result(selected, unanswered.withColumn("reason", F.lit("no_members")))
 
 
 def size_selections(selections: DataFrame, members: DataFrame, files: DataFrame) -> DataFrame:

@@ -33,8 +33,11 @@ def subscribed(datasets: DataFrame) -> DataFrame:
 
 
 def choose_members(datasets: DataFrame, members: DataFrame, expression: str) -> Result:
-    """The members that the expression selects in the subscribed datasets, and the datasets that give none."""
-    chosen = select_members(members, expression).join(subscribed(datasets), DATASET, "left_semi")
+    """The members that the expression selects in the subscribed datasets, and the datasets that give none.
+
+    The choice is stored, so Spark knows its true size when it decides whether the data has to be shuffled to it.
+    """
+    chosen = materialize(select_members(members, expression).join(subscribed(datasets), DATASET, "left_semi"))
     reason = F.when(F.col("status") == SUBSCRIBED, "no_members").otherwise("not_subscribed")
     served = chosen.select(DATASET).distinct()
     return Result(chosen, datasets.join(served, DATASET, "left_anti").select(*DATASET, reason.alias("reason")))
@@ -49,7 +52,10 @@ def rows_of(
 ) -> DataFrame:
     """The rows of the members chosen by the expression. Filters, columns and the range all apply at the scan."""
     scanned = narrow(rows.where(may_be_selected(expression)), columns, filters, keep=MEMBER)
-    return lookup(scanned, chosen, MEMBER, "left_semi")
+    # As in ``lookup``, a packed key lets a hot member be split. The plain member_id lets the join prune partitions.
+    wanted = chosen.select(F.struct(*DATASET).alias("_dataset"), F.col("member_id").alias("_member"))
+    is_wanted = (F.struct(*DATASET) == F.col("_dataset")) & (F.col("member_id") == F.col("_member"))
+    return scanned.join(wanted, is_wanted, "left_semi")
 
 
 def candidate_files(
@@ -81,6 +87,6 @@ def sound_files(files: DataFrame, chosen: DataFrame, datasets: DataFrame) -> Res
 
 def bytes_at(files: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every file at any of the addresses, once and exactly as stored."""
-    return files.join(addresses.select(ADDRESS), ADDRESS, "left_semi").select(
+    return lookup(files, addresses.select(ADDRESS).distinct(), ADDRESS, "left_semi").select(
         "file_id", *ADDRESS, "file_name", F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"
     )

@@ -30,7 +30,7 @@ def _element_rows(calls: DataFrame) -> DataFrame:
 
 def load_elements(calls: DataFrame) -> changes.Registration:
     """Map spreadsheet rows or JSON to data elements, dropping all other fields."""
-    report = _element_rows(calls)
+    report = materialize(_element_rows(calls))
     table = changes.entities(report.where(changes.is_accepted()))
     return changes.Registration(report, table, changes.rejected(report, ["report_id", "element_id"]))
 

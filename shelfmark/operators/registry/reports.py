@@ -7,6 +7,7 @@ from shelfmark.functions.text import is_empty, names_where, yes_or_no
 from shelfmark.model import Result
 from shelfmark.operators.registry import changes
 from shelfmark.sources.calls import ANSWER, DOCUMENT, TEXT, TIDY, given, read_fields, unreadable
+from shelfmark.workspace import materialize
 
 _TEXT_FIELDS = {
     **dict.fromkeys(["title", "description", "business_domain", "lob", "sub_lob"], TIDY),
@@ -51,7 +52,7 @@ def _with_answers(reports: DataFrame) -> DataFrame:
 
 def load_reports(calls: DataFrame) -> changes.Registration:
     """Map spreadsheet rows to reports with nested nodes, and tell the complete from those with ``missing_fields``."""
-    report = _with_answers(_report_rows(calls))
+    report = materialize(_with_answers(_report_rows(calls)))
     table = changes.entities(report.where(changes.is_accepted())).drop("missing_fields")
     return changes.Registration(report, table, changes.rejected(report, ["report_id", "missing_fields"]))
 

@@ -80,7 +80,7 @@ def infer_attributes(files: DataFrame, delimiter: str | None = ",") -> DataFrame
     first_place = F.when(F.col("record_no") == 0, F.col("file_id"))
     return cells.groupBy(*DATASET, F.col("column_name").alias("attribute_id")).agg(
         F.min_by("position", first_place).alias("attribute_index"),
-        types.narrowest_type(F.col("value")).alias("data_type"),
+        types.narrowest_type(F.bit_and(types.fitting_types(F.col("value")))).alias("data_type"),
         F.count("value").alias("value_count"),
     )
 
@@ -116,25 +116,30 @@ def schema_violations(files: DataFrame, attributes: DataFrame, datasets: DataFra
         .where(F.col("type_name").isNotNull())
     )
     audited = files.select(*DATASET, "file_bytes").join(strict, DATASET, "left_semi")
-    cells = delimited.cells(delimited.open_files(audited)).withColumnRenamed("column_name", "attribute_id")
-    bad_value = F.when(~types.fits_declared(F.col("value"), F.col("type_name")), F.col("value"))
-    # Counting per offending value first leaves only hash aggregation for the bulk of the cells, which are sound.
-    findings = (
-        cells.join(declared, ATTRIBUTE)
-        .groupBy(*ATTRIBUTE, bad_value.alias("bad_value"))
-        .agg(F.count_if(F.col("record_no") == 0).alias("headers"), F.count("value").alias("values"))
+    # The cells are reduced to a few rows per column, one for each set of fitting types, before they meet any join.
+    value_classes = (
+        delimited.cells(delimited.open_files(audited))
+        .groupBy(*DATASET, F.col("column_name").alias("attribute_id"), types.fitting_types(F.col("value")).alias("fits"))
+        .agg(
+            F.count_if(F.col("record_no") == 0).alias("headers"),
+            F.count("value").alias("values"),
+            F.min("value").alias("least"),
+        )
+    )
+    is_bad = ~types.includes(F.col("fits"), F.col("type_name"))
+    file_counts = files.groupBy(DATASET).agg(F.count("*").alias("files"))
+    return (
+        lookup(declared, file_counts, DATASET)
+        .join(value_classes, ATTRIBUTE, "left")
+        .fillna(0, ["files", "headers", "values"])
         .groupBy(ATTRIBUTE)
         .agg(
-            F.sum("headers").alias("files_having"),
+            (F.max("files") - F.sum("headers")).alias("files_lacking"),
             F.sum("values").alias("checked_values"),
-            F.sum(F.when(F.col("bad_value").isNotNull(), F.col("values"))).alias("bad_values"),
-            F.min("bad_value").alias("example_value"),
+            F.sum(F.when(is_bad, F.col("values")).otherwise(0)).alias("bad_values"),
+            F.min(F.when(is_bad, F.col("least"))).alias("example_value"),
         )
     )
-    file_counts = files.groupBy(DATASET).agg(F.count("*").alias("file_count"))
-    report = lookup(declared.join(findings, ATTRIBUTE, "left"), file_counts, DATASET).fillna(0)
-    files_lacking = (F.col("file_count") - F.col("files_having")).alias("files_lacking")
-    return report.select(*ATTRIBUTE, files_lacking, "checked_values", "bad_values", "example_value")
 
 
 def check_union(files: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import first_per_key, union_all
+from shelfmark.frames import first_per_key, lookup, union_all
 from shelfmark.functions.names import Layout, local_path
 from shelfmark.model import ADDRESS, DATASET
 from shelfmark.operators.downloads import transfer
 from shelfmark.operators.integrity import verify
 from shelfmark.operators.trees import hashed, standard_files
 from shelfmark.operators.uploads import address_named_files, settle_addresses
-from shelfmark.workspace import materialize
 
 
 def local_state(files: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def plan_sync_upload(files: DataFrame, remote: DataFrame, datasets: DataFrame) -
     Files that cannot be uploaded stay in the plan with their ``reason``.
     """
     held = remote.select(*ADDRESS, F.col("token").alias("remote_token"))
-    compared = address_named_files(files, datasets).join(held, ADDRESS, "left")
+    compared = lookup(address_named_files(files, datasets), held, ADDRESS)
     return settle_addresses(compared.where("reason is not null or not token <=> remote_token"))
 
 
@@ -43,7 +42,7 @@ def sync_download(
     plan = behind.join(verdicts, ADDRESS, "left").select(
         *ADDRESS, "file_id", local_path(layout).alias("target_path"), outcome.alias("outcome"), "verdict"
     )
-    return transfer(materialize(plan), main_files, folder)
+    return transfer(plan, main_files, folder)
 
 
 def audit(local: DataFrame, remote: DataFrame) -> DataFrame:

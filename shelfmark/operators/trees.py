@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import union_all, with_computed
@@ -16,7 +16,7 @@ STATE_SCHEMA = "file_path string, mtime timestamp, token string"
 _VERSION = ["file_path", "mtime"]
 
 
-def _greatest_scan(scans: DataFrame):
+def _greatest_scan(scans: DataFrame) -> Column:
     return scans.agg(F.max("scan_no")).scalar()
 
 
@@ -68,7 +68,7 @@ def refresh_state(
 
     ``load`` adds ``file_bytes`` to a table of such paths; by default the bytes come from ``files``.
     """
-    versions = files.select(_VERSION)
+    versions = files.select(_VERSION).distinct()
     changed = materialize(versions.join(previous, _VERSION, "left_anti"))
     contents = load(changed) if load else files.join(changed.select("file_path"), "file_path", "left_semi")
     parts = [
@@ -83,11 +83,10 @@ def detect_changes(scans: DataFrame, tree_name: str) -> DataFrame:
 
     Every file is counted in its own scan and, as the earlier state, in the next one. No bytes are read.
     """
-    successors = scans.select("scan_no").distinct()
-    successors = successors.withColumn("next_no", F.lead("scan_no").over(Window.orderBy("scan_no")))
-    files = standard_files(scans.where(F.col("tree_name") == tree_name).select("scan_no", *_VERSION))
+    scan_numbers = scans.agg(F.sort_array(F.collect_set("scan_no"))).scalar()
     compared = (
-        files.join(successors, "scan_no")
+        standard_files(scans.where(F.col("tree_name") == tree_name).select("scan_no", *_VERSION))
+        .withColumn("next_no", F.get(scan_numbers, F.array_position(scan_numbers, F.col("scan_no")).cast("int")))
         .selectExpr(*DATASET, "file_path", "stack(2, scan_no, mtime, null, next_no, null, mtime) as (scan_no, new, old)")
         .where(F.col("scan_no").isNotNull())
         .groupBy("scan_no", *DATASET, "file_path")

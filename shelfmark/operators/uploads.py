@@ -13,7 +13,7 @@ from shelfmark.frames import lookup, with_group_values
 from shelfmark.functions.checksums import digest_header
 from shelfmark.functions.names import RAW, base_name, is_known_format
 from shelfmark.functions.text import fold_case
-from shelfmark.functions.types import fits_declared
+from shelfmark.functions.types import fitting_types, includes, type_name
 from shelfmark.model import ADDRESS, DATASET, Result
 from shelfmark.operators.schemas import declared_columns
 from shelfmark.operators.trees import hashed, standard_files, with_address
@@ -62,7 +62,7 @@ def settle_addresses(candidates: DataFrame) -> DataFrame:
     path = F.col("file_path")
     ranked = with_group_values(materialize(candidates), ADDRESS, winner=F.max(F.when(F.col("reason").isNull(), path)))
     outcome = F.coalesce("reason", F.when(path == F.col("winner"), "uploaded").otherwise("replaced"))
-    return ranked.withColumn("outcome", outcome).drop("winner")
+    return materialize(ranked.withColumn("outcome", outcome).drop("winner"))
 
 
 def plan_named_uploads(files: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def plan_folder_uploads(files: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def attach_bytes(chosen: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``file_bytes`` to a table with one row per ``file_path``, however often ``files`` repeats the path."""
-    return files.select("file_path", "file_bytes").join(chosen, "file_path").dropDuplicates(["file_path"])
+    return lookup(files.select("file_path", "file_bytes"), chosen, ["file_path"], "inner").dropDuplicates(["file_path"])
 
 
 def store_uploads(store: Table, plan: DataFrame, files: DataFrame, validity: Validity) -> None:
@@ -115,17 +115,23 @@ def check_against_schemas(files: DataFrame, datasets: DataFrame, attributes: Dat
     The ``outcome`` is 'unchecked' (raw data), 'no_schema', 'bad_header', 'bad_record', 'bad_value' or 'accepted'.
     """
     uploads = standard_files(files.select("file_path", "file_bytes")).where(F.col("file_format") == "csv")
-    declared = lookup(_with_dataset(uploads, datasets, "inner"), declared_columns(attributes), DATASET)
-    has_schema = F.coalesce(F.forall("columns.type_name", F.isnotnull), F.lit(False))
-    unread = F.when(F.coalesce("is_raw_data", F.lit(True)), "unchecked").when(~has_schema, "no_schema")
-    opened = delimited.open_files(declared.withColumn("file_bytes", F.when(unread.isNull(), F.col("file_bytes"))))
-
-    has_header = F.col("header").eqNullSafe(F.col("columns.attribute_id"))
-    opened = opened.withColumn("verdict", F.coalesce(unread, F.when(~has_header, "bad_header")))
+    usable = attributes.groupBy(DATASET).agg(F.bool_and(type_name("data_type").isNotNull()).alias("has_schema"))
+    unread = F.when(F.coalesce("is_raw_data", F.lit(True)), "unchecked").when(
+        ~F.col("has_schema").eqNullSafe(True), "no_schema"
+    )
+    policies = datasets.join(usable, DATASET, "left").select(*DATASET, unread.alias("verdict"))
+    content = F.when(F.col("verdict").isNull(), F.col("file_bytes"))
+    opened = delimited.open_files(lookup(uploads, materialize(policies), DATASET, "inner").withColumn("file_bytes", content))
+
+    # A file meets its dataset's columns only if it has as many, so a very wide schema is not copied to every file.
+    declared = declared_columns(attributes).withColumn("width", F.array_size("columns"))
+    opened = lookup(opened.withColumn("width", F.array_size("header")), declared, [*DATASET, "width"])
+    has_header = F.coalesce(F.col("header") == F.col("columns.attribute_id"), F.lit(False))
+    opened = opened.withColumn("verdict", F.coalesce("verdict", F.when(~has_header, "bad_header")))
     records = delimited.records(opened.withColumn("lines", F.when(has_header, F.col("lines"))), keep_empty=True)
 
     def offence(value: Column, column: Column) -> Column:
-        is_bad = (value != "") & ~fits_declared(value, column["type_name"])
+        is_bad = (value != "") & ~includes(fitting_types(value), column["type_name"])
         return F.when(is_bad, F.struct("record_no", column["attribute_id"].alias("column"), value.alias("value")))
 
     first_offence = F.get(F.array_compact(F.zip_with("fields", "columns", offence)), 0)
@@ -135,11 +141,11 @@ def check_against_schemas(files: DataFrame, datasets: DataFrame, attributes: Dat
     )
     is_malformed = F.col("malformed_no").isNotNull()
     shown = F.when(~is_malformed, F.col("offence"))
-    content = F.when(is_malformed, "bad_record").when(shown.isNotNull(), "bad_value").otherwise("accepted")
+    finding = F.when(is_malformed, "bad_record").when(shown.isNotNull(), "bad_value").otherwise("accepted")
     return faults.select(
         "file_path",
         *DATASET,
-        F.coalesce("verdict", content).alias("outcome"),
+        F.coalesce("verdict", finding).alias("outcome"),
         F.coalesce("malformed_no", shown["record_no"]).alias("record_no"),
         shown["column"].alias("bad_column"),
         shown["value"].alias("bad_value"),

@@ -20,11 +20,12 @@ from shelfmark.operators.trees import last_scan
 from shelfmark.operators.uploads import Validity
 from shelfmark.plans import BUSINESS_DATE, MIRROR, OUTBOX
 from shelfmark.sinks.exports import EXPORT_FORMATS, export, finite_or_null
-from shelfmark.sinks.tables import Output, concurrently
+from shelfmark.sinks.tables import Output
 from shelfmark.sources.change_feed import remote_state
 from shelfmark.sources.scans import scan
 from shelfmark.streaming.batches import await_all
 from shelfmark.streaming.sync import ContinuousUpload
+from shelfmark.workspace import concurrently
 
 DOWNLOAD_FOLDER = "files"
 UPLOAD_STORE = "stored_files"
@@ -143,8 +144,7 @@ def sync_continuous(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Follow the mirror's scans as a stream and upload what each changes. A rerun goes on where the last one ended."""
     catalog = Catalog(spark, data_dir)
     upload = ContinuousUpload(remote_state(catalog.table("change_pages")), Output(spark, output_dir))
-    await_all(upload.follow_scans(catalog.stream("local_files").where(F.col("tree_name") == MIRROR)))
-    upload.close_scan()
+    await_all(upload.follow_scans(catalog.stream("local_files").where(F.col("tree_name") == MIRROR), whole_scans=True))
     return upload.transfer_log()
 
 

@@ -9,7 +9,7 @@ from shelfmark.sinks.tables import Output
 from shelfmark.sources.calls import select_calls
 from shelfmark.streaming.batches import await_all
 from shelfmark.streaming.vectors import current_documents, upsert_documents
-from shelfmark.workspace import materialize
+from shelfmark.workspace import concurrently, materialize
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +20,10 @@ def _documents(requests: DataFrame) -> DataFrame:
     return materialize(stored_documents(requests).rows)
 
 
-def _queries_and_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _queries_and_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     requests = _requests(spark, data_dir)
-    return search.single_base_queries(select_calls(requests, "search")), _documents(requests)
+    searches = select_calls(requests, "search")
+    return concurrently(spark, [lambda: search.single_base_queries(searches), lambda: _documents(requests)])
 
 
 def vector_index_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,16 @@ Nothing is overwritten or deleted, so a table can be read while it is written. A
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.frames import lookup
 from shelfmark.model import Result
-from shelfmark.workspace import new_folder
-
-
-def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+from shelfmark.workspace import concurrently, new_folder
 
 
 class Table:
@@ -55,10 +44,13 @@ class Table:
         self._schema = rows.schema
         return self._read([versions[version]]).drop("version")
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last version, or of the last one below ``before``."""
-        folders = [folder for version, folder in self.versions().items() if before is None or version < before]
-        return self._read(folders[-1:]).drop("version")
+    def version(self, number: int) -> DataFrame:
+        """The rows of one version."""
+        return self._read([folder for version, folder in self.versions().items() if version == number]).drop("version")
+
+    def latest(self) -> DataFrame:
+        """The rows of the last version."""
+        return self._read(list(self.versions().values())[-1:]).drop("version")
 
     def history(self) -> DataFrame:
         """The rows of all versions, with a ``version`` column."""

@@ -4,6 +4,7 @@ Field names ignore case, spaces and underscores, and some have spreadsheet heade
 values of the wrong JSON kind count as absent; of two spellings, the first present one counts.
 """
 
+import string
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -13,8 +14,18 @@ from pyspark.sql import functions as F
 from shelfmark.frames import with_computed
 from shelfmark.functions.dates import parse_date
 from shelfmark.functions.filters import column_named
-from shelfmark.functions.json_values import ARRAY, BOOLEAN, NUMBER, OBJECT, STRING, kind_of, parse_object, text_of
-from shelfmark.functions.text import empty_to_null, fold_case, split_list, tidy, to_flag
+from shelfmark.functions.json_values import (
+    ARRAY,
+    BOOLEAN,
+    NUMBER,
+    OBJECT,
+    STRING,
+    is_one_of,
+    kind_of,
+    parse_object,
+    text_of,
+)
+from shelfmark.functions.text import empty_to_null, split_list, tidy, to_flag
 from shelfmark.functions.types import literal_map
 
 # Spreadsheet headers and other spellings -> the field they stand for.
@@ -42,7 +53,7 @@ _VALUES = "map<string, variant>"
 class FieldType(NamedTuple):
     """Which JSON kinds a field accepts, and how to convert an entry: struct(kind, text, value)."""
 
-    kinds: tuple[str, ...]
+    kinds: frozenset[str]
     convert: Callable[[Column], Column]
 
 
@@ -54,15 +65,10 @@ def _entry(value: Column, *more: Column) -> Column:
     return F.struct(kind_of(value).alias("kind"), text_of(value).alias("text"), value.alias("value"), *more)
 
 
-def _first(entries: Column, is_wanted: Callable[[Column], Column], field_type: FieldType) -> Column:
-    present = F.filter(entries, lambda entry: is_wanted(entry) & entry["kind"].isin(*field_type.kinds))
-    return F.get(F.transform(present, field_type.convert), 0)
-
-
 def member(value: Column, name: str, field_type: FieldType) -> Column:
     """A field of a nested object, found by its exact name; null if absent."""
     nested = F.try_variant_get(value, f"$.{name}", "variant")
-    return _first(F.array(_entry(nested)), lambda _: F.lit(True), field_type)
+    return F.when(is_one_of(kind_of(nested), field_type.kinds), field_type.convert(_entry(nested)))
 
 
 def elements(entry: Column) -> Column:
@@ -71,12 +77,12 @@ def elements(entry: Column) -> Column:
 
 
 def _to_list(entry: Column) -> Column:
-    return F.when(entry["kind"] == ARRAY, entry["value"].try_cast("array<string>")).otherwise(split_list(entry["text"]))
+    return F.when(is_one_of(entry["kind"], ARRAY), entry["value"].try_cast("array<string>")).otherwise(split_list(entry["text"]))
 
 
 def _to_answer(entry: Column) -> Column:
     text = entry["text"]
-    return F.when(entry["kind"] == STRING, text).when(text == "true", "yes").otherwise("no")
+    return F.when(is_one_of(entry["kind"], STRING), text).when(text == "true", "yes").otherwise("no")
 
 
 def _to_date(entry: Column) -> Column:
@@ -85,26 +91,26 @@ def _to_date(entry: Column) -> Column:
 
 def _to_application(entry: Column) -> Column:
     def part(name: str, otherwise: Column | str) -> Column:
-        return F.when(entry["kind"] == OBJECT, member(entry["value"], name, TEXT)).otherwise(otherwise).alias(name)
+        return F.when(is_one_of(entry["kind"], OBJECT), member(entry["value"], name, TEXT)).otherwise(otherwise).alias(name)
 
     return F.struct(part("id", entry["text"]), part("type", DEFAULT_APPLICATION_TYPE))
 
 
 # Text as given, tidy text, and tidy text with blank as null. Numbers are read as text.
-TEXT = FieldType((STRING, NUMBER), lambda entry: entry["text"])
-TIDY = FieldType((STRING, NUMBER), lambda entry: tidy(entry["text"]))
-FILLED = FieldType((STRING, NUMBER), lambda entry: empty_to_null(tidy(entry["text"])))
+TEXT = FieldType(STRING | NUMBER, lambda entry: entry["text"])
+TIDY = FieldType(STRING | NUMBER, lambda entry: tidy(entry["text"]))
+FILLED = FieldType(STRING | NUMBER, lambda entry: empty_to_null(tidy(entry["text"])))
 # An array, or text split at commas.
-LIST = FieldType((ARRAY, STRING), _to_list)
-FLAG = FieldType((BOOLEAN, NUMBER, STRING), lambda entry: to_flag(entry["text"]))
+LIST = FieldType(ARRAY | STRING, _to_list)
+FLAG = FieldType(BOOLEAN | NUMBER | STRING, lambda entry: to_flag(entry["text"]))
 # The text of a yes-or-no answer, with JSON booleans spelled out.
-ANSWER = FieldType((BOOLEAN, STRING), _to_answer)
+ANSWER = FieldType(BOOLEAN | STRING, _to_answer)
 # struct(date): null if absent or '', and holding null if the text is no date.
-DATE = FieldType((STRING, NUMBER), _to_date)
+DATE = FieldType(STRING | NUMBER, _to_date)
 # struct(id, type), from such an object or from the id alone.
-APPLICATION = FieldType((STRING, NUMBER, OBJECT), _to_application)
+APPLICATION = FieldType(STRING | NUMBER | OBJECT, _to_application)
 # An object kept as JSON text.
-DOCUMENT = FieldType((OBJECT,), lambda entry: entry["text"])
+DOCUMENT = FieldType(OBJECT, lambda entry: entry["text"])
 
 
 def is_bad_date(field: Column) -> Column:
@@ -123,12 +129,13 @@ def read_fields(calls: DataFrame, fields: Mapping[str, FieldType]) -> DataFrame:
     spellings = literal_map({_squash(other): _squash(name) for other, name in SPELLINGS.items()})
 
     def named_entry(pair: Column) -> Column:
-        name = fold_case(F.translate(pair["key"], " _", ""))
+        name = F.translate(pair["key"], string.ascii_uppercase + " _", string.ascii_lowercase)
         return _entry(pair["value"], F.coalesce(spellings[name], name).alias("name"))
 
     def read_all(names: list[str], field_type: FieldType) -> Column:
-        wanted = F.split(F.lit(" ".join(map(_squash, names))), " ")
-        return F.transform(wanted, lambda name: _first(entries, lambda entry: entry["name"] == name, field_type))
+        wanted, (kinds, convert) = list(map(_squash, names)), field_type
+        present = F.filter(entries, lambda entry: entry["name"].isin(wanted) & is_one_of(entry["kind"], kinds))
+        return F.transform(present, lambda entry: F.struct(entry["name"].alias("name"), convert(entry).alias("value")))
 
     # Fields of one type are converted by one shared expression, which keeps plans small however many there are.
     by_type: dict[FieldType, list[str]] = {}
@@ -137,7 +144,9 @@ def read_fields(calls: DataFrame, fields: Mapping[str, FieldType]) -> DataFrame:
     entries = F.col("_entries")
     groups = {f"_group{at}": read_all(names, field_type) for at, (field_type, names) in enumerate(by_type.items())}
     picks = [
-        f"{group}[{at}] as {name}" for group, names in zip(groups, by_type.values()) for at, name in enumerate(names)
+        f"get({group}, int(array_position({group}.name, '{_squash(name)}')) - 1).value as {name}"
+        for group, names in zip(groups, by_type.values())
+        for name in names
     ]
 
     pairs = F.map_entries(parse_object(F.col("payload"), _VALUES))

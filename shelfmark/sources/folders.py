@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.frames import expand_rows, union_all
+from shelfmark.functions.text import fold_case
 from shelfmark.workspace import materialize
 
 STAGING_FOLDER = ".staging"
@@ -78,5 +79,5 @@ def read_folder(spark: SparkSession, folder: str, extensions: tuple[str, ...] =
     """(file_path, mtime, file_bytes) of the files below the folder: all, or those with one of the extensions."""
     listing = list_folder(spark, folder).drop("size_bytes")
     if extensions:
-        listing = listing.where(F.lower(F.substring_index("file_path", ".", -1)).isin(*extensions))
+        listing = listing.where(fold_case(F.substring_index("file_path", ".", -1)).isin(*extensions))
     return with_bytes(listing, folder)

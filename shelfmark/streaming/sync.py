@@ -13,79 +13,86 @@ from shelfmark.operators.uploads import attach_bytes
 from shelfmark.sinks.tables import Output
 from shelfmark.sources.folders import list_folder, with_bytes
 from shelfmark.streaming.batches import start
+from shelfmark.workspace import materialize
 
-LOG_SCHEMA = """
-    scan_no int, catalog_id string, dataset_id string, member_id string, file_format string, file_path string,
-    token string"""
+_LOG_COLUMNS = ["scan_no", *ADDRESS, "file_path", "token"]
+_LOG_SCHEMA = "scan_no int, " + ", ".join(f"{name} string" for name in _LOG_COLUMNS[1:])
 
 
 class ContinuousUpload:
     """Uploads, scan after scan, the addresses whose content the platform lacks or holds differently.
 
-    A scan stores its uploads, bytes included, and only then the local state, both under the scan's number. A scan
-    that is cut short is therefore done again, and its uploads are stored once. What the platform holds is its state
-    at the start, ``remote``, overlaid with the uploads so far.
+    A scan stores the local state and then its uploads, bytes included, both under the scan's number. The state
+    counts only once the uploads are stored, so a scan that is cut short is done again and no upload is stored twice.
+    What the platform holds is its state at the start, ``remote``, overlaid with the uploads so far.
     """
 
     def __init__(self, remote: DataFrame, output: Output):
         self.spark = output.spark
         self.output = output
         self.initial_remote = output.table("initial_remote_state").write(remote.select(*ADDRESS, "token"), 0)
-        self.local_state = output.table("local_state")
         self.uploads = output.table("uploads")
-        self.open_scan = output.table("open_scan")
+        self._local_states = output.table("local_state")
+        self._open_scan = output.table("open_scan")
+
+    def last_scan_done(self) -> int | None:
+        """The number of the last scan whose uploads are stored."""
+        return max(self.uploads.versions(), default=None)
+
+    def local_state(self) -> DataFrame:
+        """(file_path, mtime, token) of the tree as of the last scan that is done."""
+        done = self.last_scan_done()
+        return self._empty(STATE_SCHEMA) if done is None else self._local_states.version(done)
 
     def transfer_log(self) -> DataFrame:
         """One row per upload so far."""
-        empty = self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.uploads.history().select(empty.columns) if self.uploads.versions() else empty
+        return self.uploads.history().select(_LOG_COLUMNS) if self.uploads.versions() else self._empty(_LOG_SCHEMA)
 
     def sync_scan(self, scan_no: int, files: DataFrame, load: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Upload what one complete scan shows to be out of step, unless this scan or a later one is done already.
 
         ``load`` adds the bytes to a table of paths; by default they come from ``files``.
         """
-        done = self.local_state.versions()
-        if done and scan_no <= max(done):
+        done = self.last_scan_done()
+        if done is not None and scan_no <= done:
             return
-        previous = self.local_state.latest() if done else self.spark.createDataFrame([], STATE_SCHEMA).limit(0)
-        state = refresh_state(standard_files(files), previous, load).drop("rehashed")
+        state = refresh_state(standard_files(files), self.local_state(), load).drop("rehashed")
+        state = self._local_states.write(state, scan_no)
 
-        held = [self.initial_remote.withColumn("scan_no", F.lit(None).cast("int"))]
-        if self.uploads.versions():
-            held.append(self.transfer_log().drop("file_path"))
-        platform = last_per_key(union_all(held), ADDRESS, "scan_no").drop("scan_no")
+        held = union_all([self.initial_remote, self.transfer_log().drop("file_path")])
+        platform = last_per_key(held, ADDRESS, "scan_no").select(*ADDRESS, F.col("token").alias("held"))
         offered = last_per_key(standard_files(state.drop("mtime")), ADDRESS, "file_path")
-        behind = offered.join(platform, [*ADDRESS, "token"], "left_anti").withColumn("scan_no", F.lit(scan_no))
+        behind = offered.join(platform, ADDRESS, "left").where("not token <=> held").drop("held")
+        behind = materialize(behind.withColumn("scan_no", F.lit(scan_no)))
         self.uploads.write(load(behind) if load else attach_bytes(behind, files), scan_no)
-        self.local_state.write(state, scan_no)
 
-    def follow_scans(self, scans: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def follow_scans(self, scans: DataFrame, interval: str | None = None, whole_scans: bool = False) -> StreamingQuery:
         """Follow a stream of (scan_no, file_path, mtime, file_bytes) that comes in the order of ``scan_no``.
 
-        A scan may span micro-batches, so it is only known to be complete when the next begins. Until then its rows
-        are held back; ``close_scan`` releases the last one.
+        Unless every micro-batch is known to hold ``whole_scans``, a scan counts as complete only when the next
+        begins. Until then its rows are held back; ``close_scan`` releases the last one.
         """
 
         def on_batch(batch: DataFrame, batch_no: int) -> None:
-            rows = union_all([batch, *self._held_back()])
-            numbers = self._scan_numbers(rows)
-            for scan_no in numbers[:-1]:
-                self.sync_scan(scan_no, rows.where(F.col("scan_no") == scan_no))
-            if numbers:
-                self.open_scan.write(batch.where(F.col("scan_no") == numbers[-1]), batch_no)
+            arrived = self._split_by_scan(union_all([batch, *self._held_back()]))
+            open_scan = None if whole_scans or not arrived else arrived.pop()[0]
+            for scan_no, files in arrived:
+                self.sync_scan(scan_no, files)
+            if open_scan is not None:
+                self._open_scan.write(batch.where(F.col("scan_no") == open_scan), batch_no)
 
-        return start(scans.select("scan_no", "file_path", "mtime", "file_bytes"), self.output, "scans", on_batch, interval)
+        listed = scans.select("scan_no", "file_path", "mtime", "file_bytes")
+        return start(listed, self.output, "scans", on_batch, interval)
 
     def close_scan(self) -> None:
         """Declare that the scan held back by ``follow_scans`` is complete, and synchronise it."""
         for rows in self._held_back():
-            for scan_no in self._scan_numbers(rows):
-                self.sync_scan(scan_no, rows.where(F.col("scan_no") == scan_no))
+            for scan_no, files in self._split_by_scan(rows):
+                self.sync_scan(scan_no, files)
 
     def sync_folder(self, folder: str) -> None:
         """Scan a folder now. Only files that are new, modified or to be uploaded are opened."""
-        scan_no = max(self.local_state.versions(), default=0) + 1
+        scan_no = max(self._local_states.versions(), default=0) + 1
         self.sync_scan(scan_no, list_folder(self.spark, folder), lambda paths: with_bytes(paths, folder))
 
     def watch_folder(self, folder: str, interval: str = "10 seconds") -> StreamingQuery:
@@ -93,12 +100,16 @@ class ContinuousUpload:
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return start(ticks, self.output, "ticks", lambda _batch, _batch_no: self.sync_folder(folder), interval)
 
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def _held_back(self) -> list[DataFrame]:
-        if not self.open_scan.versions():
+        if not self._open_scan.versions():
             return []
-        rows, done = self.open_scan.history().drop("version"), self.local_state.versions()
-        return [rows.where(F.col("scan_no") > max(done)) if done else rows]
+        rows, done = self._open_scan.history().drop("version"), self.last_scan_done()
+        return [rows if done is None else rows.where(F.col("scan_no") > done)]
 
     @staticmethod
-    def _scan_numbers(rows: DataFrame) -> list[int]:
-        return sorted(row.scan_no for row in rows.select("scan_no").distinct().collect())
+    def _split_by_scan(rows: DataFrame) -> list[tuple[int, DataFrame]]:
+        numbers = sorted(row.scan_no for row in rows.select("scan_no").distinct().collect())
+        return [(number, rows.where(F.col("scan_no") == number)) for number in numbers]

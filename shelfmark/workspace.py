@@ -1,8 +1,11 @@
-"""Scratch space on storage that every executor can reach and that outlives any of them."""
+"""Running the steps of a job: side by side, and with scratch space that outlives any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +33,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

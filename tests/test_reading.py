@@ -39,15 +39,16 @@ def test_names_filters_and_columns_reach_the_scan(spark, catalog):
     assert "note" not in pushed
 
 
-def test_a_range_prunes_member_partitions(spark, catalog, tmp_path):
+@pytest.mark.parametrize(("expression", "member_id"), [("20250301:20250331", "20250301"), ("latest", "v9")])
+def test_only_the_partitions_of_selected_members_are_opened(spark, catalog, tmp_path, expression, member_id):
     for name in ("datasets", "series_members"):
         catalog.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
-    rows = catalog.table("series_rows", "BOND").where("member_id in ('20250301', '20250601')")
+    rows = catalog.table("series_rows", "BOND").where("member_id in ('20250301', '20250601', 'v9')")
     rows.write.partitionBy("member_id").parquet(f"{tmp_path}/series_rows.parquet")
     # A made-up damaged file, which would fail the read if its partition were opened.
     (tmp_path / "series_rows.parquet/member_id=20250601/damaged.parquet").write_bytes(b"no parquet file")
-    read = Catalog(spark, str(tmp_path)).read("BOND", "20250301:20250331", ["volume"]).rows
-    assert read.count() == rows.where("member_id = '20250301'").count() > 0
+    read = Catalog(spark, str(tmp_path)).read("BOND", expression, ["volume"]).rows
+    assert read.count() == rows.where(rows.member_id == member_id).count() > 0
 
 
 def test_one_dataset_is_read_under_its_declared_schema(catalog):

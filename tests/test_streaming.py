@@ -128,7 +128,7 @@ def test_a_failed_transfer_does_not_advance_the_state(spark, upload):
 
     with pytest.raises(PySparkException):
         upload.sync_scan(1, files, load_but_fail_to_send)
-    assert not upload.local_state.versions() and upload.transfer_log().isEmpty()
+    assert upload.local_state().isEmpty() and upload.transfer_log().isEmpty()
     for _ in range(2):
         upload.sync_scan(1, files)
     assert rows_of(upload.transfer_log(), "scan_no", "token") == [(1, rules.token(b"\1"))]
