@@ -1,51 +1,71 @@
-"""Run one of the ready-made jobs: ``python -m shelfmark JOB DATA_DIR OUTPUT_DIR``. Without arguments, list them."""
+"""Run one of the ready-made jobs and store its result. Without arguments, list the jobs; with a job alone, its help."""
 
 import argparse
+import ast
 import datetime as dt
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from shelfmark import plans
+from shelfmark.plans import Job, find_jobs
 from shelfmark.session import build_session
 from shelfmark.sinks.tables import Output
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the ``jobs`` modules in ``shelfmark.plans``, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(plans.__path__))
-    return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
+def _settings(job: Job) -> dict[str, object]:
+    """The keyword arguments of a job and their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
+
+
+def _parse_value(text: str, default: object) -> object:
+    """Read text as the default's type if that is text or a time, and otherwise as a Python literal if it is one."""
+    if isinstance(default, dt.date):
+        return type(default).fromisoformat(text)
+    try:
+        return text if isinstance(default, str) else ast.literal_eval(text)
+    except (ValueError, SyntaxError):
+        return text
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line, run the job, and store its result as the table 'result' of the output folder."""
+def _job_arguments(job: Job, assignments: Sequence[str], output_dir: str) -> dict[str, object]:
+    defaults = _settings(job)
+    arguments = {"today": dt.date.today(), "output_dir": output_dir}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; its settings are {list(defaults)}")
+        arguments[name] = _parse_value(text, defaults[name])
+    return {name: value for name, value in arguments.items() if name in inspect.signature(job).parameters}
+
+
+def main(command_line: Sequence[str] | None = None) -> None:
+    """Parse the command line, run the job, and store its result as the table results/JOB of the output folder."""
     jobs = find_jobs()
     parser = argparse.ArgumentParser(prog="shelfmark", description=__doc__)
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the folder of the catalog's tables")
     parser.add_argument("output_dir", nargs="?", metavar="OUTPUT_DIR", help="the folder for all that the job writes")
-    parser.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today(), help="the business date")
-    options = parser.parse_args(arguments)
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
+    options = parser.parse_args(command_line)
     if options.job is None:
         for name, job in jobs.items():
-            print(f"{name}: {job.__doc__.splitlines()[0]}")
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        return
+    job = jobs[options.job]
+    if options.data_dir is None:
+        print(inspect.getdoc(job), *(f"  --set {name}={value}" for name, value in _settings(job).items()), sep="\n")
         return
     if options.output_dir is None:
         parser.error("a job needs DATA_DIR and OUTPUT_DIR")
+    try:
+        arguments = _job_arguments(job, options.set, options.output_dir)
+    except ValueError as error:
+        parser.error(str(error))
 
-    job, spark = jobs[options.job], build_session()
-    accepted = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
-    table = Output(spark, options.output_dir).table("result")
-    print(f"{table.write(result).count()} rows in {table.path}")
+    spark = build_session()
+    table = Output(spark, options.output_dir).table(f"results/{options.job}")
+    result = table.write(job(spark, options.data_dir, **arguments))
+    print(f"{result.count()} rows in {table.path}")
 
 
 if __name__ == "__main__":

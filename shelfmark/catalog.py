@@ -1,31 +1,35 @@
-"""The entry point for people who use the data: read, download and upload datasets by name and date expression."""
+"""The entry point for people who use the data: browse, read, download and upload datasets by name."""
 
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.frames import flatten_columns, on_all_cores, union_all
 from shelfmark.functions.dates import LATEST
-from shelfmark.functions.filters import Filters
-from shelfmark.functions.names import Layout
+from shelfmark.functions.filters import Filters, narrow
+from shelfmark.functions.names import Layout, check_tabular
 from shelfmark.model import DATASET, MEMBER, Result
-from shelfmark.operators import downloads, reading, schemas, uploads
+from shelfmark.operators import downloads, inference, lineage, reading, schemas, search, uploads
+from shelfmark.operators.products import listed_by
+from shelfmark.operators.uploads import Validity
 from shelfmark.sinks.tables import Table
+from shelfmark.sources import change_feed
 from shelfmark.sources.calls import select_calls
 from shelfmark.sources.distributions import parse_files
 from shelfmark.sources.folders import read_folder
-from shelfmark.sources.tables import read_table, stream_table
+from shelfmark.sources.tables import LISTING_ORDERS, SCHEMAS, read_table, stream_table
 
 DEFAULT_CATALOG = "common"
 
-# 'dataset' or 'catalog/dataset', a list of these, or None for every dataset.
+# 'dataset' or 'catalog/dataset', a list of these, or None for every dataset. Products are named the same way.
 Datasets = str | Sequence[str] | None
 
 
 class Catalog:
-    """The tables below one root folder. A dataset that is named without a catalog is in ``default_catalog``."""
+    """The tables below one root folder. What is named without a catalog is in ``default_catalog``."""
 
     def __init__(self, spark: SparkSession, root: str, default_catalog: str = DEFAULT_CATALOG):
         self.spark = spark
@@ -33,17 +37,11 @@ class Catalog:
         self.default_catalog = default_catalog
 
     def table(self, name: str, datasets: Datasets = None) -> DataFrame:
-        """A table of ``sources.tables.SCHEMAS``: whole, or its rows for the named datasets."""
-        table = read_table(self.spark, self.root, name)
-        if datasets is None:
-            return table
-        by_catalog: dict[str, list[str]] = {}
-        for catalog_id, dataset_id in self._keys(datasets):
-            by_catalog.setdefault(catalog_id, []).append(dataset_id)
-        is_named = F.lit(False)
-        for catalog_id, dataset_ids in by_catalog.items():
-            is_named |= (F.col("catalog_id") == catalog_id) & F.col("dataset_id").isin(dataset_ids)
-        return table.where(is_named)
+        """A table, whole or for the named datasets: as a job last wrote it to the root, or else ``<name>.parquet``."""
+        maintained = Table(self.spark, f"{self.root}/{name}")
+        is_original = name in SCHEMAS and not maintained.exists()
+        table = read_table(self.spark, self.root, name) if is_original else maintained.latest()
+        return table if datasets is None else table.where(self._is_named("dataset_id", datasets))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several whole tables."""
@@ -58,16 +56,66 @@ class Catalog:
         return select_calls(self.table("catalog_requests"), *verbs, entity=entity)
 
     def contents(self, *file_formats: str) -> DataFrame:
-        """(file_id, member, file_bytes) of all served files in the formats, unverified."""
+        """(file_id, member, file_bytes) of all served files in the formats, unverified and ready to be parsed."""
         files = self.table("distribution_files").where(F.col("file_format").isin(*file_formats))
-        return files.select("file_id", *MEMBER, "file_bytes")
+        return on_all_cores(files.select("file_id", *MEMBER, "file_bytes"), "file_id")
+
+    def listing(
+        self, name: str, columns: Sequence[str] | None = None, limit: int | None = None, **equal: object
+    ) -> DataFrame:
+        """Any table for display: the rows with the given column values, in listing order and with nested fields flat.
+
+        Of ``columns``, those that the table has are shown.
+        """
+        rows = narrow(self.table(name), filters=[(column, "=", value) for column, value in equal.items()])
+        rows = flatten_columns(rows.orderBy(LISTING_ORDERS.get(name, rows.columns)))
+        if columns is not None:
+            rows = narrow(rows, [column for column in columns if column in rows.columns])
+        return rows if limit is None else rows.limit(limit)
+
+    def search_products(self, contains: search.Terms = None, **options) -> DataFrame:
+        """Search the default catalog's products. The options are those of ``search.search_products``."""
+        return search.search_products(self._in_default_catalog("products"), contains, **options)
+
+    def search_datasets(self, contains: search.Terms = None, products: Datasets = None, **options) -> DataFrame:
+        """Search the default catalog's datasets, or those of the named products. See ``search.search_datasets``."""
+        owners = None if products is None else self._products(products)
+        return search.search_datasets(self._in_default_catalog("datasets"), contains, products=owners, **options)
+
+    def lineage(self, datasets: Datasets = None) -> DataFrame:
+        """The direct sources and products of datasets, with restricted ones masked."""
+        links = lineage.dataset_links(self.table("lineage_requests")).rows
+        related = lineage.neighbours(links, self.table("datasets"))
+        return related if datasets is None else related.where(self._is_named("dataset_id", datasets))
+
+    def schema(self, dataset: str) -> StructType:
+        """The schema that a dataset's attributes declare."""
+        return schemas.schema_of(self.table("dataset_attributes", dataset))
+
+    def sole_format(self, dataset: str) -> str:
+        """The one format that a dataset is distributed in. Raises ``ValueError`` if there are several or none."""
+        found = downloads.resolve_formats(self._named_datasets(dataset), self.table("change_pages")).first()
+        if found.file_format is None:
+            raise ValueError(f"Name a format for {dataset}; it is distributed as {found.available_formats}.")
+        return found.file_format
+
+    def remote_state(
+        self, datasets: Datasets = None, products: Datasets = None, file_format: str | None = None
+    ) -> DataFrame:
+        """Size and token of the current distributions of the named datasets and products, or of all."""
+        state = change_feed.remote_state(self.table("change_pages"))
+        if file_format is not None:
+            state = state.where(F.col("file_format") == file_format)
+        if products is None:
+            return state if datasets is None else state.where(self._is_named("dataset_id", datasets))
+        is_named = self._is_named("dataset_id", datasets or [])
+        return union_all([state.where(is_named), listed_by(state.where(~is_named), self._products(products))])
 
     def members(self, datasets: Datasets = None, expression: str = LATEST) -> Result:
         """The members that the expression selects, and the datasets that are not subscribed or have no such member."""
         listed = self.table("datasets", datasets)
         if datasets is not None:
-            named = self.spark.createDataFrame(self._keys(datasets), "catalog_id string, dataset_id string")
-            listed = named.join(listed, DATASET, "left")
+            listed = self._named_datasets(datasets).join(listed, DATASET, "left")
         return reading.choose_members(listed, self.table("series_members", datasets), expression)
 
     def read(
@@ -79,11 +127,8 @@ class Catalog:
     ) -> Result:
         """The rows of the selected members, and the datasets that were refused."""
         chosen, refused = self.members(datasets, expression)
-        return Result(reading.rows_of(self.table("series_rows", datasets), chosen, expression, columns, filters), refused)
-
-    def schema(self, dataset: str) -> StructType:
-        """The schema that a dataset's attributes declare."""
-        return schemas.schema_of(self.table("dataset_attributes", dataset))
+        rows = reading.rows_of(self.table("series_rows", datasets), chosen, expression, columns, filters)
+        return Result(rows, refused)
 
     def read_files(
         self,
@@ -94,21 +139,36 @@ class Catalog:
         columns: Sequence[str] | None = None,
         filters: Filters | None = None,
         file_names: Sequence[str] | None = None,
+        infer_schema: bool = False,
     ) -> reading.FileRead:
         """Verify and parse the served files of the selected members. One failed file aborts its dataset.
 
-        A single dataset may be read under its declared schema. Samples are always CSV.
+        A single dataset needs no ``schema``: it is read under the declared one, or with ``infer_schema`` under the
+        one that its files suggest. Samples are always CSV.
         """
-        if schema is None:
-            schema = schemas.schema_of(self.table("dataset_attributes", datasets))
         if expression == reading.SAMPLE_MEMBER:
             file_format = "csv"
-        chosen, refused = self.members(datasets, expression)
         files = reading.candidate_files(self.table("distribution_files", datasets), expression, file_format, file_names)
+        check_tabular(file_format)
+        if schema is None and not infer_schema:
+            schema = schemas.schema_of(self.table("dataset_attributes", datasets))
+        chosen, refused = self.members(datasets, expression)
         sound, failed = reading.sound_files(files, chosen, self.table("datasets", datasets))
-        rows, rejected = parse_files(sound.select("file_id", *MEMBER, "file_bytes"), file_format, schema, columns, filters)
+        contents = sound.select("file_id", *MEMBER, "file_bytes")
+        if schema is None:
+            schema = inference.infer_schema(contents, file_format)
+        rows, rejected = parse_files(contents, file_format, schema, columns, filters)
         return reading.FileRead(rows, refused, failed, rejected)
 
+    def read_bytes(
+        self, dataset: str, member_id: str, file_format: str = "parquet", file_names: Sequence[str] | None = None
+    ) -> DataFrame:
+        """(file_name, file_bytes) of the files of one distribution, exactly as stored."""
+        conditions = [("member_id", "=", member_id), ("file_format", "=", file_format)]
+        if file_names is not None:
+            conditions.append(("file_name", "in", file_names))
+        return narrow(self.table("distribution_files", dataset), ["file_name", "file_bytes"], conditions)
+
     def download(
         self,
         folder: str,
@@ -126,11 +186,9 @@ class Catalog:
         chosen, refused = self.members(datasets, expression)
         files = reading.candidate_files(self.table("distribution_files", datasets), expression, file_format, file_names)
         verdicts = reading.verdicts_of(files, chosen, self.table("datasets", datasets))
-        return Result(downloads.download(verdicts, files, folder, layout, overwrite), refused)
+        return Result(downloads.download(verdicts, on_all_cores(files, "file_id"), folder, layout, overwrite), refused)
 
-    def upload(
-        self, folder: str, store: str, validity: uploads.Validity | None = None, by_folder: bool = False
-    ) -> DataFrame:
+    def upload(self, folder: str, store: str, validity: Validity | None = None, by_folder: bool = False) -> DataFrame:
         """Upload a tree into the table at ``store`` and report on every file.
 
         Files are placed by their names, dataset__catalog__member.extension, or with ``by_folder`` by their paths,
@@ -138,9 +196,45 @@ class Catalog:
         """
         files = read_folder(self.spark, folder)
         plan = (uploads.plan_folder_uploads if by_folder else uploads.plan_named_uploads)(files, self.table("datasets"))
-        uploads.store_uploads(Table(self.spark, store), plan, files, validity or uploads.Validity(dt.date.today()))
+        uploads.store_uploads(Table(self.spark, store), plan, files, validity or Validity(dt.date.today()))
+        return plan
+
+    def upload_bytes(
+        self,
+        content: bytes,
+        store: str,
+        dataset: str,
+        member_id: str = LATEST,
+        file_format: str = "parquet",
+        validity: Validity | None = None,
+    ) -> DataFrame:
+        """Upload one file from memory as a member of a dataset, by default today's, and report on it."""
+        validity = validity or Validity(dt.date.today())
+        described = {"file_path": file_format, "member_id": member_id, "file_format": file_format}
+        file = self.spark.createDataFrame([(*self._keys(dataset)[0], content)], [*DATASET, "file_bytes"])
+        file = file.withColumns({name: F.lit(value) for name, value in described.items()})
+        plan = uploads.plan_member_uploads(file, self.table("datasets", dataset), validity.today)
+        uploads.store_uploads(Table(self.spark, store), plan, file, validity)
         return plan
 
-    def _keys(self, datasets: str | Sequence[str]) -> list[tuple[str, str]]:
-        names = (name.rpartition("/") for name in ([datasets] if isinstance(datasets, str) else datasets))
-        return sorted({(catalog_id or self.default_catalog, dataset_id) for catalog_id, _, dataset_id in names})
+    def _keys(self, names: str | Sequence[str]) -> list[tuple[str, str]]:
+        parts = (name.rpartition("/") for name in ([names] if isinstance(names, str) else names))
+        return sorted({(catalog_id or self.default_catalog, identifier) for catalog_id, _, identifier in parts})
+
+    def _is_named(self, column: str, names: str | Sequence[str]) -> Column:
+        by_catalog: dict[str, list[str]] = {}
+        for catalog_id, identifier in self._keys(names):
+            by_catalog.setdefault(catalog_id, []).append(identifier)
+        is_named = F.lit(False)
+        for catalog_id, identifiers in by_catalog.items():
+            is_named |= (F.col("catalog_id") == catalog_id) & F.col(column).isin(identifiers)
+        return is_named
+
+    def _named_datasets(self, datasets: str | Sequence[str]) -> DataFrame:
+        return self.spark.createDataFrame(self._keys(datasets), "catalog_id string, dataset_id string")
+
+    def _products(self, products: str | Sequence[str]) -> DataFrame:
+        return self.table("products").where(self._is_named("product_id", products))
+
+    def _in_default_catalog(self, name: str) -> DataFrame:
+        return self.table(name).where(F.col("catalog_id") == self.default_catalog)

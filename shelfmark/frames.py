@@ -3,17 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from shelfmark.functions.filters import column_named
 from shelfmark.workspace import materialize
 
-_BATCH_ROWS = 20_000
-_BATCH_BYTES = 32 * 2**20
-
 
 def union_all(frames: Iterable[DataFrame], strict: bool = False) -> DataFrame:
     """Concatenate frames by column name. Missing columns become null; ``strict`` demands equal schemas instead."""
@@ -23,15 +19,29 @@ def union_all(frames: Iterable[DataFrame], strict: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def flatten_columns(frame: DataFrame) -> DataFrame:
+    """Replace struct columns, to any depth, by their fields under dotted names. Arrays stay as they are."""
+
+    def leaves(column: Column, name: str, data_type: DataType) -> Iterator[Column]:
+        if isinstance(data_type, StructType):
+            for field in data_type:
+                yield from leaves(column[field.name], f"{name}.{field.name}", field.dataType)
+        else:
+            yield column.alias(name)
+
+    columns = (leaves(column_named(field.name), field.name, field.dataType) for field in frame.schema)
+    return frame.select([leaf for column in columns for leaf in column])
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a per-key aggregate. Null keys are equal.
 
     Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle, which an
     aggregate on the join keys does not. Joining on the keys packed into one struct gives it that shuffle.
     """
+    key = F.struct(*keys)
     values = [name for name in per_key.columns if name not in keys]
-    packed = per_key.select(F.struct(*keys).alias("_key"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    return rows.join(per_key.select(key.alias("_key"), *values), key == F.col("_key"), how).drop("_key")
 
 
 def with_group_values(frame: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -90,6 +100,7 @@ def with_preceding(
         sliced.groupBy(*keys, "_slice")
         .agg(*(combine(name).alias(name) for name in values))
         .withColumns({name: combine(name).over(earlier_slices) for name in values})
+        .dropna("all", subset=list(values))
     )
     running = union_all([sliced, carried]).withColumns({name: combine(name).over(earlier_rows) for name in values})
     return running.where("_is_row").drop("_slice", "_is_row")
@@ -103,75 +114,10 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def expand_rows(
-    frame: DataFrame, inputs: Sequence[str], expand: Callable[..., Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Replace the ``inputs`` columns by the rows that ``expand`` yields for them, in Arrow batches of bounded size."""
-    kept = [field for field in frame.schema if field.name not in inputs]
-    kept_names = [field.name for field in kept]
-    added = StructType.fromDDL(schema)
-    added_types = to_arrow_schema(added).types
-
-    def assemble(batch: pa.RecordBatch, origins: list[int], produced: list[tuple]) -> pa.RecordBatch:
-        positions = pa.array(origins)
-        arrays = [batch.column(name).take(positions) for name in kept_names]
-        arrays += [pa.array(values, kind) for values, kind in zip(zip(*produced), added_types)]
-        return pa.RecordBatch.from_arrays(arrays, kept_names + added.names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, produced, size = [], [], 0
-            for origin, arguments in enumerate(zip(*(batch.column(name).to_pylist() for name in inputs))):
-                for row in expand(*arguments):
-                    origins.append(origin)
-                    produced.append(row)
-                    size += sum(len(value) for value in row if isinstance(value, bytes))
-                    if len(produced) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                        yield assemble(batch, origins, produced)
-                        origins, produced, size = [], [], 0
-            if produced:
-                yield assemble(batch, origins, produced)
-
-    return frame.mapInArrow(run, StructType(kept + added.fields))
-
-
-def block_count(rows_per_block: int) -> Column:
-    """Aggregate: into how many blocks a group must be cut for each to hold about ``rows_per_block`` rows at most."""
-    return F.ceil(F.count("*") / rows_per_block).cast("int")
-
-
-def match_in_blocks(
-    probes: DataFrame,
-    items: DataFrame,
-    keys: Sequence[str],
-    match: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    rows_per_block: int,
-) -> DataFrame:
-    """Let every probe (a search) meet every item of its key, without forming pairs of rows.
+def on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Share out a scan that would leave most cores idle, ahead of work that is heavy per row.
 
-    Both sides of a key are hashed into blocks. ``match`` gets one block of each and returns only the best items
-    per probe, so a hot key becomes many tasks of bounded size. The caller merges the results of the blocks.
+    Spark cuts a table into fewer partitions than there are cores only if it is small, so the shuffle is small too.
     """
-    counts = (
-        probes.groupBy(*keys)
-        .agg(block_count(rows_per_block).alias("_probe_blocks"))
-        .join(items.groupBy(*keys).agg(block_count(rows_per_block).alias("_item_blocks")), list(keys))
-    )
-    result_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def blocks(side: DataFrame, own: str, other: str):
-        placed = lookup(side, counts, keys, "inner").select(
-            F.struct(*keys).alias("_group"),
-            F.pmod(F.hash(*side.columns), F.col(f"_{own}_blocks")).alias(f"_{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)).alias(f"_{other}_block"),
-            *side.columns,
-        )
-        return placed.groupBy("_group", "_probe_block", "_item_block")
-
-    def run(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        if not (probe_block.num_rows and item_block.num_rows):
-            return result_schema.empty_table()
-        return match(probe_block, item_block).select(result_schema.names).cast(result_schema)
-
-    return blocks(probes, "probe", "item").cogroup(blocks(items, "item", "probe")).applyInArrow(run, schema)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

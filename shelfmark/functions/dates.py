@@ -96,6 +96,16 @@ def range_limits(start: Column, end: Column) -> tuple[Column, Column]:
     return low, high
 
 
+def member_of_day(day: dt.date) -> str:
+    """The identifier of a day's member, which is what an upload to 'latest' creates."""
+    return f"{day:%Y%m%d}"
+
+
+def date_range(start: dt.date | None = None, end: dt.date | None = None) -> str:
+    """The expression for the members between two dates or times in UTC, both included. ``None`` is no bound."""
+    return ":".join(f"{bound:%Y%m%dT%H%M%S}" if bound else "" for bound in (start, end))
+
+
 @dataclass(frozen=True)
 class DateRange:
     """One range given as an argument, held as its least and greatest stamp like ``range_limits``."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from shelfmark.functions.types import FRACTIONAL_TYPES, WHOLE_TYPES, from_text, name_of_type
+from shelfmark.functions import types
 
 # The JSON kinds, each as the set of what ``kind_of`` gives for it. Combine them with '|'.
 STRING = frozenset({"STR"})
@@ -50,11 +50,17 @@ def text_of(value: Column) -> Column:
 
 def typed_value(value: Column, data_type: DataType) -> Column:
     """Read a variant as a type if it is of the JSON kind that the type calls for and fits it; otherwise null."""
-    name, kind = name_of_type(data_type), kind_of(value)
-    if name in WHOLE_TYPES:
-        return F.when(is_one_of(kind, NUMBER), from_text(text_of(value), data_type))
-    if name in FRACTIONAL_TYPES:
+    name, kind = types.name_of_type(data_type), kind_of(value)
+    if name in types.WHOLE_TYPES:
+        return F.when(is_one_of(kind, NUMBER), types.from_text(text_of(value), data_type))
+    if name in types.FRACTIONAL_TYPES:
         return F.when(is_one_of(kind, NUMBER), value.try_cast(data_type))
     if name == "Boolean":
         return F.when(is_one_of(kind, BOOLEAN), value.try_cast(data_type))
-    return F.when(is_one_of(kind, STRING), from_text(value.try_cast("string"), data_type))
+    return F.when(is_one_of(kind, STRING), types.from_text(value.try_cast("string"), data_type))
+
+
+def fitting_types(value: Column) -> Column:
+    """``types.fitting_types`` for a variant. Digits in quotes are text, not a number."""
+    allowed = F.when(is_one_of(kind_of(value), STRING), types.type_mask("String", "Binary", "Date", "Timestamp"))
+    return types.fitting_types(text_of(value)).bitwiseAND(allowed.otherwise(types.type_mask(*types.SPARK_TYPES)))

@@ -26,6 +26,12 @@ class Layout(Enum):
     PER_MEMBER = "member/dataset.format"
 
 
+def check_tabular(file_format: str) -> None:
+    """Raise ``ValueError`` unless files of the format can be read as rows."""
+    if file_format not in TABULAR_FORMATS:
+        raise ValueError(f"{file_format!r} files cannot be read as rows; choose from {TABULAR_FORMATS}.")
+
+
 def is_known_format(file_format: Column) -> Column:
     """Whether the format, exactly as written, is one of ``KNOWN_FORMATS``."""
     return file_format.isin(KNOWN_FORMATS)

@@ -21,7 +21,8 @@ SPARK_TYPES = {
     "Short": "smallint",
     "Byte": "tinyint",
 }
-WHOLE_TYPES = ["Long", "Integer", "Short", "Byte"]
+# The types of whole numbers -> their bits.
+WHOLE_TYPES = {"Long": 64, "Integer": 32, "Short": 16, "Byte": 8}
 FRACTIONAL_TYPES = ["Double", "Float", "Decimal"]
 
 # The types that inference tries, most specific first.
@@ -85,39 +86,51 @@ def as_named_type(text: Column, name: str) -> Column:
     return _convert(text, name, SPARK_TYPES[name])
 
 
-def _bits(*names: str) -> int:
+def type_mask(*names: str) -> int:
+    """A set of type names as a bit mask."""
     return sum(1 << list(SPARK_TYPES).index(name) for name in names)
 
 
+def _mask_with_text(*names: str) -> int:
+    return type_mask("String", "Binary", *names)
+
+
 def fitting_types(text: Column) -> Column:
-    """The set of types that text fits, as a bit mask; null for null. Only whole numbers have a range.
+    """The ``type_mask`` of the types that text fits; null for null. Only whole numbers have a range.
 
     There are few different masks, so values can be counted by mask before it is known which type they should have.
     """
-
-    def mask(*names: str) -> int:
-        return _bits("String", "Binary", *names)
-
-    number = text.try_cast("bigint")
-    whole = F.when(number.isNull(), mask(*FRACTIONAL_TYPES))
-    for count, bits in ((4, 8), (3, 16), (2, 32), (1, 64)):
+    number, length = text.try_cast("bigint"), F.octet_length(text)
+    whole = F.when(number.isNull(), _mask_with_text(*FRACTIONAL_TYPES))
+    for bits in sorted(WHOLE_TYPES.values()):
+        wide_enough = (name for name, width in WHOLE_TYPES.items() if width >= bits)
         is_in_range = number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
-        whole = whole.when(is_in_range, mask(*FRACTIONAL_TYPES, *WHOLE_TYPES[:count]))
+        whole = whole.when(is_in_range, _mask_with_text(*FRACTIONAL_TYPES, *wide_enough))
+    # The tests of length spare most values the patterns.
     return (
         F.when(_has_shape(text, "Long"), whole)
-        .when(_has_shape(text, "Double"), mask(*FRACTIONAL_TYPES))
-        .when(as_named_type(text, "Date").isNotNull(), mask("Date"))
-        .when(as_named_type(text, "Timestamp").isNotNull(), mask("Timestamp"))
-        .when(_has_shape(text, "Boolean"), mask("Boolean"))
-        .when(text.isNotNull(), mask())
+        .when(_has_shape(text, "Double"), _mask_with_text(*FRACTIONAL_TYPES))
+        .when((length == 10) & as_named_type(text, "Date").isNotNull(), _mask_with_text("Date"))
+        .when((length == 19) & as_named_type(text, "Timestamp").isNotNull(), _mask_with_text("Timestamp"))
+        .when((length <= 5) & _has_shape(text, "Boolean"), _mask_with_text("Boolean"))
+        .when(text.isNotNull(), _mask_with_text())
     )
 
 
-def includes(types: Column, name: Column) -> Column:
-    """Whether a mask of ``fitting_types`` has the type of that name."""
-    return F.bit_get(types, F.array_position(F.lit(list(SPARK_TYPES)), name).cast("int") - 1) == 1
+def holding_types(name: Column) -> Column:
+    """The ``type_mask`` of the inferred types that can hold all values of the type of that name."""
+    mask = F.when(name == "Long", _mask_with_text("Long", "Double"))
+    for each in INFERRED_TYPES[1:]:
+        mask = mask.when(name == each, _mask_with_text(each))
+    return mask.otherwise(_mask_with_text())
+
+
+def includes(mask: Column, name: Column) -> Column:
+    """Whether a ``type_mask`` has the type of that name."""
+    return F.bit_get(mask, F.array_position(F.lit(list(SPARK_TYPES)), name).cast("int") - 1) == 1
 
 
-def narrowest_type(types: Column) -> Column:
-    """The first of ``INFERRED_TYPES`` in a mask of ``fitting_types``; 'String' if there is none or no mask."""
-    return F.coalesce(*(F.when(types.bitwiseAND(_bits(name)) > 0, name) for name in INFERRED_TYPES), F.lit("String"))
+def narrowest_type(mask: Column) -> Column:
+    """The first of ``INFERRED_TYPES`` in a ``type_mask``; 'String' if there is none or no mask."""
+    found = (F.when(mask.bitwiseAND(type_mask(name)) > 0, name) for name in INFERRED_TYPES)
+    return F.coalesce(*found, F.lit("String"))

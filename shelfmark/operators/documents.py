@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import expand_rows, with_computed
+from shelfmark.arrow_tasks import expand_rows
+from shelfmark.frames import with_computed
 from shelfmark.functions.json_values import is_object, parse_object
 from shelfmark.functions.text import camel_case, snake_case, strip
 

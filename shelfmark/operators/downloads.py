@@ -7,13 +7,13 @@ from shelfmark.frames import lookup, union_all, with_group_values
 from shelfmark.functions.dates import LATEST
 from shelfmark.functions.names import TABULAR_FORMATS, Layout, is_servable_format, local_path
 from shelfmark.model import ADDRESS, DATASET
-from shelfmark.operators.members import EXPRESSION, SIZES, size_selections
+from shelfmark.operators.members import EXPRESSION, SELECTION, SIZES, selected_addresses, size_selections
 from shelfmark.operators.reading import subscribed
 from shelfmark.sinks.files import write_files
 from shelfmark.sources.calls import TEXT, given, read_fields
 from shelfmark.sources.change_feed import member_formats
 from shelfmark.sources.folders import folder_exists, list_folder
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, stage
 
 
 def download_requests(calls: DataFrame, default_expression: str | None = LATEST) -> DataFrame:
@@ -54,10 +54,8 @@ def resolve_formats(datasets: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def plan_downloads(
-    requests: DataFrame, datasets: DataFrame, pages: DataFrame, members: DataFrame, files: DataFrame
-) -> DataFrame:
-    """For each request the first check that it fails, or 'ready' with its format and the size of the transfer."""
+def _check_requests(requests: DataFrame, datasets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the ``file_format`` to use, and the ``refusal`` if the subscription or the formats forbid the request."""
     wanted, available = F.col("dataset_format"), F.col("available_formats")
     refusal = (
         F.when(F.col("is_subscribed").isNull(), "not_subscribed")
@@ -66,21 +64,32 @@ def plan_downloads(
         .when(wanted.isNull() & (F.size(available) > 1), "format_ambiguous")
     )
     allowed = subscribed(datasets).distinct().withColumn("is_subscribed", F.lit(True))
-    checked = _with_formats(lookup(requests, allowed, DATASET), pages).select(
-        "request_id", *EXPRESSION, F.coalesce(wanted, F.get(available, 0)).alias("file_format"), refusal.alias("refusal")
-    )
-    checked = materialize(checked)
+    file_format = F.coalesce(wanted, F.get(available, 0)).alias("file_format")
+    described = _with_formats(lookup(requests, allowed, DATASET), pages)
+    return materialize(described.select("request_id", *EXPRESSION, file_format, refusal.alias("refusal")))
+
 
-    selection = [*EXPRESSION, "file_format"]
-    sizes = size_selections(checked.where(F.col("refusal").isNull()).select(selection).distinct(), members, files)
+def requested_addresses(requests: DataFrame, datasets: DataFrame, pages: DataFrame, members: DataFrame) -> DataFrame:
+    """The addresses that the requests which pass all checks select, each once."""
+    is_allowed = F.col("refusal").isNull() & is_servable_format(F.col("file_format"))
+    allowed = _check_requests(requests, datasets, pages).where(is_allowed)
+    return selected_addresses(allowed.select(SELECTION).distinct(), members)
+
+
+def plan_downloads(
+    requests: DataFrame, datasets: DataFrame, pages: DataFrame, members: DataFrame, files: DataFrame
+) -> DataFrame:
+    """For each request the first check that it fails, or 'ready' with its format and the size of the transfer."""
+    checked = _check_requests(requests, datasets, pages)
+    sizes = size_selections(checked.where(F.col("refusal").isNull()).select(SELECTION).distinct(), members, files)
     late_outcome = (
         F.when(F.col("member_count").isNull(), "no_members")
         .when(~is_servable_format(F.col("file_format")), "format_unsupported")
         .otherwise("ready")
     )
-    planned = lookup(checked, sizes, selection).withColumn("outcome", F.coalesce("refusal", late_outcome))
+    planned = lookup(checked, sizes, SELECTION).withColumn("outcome", F.coalesce("refusal", late_outcome))
     if_ready = (F.when(F.col("outcome") == "ready", F.col(name)).alias(name) for name in ("file_format", *SIZES))
-    return planned.select("request_id", "outcome", *if_ready)
+    return planned.select("request_id", *EXPRESSION, "outcome", *if_ready)
 
 
 def download(
@@ -125,10 +134,11 @@ def download(
 
 def transfer(plan: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Write the files whose planned ``outcome`` is 'written'; one that cannot be written becomes 'failed'."""
-    plan = materialize(plan)
+    plan = stage(plan)
     wanted = plan.where(F.col("outcome") == "written").select("file_id", "target_path")
     errors = write_files(files.select("file_id", "file_bytes").join(wanted, "file_id"), folder)
-    error = F.when(F.col("outcome") == "failed", F.concat(F.lit("checksum "), "verdict")).otherwise(F.col("write_error"))
+    checksum_error = F.when(F.col("outcome") == "failed", F.concat(F.lit("checksum "), "verdict"))
+    error = F.coalesce(checksum_error, "write_error")
     reported = lookup(plan, errors, ["target_path"]).withColumn("error", error).drop("verdict", "write_error")
     return reported.withColumn("outcome", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("outcome")))
 

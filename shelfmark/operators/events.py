@@ -63,7 +63,8 @@ def resume_after(events: DataFrame, last_ids: DataFrame | Mapping[str, str]) ->
     A catalog without such an id, or whose id is not found, starts from its beginning, so that nothing is lost.
     """
     if not isinstance(last_ids, DataFrame):
-        last_ids = events.sparkSession.createDataFrame(list(last_ids.items()), "catalog_id string, last_event_id string")
+        schema = "catalog_id string, last_event_id string"
+        last_ids = events.sparkSession.createDataFrame(list(last_ids.items()), schema)
     marks = last_ids.withColumn("event_id", F.col("last_event_id"))
     positions = (
         events.select("catalog_id", "event_id", "arrival_no")

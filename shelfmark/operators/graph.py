@@ -6,37 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import lookup, union_all
-from shelfmark.sinks.tables import Table
-from shelfmark.workspace import materialize, new_folder
+from shelfmark.workspace import concurrently, materialize, stage
 
 _HOPS_PER_JOB = 4
 
 
-def spread(starts: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def breadth_first(starts: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow edges (source, target) from the rows of ``starts`` (origin, node) until nothing new is reached.
 
     The result has one row per value of ``keys``: that with the fewest ``hops``, and then the least origin. With keys
     (origin, node) these are all shortest distances; with (node) alone, each node's nearest origin.
 
     Only the newly reached rows are extended, and they are reduced after every hop, so the work follows the size of
-    the result and not the number of paths. Progress is stored every few hops, which also keeps the plan short.
+    the result and not the number of paths. A checkpoint every few hops keeps the plan short.
     """
-    spark = edges.sparkSession
-    links = materialize(edges.select(F.col("source").alias("node"), "target").where("node != target").distinct())
-    reached = Table(spark, new_folder(spark, "reached"))
 
     def best(rows: DataFrame) -> DataFrame:
         if "origin" in keys:
             return rows.groupBy(*keys).agg(F.min("hops").alias("hops"))
         return rows.groupBy(*keys).agg(F.min(F.struct("hops", "origin")).alias("best")).select(*keys, "best.*")
 
-    frontier, depth = reached.write(best(starts.withColumn("hops", F.lit(0)))), 0
+    links, frontier = concurrently(
+        edges.sparkSession,
+        [
+            lambda: stage(edges.selectExpr("source as node", "target").where("node != target").distinct()),
+            lambda: materialize(best(starts.withColumn("hops", F.lit(0)))),
+        ],
+    )
+    reached, depth = frontier, 0
     while not frontier.isEmpty():
         steps = [frontier]
         for _ in range(_HOPS_PER_JOB):
             followed = lookup(links, steps[-1], ["node"], "inner")
             steps.append(best(followed.selectExpr("origin", "target as node", "hops + 1 as hops")))
         depth += _HOPS_PER_JOB
-        found = best(union_all(steps[1:])).join(reached.history().select(*keys), list(keys), "left_anti")
-        frontier = reached.write(found).where(F.col("hops") == depth)
-    return reached.history().drop("version")
+        found = materialize(best(union_all(steps[1:])).join(reached.select(*keys), list(keys), "left_anti"))
+        reached, frontier = reached.unionByName(found), found.where(F.col("hops") == depth)
+    return reached

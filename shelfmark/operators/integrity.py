@@ -38,7 +38,8 @@ def verify(files: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
 def _compare_checksums(files: DataFrame) -> DataFrame:
     expected, algorithm = F.col("checksum_text"), F.col("checksum_algorithm")
     is_missing = is_empty(expected) | is_empty(algorithm)
-    computed = checksums.checksum(F.col("file_bytes"), F.when(~is_missing, algorithm), expected.rlike(_MULTIPART_SUFFIX))
+    is_multipart = expected.rlike(_MULTIPART_SUFFIX)
+    computed = checksums.checksum(F.col("file_bytes"), F.when(~is_missing, algorithm), is_multipart)
     verdict = (
         F.when(is_missing, "missing")
         .when(~algorithm.isin(ALGORITHMS), "unsupported")

@@ -7,8 +7,8 @@ from shelfmark.frames import last_per_key, lookup, union_all
 from shelfmark.functions.json_values import ARRAY, OBJECT
 from shelfmark.functions.text import fold_case, is_empty
 from shelfmark.model import ATTRIBUTE, DATASET, Result
-from shelfmark.operators.graph import spread
-from shelfmark.sources.calls import APPLICATION, TEXT, FieldType, elements, given, member, read_fields, unreadable
+from shelfmark.operators.graph import breadth_first
+from shelfmark.sources.calls import APPLICATION, TEXT, FieldType, elements, given, nested_field, read_fields, unreadable
 from shelfmark.workspace import materialize
 
 RESTRICTED = "Restricted"
@@ -29,7 +29,8 @@ def _split(judged: DataFrame, *reported: str) -> Result:
 
 def _dataset_node(node: Column) -> Column:
     catalog, dataset = node["data_space"], node["entity_id"]
-    return F.when(catalog.isNotNull() & dataset.isNotNull(), F.struct(catalog.alias("catalog_id"), dataset.alias("dataset_id")))
+    is_complete = catalog.isNotNull() & dataset.isNotNull()
+    return F.when(is_complete, F.struct(catalog.alias("catalog_id"), dataset.alias("dataset_id")))
 
 
 def _attribute_node(node: Column) -> Column:
@@ -96,7 +97,7 @@ def neighbours(links: DataFrame, datasets: DataFrame) -> DataFrame:
 def upstream_closure(links: DataFrame) -> DataFrame:
     """Every direct and indirect source of every dataset, with the length of the shortest path from it."""
     sources = links.selectExpr("source as origin", "source as node")
-    reached = spread(sources, links, ["origin", "node"]).where("hops > 0")
+    reached = breadth_first(sources, links, ["origin", "node"]).where("hops > 0")
     return reached.selectExpr(
         "node.*", "origin.catalog_id as upstream_catalog", "origin.dataset_id as upstream_dataset", "hops"
     )
@@ -105,7 +106,7 @@ def upstream_closure(links: DataFrame) -> DataFrame:
 def downstream_impact(causes: DataFrame, links: DataFrame) -> DataFrame:
     """Every dataset that is one of the causes or lies downstream of one, with the nearest cause."""
     starts = causes.select(F.struct(*DATASET).alias("origin"), F.struct(*DATASET).alias("node"))
-    return spread(starts, links, ["node"]).selectExpr(
+    return breadth_first(starts, links, ["node"]).selectExpr(
         "node.*", "hops", "origin.catalog_id as cause_catalog", "origin.dataset_id as cause_dataset"
     )
 
@@ -129,7 +130,8 @@ def attribute_dependencies(requests: DataFrame) -> Result:
 def attribute_terms(requests: DataFrame) -> Result:
     """The mappings (node, term_id, is_kde) left after all links, updates and unlinks, and the refused calls."""
     verb, request_id = F.col("verb"), F.col("request_id")
-    calls = _calls(requests, "term", "link", "update", "unlink").withColumn("node", _attribute_node(F.col("target_node")))
+    node = _attribute_node(F.col("target_node"))
+    calls = _calls(requests, "term", "link", "update", "unlink").withColumn("node", node)
     reason = (
         F.when(F.col("node").isNull(), "invalid_attribute")
         .when(F.col("term_id").isNull(), "missing_term")
@@ -165,18 +167,37 @@ def declared_nodes(attributes: DataFrame) -> DataFrame:
     )
 
 
+def direct_links(dependencies: DataFrame, terms: DataFrame, entity_type: str) -> DataFrame:
+    """For the attributes of one type of entity, a row per direct source and a row per business term.
+
+    Unlike ``with_sources_and_terms`` this builds no lists, so it suits attributes with any number of sources.
+    """
+    source = (f"source.{part} as source_{part}" for part in NODE_FIELDS)
+    links = union_all(
+        [
+            dependencies.selectExpr("target as node", "'source' as relation", *source),
+            terms.selectExpr("node", "'term' as relation", "term_id", "is_kde"),
+        ]
+    )
+    chosen = links.where(F.col("node.type") == entity_type.lower())
+    owner = ["node.space as data_space", "node.entity as entity_id", "node.attribute as attribute_id"]
+    return chosen.selectExpr(*owner, "*").drop("node")
+
+
 def trace_to_origins(dependencies: DataFrame, entity_type: str) -> DataFrame:
     """For every attribute of that type of entity (``start``), the ``origin``s that feed it and depend on nothing."""
     upward = materialize(dependencies.where("source != target").selectExpr("target as source", "source as target"))
     starts = upward.where(F.col("source.type") == entity_type).selectExpr("source as origin", "source as node")
     dependents = upward.select(F.col("source").alias("node")).distinct()
-    ends = lookup(spread(starts, upward, ["origin", "node"]), dependents, ["node"], "left_anti")
+    ends = lookup(breadth_first(starts, upward, ["origin", "node"]), dependents, ["node"], "left_anti")
     return ends.selectExpr("origin as start", "node as origin", "hops")
 
 
 def _catalog_end(value: Column) -> Column:
-    attribute, application = member(value, "attribute", TEXT), member(value, "applicationId", APPLICATION)["id"]
-    return F.struct(attribute.alias("attribute"), application.alias("application"))
+    return F.struct(
+        nested_field(value, "attribute", TEXT).alias("attribute"),
+        nested_field(value, "applicationId", APPLICATION)["id"].alias("application"),
+    )
 
 
 _LINEAGE_FIELDS = {
@@ -199,7 +220,6 @@ def catalog_attribute_edges(calls: DataFrame) -> Result:
     judged = read_fields(calls, _LINEAGE_FIELDS).withColumn("reason", reason)
     accepted, rejected = _split(judged, "request_id", "catalog_id", "payload")
     pairs = accepted.select("request_id", "catalog_id", "given.source", F.explode(given("targets")).alias("target"))
-    ends = [
-        F.col(f"{end}.{part}").alias(f"{end}_{part}") for end in ("source", "target") for part in ("attribute", "application")
-    ]
+    parts = ("attribute", "application")
+    ends = [F.col(f"{end}.{part}").alias(f"{end}_{part}") for end in ("source", "target") for part in parts]
     return Result(pairs.groupBy("catalog_id", *ends).agg(F.min("request_id").alias("first_request_id")), rejected)

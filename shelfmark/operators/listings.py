@@ -1,32 +1,14 @@
-"""Browse the hierarchy: overviews of catalogs, datasets and distributions, and the registry as JSON documents."""
+"""Browse the hierarchy: overviews of catalogs, datasets, members and distributions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.dates import time_of
-from shelfmark.functions.text import names_where
+from shelfmark.frames import lookup, union_all
+from shelfmark.functions.dates import LATEST, time_of
 from shelfmark.model import ADDRESS, DATASET, MEMBER
+from shelfmark.operators.members import select_members
 from shelfmark.operators.products import with_products
-
-# Column of the dataset listing -> its name in the platform's JSON documents.
-DOCUMENT_NAMES = {
-    "dataset_id": "identifier",
-    "title": "title",
-    "description": "description",
-    "categories": "category",
-    "regions": "region",
-    "status": "status",
-    "dataset_type": "type",
-    "container_type": "containerType",
-    "frequency": "frequency",
-    "is_raw_data": "isRawData",
-    "is_active": "isActive",
-    "delivery_channels": "deliveryChannel",
-    "tags": "tag",
-    "created_date": "createdDate",
-    "modified_date": "modifiedDate",
-    "application_id": "applicationId",
-}
+from shelfmark.operators.reading import subscribed
 
 
 def _file_totals() -> list[Column]:
@@ -37,6 +19,34 @@ def _sized(files: DataFrame) -> DataFrame:
     return files.withColumn("size_bytes", F.length("file_bytes")).drop("file_bytes")
 
 
+def list_catalogs(products: DataFrame, datasets: DataFrame, members: DataFrame, files: DataFrame) -> DataFrame:
+    """Every catalog that any of the tables names, with the number of things of each kind that it holds."""
+    counted = {
+        "product_count": products,
+        "dataset_count": datasets,
+        "subscribed_count": subscribed(datasets),
+        "member_count": members.select(MEMBER).distinct(),
+        "file_count": files,
+    }
+    things = union_all(table.select("catalog_id", F.lit(1).alias(name)) for name, table in counted.items())
+    return things.groupBy("catalog_id").agg(*(F.count(name).alias(name) for name in counted))
+
+
+def list_members(members: DataFrame, files: DataFrame) -> DataFrame:
+    """Every listed member once, with its time, the formats it is served in, and whether it is the latest."""
+    formats = files.groupBy(MEMBER).agg(F.collect_set("file_format").alias("file_formats"))
+    latest = select_members(members, LATEST).withColumnRenamed("member_id", "latest_id")
+    return lookup(members.distinct().join(formats, MEMBER, "left"), latest, DATASET).select(
+        *MEMBER,
+        time_of("member_id").alias("member_time"),
+        "created_date",
+        "from_date",
+        "to_date",
+        F.sort_array(F.coalesce("file_formats", F.array())).alias("file_formats"),
+        (F.col("member_id") == F.col("latest_id")).alias("is_latest"),
+    )
+
+
 def list_distributions(members: DataFrame, files: DataFrame) -> DataFrame:
     """The distributions of the listed members, with the names, number and size of their files."""
     names = F.sort_array(F.collect_list(F.struct("file_id", "file_name")))["file_name"]
@@ -63,14 +73,3 @@ def inventory(
     for summary in summaries:
         overview = overview.join(summary, DATASET, "left")
     return overview.fillna(0)
-
-
-def dataset_documents(datasets: DataFrame) -> DataFrame:
-    """Each dataset as a JSON ``payload`` without its null fields, and the sorted ``field_names`` that it has."""
-    fields = {name: F.col(column) for column, name in DOCUMENT_NAMES.items()}
-    document = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return datasets.select(
-        *DATASET,
-        names_where(**{name: fields[name].isNotNull() for name in sorted(fields)}).alias("field_names"),
-        F.to_json(document, {"ignoreNullFields": "true"}).alias("payload"),
-    )

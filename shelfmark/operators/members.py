@@ -1,24 +1,21 @@
 """Which members a date expression selects: 'latest', one member by its identifier, or a range 'start:end'."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import last_per_key, lookup, union_all, with_computed, with_preceding
 from shelfmark.functions.dates import LATEST, DateRange, parse_expression, range_limits, stamp_of, stamp_text, time_of
-from shelfmark.functions.json_values import ARRAY, NUMBER, STRING, text_of
 from shelfmark.functions.text import names_where
 from shelfmark.model import ADDRESS, DATASET, MEMBER, Result
-from shelfmark.sources.calls import FieldType, elements, given, read_fields
 from shelfmark.workspace import materialize
 
 EXPRESSION = [*DATASET, "dt_str"]
+SELECTION = [*EXPRESSION, "file_format"]
 SIZES = ["member_count", "file_count", "total_bytes"]
 
-# One name or an array of names. A name is never split, because a member's label may hold commas.
-_NAMES = FieldType(STRING | NUMBER | ARRAY, lambda entry: F.transform(elements(entry), text_of))
+_SERIES = [*DATASET, "file_format"]
 
 
 def latest_members(members: DataFrame) -> DataFrame:
@@ -32,7 +29,8 @@ def latest_members(members: DataFrame) -> DataFrame:
 def select_members(members: DataFrame, expression: str) -> DataFrame:
     """The listed members that one expression selects in every dataset, each once."""
     if expression == LATEST:
-        return last_per_key(members.select(*MEMBER, "created_date"), DATASET, "created_date", "member_id").select(MEMBER)
+        newest = F.max(F.struct("created_date", "member_id"))
+        return members.groupBy(DATASET).agg(newest["member_id"].alias("member_id"))
     member_id = F.col("member_id")
     is_selected = DateRange.parse(expression).contains(member_id) if ":" in expression else member_id == expression
     return members.where(is_selected).select(MEMBER).distinct()
@@ -51,7 +49,8 @@ def members_in_ranges(members: DataFrame, ranges: Sequence[str]) -> DataFrame:
     bounds = {text: DateRange.parse(text) for text in ranges}
     stamp = F.col("stamp")
     matching = names_where(**{text: stamp.between(limits.low, limits.high) for text, limits in bounds.items()})
-    timed = with_computed(members.select(MEMBER).distinct(), stamp=stamp_of("member_id"), member_time=time_of("member_id"))
+    listed = members.select(MEMBER).distinct()
+    timed = with_computed(listed, stamp=stamp_of("member_id"), member_time=time_of("member_id"))
     return timed.select(F.explode(matching).alias("dt_str"), *MEMBER, "member_time")
 
 
@@ -97,17 +96,37 @@ def resolve_requests(requests: DataFrame, members: DataFrame) -> Result:
     so a busy dataset's requests are not each compared with all of its members.
     """
     requests = materialize(requests.select("request_id", *EXPRESSION))
+    members = materialize(members.select(*MEMBER, "created_date").distinct())
     stamped = _stamped(members).withColumn("day", F.substring("stamp", 1, 8))
-    in_range = (
-        _ranges(requests)
-        .join(stamped.select(*DATASET, "day").distinct(), DATASET)
-        .where(F.col("day").between(F.substring("low", 1, 8), F.substring("high", 1, 8)))
-        .join(stamped, [*DATASET, "day"])
-        .where("stamp between low and high")
+    days = stamped.groupBy(*DATASET, "day").agg(F.min("stamp").alias("first"), F.max("stamp").alias("last"))
+    covered_days = lookup(_ranges(requests), days, DATASET, "inner").where("low <= last and first <= high")
+    singles = _single_members(requests, members)
+
+    def members_on(request_days: DataFrame) -> DataFrame:
+        return request_days.join(stamped, [*DATASET, "day"]).where("stamp between low and high")
+
+    # To know that a range selects something, only the days that it lies wholly inside of have to be looked into.
+    is_inside_day = F.expr("first < low and high < last")
+    answered = union_all([singles, covered_days.where(~is_inside_day), members_on(covered_days.where(is_inside_day))])
+    unanswered = requests.join(answered.select("request_id").distinct(), "request_id", "left_anti")
+    return Result(
+        union_all([singles, members_on(covered_days)]).select("request_id", *MEMBER),
+        unanswered.withColumn("reason", F.lit("no_members")),
     )
-    selected = materialize(union_all([_single_members(requests, members), in_range]).select("request_id", *MEMBER))
-    unanswered = requests.join(selected.select("request_id").distinct(), "request_id", "left_anti")
-    return Result(selected, unanswered.withColumn("reason", F.lit("no_members")))
+
+
+def selected_addresses(selections: DataFrame, members: DataFrame) -> DataFrame:
+    """The addresses that any (dataset, dt_str, file_format) selects, each once.
+
+    Overlapping ranges are not expanded one by one: a member is selected if a range that began before it is still open.
+    """
+    ranges = _ranges(selections)
+    points = lookup(_stamped(members), ranges.select(_SERIES).distinct(), DATASET, "inner")
+    timeline = union_all([points, ranges.selectExpr(*_SERIES, "low as stamp", "high")])
+    # At equal stamps a start, which has no member_id, sorts before the members.
+    swept = with_preceding(timeline, _SERIES, ["stamp", "member_id"], F.max, open_until=F.col("high"))
+    in_range = swept.where("member_id is not null and stamp <= open_until")
+    return union_all([_single_members(selections, members), in_range]).select(ADDRESS).distinct()
 
 
 def size_selections(selections: DataFrame, members: DataFrame, files: DataFrame) -> DataFrame:
@@ -115,7 +134,6 @@ def size_selections(selections: DataFrame, members: DataFrame, files: DataFrame)
 
     Ranges are not expanded into their members: a range's size is the difference of two running totals.
     """
-    series = [*DATASET, "file_format"]
     per_address = files.groupBy(ADDRESS).agg(
         F.count("*").alias("file_count"), F.sum(F.length("file_bytes")).alias("total_bytes")
     )
@@ -125,55 +143,15 @@ def size_selections(selections: DataFrame, members: DataFrame, files: DataFrame)
         return counted.fillna(0, SIZES)
 
     ranges = _ranges(selections)
-    points = sized(lookup(_stamped(members), ranges.select(series).distinct(), DATASET, "inner"))
+    points = sized(lookup(_stamped(members), ranges.select(_SERIES).distinct(), DATASET, "inner"))
     # At equal stamps a start sorts before the members and an end after them, which makes both bounds inclusive.
-    bounds = ranges.selectExpr(*series, "dt_str", "stack(2, low, -1, high, 1) as (stamp, side)")
-    timeline = union_all([points.drop("member_id").withColumn("side", F.lit(0)), bounds])
-    totals = with_preceding(timeline, series, ["stamp", "side"], F.sum, **{name: F.col(name) for name in SIZES})
+    bounds = ranges.selectExpr(*_SERIES, "dt_str", "stack(2, low, -1, high, 1) as (stamp, side)")
+    timeline = materialize(union_all([points.drop("member_id").withColumn("side", F.lit(0)), bounds]))
+    totals = with_preceding(timeline, _SERIES, ["stamp", "side"], F.sum, **{name: F.col(name) for name in SIZES})
     range_sizes = (
         totals.where("side != 0")
-        .groupBy(*series, "dt_str")
+        .groupBy(*_SERIES, "dt_str")
         .agg(*(F.sum(F.col("side") * F.col(name)).alias(name) for name in SIZES))
         .where("member_count > 0")
     )
     return union_all([sized(_single_members(selections, members)).drop("member_id"), range_sizes])
-
-
-class Deletions(NamedTuple):
-    """The members that calls delete by name, and the datasets that they empty."""
-
-    members: DataFrame
-    datasets: DataFrame
-
-    def remaining(self, table: DataFrame) -> DataFrame:
-        """What is left of any table keyed by member."""
-        return table.join(self.members, MEMBER, "left_anti").join(self.datasets, DATASET, "left_anti")
-
-    def unknown(self, *tables: DataFrame) -> DataFrame:
-        """The named members that none of the tables has."""
-        known = union_all(table.select(MEMBER) for table in tables).distinct()
-        return self.members.distinct().join(known, MEMBER, "left_anti").withColumn("reason", F.lit("unknown_member"))
-
-
-def member_deletions(calls: DataFrame) -> Deletions:
-    """Read 'delete' calls, which name ``series_members``, and 'delete_all' calls."""
-    is_all = F.col("verb") == "delete_all"
-    targets = read_fields(calls, {"series_members": _NAMES}).select(
-        "catalog_id",
-        F.col("parent_id").alias("dataset_id"),
-        is_all.alias("is_all"),
-        F.explode_outer(F.when(~is_all, given("series_members"))).alias("member_id"),
-    )
-    targets = materialize(targets.distinct())
-    return Deletions(targets.dropna(subset=MEMBER).select(MEMBER), targets.where("is_all").select(DATASET))
-
-
-def member_contents(members: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
-    """For every member found in any of the three tables: whether it is listed, and its numbers of rows and files."""
-    tables = {"is_listed": members, "is_row": rows, "is_file": files}
-    found = union_all(table.select(*MEMBER, F.lit(True).alias(flag)) for flag, table in tables.items())
-    return found.groupBy(MEMBER).agg(
-        (F.count("is_listed") > 0).alias("is_listed"),
-        F.count("is_row").alias("row_count"),
-        F.count("is_file").alias("file_count"),
-    )

@@ -41,4 +41,5 @@ def with_products(datasets: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy(LINKED_DATASET)
         .agg(F.min_by("product_id", "product_no").alias("product_id"), F.count("*").alias("product_count"))
     )
-    return lookup(with_dataset_key(datasets), per_dataset, LINKED_DATASET).fillna({"product_count": 0}).drop("dataset_key")
+    found = lookup(with_dataset_key(datasets), per_dataset, LINKED_DATASET)
+    return found.fillna({"product_count": 0}).drop("dataset_key")

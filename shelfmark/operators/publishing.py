@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import last_per_key
-from shelfmark.functions.dates import LATEST
+from shelfmark.functions.dates import LATEST, member_of_day
 from shelfmark.model import MEMBER
 from shelfmark.operators.uploads import Validity
 from shelfmark.sinks.tables import Table
@@ -24,7 +24,7 @@ def create_store(store: Table, rows: DataFrame) -> None:
 def publish(store: Table, rows: DataFrame, validity: Validity, label: str | None = None) -> None:
     """Replace whole members by the rows, under their own ``member_id`` or under the label; 'latest' means today."""
     if label is not None:
-        rows = rows.withColumn("member_id", F.lit(f"{validity.today:%Y%m%d}" if label == LATEST else label))
+        rows = rows.withColumn("member_id", F.lit(member_of_day(validity.today) if label == LATEST else label))
     store.write(rows.withColumns(validity.columns()))
 
 
@@ -35,5 +35,5 @@ def stored_rows(store: Table) -> DataFrame:
 
 def stored_members(store: Table) -> DataFrame:
     """Every member of the store with its number of rows and its validity."""
-    layers = store.history().groupBy(*MEMBER, "version", *_DATES).agg(F.count("*").alias("row_count"))
+    layers = store.layers().groupBy(*MEMBER, "version", *_DATES).agg(F.count("*").alias("row_count"))
     return last_per_key(layers, MEMBER, "version").select(*MEMBER, "row_count", *_DATES)

@@ -12,7 +12,7 @@ from shelfmark.functions.names import KNOWN_FORMATS, RAW, is_servable_format
 from shelfmark.model import ADDRESS, DATASET, MEMBER, Result
 from shelfmark.operators.integrity import verify
 from shelfmark.operators.members import may_be_selected, select_members
-from shelfmark.workspace import materialize
+from shelfmark.workspace import stage
 
 SUBSCRIBED = "Subscribed"
 SAMPLE_MEMBER = "sample"
@@ -33,11 +33,8 @@ def subscribed(datasets: DataFrame) -> DataFrame:
 
 
 def choose_members(datasets: DataFrame, members: DataFrame, expression: str) -> Result:
-    """The members that the expression selects in the subscribed datasets, and the datasets that give none.
-
-    The choice is stored, so Spark knows its true size when it decides whether the data has to be shuffled to it.
-    """
-    chosen = materialize(select_members(members, expression).join(subscribed(datasets), DATASET, "left_semi"))
+    """The members that the expression selects in the subscribed datasets, and the datasets that give none."""
+    chosen = stage(select_members(members, expression).join(subscribed(datasets), DATASET, "left_semi"))
     reason = F.when(F.col("status") == SUBSCRIBED, "no_members").otherwise("not_subscribed")
     served = chosen.select(DATASET).distinct()
     return Result(chosen, datasets.join(served, DATASET, "left_anti").select(*DATASET, reason.alias("reason")))
@@ -52,10 +49,11 @@ def rows_of(
 ) -> DataFrame:
     """The rows of the members chosen by the expression. Filters, columns and the range all apply at the scan."""
     scanned = narrow(rows.where(may_be_selected(expression)), columns, filters, keep=MEMBER)
-    # As in ``lookup``, a packed key lets a hot member be split. The plain member_id lets the join prune partitions.
-    wanted = chosen.select(F.struct(*DATASET).alias("_dataset"), F.col("member_id").alias("_member"))
-    is_wanted = (F.struct(*DATASET) == F.col("_dataset")) & (F.col("member_id") == F.col("_member"))
-    return scanned.join(wanted, is_wanted, "left_semi")
+    # As in ``lookup``, a packed key lets a hot member be split. The plain member_id lets the join prune partitions,
+    # which Spark does only if the other side has a filter; the one here passes every member.
+    dataset, member_id = F.struct(*DATASET), F.col("member_id")
+    wanted = chosen.where(member_id >= "").select(dataset.alias("_dataset"), member_id.alias("_member"))
+    return scanned.join(wanted, (dataset == F.col("_dataset")) & (member_id == F.col("_member")), "left_semi")
 
 
 def candidate_files(
@@ -79,7 +77,7 @@ def sound_files(files: DataFrame, chosen: DataFrame, datasets: DataFrame) -> Res
 
     A dataset is read whole or not at all, because rows that are silently missing look like complete data.
     """
-    verdicts = materialize(verdicts_of(files, chosen, datasets).select("file_id", *ADDRESS, "verdict", "passed"))
+    verdicts = stage(verdicts_of(files, chosen, datasets).select("file_id", *ADDRESS, "verdict", "passed"))
     failed = verdicts.where("not passed").select("file_id", *ADDRESS, F.col("verdict").alias("reason"))
     sound = lookup(verdicts, failed.select(DATASET).distinct(), DATASET, "left_anti")
     return Result(files.join(sound.select("file_id"), "file_id", "left_semi"), failed)
@@ -87,6 +85,6 @@ def sound_files(files: DataFrame, chosen: DataFrame, datasets: DataFrame) -> Res
 
 def bytes_at(files: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every file at any of the addresses, once and exactly as stored."""
-    return lookup(files, addresses.select(ADDRESS).distinct(), ADDRESS, "left_semi").select(
+    return lookup(files, stage(addresses.select(ADDRESS).dropna().distinct()), ADDRESS, "left_semi").select(
         "file_id", *ADDRESS, "file_name", F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"
     )

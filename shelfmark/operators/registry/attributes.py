@@ -17,7 +17,7 @@ CATALOG_ATTRIBUTE = ["catalog_id", "attribute_id"]
 _PLAIN_COLUMNS = {
     "source_name": ("source", TEXT, None),
     "unit": ("unit", TEXT, None),
-    "term": ("term", TEXT, None),
+    "term": ("term", TEXT, "bizterm1"),
     "attribute_type": ("attribute_type", TEXT, None),
     "publisher": ("publisher", TEXT, None),
     "application_id": ("application_id", APPLICATION, None),
@@ -29,8 +29,9 @@ _PLAIN_COLUMNS = {
     "is_critical_data_element": ("is_key_data_element", FLAG, None),
 }
 _DATES = ["available_from", "deprecated_from"]
+_TEXTS = ["identifier", "index", "data_type", "title", "description", "source_field_id", "multiplier"]
 _FIELDS = {
-    **dict.fromkeys(["identifier", "index", "data_type", "title", "description", "source_field_id", "multiplier"], TEXT),
+    **dict.fromkeys(_TEXTS, TEXT),
     **dict.fromkeys(_DATES, DATE),
     **{field: field_type for field, field_type, _ in _PLAIN_COLUMNS.values()},
 }
@@ -65,14 +66,15 @@ def upsert_attributes(calls: DataFrame, attributes: DataFrame, datasets: DataFra
     )
     judged = materialize(changes.as_rows(fields, {"dataset_id": F.col("parent_id"), **_columns()}, reason))
 
-    deciding = last_per_key(judged.where(changes.is_accepted()).drop("payload"), ATTRIBUTE, "request_id")
+    accepted = judged.where(changes.is_accepted()).drop("payload")
+    deciding = last_per_key(accepted, ATTRIBUTE, "request_id")
     number = F.coalesce("attribute_no", changes.next_number(attributes, "attribute_no", judged))
     written = (
         deciding.where(F.col("verb") == "create")
         .join(attributes.groupBy(ATTRIBUTE).agg(F.min("attribute_no").alias("attribute_no")), ATTRIBUTE, "left")
         .withColumn("attribute_no", number)
     )
-    untouched = attributes.join(judged.where(changes.is_accepted()).select(ATTRIBUTE).distinct(), ATTRIBUTE, "left_anti")
+    untouched = attributes.join(accepted.select(ATTRIBUTE).distinct(), ATTRIBUTE, "left_anti")
     return Result(union_all([untouched, changes.entities(written)]), changes.rejected(judged, ATTRIBUTE))
 
 
@@ -84,8 +86,8 @@ def register_catalog_attributes(calls: DataFrame, registered: DataFrame | None =
         publisher=F.col("publisher").isNull(),
         application_id=F.col("application_id.id").isNull(),
     )
-    rows = changes.as_rows(read_fields(calls, _FIELDS), _columns(), changes.missing(errors))
+    rows = materialize(changes.as_rows(read_fields(calls, _FIELDS), _columns(), changes.missing(errors)))
     report = changes.claim_keys(rows, CATALOG_ATTRIBUTE, registered)
     created = changes.entities(report.where(F.col("outcome") == "created"))
     table = created if registered is None else union_all([registered, created])
-    return changes.Registration(report.withColumn("errors", errors), table, changes.rejected(report, CATALOG_ATTRIBUTE))
+    return changes.Registration(report.withColumn("errors", errors), table, changes.rejected(rows, CATALOG_ATTRIBUTE))

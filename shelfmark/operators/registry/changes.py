@@ -27,6 +27,11 @@ class Registration(NamedTuple):
     table: DataFrame
     rejected: DataFrame
 
+    @property
+    def result(self) -> Result:
+        """What is to be stored: the table and the rejected calls."""
+        return Result(self.table, self.rejected)
+
 
 def as_rows(calls: DataFrame, columns: Mapping[str, Column], reason: Column) -> DataFrame:
     """Shape calls, whose fields have been read, as this module's input. The reason may use the new columns."""
@@ -55,11 +60,12 @@ def rejected(calls: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def claim_keys(calls: DataFrame, key: Sequence[str], listing: DataFrame | None = None) -> DataFrame:
     """Add the ``outcome`` of each create: 'invalid', 'exists' if it is listed or came second, else 'created'."""
-    calls = materialize(calls)
-    claims = [calls.where(is_accepted()).select(*key, "request_id")] + ([] if listing is None else [listing.select(*key)])
+    claims = [calls.where(is_accepted()).select(*key, "request_id")]
+    if listing is not None:
+        claims.append(listing.select(*key))
     is_free = F.count("request_id") == F.count("*")
     owners = union_all(claims).groupBy(*key).agg(F.when(is_free, F.min("request_id")).alias("owner"))
-    outcome = F.when(~is_accepted(), "invalid").when(F.col("request_id") == F.col("owner"), "created").otherwise("exists")
+    outcome = F.when(~is_accepted(), "invalid").when(F.expr("request_id = owner"), "created").otherwise("exists")
     return lookup(calls, owners, key).withColumn("outcome", outcome).drop("owner")
 
 
@@ -71,9 +77,10 @@ def next_number(listing: DataFrame, number: str, calls: DataFrame) -> Column:
 
 def register(calls: DataFrame, key: Sequence[str], listing: DataFrame, number: str) -> Registration:
     """Add the entities whose key is free to the end of a listing. Columns that the listing lacks are added."""
+    calls = materialize(calls)
     report = claim_keys(calls, key, listing)
-    created = report.where(F.col("outcome") == "created").withColumn(number, next_number(listing, number, report))
-    return Registration(report, union_all([listing, entities(created)]), rejected(report, key))
+    created = report.where(F.col("outcome") == "created").withColumn(number, next_number(listing, number, calls))
+    return Registration(report, union_all([listing, entities(created)]), rejected(calls, key))
 
 
 def last_values(applied: DataFrame, key: Sequence[str], is_set_by: Mapping[str, Column]) -> DataFrame:
@@ -116,7 +123,8 @@ def replay(calls: DataFrame, key: str, is_set_by: Mapping[str, Column]) -> Resul
     An entity exists when a call comes if the last sound create or delete before that call is a create.
     """
     verb = F.col("verb")
-    calls = calls.withColumn("reason", F.when(F.col(key).isNull(), "missing_id").otherwise(F.col("reason")))
+    fault = F.when(F.col(key).isNull(), "missing_id").otherwise(F.col("reason"))
+    calls = materialize(calls.withColumn("reason", fault))
     turn = F.when(is_accepted() & verb.isin("create", "delete"), F.struct("request_id", "verb"))
     exists = F.col("last_turn.verb").eqNullSafe("create")
     conflict = F.when(exists & (verb == "create"), "exists").when(~exists & (verb != "create"), "not_found")

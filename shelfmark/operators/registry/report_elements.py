@@ -43,8 +43,9 @@ def maintain_elements(calls: DataFrame) -> Result:
     verb, request_id, key = F.col("verb"), F.col("request_id"), ["element_id"]
     created_by, deleted_by = F.col("created_by"), F.col("deleted_by")
     rows = materialize(_element_rows(calls))
-    rows = with_group_values(rows, key, created_by=F.min(F.when((verb == "create") & changes.is_accepted(), request_id)))
-    rows = with_group_values(rows, key, deleted_by=F.min(F.when((verb == "delete") & (request_id > created_by), request_id)))
+    creates, deletes = (verb == "create") & changes.is_accepted(), (verb == "delete") & (request_id > created_by)
+    rows = with_group_values(rows, key, created_by=F.min(F.when(creates, request_id)))
+    rows = with_group_values(rows, key, deleted_by=F.min(F.when(deletes, request_id)))
     reason = (
         F.when(F.col("element_id").isNull(), "missing_id")
         .when(~changes.is_accepted(), F.col("reason"))
@@ -57,11 +58,10 @@ def maintain_elements(calls: DataFrame) -> Result:
     is_whole, is_patch = verb.isin("create", "update"), verb == "patch"
     is_set_by = dict.fromkeys(["report_id", "title"], verb == "create")
     is_set_by |= {name: is_whole | (is_patch & F.col(name).isNotNull()) for name in _FIELDS if name != "title"}
-    refusals = judged.where(~changes.is_accepted()).groupBy(key).agg(F.count("*").alias("refused_calls"))
-    elements = (
-        changes.last_values(judged.where(changes.is_accepted()), key, is_set_by)
-        .select(*key, *is_set_by, (F.col("last_verb") == "delete").alias("is_deleted"))
-        .join(refusals, key, "left")
-        .fillna({"refused_calls": 0})
+    is_applied = changes.is_accepted()
+    elements = judged.groupBy(key).agg(
+        *(F.max_by(name, F.when(is_applied & is_set, request_id)).alias(name) for name, is_set in is_set_by.items()),
+        F.bool_or(F.when(is_applied, verb == "delete")).alias("is_deleted"),
+        F.count("reason").alias("refused_calls"),
     )
-    return Result(elements, changes.rejected(judged, key))
+    return Result(elements.dropna(subset="is_deleted"), changes.rejected(judged, key))

@@ -27,7 +27,8 @@ _FIELDS = {
 
 def _node(name: str) -> Column:
     parts = {part: given(f"{name}_{part}") for part in _NODE_PARTS[name]}
-    return F.when(F.coalesce(*parts.values()).isNotNull(), F.struct(*(value.alias(part) for part, value in parts.items())))
+    node = F.struct(*(value.alias(part) for part, value in parts.items()))
+    return F.when(F.coalesce(*parts.values()).isNotNull(), node)
 
 
 def _report_rows(calls: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Schemas: as attributes declare them, as the files suggest them, and where the two disagree."""
+"""The schemas that attributes declare, and where stored files break them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from shelfmark.frames import lookup, union_all, with_preceding
+from shelfmark.frames import lookup, with_preceding
 from shelfmark.functions import types
 from shelfmark.functions.text import title_from_identifier
-from shelfmark.model import ATTRIBUTE, DATASET, Result
+from shelfmark.model import ATTRIBUTE, DATASET
 from shelfmark.sources import delimited
 
-SHEET_COLUMNS = ["attribute_id", "attribute_index", "title", "data_type", "is_dataset_key", "description", "source_name"]
+SHEET_COLUMNS = "attribute_id attribute_index title data_type is_dataset_key description source_name".split()
 
 # The row that shows how to fill in the sheet of a dataset without attributes.
 TEMPLATE_ROW = {
@@ -67,44 +67,12 @@ def attributes_of(table: DataFrame) -> DataFrame:
 
 def attribute_sheets(datasets: DataFrame, attributes: DataFrame) -> DataFrame:
     """Every dataset's attributes numbered in declared order, or ``TEMPLATE_ROW`` if it has none."""
-    known = attributes.join(datasets.select(DATASET), DATASET, "left_semi")
-    numbered = with_preceding(known, DATASET, _attribute_order(), F.sum, rows_before=F.lit(1))
-    bare = datasets.select(DATASET).join(attributes.select(DATASET).distinct(), DATASET, "left_anti")
-    sheets = union_all([numbered, bare.withColumns({name: F.lit(value) for name, value in TEMPLATE_ROW.items()})])
-    return sheets.select(*DATASET, (F.coalesce("rows_before", F.lit(0)) + 1).cast("int").alias("row_no"), *SHEET_COLUMNS)
-
-
-def infer_attributes(files: DataFrame, delimiter: str | None = ",") -> DataFrame:
-    """Draft attributes from all values of each dataset's CSV files. One odd value anywhere decides a type."""
-    cells = delimited.cells(delimited.open_files(files.select("file_id", *DATASET, "file_bytes"), delimiter))
-    first_place = F.when(F.col("record_no") == 0, F.col("file_id"))
-    return cells.groupBy(*DATASET, F.col("column_name").alias("attribute_id")).agg(
-        F.min_by("position", first_place).alias("attribute_index"),
-        types.narrowest_type(F.bit_and(types.fitting_types(F.col("value")))).alias("data_type"),
-        F.count("value").alias("value_count"),
-    )
-
-
-def read_undeclared(files: DataFrame) -> DataFrame:
-    """Read delimited files of many datasets without any schema, guessing delimiters and each dataset's types.
-
-    The datasets have different columns, so the result has one row per field, with its value under its type.
-    """
-    inferred = infer_attributes(files, delimiter=None)
-    column_types = inferred.select(*DATASET, F.col("attribute_id").alias("column_name"), "data_type")
-    cells = delimited.cells(delimited.open_files(files, delimiter=None)).where("record_no > 0")
-    values = {
-        f"{name.lower()}_value": F.when(F.col("data_type") == name, types.as_named_type(F.col("value"), name))
-        for name in (*types.INFERRED_TYPES, "String")
-    }
-    return lookup(cells, column_types, [*DATASET, "column_name"]).withColumns(values).drop("value")
-
-
-def read_inferred(files: DataFrame) -> Result:
-    """Read the delimited files of one dataset as an ordinary typed table, guessing delimiters and types."""
-    attributes = infer_attributes(files, delimiter=None)
-    schema = schema_of(attributes.withColumns({"attribute_no": F.lit(0), "is_dataset_key": F.lit(False)}))
-    return delimited.parse_csv(files, schema, delimiter=None)
+    listed = datasets.select(DATASET).join(attributes, DATASET, "left")
+    is_bare = F.col("attribute_no").isNull()
+    template = {name: F.when(is_bare, value).otherwise(F.col(name)) for name, value in TEMPLATE_ROW.items()}
+    numbered = with_preceding(listed, DATASET, _attribute_order(), F.sum, rows_before=F.lit(1))
+    row_no = (F.coalesce("rows_before", F.lit(0)) + 1).cast("int")
+    return numbered.withColumns(template).select(*DATASET, row_no.alias("row_no"), *SHEET_COLUMNS)
 
 
 def schema_violations(files: DataFrame, attributes: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -119,7 +87,8 @@ def schema_violations(files: DataFrame, attributes: DataFrame, datasets: DataFra
     # The cells are reduced to a few rows per column, one for each set of fitting types, before they meet any join.
     value_classes = (
         delimited.cells(delimited.open_files(audited))
-        .groupBy(*DATASET, F.col("column_name").alias("attribute_id"), types.fitting_types(F.col("value")).alias("fits"))
+        .withColumns({"attribute_id": F.col("column_name"), "fits": types.fitting_types(F.col("value"))})
+        .groupBy(*ATTRIBUTE, "fits")
         .agg(
             F.count_if(F.col("record_no") == 0).alias("headers"),
             F.count("value").alias("values"),
@@ -140,39 +109,3 @@ def schema_violations(files: DataFrame, attributes: DataFrame, datasets: DataFra
             F.min(F.when(is_bad, F.col("least"))).alias("example_value"),
         )
     )
-
-
-def check_union(files: DataFrame) -> DataFrame:
-    """Per dataset: whether all its CSV files have one header, the columns of a union by name, and the partial ones."""
-    headers = (
-        delimited.open_files(files.select("file_id", *DATASET, "file_bytes"))
-        .where(F.col("header").isNotNull())
-        .groupBy(*DATASET, "header")
-        .agg(F.count("*").alias("files"), F.min("file_id").alias("file_id"))
-    )
-    # Every header has exactly one name at position 0, so that position counts the dataset's headers and files.
-    is_first = F.col("position") == 0
-    names = (
-        headers.select("*", F.posexplode(delimited.distinct_names(F.col("header"))).alias("position", "name"))
-        .where(F.col("name").isNotNull())
-        .groupBy(*DATASET, "name")
-        .agg(
-            F.min(F.struct("file_id", "position")).alias("first_seen"),
-            F.sum("files").alias("files"),
-            F.count_if(is_first).alias("headers_led"),
-            F.sum(F.when(is_first, F.col("files"))).alias("files_led"),
-        )
-    )
-    summary = names.groupBy(DATASET).agg(
-        F.sum("files_led").alias("file_count"),
-        F.sum("headers_led").alias("header_count"),
-        F.sort_array(F.collect_list(F.struct("first_seen", "name", "files"))).alias("columns"),
-    )
-    return summary.select(
-        *DATASET,
-        "file_count",
-        "header_count",
-        (F.col("header_count") == 1).alias("is_strict"),
-        F.col("columns.name").alias("union_columns"),
-        F.filter("columns", lambda column: column["files"] < F.col("file_count"))["name"].alias("partial_columns"),
-    )

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import head_per_key, lookup, match_in_blocks, union_all
+from shelfmark.arrow_tasks import match_in_blocks
+from shelfmark.frames import head_per_key, lookup, union_all
 from shelfmark.functions.text import fold_case
 from shelfmark.model import DATASET, PRODUCT
 from shelfmark.operators.products import listed_by
@@ -42,7 +43,11 @@ def _shown(listing: DataFrame, key_columns: list[str], all_columns: bool) -> Dat
 
 
 def search_products(
-    products: DataFrame, contains: Terms = None, id_only: bool = False, limit: int | None = None, all_columns: bool = False
+    products: DataFrame,
+    contains: Terms = None,
+    id_only: bool = False,
+    limit: int | None = None,
+    all_columns: bool = False,
 ) -> DataFrame:
     """The first ``limit`` products of each catalog with a term in their identifier or description."""
     found = products.where(_mentions(contains, "product_id", *([] if id_only else ["description"])))
@@ -146,13 +151,17 @@ def _first_occurrences(terms: pa.Table, datasets: pa.Table, limit: int) -> pa.Ta
             return set()
         return {term for _, term in automaton.iter(text.encode().lower().decode())}
 
-    taken, found = Counter(), {"catalog_id": [], "id_only": [], "term": [], "dataset_no": []}
-    for dataset in datasets.select(["dataset_no", *DATASET, "description"]).sort_by("dataset_no").to_pylist():
-        in_identifier = terms_in(dataset["dataset_id"]) | in_every_text
-        for id_only, present in ((True, in_identifier), (False, in_identifier | terms_in(dataset["description"]))):
+    datasets = datasets.sort_by("dataset_no")
+    texts = zip(datasets["dataset_id"].to_pylist(), datasets["description"].to_pylist())
+    taken, rows, scopes, found = Counter(), [], [], []
+    for row, (identifier, description) in enumerate(texts):
+        in_identifier = terms_in(identifier) | in_every_text
+        for id_only, present in ((True, in_identifier), (False, in_identifier | terms_in(description))):
             for term in present:
-                taken[id_only, term] += 1
-                if taken[id_only, term] <= limit:
-                    for values, value in zip(found.values(), (dataset["catalog_id"], id_only, term, dataset["dataset_no"])):
-                        values.append(value)
-    return pa.table(found)
+                if taken[id_only, term] < limit:
+                    taken[id_only, term] += 1
+                    rows.append(row)
+                    scopes.append(id_only)
+                    found.append(term)
+    holders = datasets.select(["catalog_id", "dataset_no"]).take(pa.array(rows, pa.int64()))
+    return holders.append_column("id_only", pa.array(scopes)).append_column("term", pa.array(found))

@@ -1,9 +1,9 @@
 """Compare a local tree with the platform by content tokens, and move what differs. Nothing is ever deleted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.frames import first_per_key, lookup, union_all
+from shelfmark.frames import first_per_key, last_per_key, lookup, union_all
 from shelfmark.functions.names import Layout, local_path
 from shelfmark.model import ADDRESS, DATASET
 from shelfmark.operators.downloads import transfer
@@ -27,6 +27,23 @@ def plan_sync_upload(files: DataFrame, remote: DataFrame, datasets: DataFrame) -
     return settle_addresses(compared.where("reason is not null or not token <=> remote_token"))
 
 
+def uploads_by_scan(states: DataFrame, remote: DataFrame) -> DataFrame:
+    """The uploads that successive scans (scan_no, file_path, token) cause on a platform that starts as ``remote``.
+
+    After a scan the platform holds what that scan offered, so each offer is compared with the one before it. The
+    window over an address holds one row per scan.
+    """
+    files = standard_files(states.select("scan_no", "file_path", "token"))
+    offers = last_per_key(files, ["scan_no", *ADDRESS], "file_path")
+    history = Window.partitionBy(ADDRESS).orderBy(F.asc_nulls_first("scan_no"))
+    return (
+        union_all([offers, remote.select(*ADDRESS, "token")])
+        .withColumn("held", F.lag("token").over(history))
+        .where("scan_no is not null and not token <=> held")
+        .drop("held")
+    )
+
+
 def sync_download(
     local: DataFrame, remote: DataFrame, served: DataFrame, folder: str, layout: Layout = Layout.NESTED
 ) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.frames import union_all, with_computed
 from shelfmark.functions.checksums import token
 from shelfmark.functions.names import base_name, lenient_address, safe_name, standard_address
 from shelfmark.model import DATASET
-from shelfmark.workspace import materialize
+from shelfmark.workspace import stage
 
 STATE_SCHEMA = "file_path string, mtime timestamp, token string"
+SCANNED_FILE = ["scan_no", "file_path"]
+
+# Adds ``file_bytes`` to a table of paths, so that only the files that matter have to be opened.
+Loader = Callable[[DataFrame], DataFrame]
 
 _VERSION = ["file_path", "mtime"]
 
@@ -31,6 +35,11 @@ def earlier_scans(scans: DataFrame) -> DataFrame:
     return scans.where(F.col("scan_no") < _greatest_scan(scans))
 
 
+def scan_numbers(scans: DataFrame) -> list[int]:
+    """The numbers of the scans, in ascending order."""
+    return scans.agg(F.sort_array(F.collect_set("scan_no"))).first()[0]
+
+
 def with_address(files: DataFrame) -> DataFrame:
     """Add the address columns that a standard file name gives; they are null for any other name."""
     named = with_computed(files, _address=standard_address(base_name("file_path")))
@@ -61,21 +70,41 @@ def check_names(files: DataFrame) -> DataFrame:
     )
 
 
-def refresh_state(
-    files: DataFrame, previous: DataFrame, load: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """(file_path, mtime, rehashed, token) of a tree, hashing only files that are new or have another ``mtime``.
+def refresh_state(files: DataFrame, previous: DataFrame, load: Loader | None = None) -> DataFrame:
+    """(file_path, mtime, rehashed, token) of a tree, hashing only files that are new or have another ``mtime``."""
+    return track_tokens(files.withColumn("scan_no", F.lit(1)), [1], previous, load).drop("scan_no")
+
+
+def track_tokens(scans: DataFrame, numbers: list[int], previous: DataFrame, load: Loader | None = None) -> DataFrame:
+    """``refresh_state`` for successive scans at once. ``previous`` is the state before the first of ``numbers``.
 
-    ``load`` adds ``file_bytes`` to a table of such paths; by default the bytes come from ``files``.
+    The window over a path holds one row per scan. Without ``load`` the bytes come from ``scans``.
     """
-    versions = files.select(_VERSION).distinct()
-    changed = materialize(versions.join(previous, _VERSION, "left_anti"))
-    contents = load(changed) if load else files.join(changed.select("file_path"), "file_path", "left_semi")
-    parts = [
-        previous.join(versions, _VERSION, "left_semi").withColumn("rehashed", F.lit(False)),
-        hashed(contents.select(*_VERSION, "file_bytes")).withColumn("rehashed", F.lit(True)),
-    ]
-    return union_all(parts).select(*_VERSION, "rehashed", "token")
+    turn, history = F.col("turn"), Window.partitionBy("file_path").orderBy("turn")
+    listed = scans.select("scan_no", *_VERSION).distinct()
+    versions = union_all(
+        [
+            previous.select(*_VERSION, F.col("token").alias("known_token"), F.lit(0).alias("turn")),
+            listed.withColumn("turn", F.array_position(F.lit(numbers), F.col("scan_no"))),
+        ]
+    )
+    is_unchanged = (F.lag(turn).over(history) == turn - 1) & (F.lag("mtime").over(history) == F.col("mtime"))
+    marked = stage(versions.withColumn("rehashed", (turn > 0) & ~is_unchanged.eqNullSafe(True)))
+
+    changed = marked.where("rehashed").select(SCANNED_FILE)
+    contents = load(changed) if load else scans.join(changed, SCANNED_FILE, "left_semi")
+    return (
+        marked.join(hashed(contents.select(*SCANNED_FILE, "file_bytes")), SCANNED_FILE, "left")
+        .withColumn("token", F.last(F.coalesce("token", "known_token"), ignorenulls=True).over(history))
+        .where(turn > 0)
+        .select("scan_no", *_VERSION, "rehashed", "token")
+    )
+
+
+def has_changed(files: DataFrame, previous: DataFrame) -> bool:
+    """Whether any file was added, removed or modified since the previous state."""
+    new, old = files.select(_VERSION), previous.select(_VERSION)
+    return not new.subtract(old).union(old.subtract(new)).isEmpty()
 
 
 def detect_changes(scans: DataFrame, tree_name: str) -> DataFrame:
@@ -83,11 +112,12 @@ def detect_changes(scans: DataFrame, tree_name: str) -> DataFrame:
 
     Every file is counted in its own scan and, as the earlier state, in the next one. No bytes are read.
     """
-    scan_numbers = scans.agg(F.sort_array(F.collect_set("scan_no"))).scalar()
+    numbers = scans.agg(F.sort_array(F.collect_set("scan_no"))).scalar()
+    in_both_scans = "stack(2, scan_no, mtime, null, next_no, null, mtime) as (scan_no, new, old)"
     compared = (
         standard_files(scans.where(F.col("tree_name") == tree_name).select("scan_no", *_VERSION))
-        .withColumn("next_no", F.get(scan_numbers, F.array_position(scan_numbers, F.col("scan_no")).cast("int")))
-        .selectExpr(*DATASET, "file_path", "stack(2, scan_no, mtime, null, next_no, null, mtime) as (scan_no, new, old)")
+        .withColumn("next_no", F.get(numbers, F.array_position(numbers, F.col("scan_no")).cast("int")))
+        .selectExpr(*DATASET, "file_path", in_both_scans)
         .where(F.col("scan_no").isNotNull())
         .groupBy("scan_no", *DATASET, "file_path")
         .agg(F.max("new").alias("new"), F.max("old").alias("old"))

@@ -4,6 +4,7 @@ The plans take any table of (file_path, file_bytes), such as ``sources.folders.r
 """
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.frames import lookup, with_group_values
 from shelfmark.functions.checksums import digest_header
+from shelfmark.functions.dates import LATEST, member_of_day
 from shelfmark.functions.names import RAW, base_name, is_known_format
 from shelfmark.functions.text import fold_case
-from shelfmark.functions.types import fitting_types, includes, type_name
-from shelfmark.model import ADDRESS, DATASET, Result
-from shelfmark.operators.schemas import declared_columns
-from shelfmark.operators.trees import hashed, standard_files, with_address
+from shelfmark.model import ADDRESS, DATASET
+from shelfmark.operators.trees import hashed, with_address
 from shelfmark.sinks.tables import Table
-from shelfmark.sources import delimited
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, stage
 
 OPEN_END = dt.date(2199, 12, 31)
 
@@ -37,9 +36,9 @@ class Validity(NamedTuple):
         return {"from_date": F.lit(start), "to_date": F.lit(end), "created_date": F.lit(self.today)}
 
 
-def _with_dataset(files: DataFrame, datasets: DataFrame, how: str = "left") -> DataFrame:
+def _with_dataset(files: DataFrame, datasets: DataFrame) -> DataFrame:
     known = datasets.groupBy(DATASET).agg(F.max("is_raw_data").alias("is_raw_data"))
-    return lookup(files, known.withColumn("is_known", F.lit(True)), DATASET, how)
+    return lookup(files, known.withColumn("is_known", F.lit(True)), DATASET)
 
 
 def address_named_files(files: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -60,9 +59,10 @@ def address_named_files(files: DataFrame, datasets: DataFrame) -> DataFrame:
 def settle_addresses(candidates: DataFrame) -> DataFrame:
     """Add the ``outcome``: the file's ``reason``, or 'uploaded' for an address's greatest path, else 'replaced'."""
     path = F.col("file_path")
-    ranked = with_group_values(materialize(candidates), ADDRESS, winner=F.max(F.when(F.col("reason").isNull(), path)))
+    winner = F.max(F.when(F.col("reason").isNull(), path))
+    ranked = with_group_values(materialize(candidates), ADDRESS, winner=winner)
     outcome = F.coalesce("reason", F.when(path == F.col("winner"), "uploaded").otherwise("replaced"))
-    return materialize(ranked.withColumn("outcome", outcome).drop("winner"))
+    return stage(ranked.withColumn("outcome", outcome).drop("winner"))
 
 
 def plan_named_uploads(files: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -85,15 +85,33 @@ def plan_folder_uploads(files: DataFrame, datasets: DataFrame) -> DataFrame:
         .withColumn("file_format", F.when(is_known_format(extension), extension).otherwise(RAW))
     )
     raw_path = F.when(F.col("file_format") == RAW, F.col("file_path"))
-    counted = with_group_values(addressed, [*DATASET, "folder"], too_many_raw=F.min(raw_path) != F.max(raw_path))
+    too_many_raw = F.min(raw_path) != F.max(raw_path)
+    counted = _with_dataset(with_group_values(addressed, [*DATASET, "folder"], too_many_raw=too_many_raw), datasets)
     reason = F.when(F.col("too_many_raw"), "too_many_raw").when(F.col("is_known").isNull(), "unknown_dataset")
-    judged = _with_dataset(counted, datasets).select("file_path", "file_name", *ADDRESS, "token", reason.alias("reason"))
-    return settle_addresses(judged)
+    return settle_addresses(counted.select("file_path", "file_name", *ADDRESS, "token", reason.alias("reason")))
 
 
-def attach_bytes(chosen: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``file_bytes`` to a table with one row per ``file_path``, however often ``files`` repeats the path."""
-    return lookup(files.select("file_path", "file_bytes"), chosen, ["file_path"], "inner").dropDuplicates(["file_path"])
+def plan_member_uploads(files: DataFrame, datasets: DataFrame, today: dt.date) -> DataFrame:
+    """Plan the upload of files that come with their address. 'latest' means today, and an unknown format 'raw'."""
+    member_id, file_format = F.col("member_id"), F.col("file_format")
+    columns = {
+        "member_id": F.when(member_id == LATEST, member_of_day(today)).otherwise(member_id),
+        "file_format": F.when(is_known_format(file_format), file_format).otherwise(RAW),
+        "file_name": base_name("file_path"),
+        "reason": F.when(F.col("is_known").isNull(), "unknown_dataset"),
+    }
+    addressed = _with_dataset(hashed(files.select("file_path", *ADDRESS, "file_bytes")), datasets)
+    return settle_addresses(addressed.withColumns(columns).drop("is_known", "is_raw_data"))
+
+
+def attach_bytes(chosen: DataFrame, files: DataFrame, key: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Add ``file_bytes`` to a table with one row per file, however often ``files`` repeats a file.
+
+    The bytes are shuffled once, without their copies. The semi join lets a small choice thin them out before that.
+    """
+    key = list(key)
+    contents = files.select(*key, "file_bytes").dropDuplicates(key)
+    return contents.join(chosen.select(key), key, "left_semi").join(chosen, key)
 
 
 def store_uploads(store: Table, plan: DataFrame, files: DataFrame, validity: Validity) -> None:
@@ -104,58 +122,6 @@ def store_uploads(store: Table, plan: DataFrame, files: DataFrame, validity: Val
     uploads = plan.where(F.col("outcome") == "uploaded").select(
         *ADDRESS, "file_name", "file_path", digest_header(F.col("token")).alias("digest")
     )
-    if store.versions():
-        uploads = uploads.join(store.merged(ADDRESS), [*ADDRESS, "digest"], "left_anti")
+    if store.exists():
+        uploads = stage(uploads.join(store.merged(ADDRESS), [*ADDRESS, "digest"], "left_anti"))
     store.write(attach_bytes(uploads, files).withColumns(validity.columns()))
-
-
-def check_against_schemas(files: DataFrame, datasets: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Judge each CSV upload by its dataset's declared attributes, naming the first fault.
-
-    The ``outcome`` is 'unchecked' (raw data), 'no_schema', 'bad_header', 'bad_record', 'bad_value' or 'accepted'.
-    """
-    uploads = standard_files(files.select("file_path", "file_bytes")).where(F.col("file_format") == "csv")
-    usable = attributes.groupBy(DATASET).agg(F.bool_and(type_name("data_type").isNotNull()).alias("has_schema"))
-    unread = F.when(F.coalesce("is_raw_data", F.lit(True)), "unchecked").when(
-        ~F.col("has_schema").eqNullSafe(True), "no_schema"
-    )
-    policies = datasets.join(usable, DATASET, "left").select(*DATASET, unread.alias("verdict"))
-    content = F.when(F.col("verdict").isNull(), F.col("file_bytes"))
-    opened = delimited.open_files(lookup(uploads, materialize(policies), DATASET, "inner").withColumn("file_bytes", content))
-
-    # A file meets its dataset's columns only if it has as many, so a very wide schema is not copied to every file.
-    declared = declared_columns(attributes).withColumn("width", F.array_size("columns"))
-    opened = lookup(opened.withColumn("width", F.array_size("header")), declared, [*DATASET, "width"])
-    has_header = F.coalesce(F.col("header") == F.col("columns.attribute_id"), F.lit(False))
-    opened = opened.withColumn("verdict", F.coalesce("verdict", F.when(~has_header, "bad_header")))
-    records = delimited.records(opened.withColumn("lines", F.when(has_header, F.col("lines"))), keep_empty=True)
-
-    def offence(value: Column, column: Column) -> Column:
-        is_bad = (value != "") & ~includes(fitting_types(value), column["type_name"])
-        return F.when(is_bad, F.struct("record_no", column["attribute_id"].alias("column"), value.alias("value")))
-
-    first_offence = F.get(F.array_compact(F.zip_with("fields", "columns", offence)), 0)
-    faults = records.groupBy("file_path", *DATASET, "verdict").agg(
-        F.min(F.when(F.col("is_malformed"), F.col("record_no"))).alias("malformed_no"),
-        F.min(first_offence).alias("offence"),
-    )
-    is_malformed = F.col("malformed_no").isNotNull()
-    shown = F.when(~is_malformed, F.col("offence"))
-    finding = F.when(is_malformed, "bad_record").when(shown.isNotNull(), "bad_value").otherwise("accepted")
-    return faults.select(
-        "file_path",
-        *DATASET,
-        F.coalesce("verdict", finding).alias("outcome"),
-        F.coalesce("malformed_no", shown["record_no"]).alias("record_no"),
-        shown["column"].alias("bad_column"),
-        shown["value"].alias("bad_value"),
-    )
-
-
-def split_checked(report: DataFrame, files: DataFrame) -> Result:
-    """The whole files of a ``check_against_schemas`` report: those to store, by address, and those to quarantine."""
-    judged, is_good = attach_bytes(report, files), F.col("outcome").isin("accepted", "unchecked")
-    return Result(
-        with_address(judged.where(is_good).select("file_path", "outcome", "file_bytes")),
-        judged.where(~is_good).withColumnRenamed("outcome", "reason"),
-    )

@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import lookup, match_in_blocks, union_all, with_group_values
+from shelfmark.arrow_tasks import match_in_blocks
+from shelfmark.frames import lookup, union_all, with_group_values
 from shelfmark.operators.vectors.arrays import directions, k_means, nearest_centre, to_matrix, to_vectors
 from shelfmark.operators.vectors.bulk import DOCUMENT
 from shelfmark.operators.vectors.indexes import INDEX
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, stage
 
 CELL = [*INDEX, "cell_no"]
 ROWS_PER_BLOCK = 8192
@@ -50,14 +51,15 @@ def assign_cells(
     always give the same cells.
     """
     points = documents.where(has_direction("embedding")).select(*DOCUMENT, "embedding", F.lit(0).alias("cell_no"))
-    pending = with_group_values(points, INDEX, size=F.count("*")).withColumn("budget", budget(F.col("size")).cast("int"))
+    sized = with_group_values(points, INDEX, size=F.count("*"))
+    pending = materialize(sized.withColumn("budget", budget(F.col("size")).cast("int")))
     is_divisible = F.col("budget") > 1
     is_too_large = is_divisible & (F.col("size") > rows_per_block)
     settled = []
     while largest := pending.where(is_too_large).agg(F.max("size")).first()[0]:
         settled.append(pending.where(~is_too_large))
         children = materialize(_split(pending.where(is_too_large), largest, rows_per_block))
-        pending = with_group_values(children, CELL, size=F.count("*"))
+        pending = stage(with_group_values(children, CELL, size=F.count("*")))
     groups = union_all([*settled, pending])
     clustered = groups.where(is_divisible).groupBy(CELL).applyInArrow(_cluster, _POINT_SCHEMA)
     return materialize(union_all([clustered, groups.where(~is_divisible).select(clustered.columns)]))
@@ -116,7 +118,8 @@ def _children(summary: pa.Table) -> pa.Table:
 def _move_to_children(points: pa.Table, children: pa.Table) -> pa.Table:
     children = children.sort_by("first_cell")
     chosen = children.take(nearest_centre(directions(points["embedding"]), to_matrix(children["centre"])))
-    return points.drop_columns("cell_no").append_column("cell_no", chosen["first_cell"]).append_column("budget", chosen["budget"])
+    moved = points.drop_columns("cell_no").append_column("cell_no", chosen["first_cell"])
+    return moved.append_column("budget", chosen["budget"])
 
 
 def _sum_of(numbers: Column) -> Column:

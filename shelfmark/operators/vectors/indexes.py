@@ -63,10 +63,14 @@ def index_summary(requests: DataFrame) -> DataFrame:
     )
 
 
+def _method_keys(field_name: Column) -> Column:
+    return F.array(F.lit("mappings"), F.lit("properties"), field_name, F.lit("method"))
+
+
 def index_details(requests: DataFrame) -> DataFrame:
     """Every setting and mapping of each index under its dotted path. Vector fields lose their unsupported method."""
     vector_fields = F.filter("properties", lambda field: field["value"]["type"].rlike("(?i)vector|knn"))["key"]
-    unsupported = F.transform(vector_fields, lambda name: F.array(*map(F.lit, ("mappings", "properties", name, "method"))))
+    unsupported = F.transform(vector_fields, _method_keys)
     leaves = flatten_json(_definitions(requests).select(*INDEX, unsupported.alias("unsupported"), "payload"))
 
     path, value = F.col("field_path"), F.col("field_value")

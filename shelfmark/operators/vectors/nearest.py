@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.frames import lookup, match_in_blocks, union_all
+from shelfmark.arrow_tasks import match_in_blocks
+from shelfmark.frames import lookup, union_all
 from shelfmark.operators.vectors import cells
 from shelfmark.operators.vectors.arrays import directions, to_matrix
 from shelfmark.operators.vectors.bulk import DOCUMENT
@@ -94,11 +95,14 @@ def nearest(queries: DataFrame, documents: DataFrame, rows_per_block: int = ROWS
     """The exact best k documents of each query. Zero vectors and vectors of another length never match."""
     queries = answerable(queries).select(*QUERY, "vector", "k")
     documents = documents.where(has_direction("embedding")).select(*DOCUMENT, "embedding")
-
-    def large(side: DataFrame) -> DataFrame:
-        return side.groupBy(INDEX).count().where(F.col("count") > _BLOCKS_WORTH_PRUNING * rows_per_block).select(INDEX)
-
-    busy = large(queries).join(large(documents), INDEX)
+    many = _BLOCKS_WORTH_PRUNING * rows_per_block
+    busy = (
+        union_all([queries.select(*INDEX, "request_id"), documents.select(DOCUMENT)])
+        .groupBy(INDEX)
+        .agg(F.least(F.count("request_id"), F.count("doc_id")).alias("smaller_side"))
+        .where(F.col("smaller_side") > many)
+        .select(INDEX)
+    )
     if busy.isEmpty():
         return compare(queries, documents, INDEX, rows_per_block)
     busy = materialize(busy)

@@ -130,7 +130,8 @@ def search_with_keywords(
 
     having = F.col("count")
     rarity = F.log1p((F.col("total") - having + 0.5) / (having + 0.5))
-    frequencies = texts.select(*INDEX, F.explode(F.array_distinct("words")).alias("word")).groupBy(*INDEX, "word").count()
+    vocabulary = texts.select(*INDEX, F.explode(F.array_distinct("words")).alias("word"))
+    frequencies = vocabulary.groupBy(*INDEX, "word").count()
     rarities = lookup(frequencies, sizes, INDEX).select(*INDEX, "word", rarity.alias("rarity"))
     queries = answerable(queries)
     asked = queries.select(*QUERY, F.explode(F.array_distinct(_words("question"))).alias("word"))

@@ -1,14 +1,41 @@
-"""Ready-made jobs over a whole catalog.
+"""Ready-made jobs over a whole catalog, one package per area of work.
 
-Every job is a function of a session and the folder of the catalog's tables, and returns its result. A job that also
-stores tables, reports or files takes ``output_dir``; without it, it writes to a new folder below
-``spark.checkpoint.dir``. A .sql file beside a job states the same result for DuckDB and serves as its test.
+Every job is a function of a session and the folder of the catalog's tables, and returns its result; what it can be
+told beyond that are keyword arguments with defaults. A job that also stores tables, reports or files takes
+``output_dir``; without it, it writes to a new folder below ``spark.checkpoint.dir``. A .sql file beside a job states
+the same result for DuckDB and serves as its test.
 """
 
 import datetime as dt
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
 
 # The business date that jobs stamp on what they create, unless they are given another.
 BUSINESS_DATE = dt.date(2025, 7, 1)
 
 # The local trees: the copy of the platform, and the folders that wait to be uploaded.
 MIRROR, OUTBOX = "mirror", "outbox"
+
+
+def find_jobs() -> dict[str, Job]:
+    """The public functions of all ``jobs`` modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__))
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def statement_of(job: Job) -> str | None:
+    """The SQL that states what a job returns under its default arguments; ``None`` if it has none."""
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None

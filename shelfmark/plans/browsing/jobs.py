@@ -1,47 +1,61 @@
-"""Search and summarise the listings."""
+"""Search, summarise and export the listings."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog
 from shelfmark.frames import union_all
-from shelfmark.model import DATASET, PRODUCT
+from shelfmark.model import ATTRIBUTE, DATASET, PRODUCT
 from shelfmark.operators import listings, products, search
+from shelfmark.operators.registry import payloads
+from shelfmark.operators.search import Terms
 from shelfmark.sinks.tables import Output
 
 
-def search_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Among each catalog's first 50 fixed-income datasets of active products, find the subscribed source datasets."""
-    catalog = Catalog(spark, data_dir)
+def search_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    contains: Terms = ("bond", "curve", "spreads?"),
+    limit: int | None = 50,
+    status: str | None = "Subscribed",
+    dataset_type: str | None = "Source",
+) -> DataFrame:
+    """Find each catalog's first matching datasets of active products, and keep those of one status and type."""
+    datasets, listing = Catalog(spark, data_dir).tables("datasets", "products")
     return search.search_datasets(
-        catalog.table("datasets"),
-        contains=["bond", "curve", "spreads?"],
-        products=catalog.table("products").where("is_active"),
-        limit=50,
-        status="Subscribed",
-        dataset_type="Source",
+        datasets, contains, products=listing.where("is_active"), limit=limit, status=status, dataset_type=dataset_type
     )
 
 
-def answer_dataset_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all search calls with up to 20 datasets each. An exact identifier overrides the other arguments."""
+def answer_dataset_searches(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
+    """Answer all search calls with their first matches. An exact identifier overrides a call's other arguments."""
     catalog = Catalog(spark, data_dir)
-    return search.answer_searches(catalog.calls("dataset", "search"), catalog.table("datasets"), limit=20)
+    return search.answer_searches(catalog.calls("dataset", "search"), catalog.table("datasets"), limit)
 
 
-def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each catalog's first 25 bond, credit or freight products, by identifier alone and with descriptions."""
-    listing, terms = Catalog(spark, data_dir).table("products"), ["bond", "credit", "freight"]
+def search_products(
+    spark: SparkSession, data_dir: str, *, contains: Terms = ("bond", "credit", "freight"), limit: int | None = 25
+) -> DataFrame:
+    """Find each catalog's first matching products twice: by identifier alone, and by description too."""
+    listing = Catalog(spark, data_dir).table("products")
     return union_all(
-        search.search_products(listing, terms, id_only, limit=25).select(F.lit(id_only).alias("id_only"), "*")
+        search.search_products(listing, contains, id_only, limit).select(F.lit(id_only).alias("id_only"), "*")
         for id_only in (True, False)
     )
 
 
-def search_product_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the price, curve and quote datasets that suites and packs list."""
-    listing = Catalog(spark, data_dir).table("products")
-    return search.search_mapping(listing, dataset_terms=["prices", "curve", "quotes"], product_terms=["suite", "pack"])
+def search_product_mapping(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset_terms: Terms = ("prices", "curve", "quotes"),
+    product_terms: Terms = ("suite", "pack"),
+) -> DataFrame:
+    """Find the entries of the product-to-dataset mapping whose dataset and product both match."""
+    return search.search_mapping(Catalog(spark, data_dir).table("products"), dataset_terms, product_terms)
 
 
 def expand_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +67,19 @@ def expand_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dataset_first_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every dataset the first product that lists it."""
-    return products.with_products(*Catalog(spark, data_dir).tables("datasets", "products")).select(*DATASET, "product_id")
+    described = products.with_products(*Catalog(spark, data_dir).tables("datasets", "products"))
+    return described.select(*DATASET, "product_id")
+
+
+def list_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalogs with their numbers of products, datasets, subscriptions, members and files."""
+    names = ("products", "datasets", "series_members", "distribution_files")
+    return listings.list_catalogs(*Catalog(spark, data_dir).tables(*names))
+
+
+def list_dataset_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every member with its time, validity and served formats, marking each dataset's latest."""
+    return listings.list_members(*Catalog(spark, data_dir).tables("series_members", "distribution_files"))
 
 
 def list_distribution_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +93,26 @@ def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.inventory(*Catalog(spark, data_dir).tables(*names))
 
 
+def _export_lines(listing: DataFrame, key: list[str], names: Mapping[str, str], path: str) -> DataFrame:
+    documents = payloads.to_payloads(listing, key, names)
+    documents.select("catalog_id", "payload").write.partitionBy("catalog_id").text(path)
+    return documents
+
+
 def export_dataset_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every dataset as one line of JSON with the platform's field names, leaving out null fields."""
-    documents = listings.dataset_documents(Catalog(spark, data_dir).table("datasets"))
     path = Output(spark, output_dir).new_path("dataset_payloads")
-    documents.select("catalog_id", "payload").write.partitionBy("catalog_id").text(path)
-    return documents
+    return _export_lines(Catalog(spark, data_dir).table("datasets"), DATASET, payloads.DATASET_NAMES, path)
+
+
+def export_product_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export every product, with its list of datasets, as one line of JSON that a create call could carry."""
+    path = Output(spark, output_dir).new_path("product_payloads")
+    return _export_lines(Catalog(spark, data_dir).table("products"), PRODUCT, payloads.PRODUCT_NAMES, path)
+
+
+def export_attribute_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every declared attribute as the JSON that a create call could carry, beside the dataset it belongs to."""
+    attributes = Catalog(spark, data_dir).table("dataset_attributes")
+    documents = payloads.to_payloads(attributes, ATTRIBUTE, payloads.ATTRIBUTE_NAMES)
+    return Output(spark, output_dir).table("attribute_payloads").write(documents)

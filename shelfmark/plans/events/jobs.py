@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog
+from shelfmark.frames import on_all_cores
 from shelfmark.operators import events
 from shelfmark.operators.documents import flatten_json
 from shelfmark.operators.events import IDENTITY
@@ -25,11 +26,13 @@ def listen_to_events(spark: SparkSession, data_dir: str, output_dir: str | None
     return logged.select("arrival_no", *IDENTITY, "dataset_id", "member_id", "file_format")
 
 
-def dedupe_events_bounded_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove the repeats that come within a day, with state that does not grow, and count how often events passed."""
+def dedupe_events_bounded_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, memory: str = "24 hours"
+) -> DataFrame:
+    """Remove the repeats within ``memory``, with state that does not grow, and count how often each event passed."""
     output = Output(spark, output_dir)
-    await_all(streams.listen_with_bounded_state(Catalog(spark, data_dir).stream("notifications"), output))
-    return output.table(streams.EVENTS).history().groupBy(IDENTITY).agg(F.count("*").alias("times_passed"))
+    await_all(streams.listen_with_bounded_state(Catalog(spark, data_dir).stream("notifications"), output, memory))
+    return output.table(streams.PASSED_EVENTS).history().groupBy(IDENTITY).agg(F.count("*").alias("times_passed"))
 
 
 def dataset_change_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,21 +44,23 @@ def dataset_change_state(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def event_driven_download(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Verify and store the files of subscribed datasets as events announce them, each file once."""
-    output = Output(spark, output_dir)
-    await_all(streams.download_announced_files(Catalog(spark, data_dir).stream("notifications"), data_dir, output))
-    return output.table(streams.DOWNLOADS).history().drop("file_name", "verdict", "file_bytes", "version")
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    await_all(streams.download_announced_files(catalog.stream("notifications"), catalog, output))
+    return output.table(streams.ANNOUNCED_FILES).history().drop("file_name", "verdict", "file_bytes", "version")
 
 
-def resume_after_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the changes that a listener that stopped at ``LISTENER_STOPPED_AT`` gets when it resumes."""
+def resume_after_event(
+    spark: SparkSession, data_dir: str, *, stopped_at: dt.datetime = LISTENER_STOPPED_AT
+) -> DataFrame:
+    """List the changes that a stopped listener gets when it resumes after the last event id it saw."""
     details = ["event_id", "event_type", "event_timestamp", "dataset_id"]
-    parsed = events.parse_events(Catalog(spark, data_dir).table("notifications"))
+    parsed = events.parse_events(on_all_cores(Catalog(spark, data_dir).table("notifications"), "arrival_no"))
     parsed = materialize(parsed.select("arrival_no", "received_at", "catalog_id", *details))
-    missed = events.resume_after(parsed, events.last_event_ids(parsed, LISTENER_STOPPED_AT))
+    missed = events.resume_after(parsed, events.last_event_ids(parsed, stopped_at))
     return missed.select("arrival_no", "catalog_id", "last_event_id", *details)
 
 
 def flatten_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every event, as it was sent, into dotted field paths and their values."""
     notifications = Catalog(spark, data_dir).table("notifications").select("arrival_no", "payload")
-    return flatten_json(notifications).select("arrival_no", "field_path", "field_value")
+    return flatten_json(on_all_cores(notifications, "arrival_no")).select("arrival_no", "field_path", "field_value")

@@ -19,7 +19,7 @@ def _current_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.last_scan(Catalog(spark, data_dir).table("local_files")).select("tree_name", "file_path", "file_bytes")
 
 
-def multipart_chunk_digests(spark: SparkSession, data_dir: str, chunk_bytes: int = 4096) -> DataFrame:
+def multipart_chunk_digests(spark: SparkSession, data_dir: str, *, chunk_bytes: int = 4096) -> DataFrame:
     """Cut every local file into upload chunks, with the digest of each chunk and of the whole transfer."""
     return integrity.chunk_digests(_current_files(spark, data_dir), chunk_bytes)
 
@@ -33,7 +33,7 @@ def verify_checksums(spark: SparkSession, data_dir: str, output_dir: str | None
     """Verify every served file. The verified store gets the bytes of sound and exempt files; the rest are reported."""
     files, datasets = Catalog(spark, data_dir).tables("distribution_files", "datasets")
     output = Output(spark, output_dir)
-    verdicts = output.table("verdicts").write(integrity.verify(files, datasets).drop("file_bytes"))
+    verdicts = output.table("checksum_verdicts").write(integrity.verify(files, datasets).drop("file_bytes"))
     failed = verdicts.where("not passed").select("file_id", *ADDRESS, "file_name", "verdict")
     output.save(verified_files=files.join(failed, "file_id", "left_anti"), rejected_files=failed)
     return verdicts.select("file_id", "verdict", "computed_checksum")

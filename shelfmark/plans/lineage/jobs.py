@@ -54,6 +54,14 @@ def attribute_sources_and_terms(spark: SparkSession, data_dir: str) -> DataFrame
     return found.select(*ATTRIBUTE, "source_attributes", "term_ids", "key_term_ids")
 
 
+def report_element_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the direct sources and the business terms of every report element, one per row."""
+    requests = _requests(spark, data_dir)
+    dependencies, terms = lineage.attribute_dependencies(requests).rows, lineage.attribute_terms(requests).rows
+    links = lineage.direct_links(dependencies, terms, "report").drop("data_space")
+    return links.withColumnsRenamed({"entity_id": "report_id", "attribute_id": "element_id"})
+
+
 def upstream_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every direct and indirect source of every dataset, with its distance."""
     return lineage.upstream_closure(lineage.dataset_links(_requests(spark, data_dir)).rows)

@@ -1,22 +1,24 @@
 """Members, date expressions and the change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.catalog import Catalog
 from shelfmark.functions.names import Layout, local_path, remote_path
 from shelfmark.model import ADDRESS
-from shelfmark.operators import downloads, members
+from shelfmark.operators import deletions, downloads, members
 from shelfmark.sinks.tables import Output
 from shelfmark.sources import change_feed
 
 # Ranges of whole days, of times of day, of both, and with one side open.
-TIME_RANGES = [
+TIME_RANGES = (
     "20250201:20250228",
     "20250131T1200:20250331T1200",
     "2025-03-31T09-30:2025-04-30",
     "20250531T0000:",
     ":20250131",
-]
+)
 
 
 def latest_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +26,9 @@ def latest_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.latest_members(Catalog(spark, data_dir).table("series_members"))
 
 
-def members_in_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the members of all datasets by each of ``TIME_RANGES``."""
-    return members.members_in_ranges(Catalog(spark, data_dir).table("series_members"), TIME_RANGES)
+def members_in_time_ranges(spark: SparkSession, data_dir: str, *, ranges: Sequence[str] = TIME_RANGES) -> DataFrame:
+    """Select the members of all datasets by each of several date ranges."""
+    return members.members_in_ranges(Catalog(spark, data_dir).table("series_members"), ranges)
 
 
 def _download_requests(catalog: Catalog) -> DataFrame:
@@ -50,17 +52,17 @@ def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the subscription, format and members of every download call, and size the transfer it would cause."""
     catalog = Catalog(spark, data_dir)
     tables = catalog.tables("datasets", "change_pages", "series_members", "distribution_files")
-    return downloads.plan_downloads(_download_requests(catalog), *tables)
+    return downloads.plan_downloads(_download_requests(catalog), *tables).drop(*members.EXPRESSION)
 
 
 def delete_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the members, rows and files that remain after all delete calls, and count what each member has left."""
     catalog = Catalog(spark, data_dir)
-    deletions = members.member_deletions(catalog.calls("member", "delete", "delete_all"))
     tables = {name: catalog.table(name) for name in ("series_members", "series_rows", "distribution_files")}
-    remaining = {name: deletions.remaining(table) for name, table in tables.items()}
-    stored = Output(spark, output_dir).save(**remaining, unknown_members=deletions.unknown(*tables.values()))
-    return members.member_contents(*(stored[name] for name in tables))
+    plan = deletions.plan_deletions(catalog.calls("member", "delete", "delete_all"), *tables.values())
+    remaining = {name: plan.remaining(table) for name, table in tables.items()}
+    Output(spark, output_dir).save(**remaining, unknown_members=plan.unknown())
+    return plan.kept()
 
 
 def resolve_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def resolve_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_member_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the change feed into each dataset's members and their formats, and quarantine unreadable pages."""
     pages = Catalog(spark, data_dir).table("change_pages")
-    Output(spark, output_dir).save(quarantine=change_feed.unreadable_pages(pages))
+    Output(spark, output_dir).quarantine("change_pages").write(change_feed.unreadable_pages(pages))
     return change_feed.member_formats(pages)
 
 

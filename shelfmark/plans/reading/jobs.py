@@ -1,103 +1,156 @@
 """Read datasets, from table form or from served files."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.catalog import Catalog
+from shelfmark.catalog import Catalog, Datasets
+from shelfmark.functions.dates import LATEST
 from shelfmark.functions.filters import Filters, narrow
 from shelfmark.functions.names import RAW
 from shelfmark.model import DATASET, MEMBER
-from shelfmark.operators import reading, schemas
+from shelfmark.operators import inference, reading
 from shelfmark.operators.downloads import download_requests
 from shelfmark.sinks.tables import Output
 from shelfmark.sources import delimited
 from shelfmark.sources.distributions import parse_files
 
+Columns = Sequence[str] | None
+
 SPRING = "20250301:20250531"
 
 # The columns that the files of most datasets share.
 QUOTE_SCHEMA = "instrument string, as_of date, price double, volume bigint, currency string, note string"
-QUOTE_COLUMNS = ["instrument", "as_of", "price", "volume"]
-
-
-def read_dataset_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read spring's dear or large quotes from all subscribed datasets, and report the datasets that give nothing."""
-    filters = [
-        [("currency", "in", ["ALD", "BRN"]), ("price", ">", 100)],
-        [("venue", "=", "otc"), ("volume", ">=", 1000)],
-    ]
-    columns = ["instrument", "observed_at", "price", "volume"]
-    rows, refused = Catalog(spark, data_dir).read(expression=SPRING, columns=columns, filters=filters)
+QUOTE_COLUMNS = ("instrument", "as_of", "price", "volume")
+
+# Dear quotes in the main currencies, and large trades over the counter.
+NOTABLE_QUOTES = [
+    [("currency", "in", ["ALD", "BRN"]), ("price", ">", 100)],
+    [("venue", "=", "otc"), ("volume", ">=", 1000)],
+]
+# Quotes that rest on little trading: small ones away from the main venues, and some in the minor currencies.
+THIN_QUOTES = [
+    [("venue", "not in", ["harbor", "uptown", "auction"]), ("price", "!=", 100), ("volume", "<", 200)],
+    [("currency", "==", "DUC"), ("price", ">", 150)],
+    [("currency", "in", ["ESK", "FLN"]), ("price", ">=", 0), ("volume", "<=", 50)],
+]
+
+
+def read_dataset_by_date(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    datasets: Datasets = None,
+    expression: str = SPRING,
+    columns: Columns = ("instrument", "observed_at", "price", "volume"),
+    filters: Filters | None = NOTABLE_QUOTES,
+) -> DataFrame:
+    """Read the members that a date expression selects in subscribed datasets, and report those that give nothing."""
+    rows, refused = Catalog(spark, data_dir).read(datasets, expression, columns, filters)
     Output(spark, output_dir).save(refused_datasets=refused)
     return rows
 
 
-def read_latest_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the most recent snapshot of every subscribed dataset, and report the datasets that have none."""
-    rows, refused = Catalog(spark, data_dir).read()
-    Output(spark, output_dir).save(refused_datasets=refused)
-    return rows
+def read_latest_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, datasets: Datasets = None
+) -> DataFrame:
+    """Read the most recent snapshot of every subscribed dataset whole, and report the datasets that have none."""
+    return read_dataset_by_date(
+        spark, data_dir, output_dir, datasets=datasets, expression=LATEST, columns=None, filters=None
+    )
 
 
-def filter_rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_rows_with_nulls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Columns = ("instrument", "price", "volume", "currency", "venue"),
+    filters: Filters = THIN_QUOTES,
+) -> DataFrame:
     """Filter all rows by an OR of ANDs, in which null passes only 'not in' and NaN no ordering comparison."""
-    filters = [
-        [("venue", "not in", ["harbor", "uptown", "auction"]), ("price", "!=", 100), ("volume", "<", 200)],
-        [("currency", "==", "DUC"), ("price", ">", 150)],
-        [("currency", "in", ["ESK", "FLN"]), ("price", ">=", 0), ("volume", "<=", 50)],
-    ]
-    columns = [*MEMBER, "instrument", "price", "volume", "currency", "venue"]
-    return narrow(Catalog(spark, data_dir).table("series_rows"), columns, filters)
-
-
-def read_verified_csv_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read spring's CSV files of all subscribed datasets. A file that fails verification aborts its dataset."""
-    read = Catalog(spark, data_dir).read_files(
-        expression=SPRING, file_format="csv", schema=QUOTE_SCHEMA, columns=QUOTE_COLUMNS, filters=[("volume", ">=", 100)]
-    )
+    return narrow(Catalog(spark, data_dir).table("series_rows"), columns, filters, keep=MEMBER)
+
+
+def read_verified_csv_by_date(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    datasets: Datasets = None,
+    expression: str = SPRING,
+    schema: str = QUOTE_SCHEMA,
+    columns: Columns = QUOTE_COLUMNS,
+    filters: Filters | None = (("volume", ">=", 100),),
+) -> DataFrame:
+    """Read the CSV files of a date range of subscribed datasets. A file that fails verification aborts its dataset."""
+    read = Catalog(spark, data_dir).read_files(datasets, expression, "csv", schema, columns, filters)
     Output(spark, output_dir).save(
-        refused_datasets=read.refused_datasets, aborted_datasets=read.failed_files, quarantine=read.rejected
+        refused_datasets=read.refused_datasets, aborted_datasets=read.failed_files, malformed_records=read.rejected
     )
     return read.rows
 
 
-def _read_all(
+def read_csv_distributions(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None,
-    file_format: str,
-    columns: list[str],
-    filters: Filters | None = None,
+    output_dir: str | None = None,
+    *,
+    schema: str = QUOTE_SCHEMA,
+    columns: Columns = (*QUOTE_COLUMNS, "note"),
+    filters: Filters | None = ([("price", ">", 50)], [("currency", "=", "CRW")]),
 ) -> DataFrame:
-    files = Catalog(spark, data_dir).contents(file_format)
-    rows, rejected = parse_files(files, file_format, QUOTE_SCHEMA, columns, filters)
-    Output(spark, output_dir).save(quarantine=rejected)
-    return rows
-
-
-def read_csv_distributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all CSV files into one typed table although their headers drift, and quarantine malformed records."""
-    filters = [[("price", ">", 50)], [("currency", "=", "CRW")]]
-    return _read_all(spark, data_dir, output_dir, "csv", [*QUOTE_COLUMNS, "note"], filters)
+    rows, malformed = parse_files(Catalog(spark, data_dir).contents("csv"), "csv", schema, columns, filters)
+    Output(spark, output_dir).quarantine("csv_records").write(malformed)
+    return rows
 
 
-def read_json_distributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_json_distributions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schema: str = QUOTE_SCHEMA,
+    columns: Columns = (*QUOTE_COLUMNS, "note"),
+    filters: Filters | None = (("currency", "not in", ["ALD", "BRN"]),),
+) -> DataFrame:
     """Read all JSON-lines files into one typed table, and quarantine the lines that are no JSON object."""
-    filters = [("currency", "not in", ["ALD", "BRN"])]
-    return _read_all(spark, data_dir, output_dir, "json", [*QUOTE_COLUMNS, "note"], filters)
+    rows, unreadable = parse_files(Catalog(spark, data_dir).contents("json"), "json", schema, columns, filters)
+    Output(spark, output_dir).quarantine("json_lines").write(unreadable)
+    return rows
 
 
-def read_parquet_distributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_parquet_distributions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schema: str = QUOTE_SCHEMA,
+    columns: Columns = (*QUOTE_COLUMNS, "currency"),
+    filters: Filters | None = (("price", "<=", 150), ("as_of", ">=", dt.date(2025, 2, 1))),
+) -> DataFrame:
     """Read each dataset's Parquet files under one schema, and report unreadable files and conflicting types."""
-    filters = [("price", "<=", 150), ("as_of", ">=", dt.date(2025, 2, 1))]
-    return _read_all(spark, data_dir, output_dir, "parquet", [*QUOTE_COLUMNS, "currency"], filters)
+    rows, set_aside = parse_files(Catalog(spark, data_dir).contents("parquet"), "parquet", schema, columns, filters)
+    Output(spark, output_dir).quarantine("parquet_files").write(set_aside)
+    return rows
 
 
-def read_zipped_distributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_zipped_distributions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schema: str = QUOTE_SCHEMA,
+    columns: Columns = QUOTE_COLUMNS,
+    filters: Filters | None = None,
+) -> DataFrame:
     """Read the CSV files inside all raw distributions, and report damaged archives and malformed records."""
-    return _read_all(spark, data_dir, output_dir, RAW, QUOTE_COLUMNS)
+    rows, set_aside = parse_files(Catalog(spark, data_dir).contents(RAW), RAW, schema, columns, filters)
+    Output(spark, output_dir).quarantine("archives").write(set_aside)
+    return rows
 
 
 def read_sample_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +160,8 @@ def read_sample_members(spark: SparkSession, data_dir: str) -> DataFrame:
     files = reading.candidate_files(catalog.table("distribution_files"), reading.SAMPLE_MEMBER, "csv")
     sound = reading.sound_files(files, chosen, catalog.table("datasets")).rows
     records = delimited.records(delimited.open_files(sound)).where("not is_malformed")
-    return records.selectExpr("file_id", "record_no", *DATASET, "header as column_names", "fields as field_values")
+    names, values = F.col("header").alias("column_names"), delimited.fields_of(F.col("line")).alias("field_values")
+    return records.select("file_id", "record_no", *DATASET, names, values)
 
 
 def read_member_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +175,4 @@ def read_member_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_any_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all delimited files without a schema: one row per field, under a delimiter and a type that are guessed."""
-    return schemas.read_undeclared(Catalog(spark, data_dir).contents("csv", "psv"))
+    return inference.read_undeclared(Catalog(spark, data_dir).contents("csv", "psv"))

@@ -1,10 +1,13 @@
 """Declared and inferred schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog
+from shelfmark.frames import union_all
+from shelfmark.functions.names import TABULAR_FORMATS
 from shelfmark.model import DATASET
-from shelfmark.operators import schemas
+from shelfmark.operators import inference, schemas
 from shelfmark.sinks.exports import export
 from shelfmark.sinks.tables import Output
 
@@ -23,7 +26,16 @@ def export_attribute_sheets(spark: SparkSession, data_dir: str, output_dir: str
 
 def infer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft each dataset's attributes from the headers and values of all its CSV files."""
-    return schemas.infer_attributes(Catalog(spark, data_dir).contents("csv"))
+    return inference.infer_attributes(Catalog(spark, data_dir).contents("csv"))
+
+
+def infer_schemas_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns and types that a read without a schema gives, for every dataset and tabular format."""
+    catalog = Catalog(spark, data_dir)
+    return union_all(
+        inference.infer_attributes(catalog.contents(name), name).select(F.lit(name).alias("file_format"), "*")
+        for name in TABULAR_FORMATS
+    )
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +46,4 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_union_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which datasets' CSV files share one header, and which columns a union by name would have."""
-    return schemas.check_union(Catalog(spark, data_dir).contents("csv"))
+    return inference.check_union(Catalog(spark, data_dir).contents("csv"))

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.catalog import Catalog
-from shelfmark.frames import lookup, union_all
+from shelfmark.catalog import Catalog, Datasets
+from shelfmark.frames import lookup, on_all_cores, union_all
 from shelfmark.functions.checksums import digest_header
-from shelfmark.functions.dates import LATEST
 from shelfmark.functions.names import Layout, is_servable_format
 from shelfmark.model import ADDRESS, DATASET, MEMBER
-from shelfmark.operators import downloads, sync, uploads
+from shelfmark.operators import downloads, sync, upload_checks, uploads
 from shelfmark.operators.integrity import verify
 from shelfmark.operators.products import listed_by
 from shelfmark.operators.reading import subscribed
@@ -27,23 +26,36 @@ from shelfmark.streaming.batches import await_all
 from shelfmark.streaming.sync import ContinuousUpload
 from shelfmark.workspace import concurrently
 
+FIRST_QUARTER = "20250101:20250331"
+
+# Within the output folder: the tree that downloads fill, and the table that uploads fill.
 DOWNLOAD_FOLDER = "files"
 UPLOAD_STORE = "stored_files"
 
 
-def download_date_range(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Download the first quarter's CSV files of all subscribed datasets into one folder per member."""
+def download_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    datasets: Datasets = None,
+    expression: str = FIRST_QUARTER,
+    file_format: str = "csv",
+) -> DataFrame:
+    """Download a date range of subscribed datasets into one folder per member, and report the refused datasets."""
     output = Output(spark, output_dir)
-    report, refused = Catalog(spark, data_dir).download(
-        output.path(DOWNLOAD_FOLDER), expression="20250101:20250331", file_format="csv", layout=Layout.PER_MEMBER
-    )
+    folder = output.path(DOWNLOAD_FOLDER)
+    report, refused = Catalog(spark, data_dir).download(folder, datasets, expression, file_format, Layout.PER_MEMBER)
     output.save(refused_datasets=refused)
     return report.select("file_id", "target_path", "outcome", "error")
 
 
-def download_latest_forced(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the latest snapshot of every subscribed dataset under flat names, overwriting what is there."""
-    report, _ = Catalog(spark, data_dir).download(Output(spark, output_dir).path(DOWNLOAD_FOLDER), overwrite=True)
+def download_latest_forced(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, datasets: Datasets = None
+) -> DataFrame:
+    """Refresh the latest snapshot of subscribed datasets under flat names, overwriting what is there."""
+    folder = Output(spark, output_dir).path(DOWNLOAD_FOLDER)
+    report, _ = Catalog(spark, data_dir).download(folder, datasets, overwrite=True)
     return report.select("file_id", "member_id", "target_path", "outcome")
 
 
@@ -52,13 +64,25 @@ def download_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     datasets, served, scans = Catalog(spark, data_dir).tables("datasets", "distribution_files", "local_files")
     files = served.where(is_servable_format(F.col("file_format")))
     verdicts = lookup(verify(files, datasets).drop("file_bytes"), subscribed(datasets).distinct(), DATASET, "inner")
-    folder = Output(spark, output_dir).path(DOWNLOAD_FOLDER)
-    report = downloads.download(verdicts, files, folder, Layout.NESTED, present=last_scan(scans, MIRROR))
+    folder, mirrored = Output(spark, output_dir).path(DOWNLOAD_FOLDER), last_scan(scans, MIRROR)
+    report = downloads.download(verdicts, on_all_cores(files, "file_id"), folder, Layout.NESTED, present=mirrored)
     return report.select("file_id", "target_path", "outcome", downloads.succeeded().alias("succeeded"))
 
 
+def download_requested_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry out all download calls that pass their checks, fetching each file once however many calls select it."""
+    catalog = Catalog(spark, data_dir)
+    datasets, pages, members, files = catalog.tables("datasets", "change_pages", "series_members", "distribution_files")
+    requests = downloads.download_requests(catalog.calls("member", "download"))
+    addresses = downloads.requested_addresses(requests, datasets, pages, members)
+    verdicts = lookup(verify(files, datasets).drop("file_bytes"), addresses, ADDRESS, "inner")
+    folder = Output(spark, output_dir).path(DOWNLOAD_FOLDER)
+    report = downloads.download(verdicts, on_all_cores(files, "file_id"), folder, Layout.NESTED)
+    return report.select("file_id", *ADDRESS, "target_path", "outcome")
+
+
 def upload_named_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: dt.date = BUSINESS_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
 ) -> DataFrame:
     """Upload the mirror's files to the addresses that their names give, with digests and validity dates."""
     scans, datasets = Catalog(spark, data_dir).tables("local_files", "datasets")
@@ -72,7 +96,7 @@ def upload_named_files(
 
 
 def upload_directories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: dt.date = BUSINESS_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
 ) -> DataFrame:
     """Upload the outbox's folders, flattening nested paths into member names. A folder may hold one raw file."""
     scans, datasets = Catalog(spark, data_dir).tables("local_files", "datasets")
@@ -86,9 +110,8 @@ def upload_with_schema_check(spark: SparkSession, data_dir: str, output_dir: str
     """Check the mirror's CSV files against their datasets' attributes; store the good and quarantine the rest."""
     scans, datasets, attributes = Catalog(spark, data_dir).tables("local_files", "datasets", "dataset_attributes")
     files, output = last_scan(scans, MIRROR), Output(spark, output_dir)
-    report = output.table("report").write(uploads.check_against_schemas(files, datasets, attributes))
-    stored, quarantined = uploads.split_checked(report, files)
-    output.save(**{UPLOAD_STORE: stored}, quarantine=quarantined)
+    report = output.table("schema_check_report").write(upload_checks.check_against_schemas(files, datasets, attributes))
+    output.save_result("checked_files", upload_checks.split_checked(report, files))
     return report
 
 
@@ -119,12 +142,12 @@ def publish_in_all_formats(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def sync_upload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: dt.date = BUSINESS_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
 ) -> DataFrame:
     """Send the mirror's files that the platform lacks or holds with other content, and report the skipped names."""
     scans, pages, datasets = Catalog(spark, data_dir).tables("local_files", "change_pages", "datasets")
     files, output = last_scan(scans, MIRROR), Output(spark, output_dir)
-    plan = output.table("report").write(sync.plan_sync_upload(files, remote_state(pages), datasets))
+    plan = output.table("sync_report").write(sync.plan_sync_upload(files, remote_state(pages), datasets))
     uploads.store_uploads(output.table(UPLOAD_STORE), plan, files, Validity(today))
     return plan.where("reason is null").selectExpr("file_path", *ADDRESS, "token as local_token", "remote_token")
 

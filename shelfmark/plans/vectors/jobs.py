@@ -62,17 +62,18 @@ def vector_multi_base_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_many_bases(select_calls(requests, "search"), _documents(requests))
 
 
-def vector_text_hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_text_hybrid_search(spark: SparkSession, data_dir: str, *, keyword_weight: float = 0.5) -> DataFrame:
     """Rank documents for every search on one knowledge base by its question's keywords and its vector together."""
-    hits = search.search_with_keywords(*_queries_and_documents(spark, data_dir))
+    hits = search.search_with_keywords(*_queries_and_documents(spark, data_dir), keyword_weight)
     return hits.select("request_id", "hit_rank", "knowledge_base", "doc_id", "score")
 
 
-def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_prompts(spark: SparkSession, data_dir: str, *, package: str = "langchain", task: str = "RAG") -> DataFrame:
     """Build a question-answering prompt for every search with a question, from the passages it retrieves."""
     queries, documents = _queries_and_documents(spark, data_dir)
     asked = queries.dropna(subset="question")
-    return prompts.assemble_prompts(asked.select("request_id", "question"), nearest.nearest(asked, documents), documents)
+    hits = nearest.nearest(asked, documents)
+    return prompts.assemble_prompts(asked.select("request_id", "question"), hits, documents, package, task)
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

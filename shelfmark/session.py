@@ -9,13 +9,20 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # One dataset may hold a third of a table, so splitting its join partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skipping the partitions of unselected members pays even if the selection is too large to broadcast.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # A row can be a whole file; the default of 4096 rows per batch is too many of those.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A checkpoint is dropped as soon as no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Event identities outgrow the heap, so streaming state lives in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Micro-batches and graph searches repeat their plans. One class loader and a larger cache compile them once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

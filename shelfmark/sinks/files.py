@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from shelfmark.frames import expand_rows
+from shelfmark.arrow_tasks import expand_rows
 from shelfmark.sources.folders import STAGING_FOLDER, open_folder
 from shelfmark.workspace import materialize
 

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.frames import lookup
+from shelfmark.frames import lookup, union_all
 from shelfmark.model import Result
-from shelfmark.workspace import concurrently, new_folder
+from shelfmark.workspace import concurrently, hadoop_path, new_folder
+
+# The attempt of a version starts with this if the version holds all keys, so that earlier layers need not be read.
+_COMPACTED = "compacted-"
 
 
 class Table:
-    """A folder of numbered versions, to be read as snapshots (``latest``), a log (``history``) or layers (``merged``)."""
+    """A folder of numbered versions: snapshots (``latest``), a log (``history``) or keyed layers (``merged``)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -28,25 +31,31 @@ class Table:
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, in ascending order."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/attempt=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        folders = [status.getPath().getParent().toString() for status in found]
-        return dict(sorted((int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders))
+        return self._find("*")
+
+    def exists(self, version: int | None = None) -> bool:
+        """Whether that version, or any, is complete."""
+        return bool(self._find("*" if version is None else version))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the next version, or as the given one unless it exists. Returns that version as stored."""
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            versions[version] = f"{self.path}/version={version}/attempt=a{uuid.uuid4().hex}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(versions[version])
-        self._schema = rows.schema
-        return self._read([versions[version]]).drop("version")
+        return self._write(rows, version, "plain-")
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None, max_layers: int = 16) -> None:
+        """Replace the keys that ``rows`` has by writing a layer; once there are ``max_layers``, merge them too."""
+        if len(self._layer_folders()) < max_layers:
+            self.write(rows, version)
+        else:
+            untouched = lookup(self.merged(keys), rows.select(*keys).distinct(), keys, "left_anti")
+            self._write(union_all([rows, untouched]), version, _COMPACTED)
+
+    def compact(self, keys: Sequence[str]) -> None:
+        """Merge all layers into a new version. ``merged`` stays the same but no longer needs the older versions."""
+        self._write(self.merged(keys), None, _COMPACTED)
 
     def version(self, number: int) -> DataFrame:
         """The rows of one version."""
-        return self._read([folder for version, folder in self.versions().items() if version == number]).drop("version")
+        return self._read(list(self._find(number).values())).drop("version")
 
     def latest(self) -> DataFrame:
         """The rows of the last version."""
@@ -56,15 +65,40 @@ class Table:
         """The rows of all versions, with a ``version`` column."""
         return self._read(list(self.versions().values()))
 
+    def layers(self) -> DataFrame:
+        """Like ``history``, but from the last compaction on."""
+        return self._read(self._layer_folders())
+
     def merged(self, keys: Sequence[str]) -> DataFrame:
         """For each key, its rows in the last version that has it. So a write replaces only the keys it holds."""
-        versions = self.versions()
-        rows = self._read(list(versions.values()))
-        if len(versions) == 1:
+        folders = self._layer_folders()
+        rows = self._read(folders)
+        if len(folders) == 1:
             return rows.drop("version")
-        version = F.col("version")
-        replaced = rows.where(version > min(versions)).groupBy(*keys).agg(F.max(version).alias("_last"))
-        return lookup(rows, replaced, keys).where(version == F.coalesce("_last", version)).drop("version", "_last")
+        replaced = self._read(folders[1:]).groupBy(*keys).agg(F.max("version").alias("_last"))
+        return lookup(rows, replaced, keys).where("_last is null or version = _last").drop("version", "_last")
+
+    def _find(self, version: int | str) -> dict[int, str]:
+        filesystem, markers = hadoop_path(self.spark, f"{self.path}/version={version}/attempt=*/_SUCCESS")
+        found = filesystem.globStatus(markers) or []
+        folders = [status.getPath().toString().removesuffix("/_SUCCESS") for status in found]
+        return dict(sorted((int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders))
+
+    def _layer_folders(self) -> list[str]:
+        folders = list(self.versions().values())
+        compactions = (at for at, folder in enumerate(folders) if folder.rpartition("=")[2].startswith(_COMPACTED))
+        return folders[max(compactions, default=0) :]
+
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> DataFrame:
+        if version is None:
+            version, folder = max(self.versions(), default=-1) + 1, None
+        else:
+            folder = self._find(version).get(version)
+        if folder is None:
+            folder = f"{self.path}/version={version}/attempt={kind}{uuid.uuid4().hex}"
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._schema = rows.schema
+        return self.spark.read.schema(self._schema).parquet(folder)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -79,6 +113,7 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = (folder or new_folder(spark, "output")).rstrip("/")
+        self._tables: dict[str, Table] = {}
 
     def path(self, name: str) -> str:
         """The path of an entry of the folder."""
@@ -90,13 +125,18 @@ class Output:
 
     def table(self, name: str) -> Table:
         """The table of that name, written or not."""
-        return Table(self.spark, self.path(name))
+        return self._tables.setdefault(name, Table(self.spark, self.path(name)))
+
+    def quarantine(self, name: str) -> Table:
+        """The table of what was kept out of ``name``, each row with its ``reason``."""
+        return self.table(f"quarantine/{name}")
 
-    def save(self, version: int | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write each frame to the table of its name, as ``Table.write`` does, and return them as stored."""
-        writes = [partial(self.table(name).write, rows, version) for name, rows in tables.items()]
+    def save(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write each frame as the next version of the table of its name, and return them as stored."""
+        writes = [partial(self.table(name).write, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
     def save_result(self, name: str, result: Result) -> DataFrame:
-        """Write an operator's rows to the table of that name and what it rejected to 'quarantine'; return the rows."""
-        return self.save(**{name: result.rows}, quarantine=result.rejected)[name]
+        """Write an operator's rows to a table and what it rejected to that table's quarantine; return the rows."""
+        writes = [partial(self.table(name).write, result.rows), partial(self.quarantine(name).write, result.rejected)]
+        return concurrently(self.spark, writes)[0]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.frames import expand_rows, union_all
+from shelfmark.arrow_tasks import expand_rows
+from shelfmark.frames import union_all
 from shelfmark.model import Result
 from shelfmark.sources.delimited import parse_csv
 

@@ -65,7 +65,7 @@ def _entry(value: Column, *more: Column) -> Column:
     return F.struct(kind_of(value).alias("kind"), text_of(value).alias("text"), value.alias("value"), *more)
 
 
-def member(value: Column, name: str, field_type: FieldType) -> Column:
+def nested_field(value: Column, name: str, field_type: FieldType) -> Column:
     """A field of a nested object, found by its exact name; null if absent."""
     nested = F.try_variant_get(value, f"$.{name}", "variant")
     return F.when(is_one_of(kind_of(nested), field_type.kinds), field_type.convert(_entry(nested)))
@@ -77,7 +77,8 @@ def elements(entry: Column) -> Column:
 
 
 def _to_list(entry: Column) -> Column:
-    return F.when(is_one_of(entry["kind"], ARRAY), entry["value"].try_cast("array<string>")).otherwise(split_list(entry["text"]))
+    as_given = F.when(is_one_of(entry["kind"], ARRAY), entry["value"].try_cast("array<string>"))
+    return as_given.otherwise(split_list(entry["text"]))
 
 
 def _to_answer(entry: Column) -> Column:
@@ -90,8 +91,10 @@ def _to_date(entry: Column) -> Column:
 
 
 def _to_application(entry: Column) -> Column:
+    is_object = is_one_of(entry["kind"], OBJECT)
+
     def part(name: str, otherwise: Column | str) -> Column:
-        return F.when(is_one_of(entry["kind"], OBJECT), member(entry["value"], name, TEXT)).otherwise(otherwise).alias(name)
+        return F.when(is_object, nested_field(entry["value"], name, TEXT)).otherwise(otherwise).alias(name)
 
     return F.struct(part("id", entry["text"]), part("type", DEFAULT_APPLICATION_TYPE))
 

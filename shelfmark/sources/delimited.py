@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.frames import with_computed
-from shelfmark.functions.text import empty_to_null
 from shelfmark.functions.types import from_text
 from shelfmark.model import Result
 
@@ -23,35 +22,58 @@ _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 _LINE = rf'(?:[^"\r\n]++|{_QUOTED})++'
 
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-def _pattern(template: str, delimiter: Column) -> Column:
-    return F.replace(F.lit(template), F.lit(","), delimiter)
+
+def _pattern(template: str) -> Column:
+    return F.replace(F.lit(template), F.lit(","), "delimiter")
 
 
 def _decode(content: Column) -> Column:
-    has_mark = F.substring(content, 1, 3) == F.lit(b"\xef\xbb\xbf")
+    has_mark = F.substring(content, 1, 3) == F.lit(_BYTE_ORDER_MARK)
     return F.try_validate_utf8(F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content).cast("string"))
 
 
 def _guess_delimiter(text: Column) -> Column:
     header = F.regexp_replace(F.regexp_extract(text, _LINE, 0), _QUOTED, "")
-    counts = F.array(*(F.regexp_count(header, F.lit(f"[{each}]")) for each in DELIMITERS))
-    return F.get(F.lit(DELIMITERS), F.array_position(counts, F.array_max(counts)).cast("int") - 1)
+    lengths_without = F.array(*(F.octet_length(F.replace(header, F.lit(each))) for each in DELIMITERS))
+    return F.get(F.lit(DELIMITERS), F.array_position(lengths_without, F.array_min(lengths_without)).cast("int") - 1)
 
 
-def _split_lines(text: Column, delimiter: Column) -> Column:
-    is_sound = ~text.contains('"') | F.regexp_like(text, _pattern(_WELL_QUOTED, delimiter))
+def _split_lines(text: Column) -> Column:
+    is_sound = ~text.contains('"') | F.regexp_like(text, _pattern(_WELL_QUOTED))
     return F.when(is_sound, F.regexp_extract_all(text, F.lit(_LINE), 0))
 
 
-def _split_fields(line: Column, delimiter: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+def _count_fields(line: Column) -> Column:
+    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, "delimiter")) + 1
+
+
+def _written_fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(line, "delimiter"), _pattern(f"({_FIELD})[,]"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, _pattern(r"\,")))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _value(field: Column) -> Column:
+    """The text of a written field; null if it is empty."""
+    return F.when(~field.isin("", '""'), _unquote(field))
+
+
+def fields_of(line: Column) -> Column:
+    """The text of all fields of a line of an opened file."""
+    return F.transform(_written_fields(line), _unquote)
+
 
-    written = F.regexp_extract_all(F.concat(line, delimiter), _pattern(f"({_FIELD})[,]", delimiter), 1)
-    plain = F.split(line, _pattern(r"\,", delimiter))
-    return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(plain)
+def distinct_names(header: Column) -> Column:
+    """The header with null in place of every name that it has had before: of equal names the first counts."""
+    return F.transform(header, lambda name, at: F.when(F.array_position(header, name) == at + 1, name))
 
 
 def open_files(files: DataFrame, delimiter: str | None = ",") -> DataFrame:
@@ -64,30 +86,25 @@ def open_files(files: DataFrame, delimiter: str | None = ",") -> DataFrame:
     text, lines = F.col("_text"), F.col("lines")
     decoded = with_computed(files, _text=_decode(F.col("file_bytes")))
     decoded = decoded.withColumn("delimiter", F.lit(delimiter) if delimiter else _guess_delimiter(text))
-    split = with_computed(decoded, lines=_split_lines(text, F.col("delimiter")))
-    opened = with_computed(split, header=_split_fields(F.get(lines, 0), F.col("delimiter")))
+    split = with_computed(decoded, lines=_split_lines(text))
+    opened = with_computed(split, header=fields_of(F.get(lines, 0)))
     return opened.withColumn("lines", F.slice(lines, 2, F.array_size(lines))).drop("file_bytes", "_text")
 
 
 def records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per record of opened files: ``record_no`` from 1, ``line``, ``fields`` and ``is_malformed``.
+    """One row per record of opened files: ``record_no`` from 1, its ``line``, and ``is_malformed``.
 
     A record is malformed if it has not as many fields as the header. With ``keep_empty``, a file without records
     gives one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    numbered = opened.select("*", explode("lines").alias("record_no", "line")).drop("lines")
-    return with_computed(numbered, fields=_split_fields(F.col("line"), F.col("delimiter"))).withColumns(
-        {
-            "record_no": F.col("record_no").cast("bigint") + 1,
-            "is_malformed": F.array_size("fields") != F.array_size("header"),
-        }
-    )
-
-
-def distinct_names(header: Column) -> Column:
-    """The header with null in place of every name that it has had before: of equal names the first counts."""
-    return F.transform(header, lambda name, at: F.when(F.array_position(header, name) == at + 1, name))
+    sized = with_computed(opened, _width=F.array_size("header"))
+    numbered = sized.select("*", explode("lines").alias("record_no", "line"))
+    described = {
+        "record_no": F.col("record_no").cast("bigint") + 1,
+        "is_malformed": _count_fields(F.col("line")) != F.col("_width"),
+    }
+    return numbered.withColumns(described).drop("lines", "_width")
 
 
 def cells(opened: DataFrame) -> DataFrame:
@@ -96,20 +113,21 @@ def cells(opened: DataFrame) -> DataFrame:
     An empty field has the value null. Record 0 stands for the header and holds only nulls, so that columns without
     any record still show.
     """
-    width = F.array_size("header")
-    blank_line = F.repeat(F.col("delimiter"), width - 1)
-    padded = opened.withColumns(
-        {"lines": F.concat(F.array(blank_line), F.col("lines")), "header": distinct_names(F.col("header"))}
-    )
-    kept = [name for name in opened.columns if name not in ("header", "lines")]
+    blank_line = F.repeat("delimiter", F.array_size("header") - 1)
+    padded = opened.withColumn("lines", F.concat(F.array(blank_line), "lines"))
+    carried = [name for name in opened.columns if name not in ("header", "lines")]
     return (
-        records(padded)
+        records(padded.withColumn("_names", distinct_names(F.col("header"))))
         .where("not is_malformed")
-        .withColumn("record_no", F.col("record_no") - 1)
-        .select(*kept, "record_no", F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"))
-        .withColumns({"column_name": F.col("cell.header"), "value": empty_to_null("cell.fields")})
-        .where(F.col("column_name").isNotNull())
-        .drop("cell")
+        .select("*", F.posexplode(_written_fields(F.col("line"))).alias("position", "_field"))
+        .select(
+            *carried,
+            (F.col("record_no") - 1).alias("record_no"),
+            "position",
+            F.get("_names", "position").alias("column_name"),
+            _value(F.col("_field")).alias("value"),
+        )
+        .dropna(subset="column_name")
     )
 
 
@@ -119,13 +137,14 @@ def parse_csv(files: DataFrame, schema: StructType, delimiter: str | None = ",")
     A missing column, an empty field and a value that does not fit its type are all null.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
-    parsed = records(open_files(files, delimiter).withColumn("_places", places))
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = records(open_files(files, delimiter).withColumn("_places", places))
+    sound = with_computed(lines.where("not is_malformed"), _fields=_written_fields(F.col("line")))
     values = (
-        from_text(empty_to_null(F.get("fields", F.col("_places")[at])), field.dataType).alias(field.name)
+        from_text(_value(F.expr(f"get(_fields, _places[{at}])")), field.dataType).alias(field.name)
         for at, field in enumerate(schema)
     )
     return Result(
-        parsed.where("not is_malformed").select(*carried, "record_no", *values),
-        parsed.where("is_malformed").select(*carried, "record_no", "line", F.lit("malformed_record").alias("reason")),
+        sound.select(*carried, "record_no", *values),
+        lines.where("is_malformed").select(*carried, "record_no", "line", F.lit("malformed_record").alias("reason")),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.filters import Filters, narrow
-from shelfmark.functions.names import RAW, TABULAR_FORMATS
+from shelfmark.functions.names import RAW, check_tabular
 from shelfmark.model import Result
 from shelfmark.sources.archives import parse_zipped_csv
 from shelfmark.sources.delimited import parse_csv
@@ -18,11 +18,6 @@ _TEXT_PARSERS = {"csv": parse_csv, "json": parse_json_lines, RAW: parse_zipped_c
 _EXTENSIONS = {"csv": ("csv",), "json": ("json", "jsonl"), "parquet": ("parquet", "parq"), RAW: (RAW, "zip")}
 
 
-def _check_format(file_format: str) -> None:
-    if file_format not in TABULAR_FORMATS:
-        raise ValueError(f"{file_format!r} files cannot be read as rows; choose from {TABULAR_FORMATS}.")
-
-
 def parse_files(
     files: DataFrame,
     file_format: str,
@@ -35,7 +30,7 @@ def parse_files(
     A row has the first column of ``files``, which names the file, its position there, the other columns of
     ``files``, and then ``columns``.
     """
-    _check_format(file_format)
+    check_tabular(file_format)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if file_format == "parquet":
@@ -58,6 +53,6 @@ def parse_folder(
     filters: Filters | None = None,
 ) -> Result:
     """``parse_files`` for the files of that format anywhere below a folder. Rows start with their ``file_path``."""
-    _check_format(file_format)
+    check_tabular(file_format)
     files = read_folder(spark, folder, _EXTENSIONS[file_format]).drop("mtime")
     return parse_files(files, file_format, schema, columns, filters)

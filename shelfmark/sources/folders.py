@@ -11,9 +11,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.frames import expand_rows, union_all
+from shelfmark.arrow_tasks import expand_rows
+from shelfmark.frames import union_all
 from shelfmark.functions.text import fold_case
-from shelfmark.workspace import materialize
+from shelfmark.workspace import hadoop_path, materialize
 
 STAGING_FOLDER = ".staging"
 
@@ -23,8 +24,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it for a folder, resolved the way Spark resolves paths."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    uri = hadoop_path(spark, folder)[1].toUri()
     if uri.getScheme() == "file":
         return fs.LocalFileSystem(), uri.getPath()
     scheme, _, rest = uri.toASCIIString().partition(":")
@@ -37,6 +37,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return filesystem.get_file_info(root).type == fs.FileType.Directory
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Make the folder unless it exists."""
+    filesystem, root = open_folder(spark, folder)
+    filesystem.create_dir(root)
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """(file_path, mtime, size_bytes) of every file below the folder, with one parallel job per level of the tree."""
     if not folder_exists(spark, folder):

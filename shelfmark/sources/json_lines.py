@@ -16,16 +16,27 @@ def _split_lines(content: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(checked)
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by each non-empty ``line`` and its ``line_no``, counted from 1 over all lines."""
+    numbered = files.select("*", F.posexplode(_split_lines(F.col("file_bytes"))).alias("line_no", "line"))
+    filled = numbered.where("not line <=> ''").drop("file_bytes")
+    return filled.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+
+
+def cells(files: DataFrame) -> DataFrame:
+    """One row per field of every object: its ``position``, ``column_name``, and ``value`` as a variant or null."""
+    fields = F.posexplode(parse_object(F.col("line"), "map<string, variant>")).alias("position", "column_name", "value")
+    value = F.when(~F.is_variant_null("value"), F.col("value"))
+    return _lines(files).select("*", fields).withColumn("value", value).drop("line")
+
+
 def parse_json_lines(files: DataFrame, schema: StructType) -> Result:
     """Typed rows with their ``line_no``, and the non-empty lines that are no JSON object.
 
     A missing key or a value of the wrong kind is null in that column alone.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    line, parsed = F.col("line"), F.col("_object")
-    numbered = files.select(*carried, F.posexplode(_split_lines(F.col("file_bytes"))).alias("line_no", "line"))
-    lines = numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1).where(~line.eqNullSafe(""))
-
+    lines, line, parsed = _lines(files), F.col("line"), F.col("_object")
     untyped = StructType([StructField(name, VariantType()) for name in schema.names])
     objects = with_computed(lines, _object=parse_object(line, untyped)).where(parsed.isNotNull())
     values = (typed_value(parsed[field.name], field.dataType).alias(field.name) for field in schema)

@@ -1,6 +1,8 @@
 """Parquet files held in a ``file_bytes`` column, which Spark's reader cannot open. Arrow decodes them in the tasks."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,16 +10,34 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
+from shelfmark.arrow_tasks import BATCH_ROWS, expand_rows
 from shelfmark.frames import lookup, union_all
 from shelfmark.functions.filters import Filters, to_predicate
 from shelfmark.functions.types import from_text
 from shelfmark.model import DATASET, Result
 from shelfmark.workspace import materialize
 
+_DAMAGE = (pa.ArrowException, OSError, ValueError)
 _FILE_SUMMARY = "_stored array<struct<column_name: string, stored_type: string>>, _error string"
-_BATCH_ROWS = 20_000
+
+# Type name -> the test for the stored types that it can hold. Anything else is read as a String.
+_TYPE_FAMILIES = {
+    "Long": pa.types.is_integer,
+    "Double": lambda kind: pa.types.is_floating(kind) or pa.types.is_decimal(kind),
+    "Boolean": pa.types.is_boolean,
+    "Date": pa.types.is_date,
+    "Timestamp": pa.types.is_timestamp,
+}
+
+
+class _Piece(NamedTuple):
+    """Consecutive rows of the file at position ``origin`` of a batch."""
+
+    origin: int
+    first_row_no: int
+    rows: pa.RecordBatch
 
 
 def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None = None) -> Result:
@@ -28,6 +48,7 @@ def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None
     Every file is decoded once: its filtered rows and its summary are stored together and then told apart.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
+    dataset = [name for name in DATASET if name in carried]
     values = (
         F.coalesce(f"_value{at}", from_text(F.col(f"_text{at}"), field.dataType)).alias(field.name)
         for at, field in enumerate(schema)
@@ -35,10 +56,9 @@ def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None
     typed = _decode(files, schema).select(*carried, "row_no", *values, "_stored", "_error")
     is_summary = F.col("row_no").isNull()
     decoded = materialize(typed.where(is_summary | to_predicate(filters, typed.schema)))
-
-    dataset = [name for name in DATASET if name in carried]
     decoded = decoded.withColumn("_dataset", F.struct(*dataset) if dataset else F.lit(True))
-    unreadable = decoded.where(F.col("_error").isNotNull()).select(*carried, F.col("_error").alias("error"))
+
+    unreadable = decoded.dropna(subset="_error").select(*carried, F.col("_error").alias("error"))
     conflicts = (
         decoded.select("_dataset", *dataset, F.inline("_stored"))
         .groupBy("_dataset", *dataset, "column_name")
@@ -54,53 +74,80 @@ def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None
     return Result(rows.drop("_stored", "_error", "_dataset"), union_all(rejected))
 
 
+def stored_columns(files: DataFrame) -> DataFrame:
+    """One row per column of each readable file: ``position``, ``column_name``, ``type_name`` and ``value_count``."""
+    schema = "position int, column_name string, type_name string, value_count bigint"
+    return expand_rows(files, ["file_bytes"], _describe_columns, schema)
+
+
+def _describe_columns(content: bytes) -> list[tuple[int, str, str, int]]:
+    try:
+        file = pq.ParquetFile(pa.BufferReader(content))
+        counts = np.zeros(len(file.schema_arrow), np.int64)
+        for rows in file.iter_batches(BATCH_ROWS, use_threads=False):
+            counts += [len(column) - column.null_count for column in rows.columns]
+    except _DAMAGE:
+        return []
+    return [(at, field.name, _family(field.type), counts[at]) for at, field in enumerate(file.schema_arrow)]
+
+
 def _decode(files: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of each file, every wanted column as a typed value or as text, followed by one summary row."""
-    carried = [field for field in files.schema if field.name != "file_bytes"]
+    """The rows of each file, every wanted column as a typed value or as text, and one summary row per file."""
+    carried = StructType([field for field in files.schema if field.name != "file_bytes"])
     decoded = StructType.fromDDL(f"row_no bigint, {_FILE_SUMMARY}")
     for at, field in enumerate(schema):
-        decoded.add(StructField(f"_value{at}", field.dataType)).add(StructField(f"_text{at}", StringType()))
-    layout, wanted, carried_names = to_arrow_schema(decoded), to_arrow_schema(schema), [each.name for each in carried]
-
-    def assemble(batch: pa.RecordBatch, origins: list[int], parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        rows = pa.concat_tables([layout.empty_table(), *parts], promote_options="default")
-        sources = batch.select(carried_names).take(np.repeat(origins, [len(part) for part in parts]))
-        return pa.table(sources.columns + rows.columns, carried_names + layout.names).combine_chunks().to_batches()
+        decoded.add(f"_value{at}", field.dataType).add(f"_text{at}", StringType())
+    layout, wanted = to_arrow_schema(decoded), to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, parts, size = [], [], 0
-            for origin, content in enumerate(batch.column("file_bytes")):
-                for part in _read_file(content.as_buffer(), wanted, layout):
-                    origins.append(origin)
-                    parts.append(part)
-                    size += len(part)
-                    if size >= _BATCH_ROWS:
-                        yield from assemble(batch, origins, parts)
-                        origins, parts, size = [], [], 0
-            if parts:
-                yield from assemble(batch, origins, parts)
-
-    return files.mapInArrow(run, StructType(carried + decoded.fields))
-
-
-def _read_file(content: pa.Buffer, wanted: pa.Schema, layout: pa.Schema) -> Iterator[pa.Table]:
-    try:
-        file = pq.ParquetFile(pa.BufferReader(content))
-        stored, rows_read = file.schema_arrow, 0
-        for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
-            batch.validate(full=True)
-            columns = {"row_no": pa.array(np.arange(rows_read + 1, rows_read + len(batch) + 1))}
-            for at, field in enumerate(wanted):
-                if field.name in stored.names:
-                    values = _as_type_or_text(batch.column(stored.names.index(field.name)), field.type)
-                    columns[f"_value{at}" if values.type == field.type else f"_text{at}"] = values
-            rows_read += len(batch)
-            yield pa.table(columns)
-        types = [(field.name, str(_value_type(field.type))) for field in stored]
-        yield pa.table({"_stored": pa.array([types], layout.field("_stored").type)})
-    except (pa.ArrowException, OSError, ValueError) as error:
-        yield pa.table({"_error": [repr(error)]})
+            for origins, columns in _decode_contents(batch["file_bytes"], wanted):
+                arrays = batch.select(carried.names).take(origins).columns
+                for name, kind in zip(layout.names, layout.types):
+                    arrays.append(pa.array(columns[name], kind) if name in columns else pa.nulls(len(origins), kind))
+                yield pa.RecordBatch.from_arrays(arrays, carried.names + layout.names)
+
+    return files.mapInArrow(run, StructType(carried.fields + decoded.fields))
+
+
+def _decode_contents(contents: pa.Array, wanted: pa.Schema) -> Iterator[tuple[np.ndarray, dict]]:
+    """Blocks of decoded columns, each with the positions of the files that its rows come from."""
+    stored_types, errors = [None] * len(contents), [None] * len(contents)
+    pieces, pending_rows = [], 0
+    for origin, content in enumerate(contents):
+        try:
+            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+            names, row_no = file.schema_arrow.names, 1
+            places = [names.index(name) for name in wanted.names if name in names]
+            for rows in file.iter_batches(BATCH_ROWS, use_threads=False):
+                rows.validate(full=True)
+                pieces.append(_Piece(origin, row_no, rows.select(places)))
+                row_no += len(rows)
+                pending_rows += len(rows)
+                if pending_rows >= BATCH_ROWS:
+                    yield from _convert(pieces, wanted)
+                    pieces, pending_rows = [], 0
+            stored_types[origin] = [(field.name, str(_value_type(field.type))) for field in file.schema_arrow]
+        except _DAMAGE as error:
+            errors[origin] = repr(error)
+    yield from _convert(pieces, wanted)
+    yield np.arange(len(contents)), {"_stored": stored_types, "_error": errors}
+
+
+def _convert(pieces: list[_Piece], wanted: pa.Schema) -> Iterator[tuple[np.ndarray, dict]]:
+    """Convert all pieces of one schema together, which spares small files most of the cost."""
+    by_schema = defaultdict(list)
+    for piece in pieces:
+        by_schema[*piece.rows.schema.names, *piece.rows.schema.types].append(piece)
+    for alike in by_schema.values():
+        numbers = [np.arange(piece.first_row_no, piece.first_row_no + len(piece.rows)) for piece in alike]
+        columns = {"row_no": np.concatenate(numbers)}
+        rows = pa.Table.from_batches(piece.rows for piece in alike)
+        for name, column in zip(rows.column_names, rows.columns):
+            at = wanted.get_field_index(name)
+            values = _as_type_or_text(column.combine_chunks(), wanted[at].type)
+            columns[f"_value{at}" if values.type == wanted[at].type else f"_text{at}"] = values
+        yield np.repeat([piece.origin for piece in alike], [len(each) for each in numbers]), columns
 
 
 def _value_type(stored: pa.DataType) -> pa.DataType:
@@ -111,18 +158,17 @@ def _value_type(stored: pa.DataType) -> pa.DataType:
     return pa.binary() if pa.types.is_large_binary(plain) else plain
 
 
+def _family(kind: pa.DataType) -> str:
+    return next((name for name, holds in _TYPE_FAMILIES.items() if holds(_value_type(kind))), "String")
+
+
 def _as_type_or_text(values: pa.Array, target: pa.DataType) -> pa.Array:
     """Cast numbers to numbers and times to times if nothing is lost; leave all else as text for the strict rules."""
-    if values.type == target:
-        return values
-    is_akin = any(family(values.type) and family(target) for family in (_is_number, pa.types.is_temporal))
-    for candidate in [target, pa.string()] if is_akin or _value_type(values.type) == target else [pa.string()]:
+    families = {_family(values.type), _family(target)}
+    is_akin = _value_type(values.type) == target or families <= {"Long", "Double"} or families <= {"Date", "Timestamp"}
+    for candidate in [target, pa.string()] if is_akin else [pa.string()]:
         try:
             return values.cast(candidate)
         except pa.ArrowException:
             continue
     return pa.nulls(len(values), target)
-
-
-def _is_number(kind: pa.DataType) -> bool:
-    return pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind)

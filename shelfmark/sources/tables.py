@@ -41,6 +41,15 @@ SCHEMAS = {
         question string, payload string""",
 }
 
+# Listing -> the columns that give its order.
+LISTING_ORDERS = {
+    "datasets": ["dataset_no"],
+    "products": ["product_no"],
+    "dataset_attributes": ["catalog_id", "dataset_id", "attribute_index", "attribute_no"],
+    "series_members": ["catalog_id", "dataset_id", "member_id"],
+    "distribution_files": ["file_id"],
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table under its declared schema. Timestamps stored without a zone are read as UTC."""

@@ -1,49 +1,82 @@
 """What the streaming jobs share: starting queries, and storing each micro-batch exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from shelfmark.sinks.tables import Output
+from shelfmark.frames import lookup, union_all
+from shelfmark.sinks.tables import Output, Table
 from shelfmark.workspace import materialize
 
+OnBatch = Callable[[DataFrame, int], object]
+
+_log = logging.getLogger(__name__)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
 
 def start(
-    stream: DataFrame,
-    output: Output,
-    name: str,
-    on_batch: Callable[[DataFrame, int], None],
-    interval: str | None = None,
+    stream: DataFrame, output: Output, name: str, on_batch: OnBatch, interval: str | None = None
 ) -> StreamingQuery:
     """Run ``on_batch`` on the stream: every ``interval`` (such as '10 seconds'), or else until it has caught up."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", output.path(f"{name}_checkpoint"))
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        # A stream's own session cannot split hot keys, as adaptive execution is off there. The union leaves it.
+        on_batch(no_rows(output.spark, batch.schema).union(batch), batch_no)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", output.path(f"checkpoints/{name}"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(on_batch).start()
+    return writer.foreachBatch(run).start()
 
 
-def start_log(
-    stream: DataFrame,
-    output: Output,
-    name: str,
-    interval: str | None = None,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
+def start_table(
+    stream: DataFrame, output: Output, name: str, interval: str | None = None, store: OnBatch | None = None
 ) -> StreamingQuery:
-    """Store each micro-batch, after ``transform``, as the version of its number in the table of that name.
+    """Make each micro-batch the version of its number in the table of that name: as it is, or through ``store``.
 
-    A stateful operator commits its state as its output is read, so every batch is read exactly once and in full:
-    also when a transformation uses it twice, and when it was already stored before a restart.
+    A batch that was stored before a restart is not stored again. It is still read in full, because a stateful
+    operator commits its state as its output is read.
     """
-    log = output.table(name)
+    table = output.table(name)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in log.versions():
+    def store_once(batch: DataFrame, batch_no: int) -> None:
+        if table.exists(batch_no):
             batch.write.format("noop").mode("append").save()
         else:
-            log.write(transform(materialize(batch)) if transform else batch, batch_no)
+            (store or table.write)(batch, batch_no)
+
+    return start(stream, output, name, store_once, interval)
+
+
+def fold_into(
+    table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], batch_no: int
+) -> None:
+    """Combine a batch's rows with what the table has under their keys, and write only those keys."""
+    if table.exists():
+        rows = materialize(combine(rows))
+        rows = union_all([rows, lookup(table.merged(keys), rows.select(*keys), keys, "left_semi")])
+    table.upsert(combine(rows), keys, batch_no)
+
+
+def repeat(action: Callable[[], object], output: Output, name: str, interval: str) -> StreamingQuery:
+    """Run a batch job at intervals until the query is stopped. A run that fails is logged and left to the next."""
+
+    def run(_tick: DataFrame, _batch_no: int) -> None:
+        try:
+            action()
+        except (PySparkException, OSError):
+            _log.exception("%s failed and will be tried again in %s.", name, interval)
 
-    return start(stream, output, name, store, interval)
+    ticks = output.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, output, name, run, interval)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -59,13 +92,15 @@ def await_all(*queries: StreamingQuery) -> None:
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each key once: its row with the least ``arrival_no`` in the first micro-batch that has it.
 
-    ``dropDuplicates`` would pick any row of that batch. Here an aggregate picks it, and a key is new as long as all
-    its rows carry the same batch time.
+    ``dropDuplicates`` would pick any row of that batch, and would shuffle all copies of a key to one task. Here an
+    aggregate picks the row, and a key is new as long as all its rows carry the same batch time.
     """
-    row = F.struct(*(name for name in stream.columns if name not in keys))
-    seen = (
+    first_row = F.min_by(F.struct(*(name for name in stream.columns if name not in keys)), "arrival_no")
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min_by(row, "arrival_no").alias("_row"), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .agg(first_row.alias("_row"), is_new.alias("_is_new"))
+        .where("_is_new")
+        .select(*keys, "_row.*")
     )
-    return seen.where("_is_new").select(*keys, "_row.*")

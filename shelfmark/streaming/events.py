@@ -4,54 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.frames import union_all
+from shelfmark.catalog import Catalog
+from shelfmark.frames import lookup
 from shelfmark.functions.types import as_named_type
 from shelfmark.model import ADDRESS, DATASET
 from shelfmark.operators.events import DISTRIBUTION_ADDED, IDENTITY, non_events, parse_events, without_heartbeats
 from shelfmark.operators.integrity import verify, without_failed_bytes
 from shelfmark.operators.reading import subscribed
 from shelfmark.sinks.tables import Output
-from shelfmark.sources.tables import read_table
-from shelfmark.streaming.batches import first_arrivals, start_log
+from shelfmark.streaming.batches import first_arrivals, fold_into, start_table
+from shelfmark.workspace import materialize, stage
 
+# The tables that the streams write.
 EVENTS = "events"
-QUARANTINE = "quarantine"
+NON_EVENTS = "quarantine/events"
+PASSED_EVENTS = "passed_events"
 DATASET_CHANGES = "dataset_changes"
-DOWNLOADS = "downloads"
+ANNOUNCED_FILES = "announced_files"
 
 
 def listen(notifications: DataFrame, output: Output, interval: str | None = None) -> list[StreamingQuery]:
-    """Log every change once in the table ``EVENTS``, however late it is sent again, and non-events in ``QUARANTINE``."""
+    """Log every change once in ``EVENTS``, however late it is sent again, and other payloads in ``NON_EVENTS``."""
     events = first_arrivals(without_heartbeats(parse_events(notifications)), IDENTITY)
-    return [start_log(events, output, EVENTS, interval), start_log(non_events(notifications), output, QUARANTINE, interval)]
+    return [
+        start_table(events, output, EVENTS, interval),
+        start_table(non_events(notifications), output, NON_EVENTS, interval),
+    ]
 
 
 def listen_with_bounded_state(
     notifications: DataFrame, output: Output, memory: str = "24 hours", interval: str | None = None
 ) -> StreamingQuery:
-    """Log changes in ``EVENTS``, remembering each only for ``memory`` of ``received_at``; later repeats may pass."""
+    """Log changes in ``PASSED_EVENTS``, remembering each for ``memory`` of ``received_at``; later repeats may pass."""
     events = without_heartbeats(parse_events(notifications)).withWatermark("received_at", memory)
-    return start_log(events.dropDuplicatesWithinWatermark(IDENTITY), output, EVENTS, interval)
+    return start_table(events.dropDuplicatesWithinWatermark(IDENTITY), output, PASSED_EVENTS, interval)
 
 
 def track_dataset_changes(notifications: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
-    """Keep each dataset's number of events and its most recent one up to date. ``dataset_changes`` reads them.
-
-    A micro-batch writes only the datasets that it touches, combined with what was known of them before.
-    """
-    table = output.table(DATASET_CHANGES)
+    """Keep each dataset's number of events and its most recent one up to date. ``dataset_changes`` reads them."""
     event_at = as_named_type(F.regexp_extract("event_timestamp", r"\A(.*)Z\z", 1), "Timestamp")
     events = without_heartbeats(parse_events(notifications)).select(*IDENTITY, "arrival_no", "dataset_id", "member_id")
     dated = events.withColumn("event_at", event_at).dropna(subset=["dataset_id", "event_at"])
 
-    def combine(new_events: DataFrame) -> DataFrame:
+    def combine(states: DataFrame) -> DataFrame:
+        return states.groupBy(DATASET).agg(F.sum("event_count").alias("event_count"), F.max("last").alias("last"))
+
+    def store(new_events: DataFrame, batch_no: int) -> None:
         last = F.struct("event_at", "arrival_no", "event_type", "member_id")
-        parts = [new_events.select(*DATASET, F.lit(1).alias("event_count"), last.alias("last"))]
-        if table.versions():
-            parts.append(table.merged(DATASET).join(new_events.select(DATASET).distinct(), DATASET, "left_semi"))
-        return union_all(parts).groupBy(DATASET).agg(F.sum("event_count").alias("event_count"), F.max("last").alias("last"))
+        states = new_events.select(*DATASET, F.lit(1).alias("event_count"), last.alias("last"))
+        fold_into(output.table(DATASET_CHANGES), states, DATASET, combine, batch_no)
 
-    return start_log(first_arrivals(dated, IDENTITY), output, DATASET_CHANGES, interval, combine)
+    return start_table(first_arrivals(dated, IDENTITY), output, DATASET_CHANGES, interval, store)
 
 
 def dataset_changes(output: Output) -> DataFrame:
@@ -62,21 +65,20 @@ def dataset_changes(output: Output) -> DataFrame:
 
 
 def download_announced_files(
-    notifications: DataFrame, catalog_root: str, output: Output, interval: str | None = None
+    notifications: DataFrame, catalog: Catalog, output: Output, interval: str | None = None
 ) -> StreamingQuery:
-    """Verify the files of subscribed datasets when they are first announced, and log them in ``DOWNLOADS``.
+    """Verify the files of subscribed datasets when they are first announced, and log them in ``ANNOUNCED_FILES``.
 
     The log has the bytes of the files that pass. The catalog's tables are read anew for every micro-batch, so that
     it sees the files and subscriptions of the moment.
     """
-    spark = notifications.sparkSession
     added = parse_events(notifications).where(F.col("event_type") == DISTRIBUTION_ADDED)
     announced = first_arrivals(added.select(*ADDRESS, "arrival_no").dropna(), ADDRESS)
 
-    def fetch(addresses: DataFrame) -> DataFrame:
-        datasets, files = (read_table(spark, catalog_root, name) for name in ("datasets", "distribution_files"))
-        wanted = addresses.join(subscribed(datasets), DATASET, "left_semi").join(files, ADDRESS)
-        return without_failed_bytes(verify(wanted, datasets)).select(
+    def store(addresses: DataFrame, batch_no: int) -> None:
+        datasets, files = catalog.tables("datasets", "distribution_files")
+        wanted = stage(materialize(addresses).join(subscribed(datasets), DATASET, "left_semi"))
+        fetched = without_failed_bytes(verify(lookup(files, wanted, ADDRESS, "inner"), datasets)).select(
             "file_id",
             *ADDRESS,
             "file_name",
@@ -85,5 +87,6 @@ def download_announced_files(
             "verdict",
             "file_bytes",
         )
+        output.table(ANNOUNCED_FILES).write(fetched, batch_no)
 
-    return start_log(announced, output, DOWNLOADS, interval, fetch)
+    return start_table(announced, output, ANNOUNCED_FILES, interval, store)

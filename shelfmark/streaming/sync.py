@@ -1,19 +1,25 @@
-"""Keep the platform in step with a local tree that is scanned again and again."""
+"""Keep the platform and a local tree in step, in either direction, while they go on changing."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.catalog import Catalog, Datasets
 from shelfmark.frames import last_per_key, union_all
+from shelfmark.functions.names import Layout
 from shelfmark.model import ADDRESS
-from shelfmark.operators.trees import STATE_SCHEMA, refresh_state, standard_files
+from shelfmark.operators import trees
+from shelfmark.operators.sync import sync_download, uploads_by_scan
 from shelfmark.operators.uploads import attach_bytes
 from shelfmark.sinks.tables import Output
-from shelfmark.sources.folders import list_folder, with_bytes
-from shelfmark.streaming.batches import start
-from shelfmark.workspace import materialize
+from shelfmark.sources.folders import create_folder, list_folder, with_bytes
+from shelfmark.streaming.batches import no_rows, repeat, start
+from shelfmark.workspace import stage
+
+POLL_INTERVAL = "10 seconds"
 
 _LOG_COLUMNS = ["scan_no", *ADDRESS, "file_path", "token"]
 _LOG_SCHEMA = "scan_no int, " + ", ".join(f"{name} string" for name in _LOG_COLUMNS[1:])
@@ -22,17 +28,17 @@ _LOG_SCHEMA = "scan_no int, " + ", ".join(f"{name} string" for name in _LOG_COLU
 class ContinuousUpload:
     """Uploads, scan after scan, the addresses whose content the platform lacks or holds differently.
 
-    A scan stores the local state and then its uploads, bytes included, both under the scan's number. The state
-    counts only once the uploads are stored, so a scan that is cut short is done again and no upload is stored twice.
-    What the platform holds is its state at the start, ``remote``, overlaid with the uploads so far.
+    A step stores the local state and then its uploads, bytes included, both under the number of its last scan. The
+    state counts only once the uploads are stored, so a step that is cut short is done again and no upload is stored
+    twice. What the platform holds is its state at the start, ``remote``, overlaid with the uploads so far.
     """
 
     def __init__(self, remote: DataFrame, output: Output):
         self.spark = output.spark
         self.output = output
-        self.initial_remote = output.table("initial_remote_state").write(remote.select(*ADDRESS, "token"), 0)
         self.uploads = output.table("uploads")
-        self._local_states = output.table("local_state")
+        self._initial_remote = output.table("initial_remote_state").write(remote.select(*ADDRESS, "token"), 0)
+        self._local_states = output.table("uploaded_tree_state")
         self._open_scan = output.table("open_scan")
 
     def last_scan_done(self) -> int | None:
@@ -42,29 +48,35 @@ class ContinuousUpload:
     def local_state(self) -> DataFrame:
         """(file_path, mtime, token) of the tree as of the last scan that is done."""
         done = self.last_scan_done()
-        return self._empty(STATE_SCHEMA) if done is None else self._local_states.version(done)
+        if done is None:
+            return no_rows(self.spark, trees.STATE_SCHEMA)
+        return self._local_states.version(done).where(F.col("scan_no") == done).drop("scan_no")
 
     def transfer_log(self) -> DataFrame:
         """One row per upload so far."""
-        return self.uploads.history().select(_LOG_COLUMNS) if self.uploads.versions() else self._empty(_LOG_SCHEMA)
+        if not self.uploads.exists():
+            return no_rows(self.spark, _LOG_SCHEMA)
+        return self.uploads.history().select(_LOG_COLUMNS)
+
+    def remote_state(self) -> DataFrame:
+        """The ``token`` that the platform now holds per address."""
+        held = union_all([self._initial_remote, self.transfer_log().drop("file_path")])
+        return last_per_key(held, ADDRESS, "scan_no").drop("scan_no")
 
-    def sync_scan(self, scan_no: int, files: DataFrame, load: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Upload what one complete scan shows to be out of step, unless this scan or a later one is done already.
+    def sync_scans(self, scans: DataFrame, numbers: Sequence[int], load: trees.Loader | None = None) -> None:
+        """Upload what each of the numbered, complete scans shows to be out of step. Scans that are done are skipped.
 
-        ``load`` adds the bytes to a table of paths; by default they come from ``files``.
+        ``load`` adds the bytes to a table of paths; by default they come from ``scans``.
         """
         done = self.last_scan_done()
-        if done is not None and scan_no <= done:
+        numbers = sorted(number for number in numbers if done is None or number > done)
+        if not numbers:
             return
-        state = refresh_state(standard_files(files), self.local_state(), load).drop("rehashed")
-        state = self._local_states.write(state, scan_no)
-
-        held = union_all([self.initial_remote, self.transfer_log().drop("file_path")])
-        platform = last_per_key(held, ADDRESS, "scan_no").select(*ADDRESS, F.col("token").alias("held"))
-        offered = last_per_key(standard_files(state.drop("mtime")), ADDRESS, "file_path")
-        behind = offered.join(platform, ADDRESS, "left").where("not token <=> held").drop("held")
-        behind = materialize(behind.withColumn("scan_no", F.lit(scan_no)))
-        self.uploads.write(load(behind) if load else attach_bytes(behind, files), scan_no)
+        files = trees.standard_files(scans.where(F.col("scan_no").isin(numbers)))
+        states = trees.track_tokens(files, numbers, self.local_state(), load).drop("rehashed")
+        states = self._local_states.write(states, numbers[-1])
+        behind = stage(uploads_by_scan(states, self.remote_state()))
+        self.uploads.write(load(behind) if load else attach_bytes(behind, scans, trees.SCANNED_FILE), numbers[-1])
 
     def follow_scans(self, scans: DataFrame, interval: str | None = None, whole_scans: bool = False) -> StreamingQuery:
         """Follow a stream of (scan_no, file_path, mtime, file_bytes) that comes in the order of ``scan_no``.
@@ -74,12 +86,11 @@ class ContinuousUpload:
         """
 
         def on_batch(batch: DataFrame, batch_no: int) -> None:
-            arrived = self._split_by_scan(union_all([batch, *self._held_back()]))
-            open_scan = None if whole_scans or not arrived else arrived.pop()[0]
-            for scan_no, files in arrived:
-                self.sync_scan(scan_no, files)
-            if open_scan is not None:
-                self._open_scan.write(batch.where(F.col("scan_no") == open_scan), batch_no)
+            arrived = union_all([batch, *self._held_back()])
+            numbers = trees.scan_numbers(arrived)
+            self.sync_scans(arrived, numbers if whole_scans else numbers[:-1])
+            if numbers and not whole_scans:
+                self._open_scan.write(batch.where(F.col("scan_no") == numbers[-1]), batch_no)
 
         listed = scans.select("scan_no", "file_path", "mtime", "file_bytes")
         return start(listed, self.output, "scans", on_batch, interval)
@@ -87,29 +98,67 @@ class ContinuousUpload:
     def close_scan(self) -> None:
         """Declare that the scan held back by ``follow_scans`` is complete, and synchronise it."""
         for rows in self._held_back():
-            for scan_no, files in self._split_by_scan(rows):
-                self.sync_scan(scan_no, files)
+            self.sync_scans(rows, trees.scan_numbers(rows))
 
     def sync_folder(self, folder: str) -> None:
         """Scan a folder now. Only files that are new, modified or to be uploaded are opened."""
-        scan_no = max(self._local_states.versions(), default=0) + 1
-        self.sync_scan(scan_no, list_folder(self.spark, folder), lambda paths: with_bytes(paths, folder))
+        listing = list_folder(self.spark, folder)
+        if trees.has_changed(trees.standard_files(listing), self.local_state()):
+            scan_no = max(self._local_states.versions(), default=0) + 1
+            scan = listing.withColumn("scan_no", F.lit(scan_no))
+            self.sync_scans(scan, [scan_no], partial(with_bytes, folder=folder))
 
-    def watch_folder(self, folder: str, interval: str = "10 seconds") -> StreamingQuery:
+    def watch_folder(self, folder: str, interval: str = POLL_INTERVAL) -> StreamingQuery:
         """Run ``sync_folder`` at intervals. A file stream would not do: it never reads a path a second time."""
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return start(ticks, self.output, "ticks", lambda _batch, _batch_no: self.sync_folder(folder), interval)
-
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
+        return repeat(partial(self.sync_folder, folder), self.output, "continuous_upload", interval)
 
     def _held_back(self) -> list[DataFrame]:
-        if not self._open_scan.versions():
+        if not self._open_scan.exists():
             return []
         rows, done = self._open_scan.history().drop("version"), self.last_scan_done()
         return [rows if done is None else rows.where(F.col("scan_no") > done)]
 
-    @staticmethod
-    def _split_by_scan(rows: DataFrame) -> list[tuple[int, DataFrame]]:
-        numbers = sorted(row.scan_no for row in rows.select("scan_no").distinct().collect())
-        return [(number, rows.where(F.col("scan_no") == number)) for number in numbers]
+
+class ContinuousDownload:
+    """Keeps a folder supplied with the current distributions of some datasets and products, or of all.
+
+    The folder itself tells what is done, so whatever fails or is cut short is found missing and fetched next time.
+    The stored state only spares unmodified files from being hashed again.
+    """
+
+    def __init__(
+        self,
+        catalog: Catalog,
+        folder: str,
+        output: Output,
+        datasets: Datasets = None,
+        products: Sequence[str] | None = None,
+        file_format: str | None = None,
+        flatten: bool = False,
+    ):
+        self.catalog = catalog
+        self.folder = folder
+        self.output = output
+        self.reports = output.table("download_reports")
+        self._local_states = output.table("downloaded_tree_state")
+        self._remote_state = partial(catalog.remote_state, datasets, products, file_format)
+        self._layout = Layout.FLAT if flatten else Layout.NESTED
+        create_folder(catalog.spark, folder)
+
+    def sync(self) -> DataFrame:
+        """Fetch what is out of step now, and return the report on it. Reports that are not empty are logged."""
+        local, served = trees.standard_files(self._refreshed_state()), self.catalog.table("distribution_files")
+        report = sync_download(local, self._remote_state(), served, self.folder, self._layout)
+        return report if report.isEmpty() else self.reports.write(report)
+
+    def watch(self, interval: str = POLL_INTERVAL) -> StreamingQuery:
+        """Run ``sync`` at intervals."""
+        return repeat(self.sync, self.output, "continuous_download", interval)
+
+    def _refreshed_state(self) -> DataFrame:
+        spark, states = self.catalog.spark, self._local_states
+        files = trees.standard_files(list_folder(spark, self.folder))
+        previous = states.latest() if states.exists() else no_rows(spark, trees.STATE_SCHEMA)
+        if not trees.has_changed(files, previous):
+            return previous
+        return states.write(trees.refresh_state(files, previous, partial(with_bytes, folder=self.folder)))

@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.vectors.bulk import merge_writes, read_pairs, split_pairs
+from shelfmark.operators.vectors.bulk import DOCUMENT, merge_writes, read_pairs, split_pairs
 from shelfmark.sinks.tables import Output
-from shelfmark.streaming.batches import start
+from shelfmark.streaming.batches import fold_into, start_table
 from shelfmark.workspace import materialize
 
-WRITES = "document_writes"
-QUARANTINE = "quarantine"
+LIVE_DOCUMENTS = "live_documents"
 
 
 def upsert_documents(
     requests: DataFrame, indexes: DataFrame, output: Output, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply each bulk call once. ``current_documents`` reads the result.
+    """Apply each bulk call once, and quarantine what it cannot write. ``current_documents`` reads the result.
 
-    The streaming state holds only request ids. Each micro-batch stores its own last write and count per document.
+    The streaming state holds only request ids; the documents live in the table.
     """
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        writes, rejected = split_pairs(read_pairs(materialize(batch), indexes))
-        output.save(batch_no, **{WRITES: merge_writes(writes), QUARANTINE: rejected})
+    def store(calls: DataFrame, batch_no: int) -> None:
+        writes, rejected = split_pairs(materialize(read_pairs(calls, indexes)))
+        output.quarantine(LIVE_DOCUMENTS).write(rejected, batch_no)
+        fold_into(output.table(LIVE_DOCUMENTS), writes, DOCUMENT, merge_writes, batch_no)
 
     new_calls = requests.where(F.col("verb") == "bulk").dropDuplicates(["request_id"])
-    return start(new_calls, output, WRITES, store, interval)
+    return start_table(new_calls, output, LIVE_DOCUMENTS, interval, store)
 
 
 def current_documents(output: Output) -> DataFrame:
     """Every document as its last write left it, with the number of its writes."""
-    return merge_writes(output.table(WRITES).history()).drop("pair_no")
+    return output.table(LIVE_DOCUMENTS).merged(DOCUMENT).drop("pair_no")

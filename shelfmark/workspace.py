@@ -1,25 +1,39 @@
-"""Running the steps of a job: side by side, and with scratch space that outlives any executor."""
+"""Intermediate results that outlive any executor, and running the steps of a job side by side.
+
+All intermediate results go to the shared folder that the session names in ``spark.checkpoint.dir``.
+"""
 
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in full, resolved with the session's settings."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    filesystem = parsed.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(parsed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfmark-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -28,11 +42,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into the shared folder, so that later steps neither repeat nor depend on that work."""
+    """Compute a frame once and checkpoint it, so that later steps neither repeat nor depend on that work."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the planner knows.
+
+    This is for a selection that is about to be joined to bulk data: if it turns out below the broadcast threshold,
+    the bulk data is not shuffled at all. The table's folder is made here and goes when the application ends.
+    """
     spark = frame.sparkSession
-    path = new_folder(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = new_folder(spark, "stage")
+    frame.write.parquet(folder, mode="errorifexists")
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

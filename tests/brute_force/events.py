@@ -45,7 +45,9 @@ def event_driven_download(tables):
 
 def resume_after_event(tables):
     for catalog_id, events in rules.group(_events(tables), lambda event: event[0].catalog_id).items():
-        seen = [fields[0] for row, fields in events if fields[0] is not None and row.received_at < dt.datetime(2025, 5, 1)]
+        seen = [
+            fields[0] for row, fields in events if fields[0] is not None and row.received_at < dt.datetime(2025, 5, 1)
+        ]
         start = [fields[0] for _, fields in events].index(seen[-1]) + 1 if seen else 0
         for row, fields in events[start:]:
             if fields[1] != "HeartBeatNotification":

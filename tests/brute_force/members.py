@@ -67,7 +67,9 @@ def delete_members(tables):
         names = fields.get("series_members", list) or [fields.text("series_members")]
         deleted |= {(call.catalog_id, call.parent_id, rules.as_text(name)) for name in names}
     listed, rows, files = (
-        Counter(map(rules.member, table)) for table in (tables.series_members, tables.series_rows, tables.distribution_files)
+        Counter(map(rules.member, table)) for table in (
+            tables.series_members, tables.series_rows, tables.distribution_files
+        )
     )
     for member in {*listed, *rows, *files}:
         if member not in deleted and member[:2] not in deleted:
@@ -104,7 +106,9 @@ def feed_remote_state(tables):
 def merge_listing_pages(tables):
     for listing_id, rows in rules.group(tables.change_pages, lambda page: page.listing_id).items():
         pages = [page for _, page in sorted({page.page_no: page for page in rows}.items())]
-        bodies, head = [rules.json_object(page.payload) for page in pages], (listing_id, pages[0].catalog_id, len(pages))
+        bodies, head = [
+            rules.json_object(page.payload) for page in pages
+        ], (listing_id, pages[0].catalog_id, len(pages))
         if None in bodies:
             yield *head, "unreadable", None, None, None
             continue

@@ -55,7 +55,8 @@ def read_json_distributions(tables):
             as_of = rules.as_type(text.get("as_of"), "Date")
             price = float(numbers["price"]) if "price" in numbers else None
             volume = rules.as_type(rules.as_text(numbers.get("volume")), "Long")
-            yield file.file_id, number, *rules.member(file), text.get("instrument"), as_of, price, volume, text.get("note")
+            values = text.get("instrument"), as_of, price, volume, text.get("note")
+            yield file.file_id, number, *rules.member(file), *values
 
 
 def read_parquet_distributions(tables):
@@ -106,7 +107,9 @@ def read_csv_any_dialect(tables):
         delimiter = chr(max(b",;\t|", key=unquoted.count))
         header, _ = rules.parse_csv(file.file_bytes, delimiter)
         for number, fields in rules.sound_records(file.file_bytes, delimiter):
-            cells += [(file, delimiter, number, header.index(name), name, value or None) for name, value in fields.items()]
+            cells += [
+                (file, delimiter, number, header.index(name), name, value or None) for name, value in fields.items()
+            ]
     for column in rules.group(cells, lambda cell: (rules.dataset(cell[0]), cell[4])).values():
         found = narrowest([cell[5] for cell in column if cell[5]])
         kinds = ("Long", "Double", "Boolean", "Date", "Timestamp", "String")

@@ -65,7 +65,8 @@ def upsert_dataset_attributes(tables):
         for a in tables.dataset_attributes
     }
     for call, fields in rules.calls(tables, "attribute", "create", "delete"):
-        key, name, kind = (call.catalog_id, call.parent_id), _identifier(fields), rules.type_name(fields.text("data_type"))
+        key = call.catalog_id, call.parent_id
+        name, kind = _identifier(fields), rules.type_name(fields.text("data_type"))
         if key in known and call.verb == "delete":
             state.pop((*key, call.entity_id), None)
         elif key in known and name and kind:
@@ -138,7 +139,9 @@ def _replay(calls, read, change):
 
 def maintain_reports(tables):
     def change(verb, row):
-        return {name: value for name, value in row.items() if name != "title" and (verb == "update" or value is not None)}
+        return {
+            name: value for name, value in row.items() if name != "title" and (verb == "update" or value is not None)
+        }
 
     for report_id, row in _replay(rules.calls(tables, "report", *LIFE), _report, change):
         shown = map(row.get, ("title", "description", "frequency", "category", "lob"))
@@ -217,13 +220,22 @@ def copy_between_catalogs(tables):
                 yield *head, "invalid" if target is None else "exists" if original else "not_found", *[None] * 4
             else:
                 taken.add((target, call.entity_id))
-                product = first_product.get((call.catalog_id, rules.lower(call.entity_id))) if entity == "dataset" else None
+                listed_as = call.catalog_id, rules.lower(call.entity_id)
+                product = first_product.get(listed_as) if entity == "dataset" else None
                 yield *head, "copied", original.status, original.categories, original.regions, product
 
 
 def maintain_datasets(tables):
     state = {
-        rules.dataset(row): [row.title, row.description, row.tags, row.status, row.frequency, row.is_active, row.modified_date]
+        rules.dataset(row): [
+            row.title,
+            row.description,
+            row.tags,
+            row.status,
+            row.frequency,
+            row.is_active,
+            row.modified_date,
+        ]
         for row in tables.datasets
     }
     for call, fields in rules.calls(tables, "dataset", "update", "activate", "delete"):
@@ -250,7 +262,8 @@ def maintain_products(tables):
         if call.verb == "delete":
             state.pop(key, None)
         elif key in state and fields.is_readable and released != Fields.BAD_DATE:
-            plain = fields.list("region", ["Global"]), fields.flag("is_active", True), fields.text("status", "Available")
+            status = fields.text("status", "Available")
+            plain = fields.list("region", ["Global"]), fields.flag("is_active", True), status
             state[key] = *_texts(fields, key[1], "short_abstract"), *plain, released and str(released)
     return [(*key, *row) for key, row in state.items()]
 
@@ -281,7 +294,9 @@ def normalise_payload_fields(tables):
         if document is None:
             yield call.request_id, False, None, None
             continue
-        filled = [key for key, v in document.items() if v is not None and not (isinstance(v, str) and not rules.strip(v))]
+        filled = [
+            key for key, v in document.items() if v is not None and not (isinstance(v, str) and not rules.strip(v))
+        ]
         snakes = list(map(_snake, filled))
         camels = [name.split("_")[0] + "".join(map(rules.titled, name.split("_")[1:])) for name in snakes]
         yield call.request_id, True, snakes, camels

@@ -169,7 +169,7 @@ def passing_files(tables):
     return {
         file.file_id
         for file in tables.distribution_files
-        if checksum_matches(file) or (not file.checksum_text and not file.checksum_algorithm and dataset(file) in exempt)
+        if checksum_matches(file) or (not (file.checksum_text or file.checksum_algorithm) and dataset(file) in exempt)
     }
 
 
@@ -207,7 +207,8 @@ def as_type(text, name):
     if text is None or name in ("String", "Binary"):
         return text
     if bits:
-        return int(text) if re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1) else None
+        limit = 2 ** (bits - 1)
+        return int(text) if re.fullmatch("-?[0-9]+", text) and -limit <= int(text) < limit else None
     if name == "Boolean":
         return {"true": True, "false": False}.get(lower(text))
     if name in ("Date", "Timestamp"):

@@ -1,15 +1,24 @@
+import io
+import zipfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.brute_force import rules
 
+KINDS = ("Long", "Double", "Boolean", "Date", "Timestamp")
+
 
 def narrowest(values):
-    kinds = ("Long", "Double", "Boolean", "Date", "Timestamp") if values else ()
+    kinds = KINDS if values else ()
     return next((kind for kind in kinds if all(rules.as_type(each, kind) is not None for each in values)), "String")
 
 
 def _columns(files):
     """The headers of the files, None for the empty ones, and the non-empty values of each name."""
     fields = (pair for file in files for _, record in rules.sound_records(file.file_bytes) for pair in record.items())
-    values = {name: [value for _, value in pairs if value] for name, pairs in rules.group(fields, lambda f: f[0]).items()}
+    by_name = rules.group(fields, lambda field: field[0])
+    values = {name: [value for _, value in pairs if value] for name, pairs in by_name.items()}
     return [rules.parse_csv(file.file_bytes)[0] for file in files], values
 
 
@@ -21,6 +30,70 @@ def infer_attributes(tables):
             yield *key, name, place, narrowest(values.get(name)), len(values.get(name, []))
 
 
+def _fitting(text, kinds=KINDS):
+    return {kind for kind in kinds if rules.as_type(text, kind) is not None}
+
+
+def _csv_values(content):
+    """(position, name, the kinds that fit, number of values) for the columns and values of a file."""
+    header = rules.parse_csv(content)[0] or []
+    yield from ((header.index(name), name, None, 0) for name in header)
+    for _, record in rules.sound_records(content):
+        yield from ((header.index(name), name, _fitting(text), 1) for name, text in record.items() if text)
+
+
+def _raw_values(content):
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        return [value for entry in archive.infolist() for value in _csv_values(archive.read(entry))]
+    except zipfile.BadZipFile:
+        return []
+
+
+def _json_values(content):
+    for line in content.split(b"\n"):
+        for position, (name, value) in enumerate((rules.json_object(line) or {}).items()):
+            if value is None:
+                yield position, name, None, 0
+            elif isinstance(value, bool):
+                yield position, name, {"Boolean"}, 1
+            else:
+                kinds = ("Long", "Double") if rules.is_number(value) else ("Date", "Timestamp")
+                yield position, name, _fitting(rules.as_text(value), kinds), 1
+
+
+def _parquet_values(content):
+    prefixes = {
+        "Long": ("int", "uint"),
+        "Double": ("int", "uint", "float", "double", "decimal"),
+        "Boolean": "bool",
+        "Date": "date",
+        "Timestamp": "timestamp",
+    }
+    try:
+        table = pq.ParquetFile(io.BytesIO(content)).read()
+    except (pa.ArrowException, OSError):
+        return
+    for position, (name, column) in enumerate(zip(table.column_names, table.columns)):
+        kinds = {kind for kind in KINDS if str(column.type).startswith(prefixes[kind])}
+        yield position, name, kinds, len(column.drop_null())
+
+
+def infer_schemas_by_format(tables):
+    readers = {"csv": _csv_values, "json": _json_values, "parquet": _parquet_values, "raw": _raw_values}
+    found = [
+        (file, *value)
+        for file_format, read in readers.items()
+        for file in rules.files_in(tables, file_format)
+        for value in read(file.file_bytes)
+    ]
+    for key, values in rules.group(found, lambda v: (v[0].file_format, *rules.dataset(v[0]), v[2])).items():
+        _, first_position = min((file.file_id, position) for file, position, *_ in values)
+        fits = [kinds for *_, kinds, _ in values if kinds is not None]
+        data_type = next((kind for kind in KINDS if fits and all(kind in kinds for kinds in fits)), "String")
+        yield *key, first_position, data_type, sum(value[-1] for value in values)
+
+
 def schema_violations(tables):
     files = rules.group(rules.files_in(tables, "csv"), rules.dataset)
     attributes = rules.group(tables.dataset_attributes, rules.dataset)

@@ -1,7 +1,7 @@
 import datetime as dt
 from collections import Counter
 
-from tests.brute_force import rules
+from tests.brute_force import members, rules
 
 
 def _target(file, main_stem, *folders):
@@ -52,6 +52,18 @@ def download_resume(tables):
         yield file.file_id, path, "kept" if path in mirror else outcome, path in mirror or outcome != "failed"
 
 
+def download_requested_files(tables):
+    formats = {plan[0]: plan[2] for plan in members.plan_downloads(tables)}
+    wanted = {(*member, formats[request_id]) for request_id, *member in members.resolve_requested_members(tables)}
+    targets = [
+        (file, _target(file, _standard_stem(*rules.member(file)), *rules.member(file)))
+        for file in tables.distribution_files
+        if rules.address(file) in wanted
+    ]
+    for file, path, outcome in _download(tables, targets, "skipped"):
+        yield file.file_id, *rules.address(file), path, outcome
+
+
 def _upload_addresses(tables):
     datasets = {rules.dataset(row): row for row in tables.datasets}
     for path, file in rules.scan(tables, "mirror").items():

@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
+import numpy as np
+
 from tests.brute_force import rules
 
 
@@ -70,12 +72,16 @@ def documents(tables):
 
 def vector_bulk_load(tables):
     for index, stored in documents(tables).items():
-        yield from ((*index, key, doc.request_id, doc.chunk_id, doc.content, doc.embedding) for key, doc in stored.items())
+        yield from (
+            (*index, key, doc.request_id, doc.chunk_id, doc.content, doc.embedding) for key, doc in stored.items()
+        )
 
 
 def vector_stream_upsert(tables):
     for index, stored in documents(tables).items():
-        yield from ((*index, key, doc.request_id, doc.writes, doc.content, doc.embedding) for key, doc in stored.items())
+        yield from (
+            (*index, key, doc.request_id, doc.writes, doc.content, doc.embedding) for key, doc in stored.items()
+        )
 
 
 def similarities(vector, stored):
@@ -95,7 +101,9 @@ def best(scores, count):
 def _searches(tables):
     for call in _calls(tables, "search"):
         body = rules.json_object(call.payload) or {}
-        clauses = [next(iter(clause["knn"].values())) for clause in body.get("query", {}).get("bool", {}).get("must", [])]
+        clauses = [
+            next(iter(clause["knn"].values())) for clause in body.get("query", {}).get("bool", {}).get("must", [])
+        ]
         bases = sorted(set(call.knowledge_bases or []) - {None})
         yield call, bases, clauses, body.get("size", 10), body.get("_source", {}).get("excludes", [])
 
@@ -122,7 +130,8 @@ def assemble_prompts(tables):
         passages = [index[doc_id].content for doc_id, _ in best(scores, limit) if index[doc_id].content is not None]
         if call.question is not None:
             opening = "Given the following information, answer the question."
-            yield call.request_id, len(passages), "\n\n".join([opening, "\n\n".join(passages), f"Question: {call.question}"])
+            context = "\n\n".join(passages)
+            yield call.request_id, len(passages), f"{opening}\n\n{context}\n\nQuestion: {call.question}"
 
 
 def vector_multi_base_search(tables):
@@ -157,3 +166,14 @@ def vector_text_hybrid_search(tables):
             blended[doc_id] = (scores[doc_id] + (bm25 and bm25 / (2.2 * sum(rarity.values())))) / 2
         for rank, (doc_id, score) in enumerate(best(blended, limit), 1):
             yield call.request_id, rank, next(filter(None, call.knowledge_bases)), doc_id, score
+
+
+def converged_k_means_cost(points, count):
+    centres = np.array(list(dict.fromkeys(map(tuple, points)))[:count])
+    while True:
+        distances = np.square(points[:, None] - centres).sum(axis=2)
+        labels = distances.argmin(axis=1)
+        moved = np.array([points[labels == at].mean(axis=0) if at in labels else old for at, old in enumerate(centres)])
+        if np.allclose(moved, centres):
+            return distances.min(axis=1).sum()
+        centres = moved

@@ -24,7 +24,9 @@ def _comparable(value):
 def assert_same_rows(actual, expected) -> None:
     """Order does not matter, repeats do, and floats are compared to nine places."""
     actual, expected = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        Counter(
+            map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)
+        ) for rows in (actual, expected)
     )
     surplus, lacking = sorted(actual - expected, key=repr), sorted(expected - actual, key=repr)
     assert not surplus and not lacking, (

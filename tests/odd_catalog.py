@@ -112,18 +112,43 @@ def _some(chance, choices):
     return {name: chance.choice(values) for name, values in choices.items() if chance.random() < 0.93}
 
 
-NO_OBJECTS = [None, "", "[]", '[{"id": "e1"}]', "null", '{"id": "e1"', '{"id": "e1"} x', "{'id': 'e1'}", '{"id": NaN}', "{}{}"]
+NO_OBJECTS = [
+    None,
+    "",
+    "[]",
+    '[{"id": "e1"}]',
+    "null",
+    '{"id": "e1"',
+    '{"id": "e1"} x',
+    "{'id': 'e1'}",
+    '{"id": NaN}',
+    "{}{}",
+]
 LABELS = ["20250301", "2025-03-01", "20250531T2359", "20250131", "20250131T1200", "20250331T120001", "2025-03-31 09:30"]
-LABELS += ["20250230", "20250301T2400", "00000101", "2025030", "٢٠٢٥٠٣٠١", "20250601", "v9", "v10", "sample", "latest", "a,b"]
+LABELS += ["20250230", "20250301T2400", "00000101", "2025030", "٢٠٢٥٠٣٠١", "20250601"]
+LABELS += ["v9", "v10", "sample", "latest", "a,b"]
 
 
 def _datasets():
     usual = {"status": "Subscribed", "dataset_type": "Source", "is_raw_data": False}
     return [
-        {**usual, "dataset_id": "BOND", "title": "Bonds", "regions": ["East", None, ""], "categories": [], "tags": [None]},
+        {
+            **usual,
+            "dataset_id": "BOND",
+            "title": "Bonds",
+            "regions": ["East", None, ""],
+            "categories": [],
+            "tags": [None],
+        },
         {**usual, "dataset_id": "bond", "status": "subscribed", "description": "Émile\nCURVE", "is_raw_data": None},
         {**usual, "dataset_id": "BOND", "catalog_id": "other", "status": "Restricted", "title": "Secret"},
-        {**usual, "dataset_id": "CURVE", "delivery_channels": [None, "\tGLUE "], "is_raw_data": True, "regions": [None]},
+        {
+            **usual,
+            "dataset_id": "CURVE",
+            "delivery_channels": [None, "\tGLUE "],
+            "is_raw_data": True,
+            "regions": [None],
+        },
         {**usual, "dataset_id": "BROKEN", "description": "spread", "application_id": {"id": "7"}, "is_active": False},
         {**usual, "dataset_id": "ÉCO", "description": "", "application_id": {}, "delivery_channels": ["glued"]},
         {**usual, "dataset_id": "TYPES"},
@@ -136,7 +161,12 @@ def _products():
     many = [f"bond_{at}" for at in range(55)]
     return [
         {"product_id": "Credit_Pack", "is_active": False, "dataset_ids": ["curve", None, "CURVE", "éco", "NOWHERE"]},
-        {"product_id": "SUITE", "is_active": True, "description": "FREIGHT", "dataset_ids": ["Bond", "Curve", "Éco", *many]},
+        {
+            "product_id": "SUITE",
+            "is_active": True,
+            "description": "FREIGHT",
+            "dataset_ids": ["Bond", "Curve", "Éco", *many],
+        },
         {"product_id": "SUITE", "catalog_id": "other", "is_active": True, "dataset_ids": ["CURVE"]},
         {"product_id": "REPAIRS", "is_active": True, "dataset_ids": ["broken"], "regions": []},
         *({"product_id": f"bond_{at}", "dataset_ids": [] if at % 2 else None} for at in range(28)),
@@ -181,7 +211,20 @@ def _series_rows():
         "volume": [0, 50, 199, 1000, 2**63 - 1],
         "currency": ["ALD", "ald", "DUC", "ESK", ""],
         "venue": ["otc", "OTC", "harbor", ""],
-        "note": ["", " padded ", 'a "b", c', "two\nlines", "two\r\nlines", "cr\r", "back\\", '\\"', "#", "東🙂", '""', "\0"],
+        "note": [
+            "",
+            " padded ",
+            'a "b", c',
+            "two\nlines",
+            "two\r\nlines",
+            "cr\r",
+            "back\\",
+            '\\"',
+            "#",
+            "東🙂",
+            '""',
+            "\0",
+        ],
     }
     for dataset_id, label, _ in itertools.product(["BOND", "CURVE", "bond"], [*LABELS, "20250302"], range(8)):
         yield {"dataset_id": dataset_id, "member_id": label, **_some(chance, choices)}
@@ -206,7 +249,9 @@ CSV_CONTENTS = [
 
 
 def _typed_contents():
-    records = [_GOOD_VALUES, *([*_GOOD_VALUES[:at], bad, *_GOOD_VALUES[at + 1 :]] for at, bad in enumerate(_BAD_VALUES))]
+    records = [
+        _GOOD_VALUES, *([*_GOOD_VALUES[:at], bad, *_GOOD_VALUES[at + 1 :]] for at, bad in enumerate(_BAD_VALUES))
+    ]
     return ["\n".join(map(",".join, (_TYPED, _GOOD_VALUES, record))).encode() for record in records]
 
 
@@ -262,7 +307,8 @@ def _served_files():
     yield served("BROKEN", "sample", "feather", QUOTES)
 
     lines = [
-        '{"instrument": "A", "as_of": "2025-03-01", "price": 7, "volume": 5.0, "note": " \\u00e9\\n", "currency": null}',
+        '{"instrument": "A", "as_of": "2025-03-01", "price": 7, "volume": 5.0, '
+        + '"note": " \\u00e9\\n", "currency": null}',
         '{"instrument": 5, "as_of": "2025-3-1", "price": "7", "volume": 5.5, "note": {"a": 1}, "currency": "ald"}\r',
         '{"Instrument": "A", "as_of": 20250301, "price": true, "volume": 9223372036854775808, "currency": ["ALD"]}',
         '{"price": 1e2, "volume": 1e3, "note": "", "instrument": "null"}',
@@ -273,7 +319,9 @@ def _served_files():
     yield served("BOND", "v9", "json", "\n".join(lines).encode() + b'\n{"note": "\xff"}\n{"note": "\xc3\xa9"}')
 
     days = [dt.date(2025, 1, 31), *[dt.date(2025, 2, 1)] * 4]
-    whole = parquet_bytes(as_of=days, price=[1.0, 150.0, math.nan, None, -math.inf], volume=pa.array([1] * 5, pa.int32()))
+    whole = parquet_bytes(
+        as_of=days, price=[1.0, 150.0, math.nan, None, -math.inf], volume=pa.array([1] * 5, pa.int32())
+    )
     yield served("BOND", "v9", "parquet", whole)
     yield served("BOND", "v10", "parquet", parquet_bytes(price=[2.0], as_of=days[1:2], currency=[""], Price=["x"]))
     yield served("BOND", "v9", "parquet", whole[:-9], "cut")
@@ -371,7 +419,9 @@ def _notifications():
         "type": ["DistributionAdded"] * 3 + ["HeartBeatNotification", "DistributionDeleted", None],
         "timestamp": ["2025-03-09T02:30:00Z", "2025-01-01T00:00:00Z", "2025-02-30T00:00:00Z", "2025-06-01T00:00:00"],
     }
-    nested = {"a.b": {"": {}, "c": [1.0, {"z": "🙂", "a": None}, "é\n"], "d": 'say "hi"', "e": -0.5, "f": {"g": {"h": False}}}}
+    nested = {
+        "a.b": {"": {}, "c": [1.0, {"z": "🙂", "a": None}, "é\n"], "d": 'say "hi"', "e": -0.5, "f": {"g": {"h": False}}}
+    }
     payloads = [*NO_OBJECTS, "{}", nested]
     for _ in range(150):
         meta = _some(chance, address | {"distribution": ["csv", "csv", "raw"]})
@@ -396,10 +446,13 @@ def _catalog_calls():
     products = ["SUITE", "suite", "Credit_Pack", "REPAIRS", None]
     identifiers = ["BOND", "SUITE", "new  one", " new one", "x/ y-3d_éa", "price", 12.0, " ", None]
     applications = ["70", 70, {"id": "70", "type": "Tool"}, {"id": 71}, "72", {"type": "Tool"}, None]
-    nodes = [{"name": " risk  store ", "type": "Tool"}, {"name": 5.0, "type": "App"}] * 4 + [{"name": " ", "type": "x"}, "x"]
+    nodes = [{"name": " risk  store ", "type": "Tool"}, {"name": 5.0, "type": "App"}] * 4
+    nodes += [{"name": " ", "type": "x"}, "x"]
     ends = [{"attribute": name, "applicationId": each} for name in ("a", " A") for each in applications] + [None]
-    ranges = [":", "20250301:", ":20250301", "20250131T1200:20250331T1200", "2025-03-31T09-30:2025-05-31", "20250601:20250101"]
-    expressions = [*LABELS, *ranges * 3, "20250131T1200:20250131", "a:b", "20250230:", "::", "LATEST", "", 20250301, None]
+    within_days = ["20250131T1200:20250331T1200", "2025-03-31T09-30:2025-05-31"]
+    ranges = [":", "20250301:", ":20250301", *within_days, "20250601:20250101"]
+    expressions = [*LABELS, *ranges * 3, "20250131T1200:20250131"]
+    expressions += ["a:b", "20250230:", "::", "LATEST", "", 20250301, None]
 
     described = {"identifier": identifiers, "Title": texts, "title": texts, "description": texts, "status": texts}
     described |= {"category": lists, "REGION": lists, "delivery Channel": lists, "isActive": flags}
@@ -427,7 +480,14 @@ def _catalog_calls():
     kinds = [
         ("dataset", ["create"], [None], [None], dataset, 60),
         ("product", ["create"], [None], [None], product, 50),
-        ("dataset", ["update"] * 8 + ["activate"] * 3 + ["delete"], [None], datasets + [f"BOND_{n}" for n in range(20)], dataset, 70),
+        (
+            "dataset",
+            ["update"] * 8 + ["activate"] * 3 + ["delete"],
+            [None],
+            datasets + [f"BOND_{n}" for n in range(20)],
+            dataset,
+            70,
+        ),
         ("product", ["update"] * 8 + ["delete"], [None], products + [f"bond_{n}" for n in range(15)], product, 50),
         ("dataset", ["copy"], [None], datasets, {"catalog_to": ["other", "vault", "common", "", None]}, 40),
         ("product", ["copy"], [None], products, {"catalog_to": ["other", "vault", None]}, 20),
@@ -435,12 +495,33 @@ def _catalog_calls():
         ("dataset", ["search"], [None], [None], search, 60),
         ("attribute", ["create"] * 3 + ["delete"], datasets, ["price", "new_one", None], attribute, 90),
         ("catalog_attribute", ["create"], [None], [None], attribute, 50),
-        ("catalog_attribute", ["set_lineage"], [None], [None], {"source": ends, "targets": [ends[:5], ends[7:9], ends, [], None]}, 40),
+        (
+            "catalog_attribute",
+            ["set_lineage"],
+            [None],
+            [None],
+            {"source": ends, "targets": [ends[:5], ends[7:9], ends, [], None]},
+            40,
+        ),
         ("report", life, [None], few, report, 200),
         ("report_attribute", life, ["r1", None], few, element, 90),
         ("dataflow", life, [None], few, flow, 150),
-        ("member", ["download"], ["BOND"] * 6 + ["CURVE", "BROKEN"] + datasets, [None], {"dtStr": expressions, "dataset_format": formats}, 300),
-        ("member", ["delete"], datasets, [None], {"seriesMembers": ["a,b", 20250301, ["v9", None, "v11"], [], None]}, 20),
+        (
+            "member",
+            ["download"],
+            ["BOND"] * 6 + ["CURVE", "BROKEN"] + datasets,
+            [None],
+            {"dtStr": expressions, "dataset_format": formats},
+            300,
+        ),
+        (
+            "member",
+            ["delete"],
+            datasets,
+            [None],
+            {"seriesMembers": ["a,b", 20250301, ["v9", None, "v11"], [], None]},
+            20,
+        ),
         ("member", ["delete_all"], ["BROKEN", None], [None], {}, 4),
     ]
     for entity, verbs, parents, entities, fields, count in kinds:
@@ -467,7 +548,9 @@ def _lineage_calls():
     names = ["BOND", "bond", "CURVE", "BROKEN", "NOWHERE", "BARE", None]
     datasets = [node("Dataset", name, None, space) for name in names for space in ("common", "common", "other", None)]
     for _ in range(25):
-        yield call("dataset", "link", chance.choice([*datasets, None]), chance.sample([*datasets, None], chance.randrange(4)))
+        yield call(
+            "dataset", "link", chance.choice([*datasets, None]), chance.sample([*datasets, None], chance.randrange(4))
+        )
     yield call("dataset", "link", datasets[0], [datasets[0], datasets[2]])
     yield call("dataset", "link", datasets[0])
     chain = ["BROKEN", *(f"BOND_{at}" for at in range(13)), "BOND_4"]
@@ -483,7 +566,9 @@ def _lineage_calls():
         sources = chance.sample([*attributes * 2, *faulty, node("App", "a", "x", None), node("App", "a", "X", None)], 2)
         yield call("attribute", chance.choice(["link", "link", "unlink"]), chance.choice(attributes + faulty), sources)
         term = _some(chance, {"term_id": ["t1", "T1"], "is_kde": [True, False]})
-        yield call("term", chance.choice(["link", "link", "update", "unlink"]), chance.choice(attributes + faulty), **term)
+        yield call(
+            "term", chance.choice(["link", "link", "update", "unlink"]), chance.choice(attributes + faulty), **term
+        )
 
 
 def _vector_calls():
@@ -500,9 +585,14 @@ def _vector_calls():
         return [chance.randrange(-999, 999) / 1000 for _ in range(3)]
 
     method = {"name": "graph", "parameters": {"links": 4}}
-    fields = {"z": {"type": "knn_vector", "dimension": 2}, "a": {"type": "knn_vector", "dimension": 3, "method": method}}
+    fields = {
+        "z": {"type": "knn_vector", "dimension": 2},
+        "a": {"type": "knn_vector", "dimension": 3, "method": method},
+    }
     fields |= {"b": {"type": "Dense_Vector", "method": "x"}, "method": {"type": "text", "method": method}, "c": {}}
-    yield define(["A", "B"], "x-index-y-index-main", fields, creation_date="1741487400007", number_of_shards="2", tags=[1])
+    yield define(
+        ["A", "B"], "x-index-y-index-main", fields, creation_date="1741487400007", number_of_shards="2", tags=[1]
+    )
     yield define(["A"], "main", {"a": {"type": "knn_vector", "dimension": 2}})
     yield define(["A"], "index-plain", {"a": {"type": "text"}}, creation_date="soon", codec=None)
     yield define([None], "main", fields)
@@ -510,15 +600,29 @@ def _vector_calls():
     yield define(["A"], None, fields)
 
     twin, odd_vectors = vector(), [[0, 0, -0.0], [1, 2], [1, None, 3], [1, "2", 3], [True, 1, 1], "[1, 2, 3]", None]
-    contents = ["bond yields rise", "Bond, bond & curve", "{question} {context}", "", None, "курс bond", "freight rates"]
+    contents = [
+        "bond yields rise",
+        "Bond, bond & curve",
+        "{question} {context}",
+        "",
+        None,
+        "курс bond",
+        "freight rates",
+    ]
     for _ in range(50):
         lines = []
         for _ in range(chance.randrange(7)):
-            action = _some(chance, {"_id": [*(f"d{at}" for at in range(30)), "D1", 7], "_index": ["main"] * 9 + ["plain", None]})
+            action = _some(
+                chance, {"_id": [*(f"d{at}" for at in range(30)), "D1", 7], "_index": ["main"] * 9 + ["plain", None]}
+            )
             vectors = [vector(), vector(), twin] * 8 + odd_vectors
             keys = chance.choice([["vector"], ["embedding"], ["vector", "embedding"]])
             document = _some(chance, {**dict.fromkeys(keys, vectors), "content": contents, "chunk-id": ["c1", None]})
-            lines += [_json({"index": action}), _json(document)[: chance.choice([999] * 12 + [-1])], *[""] * chance.randrange(2)]
+            lines += [
+                _json({"index": action}),
+                _json(document)[: chance.choice([999] * 12 + [-1])],
+                *[""] * chance.randrange(2),
+            ]
         bases = chance.choice([["A"], ["B"]] * 6 + [["A", "B"], ["A", "A"], [None], [], None, ["C"]])
         yield call("bulk", bases, "\n".join(lines[: chance.choice([99, 99, 99, 3])]))
     yield define(["B"], "main", fields, creation_date=-1, number_of_replicas=0)
@@ -526,10 +630,20 @@ def _vector_calls():
     for _ in range(70):
         wanted = [vector(), vector(), vector(), twin, [0, 0, 0], [1, 2], None]
         clauses = [
-            {"knn": {chance.choice(["vector", "embedding"]): {"vector": chance.choice(wanted), "k": chance.choice([0, 1, 3, 50])}}}
+            {
+                "knn": {
+                    chance.choice(["vector", "embedding"]): {
+                        "vector": chance.choice(wanted),
+                        "k": chance.choice([0, 1, 3, 50]),
+                    }
+                }
+            }
             for _ in range(chance.choice([0, 1, 1, 1, 1, 2, 3]))
         ]
-        options = _some(chance, {"size": [0, 2, 5, 99], "_source": [{"excludes": [name, None]} for name in ("content", "vector", "x")]})
+        options = _some(
+            chance,
+            {"size": [0, 2, 5, 99], "_source": [{"excludes": [name, None]} for name in ("content", "vector", "x")]},
+        )
         bases = chance.choice([["A"], ["A"], ["B"], ["B", "A"], ["A", "C"], ["A", "B", "A"], None])
         asked = _some(chance, {"index_name": ["main"], "question": ["Bond {context}?", "curve, курс", ""]})
         yield call("search", bases, {"query": {"bool": {"must": clauses}}, **options}, **asked)

@@ -41,7 +41,9 @@ def test_text_rules(spark, function, cases):
     assert apply(spark, function, cases) == list(cases.values())
 
 
-@pytest.mark.parametrize("expression", [":", "20250301:", ":20250131", "20250131T1200:2025-03-31T12-00", "20250601:20250101"])
+@pytest.mark.parametrize(
+    "expression", [":", "20250301:", ":20250131", "20250131T1200:2025-03-31T12-00", "20250601:20250101"]
+)
 def test_a_range_selects_the_same_members_however_it_is_checked(spark, expression):
     listed = [rules.SimpleNamespace(member_id=label) for label in LABELS]
     expected = [label in rules.select_members(listed, expression) for label in LABELS]
@@ -50,6 +52,12 @@ def test_a_range_selects_the_same_members_however_it_is_checked(spark, expressio
     assert all(may >= must for may, must in zip(apply(spark, date_range.may_contain, LABELS), expected))
 
 
+def test_dates_and_times_make_a_range():
+    expression = dates.date_range(dt.datetime(2025, 3, 1, 9, 30), dt.date(2025, 3, 31))
+    assert dates.DateRange.parse(expression) == dates.DateRange("20250301093000", "20250331235959")
+    assert dates.date_range() == ":"
+
+
 @pytest.mark.parametrize("expression", ["20250101", "a:b", "20250230:", "20250101:20250102:20250103", ":20250101T2400"])
 def test_a_bad_range_is_refused(expression):
     with pytest.raises(ValueError):

@@ -3,15 +3,16 @@ import datetime as dt
 import pytest
 
 from shelfmark import Catalog
-from shelfmark.operators import schemas
+from shelfmark.functions.dates import date_range
+from shelfmark.operators import inference, schemas
 from shelfmark.plans.reading import jobs
 from shelfmark.sinks.exports import EXPORT_FORMATS, export, finite_or_null
 from shelfmark.sources.distributions import parse_folder
 from shelfmark.sources.scans import scan
 from tests import odd_catalog
 from tests.comparing import assert_same_rows, rows_of
-from tests.odd_catalog import parquet_bytes, zip_bytes
-from tests.test_frames import configured, executed_plan
+from tests.helpers import configured, executed_plan
+from tests.odd_catalog import parquet_bytes, served, zip_bytes
 
 
 @pytest.fixture
@@ -72,24 +73,24 @@ def test_a_verified_read_reports_all_that_it_leaves_out(spark, odd_dir, output):
     jobs.read_verified_csv_by_date(spark, odd_dir, output.folder)
     aborted = output.table("aborted_datasets").latest()
     assert rows_of(aborted, "dataset_id", "reason") == [("BROKEN", "mismatch"), ("BROKEN", "missing")]
-    assert rows_of(output.table("quarantine").latest(), "record_no", "line") == [(1, "A;60,5;100"), (2, "short")]
+    assert rows_of(output.table("malformed_records").latest(), "record_no", "line") == [(1, "A;60,5;100"), (2, "short")]
     assert ("common", "bond", "not_subscribed") in rows_of(output.table("refused_datasets").latest())
 
 
 @pytest.mark.parametrize(
-    ("job", "reasons"),
+    ("job", "name", "reasons"),
     [
-        (jobs.read_parquet_distributions, [("conflicting_types", 1), ("unreadable_file", 3)]),
-        (jobs.read_zipped_distributions, [("malformed_record", 2), ("unreadable_archive", 3)]),
-        (jobs.read_json_distributions, [("no_json_object", 9)]),
+        (jobs.read_parquet_distributions, "parquet_files", [("conflicting_types", 1), ("unreadable_file", 3)]),
+        (jobs.read_zipped_distributions, "archives", [("malformed_record", 2), ("unreadable_archive", 3)]),
+        (jobs.read_json_distributions, "json_lines", [("no_json_object", 9)]),
     ],
 )
-def test_readers_quarantine_what_they_cannot_read(spark, odd_dir, output, job, reasons):
+def test_readers_quarantine_what_they_cannot_read(spark, odd_dir, output, job, name, reasons):
     job(spark, odd_dir, output.folder)
-    assert rows_of(output.table("quarantine").latest().groupBy("reason").count()) == reasons
+    assert rows_of(output.quarantine(name).latest().groupBy("reason").count()) == reasons
 
 
-@pytest.mark.parametrize(
+drifting_files = pytest.mark.parametrize(
     ("file_format", "first", "second"),
     [
         ("csv", b"a,b\n1,x\n2,y\n", b"c,a\nz,3\n"),
@@ -99,6 +100,22 @@ def test_readers_quarantine_what_they_cannot_read(spark, odd_dir, output, job, r
     ],
     ids=["csv", "json", "parquet", "raw"],
 )
+
+
+@drifting_files
+def test_a_dataset_without_attributes_is_read_under_an_inferred_schema(spark, tmp_path, file_format, first, second):
+    contents = {"20250101": first, "20250102": second, "20250103": b"outside the range"}
+    tables = {
+        "datasets": [{"dataset_no": 1, "dataset_id": "D", "status": "Subscribed"}],
+        "series_members": [{"dataset_id": "D", "member_id": day} for day in contents],
+        "distribution_files": [served("D", day, file_format, data, file_id=int(day)) for day, data in contents.items()],
+    }
+    catalog = Catalog(spark, odd_catalog.write(tmp_path, tables))
+    read = catalog.read_files("D", date_range(end=dt.date(2025, 1, 2)), file_format, infer_schema=True)
+    assert rows_of(read.rows, "a", "b", "c") == [(1, "x", None), (2, "y", None), (3, None, "z")]
+
+
+@drifting_files
 def test_a_folder_of_drifting_files_is_read_as_one_table(spark, tmp_path, file_format, first, second):
     (tmp_path / "sub folder").mkdir()
     names = [f"_first.{file_format}", f"sub folder/sécond.{file_format}", f"empty.{file_format}", "notes.txt"]
@@ -120,7 +137,7 @@ def test_undeclared_files_become_a_typed_table(spark):
     contents = [b"n;day\n1;2025-01-01\n", b'n\tflag\tnote\n2.5\tTRUE\t"a\tb"\n']
     rows = [(at, "c", "d", content) for at, content in enumerate(contents)]
     files = spark.createDataFrame(rows, "file_id bigint, catalog_id string, dataset_id string, file_bytes binary")
-    assert rows_of(schemas.read_inferred(files).rows, "n", "day", "flag", "note") == [
+    assert rows_of(inference.read_inferred(files).rows, "n", "day", "flag", "note") == [
         (1.0, dt.date(2025, 1, 1), None, None),
         (2.5, None, True, "a\tb"),
     ]

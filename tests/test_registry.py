@@ -1,16 +1,18 @@
 """The tables that the registry writes, its quarantines, and registration from CSV sheets."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from shelfmark import Catalog
 from shelfmark.model import MEMBER
-from shelfmark.operators.registry import attributes, datasets, products, report_elements, reports
+from shelfmark.operators.registry import attributes, datasets, payloads, products, report_elements, reports
 from shelfmark.plans.lineage import jobs as lineage_jobs
 from shelfmark.plans.members.jobs import delete_members
 from shelfmark.plans.registry import jobs
 from shelfmark.sources.calls import read_sheet
+from tests import odd_catalog
 from tests.comparing import assert_same_rows, rows_of
 
 TODAY = dt.date(2025, 7, 1)
@@ -30,7 +32,9 @@ def sheet(spark, tmp_path):
     return read
 
 
-@pytest.mark.parametrize(("entity", "register"), [("dataset", datasets.register_datasets), ("product", products.register_products)])
+@pytest.mark.parametrize(
+    ("entity", "register"), [("dataset", datasets.register_datasets), ("product", products.register_products)]
+)
 def test_registration_appends_the_created_rows_once(catalog, entity, register):
     listing, calls, number = catalog.table(f"{entity}s"), catalog.calls(entity, "create"), f"{entity}_no"
     first = register(calls, listing, TODAY)
@@ -41,6 +45,29 @@ def test_registration_appends_the_created_rows_once(catalog, entity, register):
     assert_same_rows(register(calls, first.table, TODAY).table, first.table)
 
 
+def test_jobs_that_write_to_the_catalogs_own_folder_build_on_each_other(spark, tmp_path):
+    root = odd_catalog.write(tmp_path, odd_catalog.tables())
+    catalog = Catalog(spark, root)
+    listed = catalog.table("products").count()
+    first, second = (jobs.register_products(spark, root, root).where("outcome = 'created'").count() for _ in range(2))
+    assert first > 0 and second == 0
+    assert catalog.table("products").count() == listed + first
+
+    loaded = jobs.load_reports(spark, root, root).where("is_valid").dropna(subset="report_id").first()
+    shown = catalog.listing("reports", ["title", "owner_node.name", "no such column"], report_id=loaded.report_id)
+    assert (loaded.title, loaded.owner_node_name) in rows_of(shown)
+
+
+def test_exported_products_can_be_registered_again(catalog):
+    nothing = catalog.table("products").limit(0)
+    registered = products.register_products(catalog.calls("product", "create"), nothing, TODAY).table
+    originals = registered.where("title != '' and description != '' and short_abstract != ''")
+    exported = payloads.to_payloads(originals, ["product_no", "catalog_id"], payloads.PRODUCT_NAMES)
+    calls = exported.selectExpr("*", "product_no as request_id", "'create' as verb", "string(null) as entity_id")
+    copies = products.register_products(calls, nothing, dt.date(2030, 1, 1)).table
+    assert rows_of(copies, *payloads.PRODUCT_NAMES) == rows_of(originals, *payloads.PRODUCT_NAMES) != []
+
+
 def test_upserting_attributes_again_changes_nothing(catalog):
     calls, listing = catalog.calls("attribute", "create", "delete"), catalog.table("datasets")
     once = attributes.upsert_attributes(calls, catalog.table("dataset_attributes"), listing).rows
@@ -74,7 +101,8 @@ def test_copies_are_added_and_all_other_rows_stay(spark, odd_dir, catalog, outpu
 )
 def test_refused_calls_are_quarantined_once_with_their_reason(spark, odd_dir, output, job, reasons):
     job(spark, odd_dir, output.folder)
-    quarantine = output.table("quarantine").latest()
+    (folder,) = Path(output.path("quarantine")).iterdir()
+    quarantine = output.quarantine(folder.name).latest()
     assert {row.reason for row in quarantine.collect()} >= set(reasons.split())
     assert quarantine.distinct().count() == quarantine.count()
 
@@ -87,7 +115,8 @@ def test_deleting_members_reports_the_unknown_ones(spark, odd_dir, output):
 
 
 def test_datasets_and_products_are_registered_from_a_sheet(catalog, sheet):
-    calls = sheet("Identifier,Category,isRawData,Created Date", 'fx  spot,"FX, Rates",FALSE,"May 6, 2024"', "fx_spot,,,", ",x,,")
+    header = "Identifier,Category,isRawData,Created Date"
+    calls = sheet(header, 'fx  spot,"FX, Rates",FALSE,"May 6, 2024"', "fx_spot,,,", ",x,,")
     done = datasets.register_datasets(calls, catalog.table("datasets"), TODAY)
     assert rows_of(done.report, "request_id", "outcome") == [(1, "created"), (2, "exists"), (3, "invalid")]
     columns = ["title", "categories", "is_raw_data", "created_date", "modified_date", "container_type"]
@@ -110,8 +139,10 @@ def test_reports_are_loaded_from_a_sheet_with_nested_nodes(sheet):
         "Id,Report/Process Name,Report/Process Description,Frequency,Category,Sub Category,CDO Office",
         "Regulatory Designated,Report Type,ownerNode_name,ownerNode_type,publisherNode_name,publisherNode_type",
     ]
-    done = reports.load_reports(sheet(",".join(headers), "r1,T,D,F,C,S,B,Yes,Risk,o,App,p,App", "r2,T,,F,C,S,B,No,,o,,p,App", id_column="Id"))
-    assert rows_of(done.table, "report_id", "regulatory_related", "risk_stripe", "owner_node") == [("r1", True, "Risk", ("o", "App"))]
+    rows = ["r1,T,D,F,C,S,B,Yes,Risk,o,App,p,App", "r2,T,,F,C,S,B,No,,o,,p,App"]
+    done = reports.load_reports(sheet(",".join(headers), *rows, id_column="Id"))
+    loaded = rows_of(done.table, "report_id", "regulatory_related", "risk_stripe", "owner_node")
+    assert loaded == [("r1", True, "Risk", ("o", "App"))]
     assert rows_of(done.rejected, "report_id", "missing_fields") == [("r2", ["description", "owner_node"])]
 
 

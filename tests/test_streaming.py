@@ -1,6 +1,7 @@
 """The streaming jobs must give the same result however their input is cut into batches and their runs interrupted."""
 
 import datetime as dt
+import json
 import os
 import time
 from pathlib import Path
@@ -16,13 +17,15 @@ from shelfmark.plans.transfers.jobs import sync_continuous
 from shelfmark.plans.vectors.jobs import vector_stream_upsert
 from shelfmark.sources.change_feed import remote_state
 from shelfmark.streaming import events as streams
-from shelfmark.streaming.batches import await_all
-from shelfmark.streaming.sync import ContinuousUpload
+from shelfmark.streaming.batches import await_all, repeat, start
+from shelfmark.streaming.sync import ContinuousDownload, ContinuousUpload
+from shelfmark.streaming.vectors import LIVE_DOCUMENTS
 from tests import odd_catalog
 from tests.brute_force import rules
 from tests.comparing import assert_same_rows, rows_of
-from tests.test_jobs import expected_rows
-from tests.test_transfers import write_tree
+from tests.expectations import expected_rows
+from tests.helpers import executed_plan, files_below, write_tree
+from tests.odd_catalog import served
 
 
 class GrowingCatalog:
@@ -45,9 +48,20 @@ def cut(rows, pieces):
     return [rows[len(rows) * at // pieces : len(rows) * (at + 1) // pieces] for at in range(pieces)]
 
 
+def run_until(query, is_done):
+    deadline = time.monotonic() + 120
+    try:
+        while query.isActive and not is_done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+
+
 def forget_last_commits(output):
     """Leave the checkpoints as a crash does that comes after a batch is stored but before it is committed."""
-    for commits in Path(output.folder).glob("*_checkpoint/commits"):
+    commit_logs = list(Path(output.path("checkpoints")).rglob("commits"))
+    assert commit_logs
+    for commits in commit_logs:
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         for path in [commits / str(last), *commits.glob(f".{last}.*")]:
             path.unlink()
@@ -66,24 +80,25 @@ def test_event_jobs_survive_restarts_and_replayed_batches(spark, odd_dir, output
 
 def test_the_listener_keeps_metadata_and_quarantines_non_events(spark, odd_dir, output):
     jobs.listen_to_events(spark, odd_dir, output.folder)
-    assert_same_rows(output.table(streams.QUARANTINE).history().select("payload"), zip(odd_catalog.NO_OBJECTS))
+    assert_same_rows(output.table(streams.NON_EVENTS).history().select("payload"), zip(odd_catalog.NO_OBJECTS))
     assert not output.table(streams.EVENTS).history().where(F.col("meta_data").contains("seriesMember")).isEmpty()
 
 
 def test_bounded_deduplication_remembers_across_restarts_and_forgets_in_time(spark, output, tmp_path):
     growing, state_sizes = GrowingCatalog(tmp_path / "tables", "notifications"), []
     for hours, ids in [(0, "aab"), (23, "ac"), (100, "d"), (200, "a")]:
-        received_at = odd_catalog.NOON + dt.timedelta(hours=hours)
-        growing.add([{"arrival_no": hours, "received_at": received_at, "payload": f'{{"id": "{each}"}}'} for each in ids])
+        arrival = {"arrival_no": hours, "received_at": odd_catalog.NOON + dt.timedelta(hours=hours)}
+        growing.add([{**arrival, "payload": f'{{"id": "{each}"}}'} for each in ids])
         query = streams.listen_with_bounded_state(Catalog(spark, growing.root).stream("notifications"), output)
         await_all(query)
         state_sizes.append(query.lastProgress.stateOperators[0].numRowsTotal)
-    assert rows_of(output.table(streams.EVENTS).history(), "event_id") == list(zip("aabcd"))
+    assert rows_of(output.table(streams.PASSED_EVENTS).history(), "event_id") == list(zip("aabcd"))
     assert state_sizes == [2, 3, 1, 1]
 
 
 def test_a_listener_resumes_after_the_first_sending_of_a_given_id(spark):
-    rows = [(at, catalog, f'{{"id": "{each}"}}') for at, (catalog, each) in enumerate(["xa", "xb", "ya", "xc", "xb", "za"])]
+    sent = enumerate(["xa", "xb", "ya", "xc", "xb", "za"])
+    rows = [(at, catalog_id, f'{{"id": "{event_id}"}}') for at, (catalog_id, event_id) in sent]
     parsed = events.parse_events(spark.createDataFrame(rows, "arrival_no bigint, catalog_id string, payload string"))
     assert rows_of(events.resume_after(parsed, {"x": "b", "y": "lost"}), "arrival_no") == [(2,), (3,), (4,), (5,)]
 
@@ -97,7 +112,7 @@ def test_vector_writes_count_once_in_any_order(spark, odd_dir, output, tmp_path)
         if at == 1:
             forget_last_commits(output)
     assert_same_rows(result, expected_rows(vector_stream_upsert, odd_dir))
-    refused = rows_of(output.table("quarantine").history(), "request_id", "pair_no")
+    refused = rows_of(output.quarantine(LIVE_DOCUMENTS).history(), "request_id", "pair_no")
     assert len(refused) == len(set(refused)) > 0
 
 
@@ -121,31 +136,76 @@ def upload(spark, empty_dir, output):
 
 
 def test_a_failed_transfer_does_not_advance_the_state(spark, upload):
-    files = spark.sql("select 'd__c__m.csv' as file_path, now() as mtime, x'01' as file_bytes")
+    files = spark.sql("select 1 as scan_no, 'd__c__m.csv' as file_path, now() as mtime, x'01' as file_bytes")
 
     def load_but_fail_to_send(paths):
-        return paths.withColumn("file_bytes", F.raise_error("lost").cast("binary") if "token" in paths.columns else F.lit(b"\1"))
+        is_sending = "token" in paths.columns
+        return paths.withColumn("file_bytes", F.raise_error("lost").cast("binary") if is_sending else F.lit(b"\1"))
 
     with pytest.raises(PySparkException):
-        upload.sync_scan(1, files, load_but_fail_to_send)
+        upload.sync_scans(files, [1], load_but_fail_to_send)
     assert upload.local_state().isEmpty() and upload.transfer_log().isEmpty()
     for _ in range(2):
-        upload.sync_scan(1, files)
+        upload.sync_scans(files, [1])
     assert rows_of(upload.transfer_log(), "scan_no", "token") == [(1, rules.token(b"\1"))]
 
 
 def test_a_watched_folder_is_uploaded_as_it_changes(upload, tmp_path):
     tree = tmp_path / "tree"
     write_tree(tree, {"d__c__a.csv": b"one", "d__c__b.csv": b"", "notes": b""})
-    upload.sync_folder(str(tree))
+    for _ in range(2):
+        upload.sync_folder(str(tree))
+    assert upload.last_scan_done() == 1
     write_tree(tree, {"d__c__a.csv": b"two"})
     for name in ("d__c__a.csv", "d__c__b.csv"):
         os.utime(tree / name, (1e9, 1e9))
-    query, deadline = upload.watch_folder(str(tree), "1 hour"), time.monotonic() + 120
-    try:
-        while query.isActive and not query.lastProgress and time.monotonic() < deadline:
-            time.sleep(0.2)
-    finally:
-        query.stop()
+    query = upload.watch_folder(str(tree), "1 hour")
+    run_until(query, lambda: query.lastProgress)
     sent = rows_of(upload.uploads.history(), "scan_no", "member_id", "file_bytes")
     assert sent == [(1, "a", b"one"), (1, "b", b""), (2, "a", b"two")]
+
+
+def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path):
+    def mention(dataset_id):
+        values = ["", "", f"SHA-256={rules.token(dataset_id.encode())}"]
+        entries = [{"key": f"{dataset_id}/m/distribution.{kind}", "values": values} for kind in ("csv", "json")]
+        return {"key": dataset_id, "distributions": entries}
+
+    tables = {
+        "products": [{"product_no": 1, "product_id": "P", "dataset_ids": ["a", "b"]}],
+        "change_pages": [{"listing_id": 1, "page_no": 1, "payload": json.dumps({"datasets": [*map(mention, "ABCD")]})}],
+        "distribution_files": [served(name, "m", "csv", name.encode(), file_id=ord(name)) for name in "ABCD"],
+    }
+    catalog, folder = Catalog(spark, odd_catalog.write(tmp_path / "tables", tables)), tmp_path / "mirror"
+    download = ContinuousDownload(catalog, str(folder), output, ["B", "C"], ["P"], "csv", flatten=True)
+    expected = {f"common/{name}/{name}__common__m.csv": name.encode() for name in "ABC"}
+    assert rows_of(download.sync(), "dataset_id", "outcome") == [(name, "written") for name in "ABC"]
+    assert download.sync().isEmpty()
+
+    (folder / "common/A/A__common__m.csv").unlink()
+    write_tree(folder, {"common/B/B__common__m.csv": b"edited", "own notes": b"kept"})
+    assert rows_of(download.sync(), "dataset_id") == [("A",), ("B",)]
+    assert files_below(folder) == expected | {"own notes": b"kept"}
+
+
+def test_a_repeated_job_goes_on_after_a_failure(output):
+    runs = []
+
+    def fail_at_first():
+        runs.append(len(runs))
+        if len(runs) == 1:
+            raise OSError("the folder is away")
+
+    run_until(repeat(fail_at_first, output, "flaky", "1 second"), lambda: len(runs) > 1)
+    assert len(runs) > 1
+
+
+def test_batches_of_a_stateful_stream_are_processed_with_adaptive_execution(spark, odd_dir, output):
+    plans = []
+    distinct = Catalog(spark, odd_dir).stream("notifications").dropDuplicates(["payload"])
+
+    def count(batch, _batch_no):
+        plans.append(executed_plan(batch.groupBy("catalog_id").count()))
+
+    await_all(start(distinct, output, "counts", count))
+    assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)

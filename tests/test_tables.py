@@ -2,9 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, stage
 from tests.comparing import rows_of
-from tests.test_frames import configured
+from tests.helpers import configured
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, output):
@@ -31,6 +31,23 @@ def test_a_layer_replaces_only_its_own_keys(spark, output):
     assert rows_of(output.table("layers").merged(["key"])) == [("a", 5), ("a", 5), ("b", 3), (None, 7)]
 
 
+def test_upserts_keep_the_number_of_layers_bounded(spark, output):
+    table, expected = output.table("state"), {}
+    for version, key in enumerate(["a", None, "b", "a", None]):
+        table.upsert(spark.createDataFrame([(key, version)], "key string, value int"), ["key"], version, max_layers=2)
+        expected[key] = version
+        assert dict(rows_of(table.merged(["key"]))) == expected
+        assert table.layers().select("version").distinct().count() <= 2
+
+
+def test_compaction_changes_no_row_and_leaves_one_layer(spark, output):
+    table = output.table("layers")
+    for rows in ([("a", 1), ("b", 2), ("b", 2)], [("a", 3)]):
+        table.write(spark.createDataFrame(rows, "key string, value int"))
+    table.compact(["key"])
+    assert rows_of(table.layers()) == [("a", 3, 2), ("b", 2, 2), ("b", 2, 2)]
+
+
 def test_an_unwritten_table_cannot_be_read(output):
     with pytest.raises(FileNotFoundError):
         output.table("nothing").latest()
@@ -39,5 +56,6 @@ def test_an_unwritten_table_cannot_be_read(output):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            files = materialize(spark.range(3)).inputFiles()
+            files, checkpointed = stage(spark.range(3)).inputFiles(), materialize(spark.range(3))
     assert files and all(str(tmp_path) in path for path in files)
+    assert list(tmp_path.glob("*/rdd-*/part-*")) and checkpointed.count() == 3

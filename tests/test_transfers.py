@@ -1,13 +1,12 @@
 """What the transfer jobs leave on disk and in their stores."""
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 
 from shelfmark import Catalog
 from shelfmark.functions.names import Layout
-from shelfmark.model import ADDRESS
+from shelfmark.model import ADDRESS, MEMBER
 from shelfmark.operators import publishing
 from shelfmark.operators.uploads import OPEN_END, Validity
 from shelfmark.plans.files.jobs import verify_checksums
@@ -15,28 +14,20 @@ from shelfmark.plans.transfers import jobs
 from tests import odd_catalog
 from tests.brute_force import rules
 from tests.comparing import assert_same_rows, rows_of
+from tests.helpers import files_below, write_tree
 from tests.odd_catalog import served
 
 TODAY = dt.date(2025, 7, 1)
 
 
-def files_below(folder):
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
-def write_tree(folder, contents):
-    for name, content in contents.items():
-        path = Path(folder, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-
-
 def written_files(report, odd_dir):
     contents = {file.file_id: file.file_bytes for file in rules.Tables(odd_dir).distribution_files}
     return {row.target_path: contents[row.file_id] for row in report.collect() if row.outcome == "written"}
 
 
-@pytest.mark.parametrize("job", [jobs.download_date_range, jobs.download_latest_forced, jobs.download_resume])
+@pytest.mark.parametrize(
+    "job", [jobs.download_date_range, jobs.download_latest_forced, jobs.download_resume, jobs.download_requested_files]
+)
 def test_a_download_writes_exactly_the_files_it_reports(spark, odd_dir, output, job):
     report = job(spark, odd_dir, output.folder)
     assert files_below(output.path(jobs.DOWNLOAD_FOLDER)) == written_files(report, odd_dir)
@@ -107,16 +98,18 @@ def test_a_sync_upload_stores_the_greatest_path_of_each_address(spark, odd_dir,
     sent = rows_of(jobs.sync_upload(spark, odd_dir, output.folder), *ADDRESS, "file_path")
     winners = map(max, rules.group(sent, lambda row: row[:4]).values())
     assert_same_rows(output.table(jobs.UPLOAD_STORE).latest().select(*ADDRESS, "file_path"), winners)
-    outcomes = {row.outcome for row in output.table("report").latest().collect()}
+    outcomes = {row.outcome for row in output.table("sync_report").latest().collect()}
     assert outcomes == {"uploaded", "replaced", "bad_name", "unknown_dataset"}
 
 
 def test_checked_uploads_are_stored_or_quarantined_whole(spark, odd_dir, output):
     report = rows_of(jobs.upload_with_schema_check(spark, odd_dir, output.folder), "file_path", "outcome")
     files = rules.scan(rules.Tables(odd_dir), "mirror")
-    by_fate = rules.group(((*row, files[row[0]].file_bytes) for row in report), lambda row: row[1] in ("accepted", "unchecked"))
-    assert_same_rows(output.table(jobs.UPLOAD_STORE).latest().select("file_path", "outcome", "file_bytes"), by_fate[True])
-    assert_same_rows(output.table("quarantine").latest().select("file_path", "reason", "file_bytes"), by_fate[False])
+    judged = [(path, outcome, files[path].file_bytes) for path, outcome in report]
+    by_fate = rules.group(judged, lambda row: row[1] in ("accepted", "unchecked"))
+    stored, quarantined = output.table("checked_files").latest(), output.quarantine("checked_files").latest()
+    assert_same_rows(stored.select("file_path", "outcome", "file_bytes"), by_fate[True])
+    assert_same_rows(quarantined.select("file_path", "reason", "file_bytes"), by_fate[False])
 
 
 def test_a_tree_on_disk_is_uploaded_with_its_empty_files_and_later_changes(spark, odd_dir, output, tmp_path):
@@ -133,15 +126,23 @@ def test_a_tree_on_disk_is_uploaded_with_its_empty_files_and_later_changes(spark
 
 
 def test_folders_on_disk_are_uploaded_under_flat_names(spark, odd_dir, output, tmp_path):
-    write_tree(tmp_path / "tree", {"common/BOND/f/sub/.empty.TXT": b"", "common/BOND/g/a": b"1", "common/BOND/g/b": b"2"})
+    write_tree(tmp_path / "tree/common/BOND", {"f/sub/.empty.TXT": b"", "g/a": b"1", "g/b": b"2"})
     Catalog(spark, odd_dir).upload(str(tmp_path / "tree"), output.path("store"), by_folder=True)
     stored = rows_of(output.table("store").latest(), "file_name", "member_id", "file_format", "file_bytes")
     assert stored == [("f__sub__.empty.TXT", "f__sub__.empty", "txt", b"")]
 
 
+def test_bytes_from_memory_become_a_member(spark, odd_dir, output):
+    catalog, store = Catalog(spark, odd_dir), output.table("store")
+    catalog.upload_bytes(b"one", store.path, "BOND", file_format="dat", validity=Validity(TODAY))
+    refused = catalog.upload_bytes(b"two", store.path, "NOWHERE", "v1")
+    assert rows_of(refused, "outcome") == [("unknown_dataset",)]
+    assert rows_of(store.merged(ADDRESS), *ADDRESS, "file_bytes") == [("common", "BOND", "20250701", "raw", b"one")]
+
+
 def test_publishing_replaces_whole_members_and_no_others(spark, output):
     def frame(*rows):
-        return spark.createDataFrame([("c", *row) for row in rows], "catalog_id string, dataset_id string, member_id string, n int")
+        return spark.createDataFrame([("c", *row) for row in rows], [*MEMBER, "n"])
 
     store, start = output.table("rows"), dt.date(2025, 1, 1)
     publishing.create_store(store, frame(("A", "m", 1), ("A", "m", 2), ("B", "m", 3)))

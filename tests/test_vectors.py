@@ -9,8 +9,8 @@ from shelfmark.operators.vectors import cells, indexes, nearest, prompts, search
 from shelfmark.operators.vectors.bulk import stored_documents
 from shelfmark.sources.calls import select_calls
 from shelfmark.workspace import materialize
+from tests.brute_force.vectors import converged_k_means_cost
 from tests.comparing import assert_same_rows, rows_of
-from tests.test_jobs import converged_k_means_cost
 
 HITS = 5
 
@@ -38,7 +38,8 @@ def documents(spark):
 
 @pytest.fixture(scope="module")
 def queries(spark):
-    rows = [(at, 0, "kb", "main" if at else "small", "common word3", vector, HITS) for at, vector in enumerate(WANTED.tolist())]
+    numbered = enumerate(WANTED.tolist())
+    rows = [(at, 0, "kb", "main" if at else "small", "common word3", vector, HITS) for at, vector in numbered]
     keys = "request_id bigint, clause_no int, knowledge_base string, index_name string"
     return materialize(spark.createDataFrame(rows, f"{keys}, question string, vector array<double>, k int"))
 
@@ -65,7 +66,8 @@ def test_approximate_search_of_a_large_index_finds_nearly_all_hits(queries, docu
 
 def test_an_index_too_large_for_one_task_is_divided_well_and_repeatably(documents):
     main = documents.where("index_name = 'main'")
-    first, second = (rows_of(cells.assign_cells(each, rows_per_block=200), "doc_id", "cell_no") for each in (main, main.repartition(3)))
+    divisions = (cells.assign_cells(each, rows_per_block=200) for each in (main, main.repartition(3)))
+    first, second = (rows_of(division, "doc_id", "cell_no") for division in divisions)
     assert first == second and len(first) == len(STORED)
     labels, points = np.array([cell_no for _, cell_no in first]), unit(STORED)
     assert set(labels) <= set(range(39)) and len(set(labels[::3])) == 1
@@ -82,7 +84,8 @@ def test_keyword_ranking_does_not_depend_on_the_blocks(queries, documents):
 
 def test_hits_are_offered_in_the_shape_that_clients_expect(spark, odd_dir):
     requests = Catalog(spark, odd_dir).table("vector_requests")
-    asked, stored = search.single_base_queries(select_calls(requests, "search")), materialize(stored_documents(requests).rows)
+    asked = search.single_base_queries(select_calls(requests, "search"))
+    stored = materialize(stored_documents(requests).rows)
     hits = search.with_sources(nearest.nearest(asked, stored), asked, stored)
     shaped = search.client_hits(hits).select("_id", "_score", "_source.*")
     assert shaped.columns[2:] == ["content", "chunk-id", "vector"]
@@ -101,5 +104,7 @@ def test_a_registered_template_is_chosen_by_package_and_task(queries, documents)
 
 def test_a_built_definition_defines_its_index(spark):
     call = (1, "define", ["kb"], indexes.index_definition("notes", dimension=4, shards=3))
-    requests = spark.createDataFrame([call], "request_id bigint, verb string, knowledge_bases array<string>, payload string")
+    requests = spark.createDataFrame(
+        [call], "request_id bigint, verb string, knowledge_bases array<string>, payload string"
+    )
     assert rows_of(indexes.index_summary(requests)) == [("kb", "notes", "vector", 4, 3, 1, None)]
