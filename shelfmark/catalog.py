@@ -19,7 +19,7 @@ from shelfmark.sinks.tables import Table
 from shelfmark.sources import change_feed
 from shelfmark.sources.calls import select_calls
 from shelfmark.sources.distributions import parse_files
-from shelfmark.sources.folders import read_folder
+from shelfmark.sources.folders import snapshot_folder
 from shelfmark.sources.tables import LISTING_ORDERS, SCHEMAS, read_table, stream_table
 
 DEFAULT_CATALOG = "common"
@@ -194,7 +194,7 @@ class Catalog:
         Files are placed by their names, dataset__catalog__member.extension, or with ``by_folder`` by their paths,
         catalog/dataset/folder/....
         """
-        files = read_folder(self.spark, folder)
+        files = snapshot_folder(self.spark, folder)
         plan = (uploads.plan_folder_uploads if by_folder else uploads.plan_named_uploads)(files, self.table("datasets"))
         uploads.store_uploads(Table(self.spark, store), plan, files, validity or Validity(dt.date.today()))
         return plan

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfmark.functions.filters import column_named
+from shelfmark.functions.columns import column_named
 from shelfmark.workspace import materialize
 
 

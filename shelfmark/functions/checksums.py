@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from shelfmark.functions.columns import let
 from shelfmark.functions.crc import PARAMETERS as _CRC_PARAMETERS
 from shelfmark.functions.crc import crc_digests
 
@@ -67,7 +68,7 @@ def chunk_hashes(content: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
         return F.transform(starts, lambda start: F.sha2(F.substring(whole, start, size), 256))
 
     # Every read of a binary column copies it. Bound to a variable, the content is copied once and not per chunk.
-    return F.transform(F.array(content), hashes)[0]
+    return let(content, hashes)
 
 
 def token_of_chunks(hashes: Column) -> Column:

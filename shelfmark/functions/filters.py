@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from shelfmark.functions.columns import column_named
+
 Condition = tuple[str, str, Any]
 Filters = Sequence[Condition] | Sequence[Sequence[Condition]]
 
@@ -24,11 +26,6 @@ _COMPARISONS = {
 }
 
 
-def column_named(name: str) -> Column:
-    """The top-level column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def to_predicate(filters: Filters | None, schema: StructType) -> Column:
     """Build the predicate, out of comparisons that Parquet scans can take over.
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfmark.functions import types
+from shelfmark.functions.columns import let
 
 # The JSON kinds, each as the set of what ``kind_of`` gives for it. Combine them with '|'.
 STRING = frozenset({"STR"})
@@ -27,8 +28,20 @@ def is_object(text: Column) -> Column:
 
 
 def parse_object(text: Column, schema: DataType | str) -> Column:
-    """Read a JSON object as a struct or map; null if the text is anything else."""
-    return F.when(is_object(text), F.from_json(text, schema, _STRICT))
+    """Read a JSON object as a struct or map; null if the text is anything else. A field that does not fit is null.
+
+    Most texts are parsed only once, inside an envelope that shows whether all went well up to their very end. Only
+    the others are checked by ``is_object`` and read again.
+    """
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    envelope = StructType().add("body", ArrayType(schema)).add("complete", "boolean").add("error", "string")
+    enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+
+    def unwrap(parsed: Column) -> Column:
+        is_clean = parsed["complete"] & parsed["error"].isNull() & (F.array_size(parsed["body"]) == 1)
+        return F.when(is_clean, F.get(parsed["body"], 0)).when(is_object(text), F.from_json(text, schema, _STRICT))
+
+    return let(F.from_json(enveloped, envelope, _STRICT | {"columnNameOfCorruptRecord": "error"}), unwrap)
 
 
 def kind_of(value: Column) -> Column:

@@ -33,7 +33,7 @@ def is_empty(text: Column | str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters: 'abc-DEF 3d' becomes 'Abc-Def 3D'."""
-    runs = F.regexp_extract_all(fold_case(text), F.lit("[a-z]+|[^a-z]+"), 0)
+    runs = F.regexp_extract_all(fold_case(text), F.lit("[a-z]+[^a-z]*|[^a-z]+"), 0)
     return F.array_join(F.transform(runs, _capitalise), "")
 
 
@@ -80,10 +80,6 @@ def snake_case(name: Column | str) -> Column:
 
 def camel_case(snake_name: Column | str) -> Column:
     """'is_raw_data' becomes 'isRawData'."""
-    pieces = F.split(fold_case(snake_name), "_")
-    return F.array_join(F.transform(pieces, lambda piece, at: F.when(at > 0, title_case(piece)).otherwise(piece)), "")
-
-
-def names_where(**conditions: Column) -> Column:
-    """The names of the conditions that hold, in the order given. Lists every fault of a row."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    underscore = F.instr(snake_name, "_")
+    later_pieces = F.when(underscore > 0, F.replace(title_case(F.substr(snake_name, underscore + 1)), F.lit("_")))
+    return F.concat_ws("", fold_case(F.substring_index(snake_name, "_", 1)), later_pieces)

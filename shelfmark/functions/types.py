@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from shelfmark.functions.columns import literal_map
 from shelfmark.functions.text import fold_case, strip
 
 # Declared type name -> Spark type.
@@ -38,11 +39,6 @@ _SHAPES = {
 }
 
 
-def literal_map(mapping: dict[str, str]) -> Column:
-    """A constant map column."""
-    return F.create_map(*(F.lit(text) for pair in mapping.items() for text in pair))
-
-
 def type_name(declared: Column | str) -> Column:
     """The canonical name of a declared type: ' Types.LONG' gives 'Long', null gives 'String', 'int' gives null."""
     spellings = {name.lower(): name for name in SPARK_TYPES} | {"datetime": "Timestamp"}

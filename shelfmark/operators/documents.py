@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from shelfmark.arrow_tasks import expand_rows
 from shelfmark.frames import with_computed
-from shelfmark.functions.json_values import is_object, parse_object
+from shelfmark.functions.json_values import parse_object
 from shelfmark.functions.text import camel_case, snake_case, strip
 
 
-def _leaves(text: str) -> Iterator[tuple[list[str], str | None]]:
-    open_objects = [([], json.loads(text))]
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON value.")
+
+
+def _leaves(text: str | None) -> Iterator[tuple[list[str], str | None]]:
+    try:
+        document = json.loads(text or "", parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return
+    open_objects = [([], document)] if isinstance(document, dict) else []
     while open_objects:
         keys, members = open_objects.pop()
         for key, value in members.items():
@@ -38,8 +46,7 @@ def flatten_json(documents: DataFrame, column: str = "payload") -> DataFrame:
 
     Arrays are leaves and are given as compact JSON. Column expressions cannot recurse, so the walk is in Python.
     """
-    objects = documents.where(is_object(F.col(column)))
-    leaves = expand_rows(objects, [column], _leaves, "keys array<string>, field_value string")
+    leaves = expand_rows(documents, [column], _leaves, "keys array<string>, field_value string")
     return leaves.withColumn("field_path", F.array_join("keys", "."))
 
 

@@ -31,10 +31,10 @@ def download_requests(calls: DataFrame, default_expression: str | None = LATEST)
     )
 
 
-def _with_formats(frame: DataFrame, pages: DataFrame) -> DataFrame:
+def _with_formats(datasets: DataFrame, pages: DataFrame) -> DataFrame:
     formats = member_formats(pages).groupBy(DATASET).agg(F.collect_set("file_format").alias("available_formats"))
     available = F.sort_array(F.coalesce("available_formats", F.array()))
-    return lookup(frame, formats, DATASET).withColumn("available_formats", available)
+    return datasets.join(formats, DATASET, "left").withColumn("available_formats", available)
 
 
 def resolve_formats(datasets: DataFrame, pages: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def _check_requests(requests: DataFrame, datasets: DataFrame, pages: DataFrame)
     )
     allowed = subscribed(datasets).distinct().withColumn("is_subscribed", F.lit(True))
     file_format = F.coalesce(wanted, F.get(available, 0)).alias("file_format")
-    described = _with_formats(lookup(requests, allowed, DATASET), pages)
+    described = lookup(requests, _with_formats(allowed, pages), DATASET)
     return materialize(described.select("request_id", *EXPRESSION, file_format, refusal.alias("refusal")))
 
 

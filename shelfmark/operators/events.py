@@ -24,21 +24,21 @@ _FIELDS = {
     "seriesMember": "member_id",
     "distribution": "file_format",
 }
-EVENT_SCHEMA = ", ".join(f"{field} string" for field in _FIELDS) + ", metaData variant"
+EVENT_SCHEMA = ", ".join(f"{field} string" for field in _FIELDS) + ", metaData map<string, string>"
 
 
 def parse_events(notifications: DataFrame) -> DataFrame:
-    """The notifications that are events, with their fields as columns and ``meta_data`` as JSON text.
+    """The notifications that are events, with their fields as columns and ``meta_data`` as a map of texts.
 
     The fields of a metaData object count as the event's own and override them, even with null.
     """
-    event = F.col("_event")
+    event, meta_data = F.col("_event"), F.col("_event.metaData")
     parsed = with_computed(notifications, _event=parse_object(F.col("payload"), EVENT_SCHEMA)).where(event.isNotNull())
-    columns = {}
-    for field, column in _FIELDS.items():
-        override = F.try_variant_get(event["metaData"], f"$.{field}", "variant")
-        columns[column] = F.when(override.isNull(), event[field]).otherwise(override.try_cast("string"))
-    return parsed.withColumns({**columns, "meta_data": F.to_json(event["metaData"])}).drop("_event", "payload")
+    columns = {
+        column: F.when(F.map_contains_key(meta_data, field), meta_data[field]).otherwise(event[field])
+        for field, column in _FIELDS.items()
+    }
+    return parsed.withColumns({**columns, "meta_data": meta_data}).drop("_event", "payload")
 
 
 def non_events(notifications: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import last_per_key, lookup, union_all
+from shelfmark.frames import last_per_key, lookup, union_all, with_computed
+from shelfmark.functions.columns import let
 from shelfmark.functions.json_values import ARRAY, OBJECT
 from shelfmark.functions.text import fold_case, is_empty
 from shelfmark.model import ATTRIBUTE, DATASET, Result
@@ -35,10 +36,15 @@ def _dataset_node(node: Column) -> Column:
 
 def _attribute_node(node: Column) -> Column:
     """The node with its type in lower case and a space only for datasets, which need one; null if incomplete."""
-    kind = fold_case(node["entity_type"])
-    parts = [kind, node["entity_id"], node["attribute_id"], F.when(kind == "dataset", node["data_space"])]
-    is_valid = F.concat(*parts[:3]).isNotNull() & ~((kind == "dataset") & is_empty(node["data_space"]))
-    return F.when(is_valid, F.struct(*(part.alias(name) for part, name in zip(parts, NODE_FIELDS))))
+    entity, attribute, space = node["entity_id"], node["attribute_id"], node["data_space"]
+
+    def of_type(kind: Column) -> Column:
+        is_dataset = kind == "dataset"
+        is_valid = kind.isNotNull() & entity.isNotNull() & attribute.isNotNull() & ~(is_dataset & is_empty(space))
+        parts = zip([kind, entity, attribute, F.when(is_dataset, space)], NODE_FIELDS)
+        return F.when(is_valid, F.struct(*(part.alias(name) for part, name in parts)))
+
+    return let(fold_case(node["entity_type"]), of_type)
 
 
 def dataset_links(requests: DataFrame) -> Result:
@@ -113,8 +119,10 @@ def downstream_impact(causes: DataFrame, links: DataFrame) -> DataFrame:
 
 def attribute_dependencies(requests: DataFrame) -> Result:
     """The dependencies (source, target, last_request_id) left after all links and unlinks, and the refused calls."""
-    calls = _calls(requests, "attribute", "link", "unlink").withColumns(
-        {"target": _attribute_node(F.col("target_node")), "sources": F.transform("source_nodes", _attribute_node)}
+    calls = with_computed(
+        _calls(requests, "attribute", "link", "unlink"),
+        target=_attribute_node(F.col("target_node")),
+        sources=F.transform("source_nodes", _attribute_node),
     )
     reason = F.when(F.col("target").isNull(), "invalid_target").when(F.exists("sources", F.isnull), "invalid_source")
     accepted, rejected = _split(calls.withColumn("reason", reason), "request_id", "verb", "target_node", "source_nodes")
@@ -131,7 +139,7 @@ def attribute_terms(requests: DataFrame) -> Result:
     """The mappings (node, term_id, is_kde) left after all links, updates and unlinks, and the refused calls."""
     verb, request_id = F.col("verb"), F.col("request_id")
     node = _attribute_node(F.col("target_node"))
-    calls = _calls(requests, "term", "link", "update", "unlink").withColumn("node", node)
+    calls = with_computed(_calls(requests, "term", "link", "update", "unlink"), node=node)
     reason = (
         F.when(F.col("node").isNull(), "invalid_attribute")
         .when(F.col("term_id").isNull(), "missing_term")

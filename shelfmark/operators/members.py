@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import last_per_key, lookup, union_all, with_computed, with_preceding
+from shelfmark.functions.columns import names_where
 from shelfmark.functions.dates import LATEST, DateRange, parse_expression, range_limits, stamp_of, stamp_text, time_of
-from shelfmark.functions.text import names_where
 from shelfmark.model import ADDRESS, DATASET, MEMBER, Result
 from shelfmark.workspace import materialize
 

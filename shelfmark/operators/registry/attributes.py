@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import last_per_key, lookup, union_all
-from shelfmark.functions.text import names_where, tidy_or, title_from_identifier, to_identifier
+from shelfmark.functions.columns import names_where
+from shelfmark.functions.text import tidy_or, title_from_identifier, to_identifier
 from shelfmark.functions.types import as_named_type, type_name
 from shelfmark.model import ATTRIBUTE, Result
 from shelfmark.operators.registry import changes

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import names_where
+from shelfmark.functions.columns import names_where
 
 # Column of a listing -> its name in the platform's JSON documents.
 DATASET_NAMES = {

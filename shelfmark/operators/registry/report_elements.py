@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import with_group_values
+from shelfmark.frames import lookup
 from shelfmark.model import Result
 from shelfmark.operators.registry import changes
 from shelfmark.sources.calls import TEXT, given, read_fields, unreadable
@@ -35,17 +35,19 @@ def load_elements(calls: DataFrame) -> changes.Registration:
     return changes.Registration(report, table, changes.rejected(report, ["report_id", "element_id"]))
 
 
-def maintain_elements(calls: DataFrame) -> Result:
-    """Replay 'create', 'update', 'patch' and 'delete'. A deleted element stays visible but can no longer change.
+def _lives(rows: DataFrame) -> DataFrame:
+    """Each element's one life: it is ``created_by`` its first sound create and ``deleted_by`` the next delete."""
+    key, turns = ["element_id"], rows.where(changes.is_accepted() & F.col("verb").isin("create", "delete"))
+    births = turns.where("verb = 'create'").groupBy(key).agg(F.min("request_id").alias("created_by"))
+    deletion = F.when(F.expr("verb = 'delete' and request_id > created_by"), F.col("request_id"))
+    return lookup(turns, births, key, "inner").groupBy(*key, "created_by").agg(F.min(deletion).alias("deleted_by"))
+
 
-    An element therefore has one life: from its first sound create to the first delete after that.
-    """
+def maintain_elements(calls: DataFrame) -> Result:
+    """Replay 'create', 'update', 'patch' and 'delete'. A deleted element stays visible but can no longer change."""
     verb, request_id, key = F.col("verb"), F.col("request_id"), ["element_id"]
     created_by, deleted_by = F.col("created_by"), F.col("deleted_by")
     rows = materialize(_element_rows(calls))
-    creates, deletes = (verb == "create") & changes.is_accepted(), (verb == "delete") & (request_id > created_by)
-    rows = with_group_values(rows, key, created_by=F.min(F.when(creates, request_id)))
-    rows = with_group_values(rows, key, deleted_by=F.min(F.when(deletes, request_id)))
     reason = (
         F.when(F.col("element_id").isNull(), "missing_id")
         .when(~changes.is_accepted(), F.col("reason"))
@@ -53,7 +55,7 @@ def maintain_elements(calls: DataFrame) -> Result:
         .when(request_id > deleted_by, "already_deleted")
         .when((verb == "create") & (request_id > created_by), "exists")
     )
-    judged = rows.withColumn("reason", reason)
+    judged = lookup(rows, _lives(rows), key).withColumn("reason", reason)
 
     is_whole, is_patch = verb.isin("create", "update"), verb == "patch"
     is_set_by = dict.fromkeys(["report_id", "title"], verb == "create")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import is_empty, names_where, yes_or_no
+from shelfmark.functions.columns import names_where
+from shelfmark.functions.text import is_empty, yes_or_no
 from shelfmark.model import Result
 from shelfmark.operators.registry import changes
 from shelfmark.sources.calls import ANSWER, DOCUMENT, TEXT, TIDY, given, read_fields, unreadable

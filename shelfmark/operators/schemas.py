@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from shelfmark.frames import lookup, with_preceding
+from shelfmark.frames import lookup, union_all, with_preceding
 from shelfmark.functions import types
 from shelfmark.functions.text import title_from_identifier
 from shelfmark.model import ATTRIBUTE, DATASET
@@ -67,12 +67,12 @@ def attributes_of(table: DataFrame) -> DataFrame:
 
 def attribute_sheets(datasets: DataFrame, attributes: DataFrame) -> DataFrame:
     """Every dataset's attributes numbered in declared order, or ``TEMPLATE_ROW`` if it has none."""
-    listed = datasets.select(DATASET).join(attributes, DATASET, "left")
-    is_bare = F.col("attribute_no").isNull()
-    template = {name: F.when(is_bare, value).otherwise(F.col(name)) for name, value in TEMPLATE_ROW.items()}
-    numbered = with_preceding(listed, DATASET, _attribute_order(), F.sum, rows_before=F.lit(1))
+    known = attributes.join(datasets.select(DATASET), DATASET, "left_semi")
+    numbered = with_preceding(known, DATASET, _attribute_order(), F.sum, rows_before=F.lit(1))
+    bare = datasets.select(DATASET).join(attributes.select(DATASET).distinct(), DATASET, "left_anti")
+    templates = bare.withColumns({name: F.lit(value) for name, value in TEMPLATE_ROW.items()})
     row_no = (F.coalesce("rows_before", F.lit(0)) + 1).cast("int")
-    return numbered.withColumns(template).select(*DATASET, row_no.alias("row_no"), *SHEET_COLUMNS)
+    return union_all([numbered, templates]).select(*DATASET, row_no.alias("row_no"), *SHEET_COLUMNS)
 
 
 def schema_violations(files: DataFrame, attributes: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def sync_download(
     Reports 'written', 'failed' or 'not_found' per address. No delivery channel waives the checksum here, since an
     unverified copy would be found out of step again.
     """
-    behind = remote.join(local, [*ADDRESS, "token"], "left_anti").select(ADDRESS)
+    content = [*ADDRESS, "token"]
+    behind = remote.join(local.select(content).distinct(), content, "left_anti").select(ADDRESS)
     main_files = served.where("file_name = file_format")
     verdicts = first_per_key(verify(main_files).select(*ADDRESS, "file_id", "verdict", "passed"), ADDRESS, "file_id")
     outcome = F.when(F.col("file_id").isNull(), "not_found").when(F.col("passed"), "written").otherwise("failed")

@@ -45,7 +45,7 @@ def check_against_schemas(files: DataFrame, datasets: DataFrame, attributes: Dat
     opened = delimited.open_files(governed.withColumn("file_bytes", F.when(is_undecided, F.col("file_bytes"))))
 
     # A file meets its dataset's columns only if it has as many, so a very wide schema is not copied to every file.
-    declared = declared_columns(attributes.join(policies.where(is_undecided), DATASET, "left_semi"))
+    declared = declared_columns(lookup(attributes, policies.where(is_undecided), DATASET, "left_semi"))
     opened = lookup(
         opened.withColumn("width", F.array_size("header")),
         declared.withColumn("width", F.array_size("columns")),

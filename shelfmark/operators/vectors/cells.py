@@ -31,8 +31,9 @@ _POINT_SCHEMA = f"{_CELL_SCHEMA}, doc_id string, embedding array<double>"
 
 def has_direction(vector: Column | str) -> Column:
     """Whether a vector can be compared by angle: all its numbers are finite and not all are zero."""
-    is_finite = F.forall(vector, lambda number: F.coalesce(F.abs(number) < math.inf, F.lit(False)))
-    return is_finite & F.exists(vector, lambda number: number != 0)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    has_no_null = F.array_contains(vector, math.nan).isNotNull()
+    return has_no_null & (largest > 0) & (largest < math.inf)
 
 
 def square_root_budget(documents: Column) -> Column:
@@ -62,7 +63,7 @@ def assign_cells(
         pending = stage(with_group_values(children, CELL, size=F.count("*")))
     groups = union_all([*settled, pending])
     clustered = groups.where(is_divisible).groupBy(CELL).applyInArrow(_cluster, _POINT_SCHEMA)
-    return materialize(union_all([clustered, groups.where(~is_divisible).select(clustered.columns)]))
+    return union_all([clustered, groups.where(~is_divisible).select(clustered.columns)])
 
 
 def _cluster(group: pa.Table) -> pa.Table:

@@ -29,6 +29,7 @@ _FLOAT_ERROR = 1e-9
 
 # An exact search learns cells for an index only if both its queries and its documents fill this many blocks.
 _BLOCKS_WORTH_PRUNING = 8
+_CELLS_PER_BLOCK = 4
 # An approximate search compares a query with all documents of an index up to this size.
 SMALL_INDEX = 256
 _CANDIDATES_PER_HIT = 10
@@ -117,7 +118,8 @@ def _nearest_by_cells(queries: DataFrame, documents: DataFrame, rows_per_block:
     A query's nearest cell gives a score that its k-th hit reaches at least. Only cells whose centre and radius allow
     that score can hold a hit.
     """
-    assigned = cells.assign_cells(documents, lambda count: F.ceil(count * 4 / rows_per_block), rows_per_block)
+    rows_per_cell = rows_per_block / _CELLS_PER_BLOCK
+    assigned = materialize(cells.assign_cells(documents, lambda count: F.ceil(count / rows_per_cell), rows_per_block))
     centres = materialize(cells.cell_centres(assigned))
     radii = cells.with_distances(assigned, centres).groupBy(CELL).agg(F.sqrt(F.max("squared_distance")).alias("radius"))
     centres = materialize(centres.join(radii, CELL))

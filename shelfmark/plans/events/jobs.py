@@ -1,6 +1,7 @@
 """The stream of change events. A streaming job catches up and stops; run again with its ``output_dir``, it goes on."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +51,21 @@ def event_driven_download(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def resume_after_event(
-    spark: SparkSession, data_dir: str, *, stopped_at: dt.datetime = LISTENER_STOPPED_AT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_event_ids: Mapping[str, str] | None = None,
+    stopped_at: dt.datetime = LISTENER_STOPPED_AT,
 ) -> DataFrame:
-    """List the changes that a stopped listener gets when it resumes after the last event id it saw."""
+    """List the changes that a stopped listener gets when it resumes after the last event id it saw.
+
+    The ids are given by catalog, or else found from the time at which the listener stopped.
+    """
     details = ["event_id", "event_type", "event_timestamp", "dataset_id"]
     parsed = events.parse_events(on_all_cores(Catalog(spark, data_dir).table("notifications"), "arrival_no"))
     parsed = materialize(parsed.select("arrival_no", "received_at", "catalog_id", *details))
-    missed = events.resume_after(parsed, events.last_event_ids(parsed, stopped_at))
-    return missed.select("arrival_no", "catalog_id", "last_event_id", *details)
+    last_ids = events.last_event_ids(parsed, stopped_at) if last_event_ids is None else last_event_ids
+    return events.resume_after(parsed, last_ids).select("arrival_no", "catalog_id", "last_event_id", *details)
 
 
 def flatten_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:

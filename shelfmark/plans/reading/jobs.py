@@ -1,4 +1,4 @@
-"""Read datasets, from table form or from served files."""
+"""Read datasets, from table form or from served files. A job given a ``folder`` reads the files there instead."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -10,12 +10,12 @@ from shelfmark.catalog import Catalog, Datasets
 from shelfmark.functions.dates import LATEST
 from shelfmark.functions.filters import Filters, narrow
 from shelfmark.functions.names import RAW
-from shelfmark.model import DATASET, MEMBER
+from shelfmark.model import DATASET, MEMBER, Result
 from shelfmark.operators import inference, reading
 from shelfmark.operators.downloads import download_requests
 from shelfmark.sinks.tables import Output
 from shelfmark.sources import delimited
-from shelfmark.sources.distributions import parse_files
+from shelfmark.sources.distributions import parse_files, parse_folder
 
 Columns = Sequence[str] | None
 
@@ -93,17 +93,24 @@ def read_verified_csv_by_date(
     return read.rows
 
 
+def _parse(spark: SparkSession, data_dir: str, folder: str | None, file_format: str, *selection) -> Result:
+    if folder is not None:
+        return parse_folder(spark, folder, file_format, *selection)
+    return parse_files(Catalog(spark, data_dir).contents(file_format), file_format, *selection)
+
+
 def read_csv_distributions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
+    folder: str | None = None,
     schema: str = QUOTE_SCHEMA,
     columns: Columns = (*QUOTE_COLUMNS, "note"),
     filters: Filters | None = ([("price", ">", 50)], [("currency", "=", "CRW")]),
 ) -> DataFrame:
     """Read all CSV files into one typed table although their headers drift, and quarantine malformed records."""
-    rows, malformed = parse_files(Catalog(spark, data_dir).contents("csv"), "csv", schema, columns, filters)
+    rows, malformed = _parse(spark, data_dir, folder, "csv", schema, columns, filters)
     Output(spark, output_dir).quarantine("csv_records").write(malformed)
     return rows
 
@@ -113,12 +120,13 @@ def read_json_distributions(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    folder: str | None = None,
     schema: str = QUOTE_SCHEMA,
     columns: Columns = (*QUOTE_COLUMNS, "note"),
     filters: Filters | None = (("currency", "not in", ["ALD", "BRN"]),),
 ) -> DataFrame:
     """Read all JSON-lines files into one typed table, and quarantine the lines that are no JSON object."""
-    rows, unreadable = parse_files(Catalog(spark, data_dir).contents("json"), "json", schema, columns, filters)
+    rows, unreadable = _parse(spark, data_dir, folder, "json", schema, columns, filters)
     Output(spark, output_dir).quarantine("json_lines").write(unreadable)
     return rows
 
@@ -128,12 +136,13 @@ def read_parquet_distributions(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    folder: str | None = None,
     schema: str = QUOTE_SCHEMA,
     columns: Columns = (*QUOTE_COLUMNS, "currency"),
     filters: Filters | None = (("price", "<=", 150), ("as_of", ">=", dt.date(2025, 2, 1))),
 ) -> DataFrame:
     """Read each dataset's Parquet files under one schema, and report unreadable files and conflicting types."""
-    rows, set_aside = parse_files(Catalog(spark, data_dir).contents("parquet"), "parquet", schema, columns, filters)
+    rows, set_aside = _parse(spark, data_dir, folder, "parquet", schema, columns, filters)
     Output(spark, output_dir).quarantine("parquet_files").write(set_aside)
     return rows
 
@@ -143,12 +152,13 @@ def read_zipped_distributions(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    folder: str | None = None,
     schema: str = QUOTE_SCHEMA,
     columns: Columns = QUOTE_COLUMNS,
     filters: Filters | None = None,
 ) -> DataFrame:
     """Read the CSV files inside all raw distributions, and report damaged archives and malformed records."""
-    rows, set_aside = parse_files(Catalog(spark, data_dir).contents(RAW), RAW, schema, columns, filters)
+    rows, set_aside = _parse(spark, data_dir, folder, RAW, schema, columns, filters)
     Output(spark, output_dir).quarantine("archives").write(set_aside)
     return rows
 

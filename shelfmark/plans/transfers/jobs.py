@@ -1,4 +1,7 @@
-"""Download, upload, publish and synchronise."""
+"""Download, upload, publish and synchronise.
+
+Uploads take the last scan of a local tree, or the files below ``folder`` if they are given one.
+"""
 
 import datetime as dt
 from functools import partial
@@ -21,6 +24,7 @@ from shelfmark.plans import BUSINESS_DATE, MIRROR, OUTBOX
 from shelfmark.sinks.exports import EXPORT_FORMATS, export, finite_or_null
 from shelfmark.sinks.tables import Output
 from shelfmark.sources.change_feed import remote_state
+from shelfmark.sources.folders import snapshot_folder
 from shelfmark.sources.scans import scan
 from shelfmark.streaming.batches import await_all
 from shelfmark.streaming.sync import ContinuousUpload
@@ -81,13 +85,24 @@ def download_requested_files(spark: SparkSession, data_dir: str, output_dir: str
     return report.select("file_id", *ADDRESS, "target_path", "outcome")
 
 
+def _local_files(catalog: Catalog, tree_name: str, folder: str | None) -> DataFrame:
+    if folder is None:
+        return last_scan(catalog.table("local_files"), tree_name)
+    return snapshot_folder(catalog.spark, folder)
+
+
 def upload_named_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
     """Upload the mirror's files to the addresses that their names give, with digests and validity dates."""
-    scans, datasets = Catalog(spark, data_dir).tables("local_files", "datasets")
-    files, validity = last_scan(scans, MIRROR), Validity(today)
-    plan = uploads.plan_named_uploads(files, datasets)
+    catalog = Catalog(spark, data_dir)
+    files, validity = _local_files(catalog, MIRROR, folder), Validity(today)
+    plan = uploads.plan_named_uploads(files, catalog.table("datasets"))
     uploads.store_uploads(Output(spark, output_dir).table(UPLOAD_STORE), plan, files, validity)
     described = plan.withColumns({"digest": digest_header(F.col("token")), **validity.columns()})
     details = [*ADDRESS, "digest", "from_date", "to_date"]
@@ -96,21 +111,29 @@ def upload_named_files(
 
 
 def upload_directories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
     """Upload the outbox's folders, flattening nested paths into member names. A folder may hold one raw file."""
-    scans, datasets = Catalog(spark, data_dir).tables("local_files", "datasets")
-    files = last_scan(scans, OUTBOX)
-    plan = uploads.plan_folder_uploads(files, datasets)
+    catalog = Catalog(spark, data_dir)
+    files = _local_files(catalog, OUTBOX, folder)
+    plan = uploads.plan_folder_uploads(files, catalog.table("datasets"))
     uploads.store_uploads(Output(spark, output_dir).table(UPLOAD_STORE), plan, files, Validity(today))
     return plan.selectExpr("file_path", "file_name as flat_name", *ADDRESS, "outcome")
 
 
-def upload_with_schema_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upload_with_schema_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Check the mirror's CSV files against their datasets' attributes; store the good and quarantine the rest."""
-    scans, datasets, attributes = Catalog(spark, data_dir).tables("local_files", "datasets", "dataset_attributes")
-    files, output = last_scan(scans, MIRROR), Output(spark, output_dir)
-    report = output.table("schema_check_report").write(upload_checks.check_against_schemas(files, datasets, attributes))
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    files = _local_files(catalog, MIRROR, folder)
+    checked = upload_checks.check_against_schemas(files, *catalog.tables("datasets", "dataset_attributes"))
+    report = output.table("schema_check_report").write(checked)
     output.save_result("checked_files", upload_checks.split_checked(report, files))
     return report
 
@@ -142,13 +165,19 @@ def publish_in_all_formats(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def sync_upload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
     """Send the mirror's files that the platform lacks or holds with other content, and report the skipped names."""
-    scans, pages, datasets = Catalog(spark, data_dir).tables("local_files", "change_pages", "datasets")
-    files, output = last_scan(scans, MIRROR), Output(spark, output_dir)
-    plan = output.table("sync_report").write(sync.plan_sync_upload(files, remote_state(pages), datasets))
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    files = _local_files(catalog, MIRROR, folder)
+    plan = sync.plan_sync_upload(files, catalog.remote_state(), catalog.table("datasets"))
     uploads.store_uploads(output.table(UPLOAD_STORE), plan, files, Validity(today))
+    output.save(sync_report=plan)
     return plan.where("reason is null").selectExpr("file_path", *ADDRESS, "token as local_token", "remote_token")
 
 
@@ -166,7 +195,7 @@ def sync_download(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def sync_continuous(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the mirror's scans as a stream and upload what each changes. A rerun goes on where the last one ended."""
     catalog = Catalog(spark, data_dir)
-    upload = ContinuousUpload(remote_state(catalog.table("change_pages")), Output(spark, output_dir))
+    upload = ContinuousUpload(catalog.remote_state(), Output(spark, output_dir))
     await_all(upload.follow_scans(catalog.stream("local_files").where(F.col("tree_name") == MIRROR), whole_scans=True))
     return upload.transfer_log()
 

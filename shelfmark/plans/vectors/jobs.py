@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.catalog import Catalog
-from shelfmark.operators.vectors import cells, indexes, nearest, prompts, search
+from shelfmark.operators.vectors import cells, indexes, keywords, nearest, prompts, search
 from shelfmark.operators.vectors.bulk import DOCUMENT, stored_documents
 from shelfmark.sinks.tables import Output
 from shelfmark.sources.calls import select_calls
@@ -11,6 +11,9 @@ from shelfmark.streaming.batches import await_all
 from shelfmark.streaming.vectors import current_documents, upsert_documents
 from shelfmark.workspace import concurrently, materialize
 
+# The tables that training writes.
+CELL_DOCUMENTS, CELL_CENTRES = "cell_documents", "cell_centres"
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).table("vector_requests")
@@ -49,10 +52,15 @@ def vector_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     return current_documents(output).select(*DOCUMENT, "request_id", "write_count", "content", "embedding")
 
 
-def vector_knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all searches on one knowledge base exactly, leaving out the fields that each one excludes."""
+def vector_knn_search(spark: SparkSession, data_dir: str, *, client_shape: bool = False) -> DataFrame:
+    """Answer all searches on one knowledge base exactly, leaving out the fields that each one excludes.
+
+    With ``client_shape`` a hit is given as _id, _score and _source.
+    """
     queries, documents = _queries_and_documents(spark, data_dir)
     hits = search.with_sources(nearest.nearest(queries, documents), queries, documents)
+    if client_shape:
+        return search.client_hits(hits)
     return hits.select("request_id", "hit_rank", "doc_id", "score", "content", "embedding")
 
 
@@ -64,28 +72,44 @@ def vector_multi_base_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_text_hybrid_search(spark: SparkSession, data_dir: str, *, keyword_weight: float = 0.5) -> DataFrame:
     """Rank documents for every search on one knowledge base by its question's keywords and its vector together."""
-    hits = search.search_with_keywords(*_queries_and_documents(spark, data_dir), keyword_weight)
+    hits = keywords.search_with_keywords(*_queries_and_documents(spark, data_dir), keyword_weight)
     return hits.select("request_id", "hit_rank", "knowledge_base", "doc_id", "score")
 
 
-def assemble_prompts(spark: SparkSession, data_dir: str, *, package: str = "langchain", task: str = "RAG") -> DataFrame:
-    """Build a question-answering prompt for every search with a question, from the passages it retrieves."""
+def assemble_prompts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    package: str = "langchain",
+    task: str = "RAG",
+    templates: prompts.PromptTemplates | None = None,
+) -> DataFrame:
+    """Build a prompt for every search with a question, from the passages it retrieves and the chosen template."""
     queries, documents = _queries_and_documents(spark, data_dir)
     asked = queries.dropna(subset="question")
     hits = nearest.nearest(asked, documents)
-    return prompts.assemble_prompts(asked.select("request_id", "question"), hits, documents, package, task)
+    return prompts.assemble_prompts(asked.select("request_id", "question"), hits, documents, package, task, templates)
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Divide every index into cells of similar documents, and save the cells' centres for later searches."""
-    assigned = cells.assign_cells(_documents(_requests(spark, data_dir)))
-    centres = Output(spark, output_dir).table("cell_centres").write(cells.cell_centres(assigned))
+    """Divide every index into cells of similar documents, and save the cells and their centres for later searches."""
+    output = Output(spark, output_dir)
+    assigned = output.table(CELL_DOCUMENTS).write(cells.assign_cells(_documents(_requests(spark, data_dir))))
+    centres = output.table(CELL_CENTRES).write(cells.cell_centres(assigned))
     return cells.with_distances(assigned, centres).select(*DOCUMENT, "cell_no", "squared_distance")
 
 
-def vector_approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all searches on one knowledge base from the cells nearest to each, instead of the whole index."""
-    queries, documents = _queries_and_documents(spark, data_dir)
-    assigned = cells.assign_cells(documents, nearest.approximate_budget)
-    hits = nearest.nearest_approximately(queries, assigned, materialize(cells.cell_centres(assigned)))
+def vector_approximate_search(spark: SparkSession, data_dir: str, *, trained_dir: str | None = None) -> DataFrame:
+    """Answer all searches on one knowledge base from the cells nearest to each, instead of the whole index.
+
+    The cells are those that ``train_vector_cells`` wrote to ``trained_dir``; without it they are learned now.
+    """
+    if trained_dir is None:
+        queries, documents = _queries_and_documents(spark, data_dir)
+        assigned = materialize(cells.assign_cells(documents, nearest.approximate_budget))
+        centres = materialize(cells.cell_centres(assigned))
+    else:
+        queries = search.single_base_queries(select_calls(_requests(spark, data_dir), "search"))
+        assigned, centres = (Output(spark, trained_dir).table(name).latest() for name in (CELL_DOCUMENTS, CELL_CENTRES))
+    hits = nearest.nearest_approximately(queries, assigned, centres)
     return hits.select("request_id", "doc_id", "hit_rank", "score")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.filters import column_named
+from shelfmark.functions.columns import column_named
 from shelfmark.sources.scans import TIMESTAMP_FORMAT
 
 _WRITE_OPTIONS = {

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.frames import with_computed
+from shelfmark.functions.columns import column_named, literal_map
 from shelfmark.functions.dates import parse_date
-from shelfmark.functions.filters import column_named
 from shelfmark.functions.json_values import (
     ARRAY,
     BOOLEAN,
@@ -26,7 +26,6 @@ from shelfmark.functions.json_values import (
     text_of,
 )
 from shelfmark.functions.text import empty_to_null, split_list, tidy, to_flag
-from shelfmark.functions.types import literal_map
 
 # Spreadsheet headers and other spellings -> the field they stand for.
 SPELLINGS = {

@@ -87,3 +87,8 @@ def read_folder(spark: SparkSession, folder: str, extensions: tuple[str, ...] =
     if extensions:
         listing = listing.where(fold_case(F.substring_index("file_path", ".", -1)).isin(*extensions))
     return with_bytes(listing, folder)
+
+
+def snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_folder`` as of now: the bytes that are hashed are the bytes that are stored, even if the tree changes."""
+    return materialize(read_folder(spark, folder))

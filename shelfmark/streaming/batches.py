@@ -1,8 +1,9 @@
 """What the streaming jobs share: starting queries, and storing each micro-batch exactly once."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,20 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch, without a shuffle.
+
+    Streaming deduplication sends all copies of a key to one task. After this step, even a flood of them is few.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_at", pa.array(range(len(batch)), pa.int32()))
+            yield batch.take(numbered.group_by(keys).aggregate([("_at", "min")])["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each key once: its row with the least ``arrival_no`` in the first micro-batch that has it.
 

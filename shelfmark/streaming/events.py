@@ -12,7 +12,7 @@ from shelfmark.operators.events import DISTRIBUTION_ADDED, IDENTITY, non_events,
 from shelfmark.operators.integrity import verify, without_failed_bytes
 from shelfmark.operators.reading import subscribed
 from shelfmark.sinks.tables import Output
-from shelfmark.streaming.batches import first_arrivals, fold_into, start_table
+from shelfmark.streaming.batches import first_arrivals, fold_into, start_table, thin_out_copies
 from shelfmark.workspace import materialize, stage
 
 # The tables that the streams write.
@@ -36,8 +36,9 @@ def listen_with_bounded_state(
     notifications: DataFrame, output: Output, memory: str = "24 hours", interval: str | None = None
 ) -> StreamingQuery:
     """Log changes in ``PASSED_EVENTS``, remembering each for ``memory`` of ``received_at``; later repeats may pass."""
-    events = without_heartbeats(parse_events(notifications)).withWatermark("received_at", memory)
-    return start_table(events.dropDuplicatesWithinWatermark(IDENTITY), output, PASSED_EVENTS, interval)
+    events = thin_out_copies(without_heartbeats(parse_events(notifications)), IDENTITY)
+    passed = events.withWatermark("received_at", memory).dropDuplicatesWithinWatermark(IDENTITY)
+    return start_table(passed, output, PASSED_EVENTS, interval)
 
 
 def track_dataset_changes(notifications: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.vectors.bulk import DOCUMENT, merge_writes, read_pairs, split_pairs
 from shelfmark.sinks.tables import Output
-from shelfmark.streaming.batches import fold_into, start_table
+from shelfmark.streaming.batches import fold_into, start_table, thin_out_copies
 from shelfmark.workspace import materialize
 
 LIVE_DOCUMENTS = "live_documents"
@@ -25,7 +25,8 @@ def upsert_documents(
         output.quarantine(LIVE_DOCUMENTS).write(rejected, batch_no)
         fold_into(output.table(LIVE_DOCUMENTS), writes, DOCUMENT, merge_writes, batch_no)
 
-    new_calls = requests.where(F.col("verb") == "bulk").dropDuplicates(["request_id"])
+    bulk_calls = requests.where(F.col("verb") == "bulk").select("request_id", "verb", "knowledge_bases", "payload")
+    new_calls = thin_out_copies(bulk_calls, ["request_id"]).dropDuplicates(["request_id"])
     return start_table(new_calls, output, LIVE_DOCUMENTS, interval, store)
 
 

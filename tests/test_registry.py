@@ -7,7 +7,7 @@ import pytest
 
 from shelfmark import Catalog
 from shelfmark.model import MEMBER
-from shelfmark.operators.registry import attributes, datasets, payloads, products, report_elements, reports
+from shelfmark.operators.registry import attributes, datasets, payloads, products, reports
 from shelfmark.plans.lineage import jobs as lineage_jobs
 from shelfmark.plans.members.jobs import delete_members
 from shelfmark.plans.registry import jobs
@@ -146,6 +146,8 @@ def test_reports_are_loaded_from_a_sheet_with_nested_nodes(sheet):
     assert rows_of(done.rejected, "report_id", "missing_fields") == [("r2", ["description", "owner_node"])]
 
 
-def test_report_elements_are_loaded_from_a_sheet(sheet):
-    calls = sheet("Local Data Element Reference ID,Data Element Name,Steward", "5, Net amount,north", parent_id="r1")
-    assert rows_of(report_elements.load_elements(calls).table) == [("r1", None, "5", " Net amount", None, None, None)]
+def test_report_elements_are_loaded_from_a_sheet(spark, odd_dir, output, tmp_path):
+    path = tmp_path / "elements.csv"
+    path.write_text("Local Data Element Reference ID,Data Element Name,Steward\n5, Net amount,north", encoding="utf-8")
+    jobs.load_report_attributes(spark, odd_dir, output.folder, sheet=str(path), sheet_report="r1")
+    assert rows_of(output.table("report_elements").latest()) == [("r1", None, "5", " Net amount", None, None, None)]

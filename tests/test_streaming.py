@@ -81,7 +81,7 @@ def test_event_jobs_survive_restarts_and_replayed_batches(spark, odd_dir, output
 def test_the_listener_keeps_metadata_and_quarantines_non_events(spark, odd_dir, output):
     jobs.listen_to_events(spark, odd_dir, output.folder)
     assert_same_rows(output.table(streams.NON_EVENTS).history().select("payload"), zip(odd_catalog.NO_OBJECTS))
-    assert not output.table(streams.EVENTS).history().where(F.col("meta_data").contains("seriesMember")).isEmpty()
+    assert not output.table(streams.EVENTS).history().where("meta_data.seriesMember = member_id").isEmpty()
 
 
 def test_bounded_deduplication_remembers_across_restarts_and_forgets_in_time(spark, output, tmp_path):

@@ -4,13 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark import Catalog
-from shelfmark.operators.vectors import cells, indexes, nearest, prompts, search
-from shelfmark.operators.vectors.bulk import stored_documents
-from shelfmark.sources.calls import select_calls
+from shelfmark.operators.vectors import cells, indexes, keywords, nearest, prompts
+from shelfmark.plans.vectors import jobs
 from shelfmark.workspace import materialize
 from tests.brute_force.vectors import converged_k_means_cost
 from tests.comparing import assert_same_rows, rows_of
+from tests.expectations import expected_rows
 
 HITS = 5
 
@@ -58,7 +57,7 @@ def test_exact_search_of_a_large_index_equals_brute_force(queries, documents, ro
 
 
 def test_approximate_search_of_a_large_index_finds_nearly_all_hits(queries, documents):
-    assigned = cells.assign_cells(documents, nearest.approximate_budget)
+    assigned = materialize(cells.assign_cells(documents, nearest.approximate_budget))
     hits = nearest.nearest_approximately(queries, assigned, cells.cell_centres(assigned))
     expected = {(at, doc_id) for at, _, doc_id, _ in true_hits()}
     assert len(expected & set(rows_of(hits, "request_id", "doc_id"))) >= 0.95 * len(expected)
@@ -76,20 +75,26 @@ def test_an_index_too_large_for_one_task_is_divided_well_and_repeatably(document
 
 
 def test_keyword_ranking_does_not_depend_on_the_blocks(queries, documents):
-    whole, cut = (search.search_with_keywords(queries, documents, 0.9, rows) for rows in (5000, 400))
+    whole, cut = (keywords.search_with_keywords(queries, documents, 0.9, rows) for rows in (5000, 400))
     assert_same_rows(whole, cut)
     found = whole.where("index_name = 'main'").join(documents, ["index_name", "doc_id"])
     assert rows_of(found.select("content").distinct()) == [("word3 common",)]
 
 
 def test_hits_are_offered_in_the_shape_that_clients_expect(spark, odd_dir):
-    requests = Catalog(spark, odd_dir).table("vector_requests")
-    asked = search.single_base_queries(select_calls(requests, "search"))
-    stored = materialize(stored_documents(requests).rows)
-    hits = search.with_sources(nearest.nearest(asked, stored), asked, stored)
-    shaped = search.client_hits(hits).select("_id", "_score", "_source.*")
+    shaped = jobs.vector_knn_search(spark, odd_dir, client_shape=True).select("_id", "_score", "_source.*")
     assert shaped.columns[2:] == ["content", "chunk-id", "vector"]
-    assert_same_rows(shaped, hits.select("doc_id", "score", "content", "chunk_id", "embedding"))
+    hits = jobs.vector_knn_search(spark, odd_dir)
+    assert_same_rows(shaped.drop("chunk-id"), hits.select("doc_id", "score", "content", "embedding"))
+    stored = jobs.vector_bulk_load(spark, odd_dir)
+    assert set(rows_of(shaped, "_id", "chunk-id")) <= set(rows_of(stored, "doc_id", "chunk_id"))
+
+
+def test_saved_cells_serve_later_searches(spark, sample_dir, output):
+    jobs.train_vector_cells(spark, sample_dir, output.folder)
+    found = jobs.vector_approximate_search(spark, sample_dir, trained_dir=output.folder)
+    expected = {(row[0], row[2]) for row in expected_rows(jobs.vector_knn_search, sample_dir)}
+    assert len(expected & set(rows_of(found, "request_id", "doc_id"))) >= 0.95 * len(expected)
 
 
 def test_a_registered_template_is_chosen_by_package_and_task(queries, documents):
