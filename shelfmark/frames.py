@@ -114,10 +114,10 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def on_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Share out a scan that would leave most cores idle, ahead of work that is heavy per row.
 
     Spark cuts a table into fewer partitions than there are cores only if it is small, so the shuffle is small too.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

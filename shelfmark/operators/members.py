@@ -96,23 +96,16 @@ def resolve_requests(requests: DataFrame, members: DataFrame) -> Result:
     so a busy dataset's requests are not each compared with all of its members.
     """
     requests = materialize(requests.select("request_id", *EXPRESSION))
-    members = materialize(members.select(*MEMBER, "created_date").distinct())
-    stamped = _stamped(members).withColumn("day", F.substring("stamp", 1, 8))
-    days = stamped.groupBy(*DATASET, "day").agg(F.min("stamp").alias("first"), F.max("stamp").alias("last"))
-    covered_days = lookup(_ranges(requests), days, DATASET, "inner").where("low <= last and first <= high")
-    singles = _single_members(requests, members)
-
-    def members_on(request_days: DataFrame) -> DataFrame:
-        return request_days.join(stamped, [*DATASET, "day"]).where("stamp between low and high")
-
-    # To know that a range selects something, only the days that it lies wholly inside of have to be looked into.
-    is_inside_day = F.expr("first < low and high < last")
-    answered = union_all([singles, covered_days.where(~is_inside_day), members_on(covered_days.where(is_inside_day))])
-    unanswered = requests.join(answered.select("request_id").distinct(), "request_id", "left_anti")
-    return Result(
-        union_all([singles, members_on(covered_days)]).select("request_id", *MEMBER),
-        unanswered.withColumn("reason", F.lit("no_members")),
+    stamped = materialize(_stamped(members)).withColumn("day", F.substring("stamp", 1, 8))
+    in_range = (
+        lookup(_ranges(requests), stamped.select(*DATASET, "day").distinct(), DATASET, "inner")
+        .where("day between left(low, 8) and left(high, 8)")
+        .join(stamped, [*DATASET, "day"])
+        .where("stamp between low and high")
     )
+    selected = materialize(union_all([_single_members(requests, members), in_range]).select("request_id", *MEMBER))
+    unanswered = requests.join(selected.select("request_id").distinct(), "request_id", "left_anti")
+    return Result(selected, unanswered.withColumn("reason", F.lit("no_members")))
 
 
 def selected_addresses(selections: DataFrame, members: DataFrame) -> DataFrame:

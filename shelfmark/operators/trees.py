@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.frames import union_all, with_computed
@@ -20,24 +20,20 @@ Loader = Callable[[DataFrame], DataFrame]
 _VERSION = ["file_path", "mtime"]
 
 
-def _greatest_scan(scans: DataFrame) -> Column:
-    return scans.agg(F.max("scan_no")).scalar()
+def scan_numbers(scans: DataFrame) -> list[int]:
+    """The numbers of the scans, in ascending order."""
+    return scans.agg(F.sort_array(F.collect_set("scan_no"))).first()[0]
 
 
-def last_scan(scans: DataFrame, tree_name: str | None = None) -> DataFrame:
-    """The files of the table's greatest ``scan_no``, in one tree or in all."""
-    files = scans.where(F.col("scan_no") == _greatest_scan(scans)).drop("scan_no")
+def scan_of(scans: DataFrame, scan_no: int | None, tree_name: str | None = None) -> DataFrame:
+    """The files of one scan, in one tree or in all. There are none for ``None``."""
+    files = scans.where(F.col("scan_no") == scan_no).drop("scan_no")
     return files if tree_name is None else files.where(F.col("tree_name") == tree_name).drop("tree_name")
 
 
-def earlier_scans(scans: DataFrame) -> DataFrame:
-    """All scans but the last."""
-    return scans.where(F.col("scan_no") < _greatest_scan(scans))
-
-
-def scan_numbers(scans: DataFrame) -> list[int]:
-    """The numbers of the scans, in ascending order."""
-    return scans.agg(F.sort_array(F.collect_set("scan_no"))).first()[0]
+def last_scan(scans: DataFrame, tree_name: str | None = None) -> DataFrame:
+    """The files of the table's greatest ``scan_no``. It is looked up now, so all steps of a job see the same scan."""
+    return scan_of(scans, scans.agg(F.max("scan_no")).first()[0], tree_name)
 
 
 def with_address(files: DataFrame) -> DataFrame:

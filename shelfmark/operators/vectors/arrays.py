@@ -1,8 +1,13 @@
 """The numpy steps that tasks run on one bounded block of vectors."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# The size of the largest intermediate matrix.
+NUMBERS_IN_MEMORY = 2**20
+
 _MAX_ITERATIONS = 30
 _SEED_TRIALS = 4
 
@@ -27,6 +32,43 @@ def directions(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
+def best_pairs(
+    wanted: np.ndarray, stored: np.ndarray, limits: np.ndarray, bonus_of: Callable[[int], np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of (row of ``wanted``, row of ``stored``, product): each wanted row's best, ties going to the first.
+
+    A matrix product in single precision only draws up a short list, since its last digits depend on a row's place.
+    The short list is scored again pair by pair, so equal vectors tie exactly. ``bonus_of`` a wanted row is added.
+    """
+    rough_stored, step = stored.T.astype(np.float32), max(1, NUMBERS_IN_MEMORY // len(stored))
+    rounding = (stored.shape[1] + 4) * np.finfo(np.float32).eps
+    for start in range(0, len(wanted), step):
+        part, part_limits = wanted[start : start + step], np.minimum(limits[start : start + step], len(stored))
+        rough = part.astype(np.float32) @ rough_stored
+        if bonus_of:
+            bonus = np.stack([bonus_of(start + at) for at in range(len(part))])
+            rough = rough + bonus
+        is_listed = rough >= _reached_by(part_limits, rough)[:, None] - rounding
+        rows, columns = np.divmod(np.flatnonzero(is_listed), len(stored))
+        scores = _products(part, rows, stored, columns) + (bonus[rows, columns] if bonus_of else 0.0)
+        ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = np.lexsort((-scores, rows))[ranks < part_limits[rows]]
+        yield start + rows[best], columns[best], scores[best]
+
+
+def _reached_by(counts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Per row a high score that at least its count of entries reach. Folding the rows first spares a full sort."""
+    while (half := scores.shape[1] // 2) >= 4 * counts.max():
+        scores = np.maximum(scores[:, :half], scores[:, half : 2 * half])
+    return np.sort(scores, axis=1)[np.arange(len(scores)), -counts]
+
+
+def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    step = max(1, NUMBERS_IN_MEMORY // left.shape[1])
+    spans = (slice(start, start + step) for start in range(0, len(rows), step))
+    return np.concatenate([(left[rows[span]] * right[columns[span]]).sum(axis=1) for span in spans])
+
+
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre. Distances are coarsened so that equal points always agree."""
     return np.around(np.square(centres).sum(axis=1) - 2 * points @ centres.T, 10).argmin(axis=1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.frames import lookup, with_computed
 from shelfmark.functions.json_values import parse_object
 from shelfmark.model import Result
-from shelfmark.operators.vectors.indexes import INDEX, index_summary
+from shelfmark.operators.vectors.indexes import INDEX
 
 DOCUMENT = [*INDEX, "doc_id"]
 
@@ -77,10 +77,10 @@ def merge_writes(writes: DataFrame) -> DataFrame:
     return merged.select(*DOCUMENT, "last.*", "write_count")
 
 
-def stored_documents(requests: DataFrame) -> Result:
-    """The documents that the indexes hold after all calls, and the pairs that were not written.
+def stored_documents(pairs: DataFrame) -> Result:
+    """The documents that the indexes hold after all pairs, and the pairs that were not written.
 
     A retried call repeats its writes without changing the last one, so the bodies need no shuffle to be made unique.
     """
-    writes, rejected = split_pairs(read_pairs(requests, index_summary(requests)))
+    writes, rejected = split_pairs(pairs)
     return Result(merge_writes(writes).drop("pair_no", "write_count"), rejected)

@@ -46,14 +46,13 @@ def search_with_keywords(
     vocabulary = texts.select(*INDEX, F.explode(F.array_distinct("words")).alias("word"))
     frequencies = vocabulary.groupBy(*INDEX, "word").count()
     rarities = lookup(frequencies, sizes, INDEX).select(*INDEX, "word", rarity.alias("rarity"))
-    queries = answerable(queries)
     asked = queries.select(*QUERY, F.explode(F.array_distinct(_words("question"))).alias("word"))
     terms = (
         lookup(asked, rarities, [*INDEX, "word"], "inner")
         .groupBy(QUERY)
         .agg(F.sort_array(F.collect_list(F.struct("word", "rarity"))).alias("terms"))
     )
-    weighted_queries = materialize(queries.select(*QUERY, "vector", "k").join(terms, QUERY, "left"))
+    weighted_queries = materialize(answerable(queries).join(terms, QUERY, "left"))
 
     def bonus(query_block: pa.Table, document_block: pa.Table) -> Callable[[int], np.ndarray]:
         return _keyword_relevance(query_block, document_block, keyword_weight / (1 - keyword_weight))

@@ -6,6 +6,7 @@ blocks, where one matrix product scores them and only each query's best k leave
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfmark.arrow_tasks import match_in_blocks
 from shelfmark.frames import lookup, union_all
 from shelfmark.operators.vectors import cells
-from shelfmark.operators.vectors.arrays import directions, to_matrix
+from shelfmark.operators.vectors.arrays import NUMBERS_IN_MEMORY, best_pairs, directions, to_matrix
 from shelfmark.operators.vectors.bulk import DOCUMENT
 from shelfmark.operators.vectors.cells import CELL, ROWS_PER_BLOCK, has_direction
 from shelfmark.operators.vectors.indexes import INDEX
@@ -24,7 +25,6 @@ from shelfmark.workspace import materialize
 QUERY = ["request_id", "clause_no", *INDEX]
 
 _QUERY_SCHEMA = "request_id bigint, clause_no int, knowledge_base string, index_name string, k int"
-_SCORES_IN_MEMORY = 2**21
 _FLOAT_ERROR = 1e-9
 
 # An exact search learns cells for an index only if both its queries and its documents fill this many blocks.
@@ -34,37 +34,19 @@ _CELLS_PER_BLOCK = 4
 SMALL_INDEX = 256
 _CANDIDATES_PER_HIT = 10
 
+# Prepares, from a block of queries and one of documents, what to add to the similarities of the query at a position.
 Bonus = Callable[[pa.Table, pa.Table], Callable[[int], np.ndarray]]
 
 
-def best_in_block(queries: pa.Table, documents: pa.Table, bonus: Bonus | None = None) -> pa.Table:
-    """Each query's best k documents of the block, ties going to the least ``doc_id``.
-
-    The matrix product only draws up a short list, because its last digits depend on a row's place in the block.
-    The short list is scored again row by row, so that equal vectors tie exactly. ``bonus`` prepares, from the two
-    blocks, a function that gives what to add to the similarities of the query at a position.
-    """
+def _best_in_block(queries: pa.Table, documents: pa.Table, bonus: Bonus | None) -> pa.Table:
+    """Each query's best k documents of the block that reach its ``floor``, ties going to the least ``doc_id``."""
     documents = documents.sort_by("doc_id")
     wanted, stored = directions(queries["vector"]), directions(documents["embedding"])
-    limits = np.minimum(queries["k"].to_numpy(), len(stored))
-    bonus_of = bonus(queries, documents) if bonus else None
-    step = max(1, _SCORES_IN_MEMORY // len(stored))
-    hits, scores = [], []
-    for start in range(0, len(wanted), step):
-        for at, rough in enumerate(wanted[start : start + step] @ stored.T, start):
-            if bonus_of:
-                rough += (extra := bonus_of(at))
-            near = np.flatnonzero(rough >= np.partition(rough, -limits[at])[-limits[at]] - _FLOAT_ERROR)
-            exact = (stored[near] * wanted[at]).sum(axis=1) + (extra[near] if bonus_of else 0.0)
-            best = np.argsort(-exact, kind="stable")[: limits[at]]
-            hits.append(near[best])
-            scores.append(exact[best])
-    return (
-        queries.select([*QUERY, "k"])
-        .take(np.repeat(np.arange(len(wanted)), limits))
-        .append_column("doc_id", documents["doc_id"].take(np.concatenate(hits)))
-        .append_column("score", [np.concatenate(scores)])
-    )
+    chunks = best_pairs(wanted, stored, queries["k"].to_numpy(), bonus and bonus(queries, documents))
+    rows, columns, scores = map(np.concatenate, zip(*chunks))
+    is_hit = scores >= queries["floor"].to_numpy()[rows]
+    hits = queries.select([*QUERY, "k"]).take(rows[is_hit]).append_column("score", [scores[is_hit]])
+    return hits.append_column("doc_id", documents["doc_id"].take(columns[is_hit]))
 
 
 def _sized(frame: DataFrame, vector: str) -> DataFrame:
@@ -72,8 +54,9 @@ def _sized(frame: DataFrame, vector: str) -> DataFrame:
 
 
 def answerable(queries: DataFrame) -> DataFrame:
-    """The queries that can have a hit."""
-    return queries.where(has_direction("vector") & (F.col("k") > 0)).dropna(subset=INDEX)
+    """The queries that can have a hit, with a ``floor`` that any score reaches."""
+    usable = queries.where(has_direction("vector") & (F.col("k") > 0)).dropna(subset=INDEX)
+    return usable.select(*QUERY, "vector", "k", F.lit(-math.inf).alias("floor"))
 
 
 def compare(
@@ -84,7 +67,7 @@ def compare(
         _sized(queries, "vector"),
         _sized(documents, "embedding"),
         [*keys, "dimension"],
-        lambda query_block, document_block: best_in_block(query_block, document_block, bonus),
+        partial(_best_in_block, bonus=bonus),
         f"{_QUERY_SCHEMA}, doc_id string, score double",
         rows_per_block,
     )
@@ -94,7 +77,7 @@ def compare(
 
 def nearest(queries: DataFrame, documents: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The exact best k documents of each query. Zero vectors and vectors of another length never match."""
-    queries = answerable(queries).select(*QUERY, "vector", "k")
+    queries = answerable(queries)
     documents = documents.where(has_direction("embedding")).select(*DOCUMENT, "embedding")
     many = _BLOCKS_WORTH_PRUNING * rows_per_block
     busy = (
@@ -126,7 +109,7 @@ def _nearest_by_cells(queries: DataFrame, documents: DataFrame, rows_per_block:
 
     first_hits = compare(_route(queries, centres, _nearest_cell, rows_per_block), assigned, CELL, rows_per_block)
     floors = first_hits.where("hit_rank = k").select(*QUERY, F.col("score").alias("floor"))
-    bounded = materialize(queries.join(floors, QUERY, "left").fillna({"floor": -1.0}))
+    bounded = materialize(queries.drop("floor").join(floors, QUERY, "left").fillna({"floor": -math.inf}))
     return compare(_route(bounded, centres, _cells_in_reach, rows_per_block), assigned, CELL, rows_per_block)
 
 
@@ -139,7 +122,7 @@ def nearest_approximately(
     queries: DataFrame, assigned: DataFrame, centres: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Like ``nearest``, but looking only into the cells closest to each query. The scores are exact."""
-    routed = _route(answerable(queries).select(*QUERY, "vector", "k"), centres, _closest_cells, rows_per_block)
+    routed = _route(answerable(queries), centres, _closest_cells, rows_per_block)
     return compare(routed, assigned, CELL, rows_per_block)
 
 
@@ -154,7 +137,7 @@ def _route(
     def route_block(query_block: pa.Table, cell_block: pa.Table) -> pa.Table:
         cell_block = cell_block.sort_by("cell_no")
         means = to_matrix(cell_block["centre"])
-        step, routes = max(1, _SCORES_IN_MEMORY // len(means)), []
+        step, routes = max(1, NUMBERS_IN_MEMORY // len(means)), []
         for start in range(0, len(query_block), step):
             part = query_block.slice(start, step)
             squares = 1 + np.square(means).sum(axis=1) - 2 * directions(part["vector"]) @ means.T
@@ -162,7 +145,7 @@ def _route(
             routes.append(part.take(rows).append_column("cell_no", cell_block["cell_no"].take(columns)))
         return pa.concat_tables(routes)
 
-    schema = f"{_QUERY_SCHEMA}, vector array<double>, cell_no int"
+    schema = f"{_QUERY_SCHEMA}, vector array<double>, floor double, cell_no int"
     sides = _sized(queries, "vector"), _sized(centres, "centre")
     return materialize(match_in_blocks(*sides, [*INDEX, "dimension"], route_block, schema, rows_per_block))
 

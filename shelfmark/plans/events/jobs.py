@@ -1,4 +1,9 @@
-"""The stream of change events. A streaming job catches up and stops; run again with its ``output_dir``, it goes on."""
+"""The stream of change events.
+
+A streaming job catches up and stops; run again with its ``output_dir``, it goes on. It takes all new files as one
+micro-batch, in whatever order their rows lie. If the files were written in the order of arrival, ``files_per_batch``
+cuts a long backlog into smaller steps.
+"""
 
 import datetime as dt
 from collections.abc import Mapping
@@ -19,34 +24,45 @@ from shelfmark.workspace import materialize
 LISTENER_STOPPED_AT = dt.datetime(2025, 5, 1, tzinfo=dt.UTC)
 
 
-def listen_to_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def listen_to_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the notifications into a table that has every change once, without heartbeats."""
-    output = Output(spark, output_dir)
-    await_all(*streams.listen(Catalog(spark, data_dir).stream("notifications"), output))
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    await_all(*streams.listen(catalog.stream("notifications", files_per_batch), output))
     logged = output.table(streams.EVENTS).history()
     return logged.select("arrival_no", *IDENTITY, "dataset_id", "member_id", "file_format")
 
 
 def dedupe_events_bounded_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, memory: str = "24 hours"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    memory: str = "24 hours",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Remove the repeats within ``memory``, with state that does not grow, and count how often each event passed."""
-    output = Output(spark, output_dir)
-    await_all(streams.listen_with_bounded_state(Catalog(spark, data_dir).stream("notifications"), output, memory))
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    await_all(streams.listen_with_bounded_state(catalog.stream("notifications", files_per_batch), output, memory))
     return output.table(streams.PASSED_EVENTS).history().groupBy(IDENTITY).agg(F.count("*").alias("times_passed"))
 
 
-def dataset_change_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataset_change_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep a live table of each dataset's most recent change, which late and repeated events do not disturb."""
-    output = Output(spark, output_dir)
-    await_all(streams.track_dataset_changes(Catalog(spark, data_dir).stream("notifications"), output))
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    await_all(streams.track_dataset_changes(catalog.stream("notifications", files_per_batch), output))
     return streams.dataset_changes(output)
 
 
-def event_driven_download(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_driven_download(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Verify and store the files of subscribed datasets as events announce them, each file once."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
-    await_all(streams.download_announced_files(catalog.stream("notifications"), catalog, output))
+    await_all(streams.download_announced_files(catalog.stream("notifications", files_per_batch), catalog, output))
     return output.table(streams.ANNOUNCED_FILES).history().drop("file_name", "verdict", "file_bytes", "version")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog
+from shelfmark.frames import on_all_cores
 from shelfmark.model import ADDRESS
 from shelfmark.operators import integrity, trees
 from shelfmark.plans import MIRROR
@@ -26,7 +27,7 @@ def multipart_chunk_digests(spark: SparkSession, data_dir: str, *, chunk_bytes:
 
 def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all six supported checksums of every local file, in plain and in multipart form."""
-    return integrity.all_digests(_current_files(spark, data_dir))
+    return integrity.all_digests(on_all_cores(_current_files(spark, data_dir), "file_path"))
 
 
 def verify_checksums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +43,9 @@ def verify_checksums(spark: SparkSession, data_dir: str, output_dir: str | None
 def incremental_local_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the mirror's state from the scan before, hashing only files that are new or have another mtime."""
     scans = Catalog(spark, data_dir).table("local_files")
-    previous = trees.hashed(trees.last_scan(trees.earlier_scans(scans), MIRROR))
-    state = trees.refresh_state(trees.standard_files(trees.last_scan(scans, MIRROR)), previous)
+    *_, previous_no, last_no = None, None, *trees.scan_numbers(scans)
+    previous = trees.hashed(trees.scan_of(scans, previous_no, MIRROR))
+    state = trees.refresh_state(trees.standard_files(trees.scan_of(scans, last_no, MIRROR)), previous)
     return Output(spark, output_dir).table("local_state").write(state)
 
 

@@ -10,6 +10,7 @@ from shelfmark.model import ADDRESS
 from shelfmark.operators import deletions, downloads, members
 from shelfmark.sinks.tables import Output
 from shelfmark.sources import change_feed
+from shelfmark.sources.pages import listing_rows, unreadable_pages
 
 # Ranges of whole days, of times of day, of both, and with one side open.
 TIME_RANGES = (
@@ -73,7 +74,7 @@ def resolve_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_member_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the change feed into each dataset's members and their formats, and quarantine unreadable pages."""
     pages = Catalog(spark, data_dir).table("change_pages")
-    Output(spark, output_dir).quarantine("change_pages").write(change_feed.unreadable_pages(pages))
+    Output(spark, output_dir).quarantine("change_pages").write(unreadable_pages(pages))
     return change_feed.member_formats(pages)
 
 
@@ -92,3 +93,17 @@ def feed_remote_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pages of each listing: lists are concatenated, and single values come from the first page."""
     return change_feed.merge_pages(Catalog(spark, data_dir).table("change_pages"))
+
+
+def read_paged_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read every paged answer of the feed as a table of its datasets in order, and report those that give none."""
+    item_schema = "key: string, lastModified: string, distributions: array<struct<key: string>>"
+    items, rejected = listing_rows(Catalog(spark, data_dir).table("change_pages"), item_schema, "datasets")
+    Output(spark, output_dir).quarantine("listings").write(rejected)
+    return items.selectExpr(
+        "listing_id",
+        "item_no",
+        "key as dataset_id",
+        "lastModified as last_modified",
+        "coalesce(array_size(distributions), 0) as entry_count",
+    )

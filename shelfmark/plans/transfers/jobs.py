@@ -192,11 +192,17 @@ def sync_download(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return report.select(*ADDRESS, "target_path", "outcome")
 
 
-def sync_continuous(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow the mirror's scans as a stream and upload what each changes. A rerun goes on where the last one ended."""
+def sync_continuous(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, whole_scans: bool = True
+) -> DataFrame:
+    """Follow the mirror's scans as a stream and upload what each changes. A rerun goes on where the last one ended.
+
+    Turn ``whole_scans`` off if the newest scan may still be arriving; it then waits until the next one begins.
+    """
     catalog = Catalog(spark, data_dir)
     upload = ContinuousUpload(catalog.remote_state(), Output(spark, output_dir))
-    await_all(upload.follow_scans(catalog.stream("local_files").where(F.col("tree_name") == MIRROR), whole_scans=True))
+    scans = catalog.stream("local_files").where(F.col("tree_name") == MIRROR)
+    await_all(upload.follow_scans(scans, whole_scans=whole_scans))
     return upload.transfer_log()
 
 

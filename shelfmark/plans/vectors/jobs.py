@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.catalog import Catalog
 from shelfmark.operators.vectors import cells, indexes, keywords, nearest, prompts, search
-from shelfmark.operators.vectors.bulk import DOCUMENT, stored_documents
+from shelfmark.operators.vectors.bulk import DOCUMENT, read_pairs, stored_documents
 from shelfmark.sinks.tables import Output
 from shelfmark.sources.calls import select_calls
 from shelfmark.streaming.batches import await_all
@@ -19,8 +19,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).table("vector_requests")
 
 
+def _pairs(requests: DataFrame) -> DataFrame:
+    return read_pairs(requests, indexes.index_summary(requests))
+
+
 def _documents(requests: DataFrame) -> DataFrame:
-    return materialize(stored_documents(requests).rows)
+    return materialize(stored_documents(_pairs(requests)).rows)
 
 
 def _queries_and_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -41,14 +45,17 @@ def vector_index_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the documents of all bulk calls into their indexes, and quarantine what cannot be written."""
-    return Output(spark, output_dir).save_result("documents", stored_documents(_requests(spark, data_dir)))
+    pairs = materialize(_pairs(_requests(spark, data_dir)))
+    return Output(spark, output_dir).save_result("documents", stored_documents(pairs))
 
 
-def vector_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vector_stream_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the indexes current from the stream of bulk calls, applying each call once however often it comes."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     defined = materialize(indexes.index_summary(catalog.table("vector_requests")))
-    await_all(upsert_documents(catalog.stream("vector_requests"), defined, output))
+    await_all(upsert_documents(catalog.stream("vector_requests", files_per_batch), defined, output))
     return current_documents(output).select(*DOCUMENT, "request_id", "write_count", "content", "embedding")
 
 

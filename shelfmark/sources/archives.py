@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.arrow_tasks import expand_rows
-from shelfmark.frames import union_all
 from shelfmark.model import Result
-from shelfmark.sources.delimited import parse_csv
+from shelfmark.sources.delimited import open_files, parse_csv, records
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
@@ -33,7 +32,7 @@ def unzip(files: DataFrame) -> DataFrame:
 def parse_zipped_csv(files: DataFrame, schema: StructType) -> Result:
     """Typed rows of all entries, each read with its own header; and damaged archives and malformed records."""
     entries = unzip(files)
-    is_damaged = F.col("error").isNotNull()
-    parsed = parse_csv(entries.where(~is_damaged).drop("error"), schema)
-    damaged = entries.where(is_damaged).drop("file_bytes").withColumn("reason", F.lit("unreadable_archive"))
-    return Result(parsed.rows, union_all([parsed.rejected, damaged]))
+    reason = F.when(F.col("error").isNotNull(), "unreadable_archive").when(F.col("is_malformed"), "malformed_record")
+    judged = records(open_files(entries), keep_empty=True).withColumn("reason", reason)
+    rejected = judged.dropna(subset="reason").drop("delimiter", "header", "is_malformed")
+    return Result(parse_csv(entries.drop("error"), schema).rows, rejected)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shelfmark.frames import first_per_key, with_computed
+from shelfmark.frames import first_per_key
 from shelfmark.functions.checksums import token_in_header
-from shelfmark.functions.json_values import is_object, parse_object
 from shelfmark.functions.types import from_text
 from shelfmark.model import ADDRESS, DATASET
+from shelfmark.sources.pages import PAGE, parse_pages
 
 PAGE_SCHEMA = """
     lastModified string, checksum string,
@@ -17,24 +17,14 @@ PAGE_SCHEMA = """
 # What the positions in an entry's list of values mean.
 _SIZE, _CHECKSUM, _MEMBER, _FORMAT = 1, 2, 5, 6
 
-_PAGE = ["listing_id", "page_no"]
-_MENTION_ORDER = [*_PAGE, "position"]
-
-
-def _parsed(pages: DataFrame, schema: str = PAGE_SCHEMA) -> DataFrame:
-    return with_computed(pages, page=parse_object(F.col("payload"), schema)).drop("payload")
-
-
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that are no JSON object, each once."""
-    return pages.where(~is_object(F.col("payload"))).dropDuplicates(_PAGE).withColumn("reason", F.lit("no_json_object"))
+_MENTION_ORDER = [*PAGE, "position"]
 
 
 def feed_entries(pages: DataFrame) -> DataFrame:
     """The entries (entry_no, key, values) of each dataset's first mention in its catalog. Later ones are stale."""
     mentions = (
-        _parsed(pages)
-        .select("catalog_id", *_PAGE, F.posexplode("page.datasets").alias("position", "mention"))
+        parse_pages(pages, PAGE_SCHEMA)
+        .select("catalog_id", *PAGE, F.posexplode("page.datasets").alias("position", "mention"))
         .select("catalog_id", F.col("mention.key").alias("dataset_id"), *_MENTION_ORDER, "mention.distributions")
         .where(F.col("dataset_id").isNotNull())
     )
@@ -80,8 +70,9 @@ def merge_pages(pages: DataFrame) -> DataFrame:
 
     One unreadable page spoils its listing. Only lists that the first page has are continued.
     """
-    summaries = _parsed(pages, "lastModified string, checksum string, datasets array<struct<key: string>>").select(
-        *_PAGE,
+    outline = "lastModified string, checksum string, datasets array<struct<key: string>>"
+    summaries = parse_pages(pages, outline).select(
+        *PAGE,
         "catalog_id",
         F.col("page").isNotNull().alias("is_readable"),
         "page.lastModified",

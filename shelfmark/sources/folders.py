@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.arrow_tasks import expand_rows
 from shelfmark.frames import union_all
 from shelfmark.functions.text import fold_case
-from shelfmark.workspace import hadoop_path, materialize
+from shelfmark.workspace import hadoop_path, stage
 
 STAGING_FOLDER = ".staging"
 
@@ -61,7 +61,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     parents = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     while not levels or not parents.isEmpty():
         shared_out = parents.repartition(spark.sparkContext.defaultParallelism) if levels else parents
-        levels.append(materialize(expand_rows(shared_out, ["file_path"], children, f"{_LISTING}, is_folder boolean")))
+        levels.append(stage(expand_rows(shared_out, ["file_path"], children, f"{_LISTING}, is_folder boolean")))
         parents = levels[-1].where("is_folder").select("file_path")
     return union_all(levels).where("not is_folder").drop("is_folder")
 
@@ -91,4 +91,4 @@ def read_folder(spark: SparkSession, folder: str, extensions: tuple[str, ...] =
 
 def snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``read_folder`` as of now: the bytes that are hashed are the bytes that are stored, even if the tree changes."""
-    return materialize(read_folder(spark, folder))
+    return stage(read_folder(spark, folder))

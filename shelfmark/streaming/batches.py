@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark.frames import lookup, union_all
 from shelfmark.sinks.tables import Output, Table
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, self_contained_step
 
 OnBatch = Callable[[DataFrame, int], object]
 
@@ -30,8 +30,9 @@ def start(
     """Run ``on_batch`` on the stream: every ``interval`` (such as '10 seconds'), or else until it has caught up."""
 
     def run(batch: DataFrame, batch_no: int) -> None:
-        # A stream's own session cannot split hot keys, as adaptive execution is off there. The union leaves it.
-        on_batch(no_rows(output.spark, batch.schema).union(batch), batch_no)
+        # The union moves the batch out of the stream's own session, where adaptive execution is off.
+        with self_contained_step():
+            on_batch(no_rows(output.spark, batch.schema).union(batch), batch_no)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", output.path(f"checkpoints/{name}"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -5,14 +5,18 @@ All intermediate results go to the shared folder that the session names in ``spa
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in full, resolved with the session's settings."""
@@ -50,17 +54,29 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size the planner knows.
 
-    This is for a selection that is about to be joined to bulk data: if it turns out below the broadcast threshold,
-    the bulk data is not shuffled at all. The table's folder is made here and goes when the application ends.
+    Use it where an estimate would mislead a join: a selection that turns out small spares bulk data a shuffle, and
+    a listing that turns out large is not broadcast. The table's folder is made here and goes when the application
+    ends, or earlier with a ``self_contained_step``.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.parquet(folder, mode="errorifexists")
     filesystem, path = hadoop_path(spark, folder)
-    filesystem.deleteOnExit(path)
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(filesystem.delete, path, True)
+    else:
+        filesystem.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def self_contained_step() -> Iterator[None]:
+    """A block that stores all its results, so that the tables it stages can go at once. Keeps endless jobs tidy."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
+
+
 def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     if len(actions) < 2:

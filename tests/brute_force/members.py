@@ -115,3 +115,14 @@ def merge_listing_pages(tables):
         continued = bodies if bodies[0].get("datasets") is not None else []
         keys = [(mention or {}).get("key") for body in continued for mention in body.get("datasets") or []]
         yield *head, "merged" if keys else "no_data", bodies[0].get("lastModified"), bodies[0].get("checksum"), keys
+
+
+def read_paged_listings(tables):
+    for listing_id, pages in rules.group(tables.change_pages, lambda page: page.listing_id).items():
+        payloads = {page.page_no: page.payload for page in pages}
+        bodies = [rules.json_object(payloads[page_no]) for page_no in sorted(payloads)]
+        if None in bodies or bodies[0].get("datasets") is None:
+            continue
+        items = (item or {} for body in bodies for item in body.get("datasets") or [])
+        for number, item in enumerate(items, 1):
+            yield listing_id, number, item.get("key"), item.get("lastModified"), len(item.get("distributions") or [])

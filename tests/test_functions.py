@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import checksums, dates, text
 from shelfmark.functions.crc import crc_digests
 from shelfmark.functions.filters import narrow
-from shelfmark.functions.json_values import is_object
+from shelfmark.functions.json_values import is_object, parse_object
 from tests.brute_force import rules
 from tests.comparing import rows_of
 from tests.odd_catalog import LABELS, NO_OBJECTS
@@ -87,11 +87,20 @@ def test_a_bad_filter_is_refused(spark, filters):
         narrow(spark.range(1), filters=filters)
 
 
-def test_only_a_whole_json_object_is_one(spark):
+@pytest.mark.parametrize(
+    "accepts",
+    [
+        is_object,
+        lambda payload: parse_object(payload, "a string, c struct<d: int>").isNotNull(),
+        lambda payload: parse_object(payload, "map<string, variant>").isNotNull(),
+    ],
+    ids=["check", "struct", "map"],
+)
+def test_only_a_whole_json_object_is_one(spark, accepts):
     document = json.dumps({"a": [1, {"b": "}"}], "c": {"d": True}})
     texts = [document[:end] for end in range(len(document))] + [document + tail for tail in ("}", "]", ",{}", "]{}")]
-    assert not any(apply(spark, is_object, [*texts, *NO_OBJECTS, '{"a": tru, "b": 1}']))
-    assert all(apply(spark, is_object, [document, " {}\r\n", '{"a": 1, "a": 2}']))
+    assert not any(apply(spark, accepts, [*texts, *NO_OBJECTS, '{"a": tru, "b": 1}']))
+    assert all(apply(spark, accepts, [document, " {}\r\n", '{"a": 1, "a": 2}']))
 
 
 def test_checksums_have_their_published_check_values(spark):

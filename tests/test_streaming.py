@@ -17,7 +17,7 @@ from shelfmark.plans.transfers.jobs import sync_continuous
 from shelfmark.plans.vectors.jobs import vector_stream_upsert
 from shelfmark.sources.change_feed import remote_state
 from shelfmark.streaming import events as streams
-from shelfmark.streaming.batches import await_all, repeat, start
+from shelfmark.streaming.batches import await_all, repeat, start, thin_out_copies
 from shelfmark.streaming.sync import ContinuousDownload, ContinuousUpload
 from shelfmark.streaming.vectors import LIVE_DOCUMENTS
 from tests import odd_catalog
@@ -41,7 +41,10 @@ class GrowingCatalog:
 
     def add(self, rows):
         self.parts += 1
-        odd_catalog.write_rows(f"{self.root}/{self.name}.parquet/part-{self.parts}.parquet", self.name, rows)
+        path = f"{self.root}/{self.name}.parquet/part-{self.parts}.parquet"
+        odd_catalog.write_rows(path, self.name, rows)
+        # A stream takes files by their age, so no two may have the same.
+        os.utime(path, (time.time() + self.parts,) * 2)
 
 
 def cut(rows, pieces):
@@ -78,6 +81,22 @@ def test_event_jobs_survive_restarts_and_replayed_batches(spark, odd_dir, output
     assert_same_rows(result, expected_rows(job, odd_dir))
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, odd_dir, output, tmp_path):
+    growing = GrowingCatalog(tmp_path / "tables", "notifications")
+    for piece in cut(sorted(growing.rows, key=lambda row: row["arrival_no"]), 4):
+        growing.add(piece)
+    result = jobs.dataset_change_state(spark, growing.root, output.folder, files_per_batch=1)
+    assert len(output.table(streams.DATASET_CHANGES).versions()) == 4
+    assert_same_rows(result, expected_rows(jobs.dataset_change_state, odd_dir))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    flood = spark.range(3000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, id, null) as key")
+    thinned = thin_out_copies(flood, ["key"])
+    assert rows_of(thinned.selectExpr("count(key)", "count_if(key is null)")) == [(1000, 3)]
+    assert "Exchange" not in executed_plan(thinned)
+
+
 def test_the_listener_keeps_metadata_and_quarantines_non_events(spark, odd_dir, output):
     jobs.listen_to_events(spark, odd_dir, output.folder)
     assert_same_rows(output.table(streams.NON_EVENTS).history().select("payload"), zip(odd_catalog.NO_OBJECTS))

@@ -1,8 +1,11 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfmark.workspace import materialize, stage
+from shelfmark.workspace import materialize, self_contained_step, stage
 from tests.comparing import rows_of
 from tests.helpers import configured
 
@@ -59,3 +62,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
             files, checkpointed = stage(spark.range(3)).inputFiles(), materialize(spark.range(3))
     assert files and all(str(tmp_path) in path for path in files)
     assert list(tmp_path.glob("*/rdd-*/part-*")) and checkpointed.count() == 3
+
+
+def test_a_self_contained_step_removes_only_what_it_staged(spark):
+    before = stage(spark.range(1))
+    with self_contained_step():
+        files = stage(spark.range(2)).inputFiles()
+    after = stage(spark.range(3))
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert (before.count(), after.count()) == (1, 3)

@@ -1,6 +1,7 @@
 """What the transfer jobs leave on disk and in their stores."""
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -11,10 +12,11 @@ from shelfmark.operators import publishing
 from shelfmark.operators.uploads import OPEN_END, Validity
 from shelfmark.plans.files.jobs import verify_checksums
 from shelfmark.plans.transfers import jobs
+from shelfmark.sources.folders import list_folder
 from tests import odd_catalog
 from tests.brute_force import rules
 from tests.comparing import assert_same_rows, rows_of
-from tests.helpers import files_below, write_tree
+from tests.helpers import configured, executed_plan, files_below, write_tree
 from tests.odd_catalog import served
 
 TODAY = dt.date(2025, 7, 1)
@@ -125,6 +127,13 @@ def test_a_tree_on_disk_is_uploaded_with_its_empty_files_and_later_changes(spark
     ]
 
 
+def test_a_folder_is_broadcast_only_if_it_really_is_small(spark, tmp_path):
+    write_tree(tmp_path, {f"{uuid.uuid4()}.csv": b"" for _ in range(300)})
+    paths = spark.range(10**6).selectExpr("string(id) as file_path")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4kb"}):
+        assert "Broadcast" not in executed_plan(paths.join(list_folder(spark, str(tmp_path)), "file_path"))
+
+
 def test_folders_on_disk_are_uploaded_under_flat_names(spark, odd_dir, output, tmp_path):
     write_tree(tmp_path / "tree/common/BOND", {"f/sub/.empty.TXT": b"", "g/a": b"1", "g/b": b"2"})
     Catalog(spark, odd_dir).upload(str(tmp_path / "tree"), output.path("store"), by_folder=True)

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmark.operators.vectors import cells, indexes, keywords, nearest, prompts
+from shelfmark.operators.vectors import arrays, cells, indexes, keywords, nearest, prompts
 from shelfmark.plans.vectors import jobs
 from shelfmark.workspace import materialize
 from tests.brute_force.vectors import converged_k_means_cost
@@ -56,6 +58,18 @@ def test_exact_search_of_a_large_index_equals_brute_force(queries, documents, ro
     assert_same_rows(hits.select("request_id", "hit_rank", "doc_id", "score"), true_hits())
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 400), st.lists(st.integers(1, 30), min_size=1, max_size=5))
+def test_the_short_list_loses_no_hit_among_near_ties(seed, count, limits):
+    random = np.random.default_rng(seed)
+    stored = unit(random.integers(1, 3, size=(count, 3)) + random.choice([0, 1e-9], size=(count, 3)))
+    wanted = unit(random.normal(size=(len(limits), 3)))
+    rows, columns, _ = map(np.concatenate, zip(*arrays.best_pairs(wanted, stored, np.array(limits))))
+    for row, limit in enumerate(limits):
+        expected = np.argsort(-(stored * wanted[row]).sum(axis=1), kind="stable")[:limit]
+        assert columns[rows == row].tolist() == expected.tolist()
+
+
 def test_approximate_search_of_a_large_index_finds_nearly_all_hits(queries, documents):
     assigned = materialize(cells.assign_cells(documents, nearest.approximate_budget))
     hits = nearest.nearest_approximately(queries, assigned, cells.cell_centres(assigned))
@@ -74,6 +88,13 @@ def test_an_index_too_large_for_one_task_is_divided_well_and_repeatably(document
     assert cost <= 1.5 * converged_k_means_cost(points, 39)
 
 
+def test_only_finite_vectors_that_are_not_zero_have_a_direction(spark):
+    sound = [[-1.0, -2.0], [0.0, 1e-300]]
+    unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [None, np.nan], [1.0, np.inf], [-np.inf, 1.0]]
+    vectors = spark.createDataFrame(zip(sound + unsound), "vector array<double>")
+    assert_same_rows(vectors.where(cells.has_direction("vector")), zip(sound))
+
+
 def test_keyword_ranking_does_not_depend_on_the_blocks(queries, documents):
     whole, cut = (keywords.search_with_keywords(queries, documents, 0.9, rows) for rows in (5000, 400))
     assert_same_rows(whole, cut)
