@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.frames import lookup, union_all
 from shelfmark.functions.json_values import ARRAY, NUMBER, STRING, text_of
 from shelfmark.model import DATASET, MEMBER
-from shelfmark.sources.calls import FieldType, elements, given, read_fields
+from shelfmark.sources.fields import FieldType, elements, given, read_fields
 from shelfmark.workspace import stage
 
 # One name or an array of names. A name is never split, because a member's label may hold commas.

@@ -10,8 +10,8 @@ from shelfmark.model import ADDRESS, DATASET
 from shelfmark.operators.members import EXPRESSION, SELECTION, SIZES, selected_addresses, size_selections
 from shelfmark.operators.reading import subscribed
 from shelfmark.sinks.files import write_files
-from shelfmark.sources.calls import TEXT, given, read_fields
 from shelfmark.sources.change_feed import member_formats
+from shelfmark.sources.fields import TEXT, given, read_fields
 from shelfmark.sources.folders import folder_exists, list_folder
 from shelfmark.workspace import materialize, stage
 

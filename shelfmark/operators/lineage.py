@@ -9,7 +9,16 @@ from shelfmark.functions.json_values import ARRAY, OBJECT
 from shelfmark.functions.text import fold_case, is_empty
 from shelfmark.model import ATTRIBUTE, DATASET, Result
 from shelfmark.operators.graph import breadth_first
-from shelfmark.sources.calls import APPLICATION, TEXT, FieldType, elements, given, nested_field, read_fields, unreadable
+from shelfmark.sources.fields import (
+    APPLICATION,
+    TEXT,
+    FieldType,
+    elements,
+    given,
+    nested_field,
+    read_fields,
+    unreadable,
+)
 from shelfmark.workspace import materialize
 
 RESTRICTED = "Restricted"

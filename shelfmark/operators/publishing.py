@@ -7,7 +7,7 @@ depend on the size of the table, and millions of members do not become millions
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import last_per_key
+from shelfmark.frames import last_per_key, union_all
 from shelfmark.functions.dates import LATEST, member_of_day
 from shelfmark.model import MEMBER
 from shelfmark.operators.uploads import Validity
@@ -22,10 +22,19 @@ def create_store(store: Table, rows: DataFrame) -> None:
 
 
 def publish(store: Table, rows: DataFrame, validity: Validity, label: str | None = None) -> None:
-    """Replace whole members by the rows, under their own ``member_id`` or under the label; 'latest' means today."""
+    """Replace whole members by the rows, under their own ``member_id`` or under the label; 'latest' means today.
+
+    Members may differ in their columns: the store has all of them, null where a member lacks one.
+    """
     if label is not None:
         rows = rows.withColumn("member_id", F.lit(member_of_day(validity.today) if label == LATEST else label))
-    store.write(rows.withColumns(validity.columns()))
+    rows = rows.withColumns(validity.columns())
+    if store.exists():
+        stored, new_types = store.latest(), dict(rows.dtypes)
+        if retyped := [name for name, kind in stored.dtypes if new_types.get(name, kind) != kind]:
+            raise ValueError(f"The store has other types for {retyped}.")
+        rows = union_all([stored.limit(0), rows])
+    store.write(rows)
 
 
 def stored_rows(store: Table) -> DataFrame:

@@ -9,32 +9,32 @@ from shelfmark.functions.text import tidy_or, title_from_identifier, to_identifi
 from shelfmark.functions.types import as_named_type, type_name
 from shelfmark.model import ATTRIBUTE, Result
 from shelfmark.operators.registry import changes
-from shelfmark.sources.calls import APPLICATION, DATE, FLAG, TEXT, given, read_fields, unreadable
+from shelfmark.sources.fields import APPLICATION, DATE, FLAG, TEXT, Field, given, read_fields, unreadable
 from shelfmark.workspace import materialize
 
 CATALOG_ATTRIBUTE = ["catalog_id", "attribute_id"]
 
-# Column -> the field it is read from, the field's type, and the default.
+# Column -> the field it is read from, with the catalog's default.
 _PLAIN_COLUMNS = {
-    "source_name": ("source", TEXT, None),
-    "unit": ("unit", TEXT, None),
-    "term": ("term", TEXT, "bizterm1"),
-    "attribute_type": ("attribute_type", TEXT, None),
-    "publisher": ("publisher", TEXT, None),
-    "application_id": ("application_id", APPLICATION, None),
-    "is_dataset_key": ("is_dataset_key", FLAG, False),
-    "is_internal_dataset_key": ("is_internal_dataset_key", FLAG, None),
-    "is_externally_visible": ("is_externally_visible", FLAG, True),
-    "is_propagation_eligible": ("is_propagation_eligible", FLAG, None),
-    "is_metric": ("is_metric", FLAG, None),
-    "is_critical_data_element": ("is_key_data_element", FLAG, None),
+    "source_name": Field("source", TEXT),
+    "unit": Field("unit", TEXT),
+    "term": Field("term", TEXT, "bizterm1"),
+    "attribute_type": Field("attribute_type", TEXT),
+    "publisher": Field("publisher", TEXT),
+    "application_id": Field("application_id", APPLICATION),
+    "is_dataset_key": Field("is_dataset_key", FLAG, False),
+    "is_internal_dataset_key": Field("is_internal_dataset_key", FLAG),
+    "is_externally_visible": Field("is_externally_visible", FLAG, True),
+    "is_propagation_eligible": Field("is_propagation_eligible", FLAG),
+    "is_metric": Field("is_metric", FLAG),
+    "is_critical_data_element": Field("is_key_data_element", FLAG),
 }
 _DATES = ["available_from", "deprecated_from"]
 _TEXTS = ["identifier", "index", "data_type", "title", "description", "source_field_id", "multiplier"]
 _FIELDS = {
     **dict.fromkeys(_TEXTS, TEXT),
     **dict.fromkeys(_DATES, DATE),
-    **{field: field_type for field, field_type, _ in _PLAIN_COLUMNS.values()},
+    **{field.name: field.type for field in _PLAIN_COLUMNS.values()},
 }
 
 
@@ -51,7 +51,7 @@ def _columns() -> dict[str, Column]:
         "source_field_id": F.coalesce(to_identifier(given("source_field_id")), attribute_id),
         "multiplier": F.coalesce(as_named_type(given("multiplier"), "Double"), F.lit(1.0)),
         **{name: given(f"{name}.date").cast("string") for name in _DATES},
-        **{column: given(field, default) for column, (field, _, default) in _PLAIN_COLUMNS.items()},
+        **{column: field.value() for column, field in _PLAIN_COLUMNS.items()},
     }
 
 

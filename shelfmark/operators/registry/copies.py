@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.registry import changes
-from shelfmark.sources.calls import TEXT, given, read_fields
+from shelfmark.sources.fields import TEXT, given, read_fields
 
 
 def copy_entities(calls: DataFrame, listing: DataFrame, identifier: str, number: str) -> changes.Registration:

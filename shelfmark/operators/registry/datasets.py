@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import tidy_or, title_from_identifier, to_identifier
 from shelfmark.model import DATASET, Result
 from shelfmark.operators.registry import changes
-from shelfmark.sources.calls import APPLICATION, DATE, FLAG, LIST, TEXT, given, is_bad_date, read_fields, unreadable
+from shelfmark.sources.fields import (
+    APPLICATION,
+    DATE,
+    FLAG,
+    LIST,
+    TEXT,
+    Field,
+    given,
+    is_bad_date,
+    read_fields,
+    unreadable,
+)
 
 # The yes-or-no properties of a dataset that have no default.
 _FLAGS = """
@@ -16,36 +27,36 @@ _FLAGS = """
     is_public is_restricted
 """.split()
 
-# Column -> the field it is read from, the field's type, and the default.
+# Column -> the field it is read from, with the catalog's default.
 _PLAIN_COLUMNS = {
-    "categories": ("category", LIST, None),
-    "sub_categories": ("sub_category", LIST, None),
-    "regions": ("region", LIST, None),
-    "tags": ("tags", LIST, None),
-    "sources": ("source", LIST, None),
-    "products": ("product", LIST, None),
-    "owners": ("owners", LIST, None),
-    "delivery_channels": ("delivery_channel", LIST, ["API"]),
-    "frequency": ("frequency", TEXT, "Once"),
-    "status": ("status", TEXT, "Available"),
-    "dataset_type": ("type", TEXT, "Source"),
-    "container_type": ("container_type", TEXT, "Snapshot-Full"),
-    "language": ("language", TEXT, "English"),
-    "publisher": ("publisher", TEXT, None),
-    "maintainer": ("maintainer", TEXT, None),
-    "complexity": ("complexity", TEXT, None),
-    "snowflake": ("snowflake", TEXT, None),
-    "application_id": ("application_id", APPLICATION, None),
-    "is_raw_data": ("is_raw_data", FLAG, True),
-    "is_third_party_data": ("is_third_party_data", FLAG, True),
-    "is_internal_only_dataset": ("is_internal_only_dataset", FLAG, False),
-    **{name: (name, FLAG, None) for name in _FLAGS},
+    "categories": Field("category", LIST),
+    "sub_categories": Field("sub_category", LIST),
+    "regions": Field("region", LIST),
+    "tags": Field("tags", LIST),
+    "sources": Field("source", LIST),
+    "products": Field("product", LIST),
+    "owners": Field("owners", LIST),
+    "delivery_channels": Field("delivery_channel", LIST, ["API"]),
+    "frequency": Field("frequency", TEXT, "Once"),
+    "status": Field("status", TEXT, "Available"),
+    "dataset_type": Field("type", TEXT, "Source"),
+    "container_type": Field("container_type", TEXT, "Snapshot-Full"),
+    "language": Field("language", TEXT, "English"),
+    "publisher": Field("publisher", TEXT),
+    "maintainer": Field("maintainer", TEXT),
+    "complexity": Field("complexity", TEXT),
+    "snowflake": Field("snowflake", TEXT),
+    "application_id": Field("application_id", APPLICATION),
+    "is_raw_data": Field("is_raw_data", FLAG, True),
+    "is_third_party_data": Field("is_third_party_data", FLAG, True),
+    "is_internal_only_dataset": Field("is_internal_only_dataset", FLAG, False),
+    **{name: Field(name, FLAG) for name in _FLAGS},
 }
 _DATES = ["created_date", "modified_date"]
 _FIELDS = {
     **dict.fromkeys(["identifier", "title", "description"], TEXT),
     **dict.fromkeys(_DATES, DATE),
-    **{field: field_type for field, field_type, _ in _PLAIN_COLUMNS.values()},
+    **{field.name: field.type for field in _PLAIN_COLUMNS.values()},
 }
 
 
@@ -59,7 +70,7 @@ def dataset_rows(calls: DataFrame, today: dt.date) -> DataFrame:
         "dataset_id": dataset_id,
         "title": title,
         "description": tidy_or(given("description"), title),
-        **{column: given(field, default) for column, (field, _, default) in _PLAIN_COLUMNS.items()},
+        **{column: field.value() for column, field in _PLAIN_COLUMNS.items()},
         **{name: given(f"{name}.date", today).cast("string") for name in _DATES},
     }
     fault = (

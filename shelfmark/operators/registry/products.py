@@ -10,32 +10,32 @@ from shelfmark.functions.text import fold_case, tidy_or, title_from_identifier,
 from shelfmark.model import PRODUCT, Result
 from shelfmark.operators.products import product_links
 from shelfmark.operators.registry import changes
-from shelfmark.sources.calls import DATE, FLAG, LIST, TEXT, given, is_bad_date, read_fields, unreadable
+from shelfmark.sources.fields import DATE, FLAG, LIST, TEXT, Field, given, is_bad_date, read_fields, unreadable
 
 LINK = [*PRODUCT, "dataset_key"]
 
-# Column -> the field it is read from, the field's type, and the default.
+# Column -> the field it is read from, with the catalog's default.
 _PLAIN_COLUMNS = {
-    "categories": ("category", LIST, None),
-    "sub_categories": ("sub_category", LIST, None),
-    "regions": ("region", LIST, ["Global"]),
-    "tags": ("tags", LIST, None),
-    "maintainers": ("maintainer", LIST, None),
-    "dataset_ids": ("dataset", LIST, None),
-    "delivery_channels": ("delivery_channel", LIST, ["API"]),
-    "status": ("status", TEXT, "Available"),
-    "language": ("language", TEXT, "English"),
-    "publisher": ("publisher", TEXT, None),
-    "theme": ("theme", TEXT, None),
-    "image": ("image", TEXT, ""),
-    "logo": ("logo", TEXT, ""),
-    "is_active": ("is_active", FLAG, True),
-    "is_restricted": ("is_restricted", FLAG, None),
+    "categories": Field("category", LIST),
+    "sub_categories": Field("sub_category", LIST),
+    "regions": Field("region", LIST, ["Global"]),
+    "tags": Field("tags", LIST),
+    "maintainers": Field("maintainer", LIST),
+    "dataset_ids": Field("dataset", LIST),
+    "delivery_channels": Field("delivery_channel", LIST, ["API"]),
+    "status": Field("status", TEXT, "Available"),
+    "language": Field("language", TEXT, "English"),
+    "publisher": Field("publisher", TEXT),
+    "theme": Field("theme", TEXT),
+    "image": Field("image", TEXT, ""),
+    "logo": Field("logo", TEXT, ""),
+    "is_active": Field("is_active", FLAG, True),
+    "is_restricted": Field("is_restricted", FLAG),
 }
 _FIELDS = {
     **dict.fromkeys(["identifier", "title", "description", "short_abstract"], TEXT),
     "release_date": DATE,
-    **{field: field_type for field, field_type, _ in _PLAIN_COLUMNS.values()},
+    **{field.name: field.type for field in _PLAIN_COLUMNS.values()},
 }
 
 
@@ -49,7 +49,7 @@ def product_rows(calls: DataFrame, default_release: dt.date | None = None) -> Da
         "product_id": product_id,
         "title": title,
         **{name: tidy_or(given(name), title) for name in ("description", "short_abstract")},
-        **{column: given(field, default) for column, (field, _, default) in _PLAIN_COLUMNS.items()},
+        **{column: field.value() for column, field in _PLAIN_COLUMNS.items()},
         "release_date": given("release_date.date", default_release).cast("string"),
     }
     fault = (

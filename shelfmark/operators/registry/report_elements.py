@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.frames import lookup
 from shelfmark.model import Result
 from shelfmark.operators.registry import changes
-from shelfmark.sources.calls import TEXT, given, read_fields, unreadable
+from shelfmark.sources.fields import TEXT, given, read_fields, unreadable
 from shelfmark.workspace import materialize
 
 # Column -> the field it is read from. Text is kept as given.

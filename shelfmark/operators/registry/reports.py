@@ -7,7 +7,7 @@ from shelfmark.functions.columns import names_where
 from shelfmark.functions.text import is_empty, yes_or_no
 from shelfmark.model import Result
 from shelfmark.operators.registry import changes
-from shelfmark.sources.calls import ANSWER, DOCUMENT, TEXT, TIDY, given, read_fields, unreadable
+from shelfmark.sources.fields import ANSWER, DOCUMENT, TEXT, TIDY, given, read_fields, unreadable
 from shelfmark.workspace import materialize
 
 _TEXT_FIELDS = {

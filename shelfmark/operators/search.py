@@ -13,7 +13,7 @@ from shelfmark.frames import head_per_key, lookup, union_all
 from shelfmark.functions.text import fold_case
 from shelfmark.model import DATASET, PRODUCT
 from shelfmark.operators.products import listed_by
-from shelfmark.sources.calls import FLAG, TEXT, given, read_fields
+from shelfmark.sources.fields import FLAG, TEXT, given, read_fields
 from shelfmark.workspace import materialize
 
 Terms = str | Sequence[str] | None

@@ -29,9 +29,15 @@ _FLOAT_ERROR = 1e-9
 
 # An exact search learns cells for an index only if both its queries and its documents fill this many blocks.
 _BLOCKS_WORTH_PRUNING = 8
-_CELLS_PER_BLOCK = 4
+
 # An approximate search compares a query with all documents of an index up to this size.
 SMALL_INDEX = 256
+_LEAST_CELLS = 16
+# In a larger index it looks into the cells whose centre is at most this many times as far as the nearest, ...
+_REACH = 1.5
+# ... which where vectors hardly cluster are cut to this multiple of the square root of the number of cells, ...
+_PROBE_FACTOR = 4
+# ... but always into enough cells for this many candidates per wanted hit.
 _CANDIDATES_PER_HIT = 10
 
 # Prepares, from a block of queries and one of documents, what to add to the similarities of the query at a position.
@@ -101,8 +107,8 @@ def _nearest_by_cells(queries: DataFrame, documents: DataFrame, rows_per_block:
     A query's nearest cell gives a score that its k-th hit reaches at least. Only cells whose centre and radius allow
     that score can hold a hit.
     """
-    rows_per_cell = rows_per_block / _CELLS_PER_BLOCK
-    assigned = materialize(cells.assign_cells(documents, lambda count: F.ceil(count / rows_per_cell), rows_per_block))
+    budget = partial(_search_budget, rows_per_block=rows_per_block)
+    assigned = materialize(cells.assign_cells(documents, budget, rows_per_block))
     centres = materialize(cells.cell_centres(assigned))
     radii = cells.with_distances(assigned, centres).groupBy(CELL).agg(F.sqrt(F.max("squared_distance")).alias("radius"))
     centres = materialize(centres.join(radii, CELL))
@@ -113,9 +119,15 @@ def _nearest_by_cells(queries: DataFrame, documents: DataFrame, rows_per_block:
     return compare(_route(bounded, centres, _cells_in_reach, rows_per_block), assigned, CELL, rows_per_block)
 
 
+def _search_budget(documents: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
+    """Cells of about half a block: sending a query to a cell costs more than scoring a few thousand documents."""
+    return F.greatest(F.ceil(2 * documents / rows_per_block), F.lit(_LEAST_CELLS))
+
+
 def approximate_budget(documents: Column) -> Column:
     """The number of cells for approximate search: one for a small index, which is then searched exactly."""
-    return F.when(documents > SMALL_INDEX, cells.square_root_budget(documents)).otherwise(1)
+    budget = F.least(_search_budget(documents), cells.square_root_budget(documents))
+    return F.when(documents > SMALL_INDEX, budget).otherwise(1)
 
 
 def nearest_approximately(
@@ -151,19 +163,20 @@ def _route(
 
 
 def _nearest_cell(queries: pa.Table, centres: pa.Table, distances: np.ndarray) -> np.ndarray:
-    return _closest(centres, distances, 1, queries["k"].to_numpy())
+    return _closest(centres, distances, np.ones(len(queries)), queries["k"].to_numpy())
 
 
 def _closest_cells(queries: pa.Table, centres: pa.Table, distances: np.ndarray) -> np.ndarray:
     candidates = _CANDIDATES_PER_HIT * queries["k"].to_numpy().astype(np.int64)
-    return _closest(centres, distances, math.ceil(3 * math.sqrt(len(centres))), candidates)
+    in_reach = (distances <= _REACH * distances.min(axis=1, keepdims=True)).sum(axis=1)
+    return _closest(centres, distances, np.minimum(in_reach, _PROBE_FACTOR * math.sqrt(len(centres))), candidates)
 
 
-def _closest(centres: pa.Table, distances: np.ndarray, cell_count: int, doc_counts: np.ndarray) -> np.ndarray:
+def _closest(centres: pa.Table, distances: np.ndarray, cell_counts: np.ndarray, doc_counts: np.ndarray) -> np.ndarray:
     """Mark the closest cells of each query, until there are that many cells and they hold that many documents."""
     order = distances.argsort(axis=1, kind="stable")
     sizes = centres["doc_count"].to_numpy()[order]
-    is_needed = (np.arange(len(centres)) < cell_count) | (sizes.cumsum(axis=1) - sizes < doc_counts[:, None])
+    is_needed = (np.arange(len(centres)) < cell_counts[:, None]) | (sizes.cumsum(axis=1) - sizes < doc_counts[:, None])
     marks = np.empty_like(is_needed)
     np.put_along_axis(marks, order, is_needed, axis=1)
     return marks

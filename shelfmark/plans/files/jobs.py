@@ -43,7 +43,7 @@ def verify_checksums(spark: SparkSession, data_dir: str, output_dir: str | None
 def incremental_local_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the mirror's state from the scan before, hashing only files that are new or have another mtime."""
     scans = Catalog(spark, data_dir).table("local_files")
-    *_, previous_no, last_no = None, None, *trees.scan_numbers(scans)
+    previous_no, last_no = [None, None, *trees.scan_numbers(scans)][-2:]
     previous = trees.hashed(trees.scan_of(scans, previous_no, MIRROR))
     state = trees.refresh_state(trees.standard_files(trees.scan_of(scans, last_no, MIRROR)), previous)
     return Output(spark, output_dir).table("local_state").write(state)

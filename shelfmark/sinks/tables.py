@@ -5,9 +5,11 @@ Nothing is overwritten or deleted, so a table can be read while it is written. A
 """
 
 import datetime as dt
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark.frames import lookup, union_all
 from shelfmark.model import Result
-from shelfmark.workspace import concurrently, hadoop_path, new_folder
+from shelfmark.workspace import concurrently, glob_paths, new_folder
 
 # The attempt of a version starts with this if the version holds all keys, so that earlier layers need not be read.
 _COMPACTED = "compacted-"
@@ -27,15 +29,19 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema: StructType | None = None
+        self._last_written: dict[str, StructType] = {}
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, in ascending order."""
         return self._find("*")
 
+    def last_version(self) -> int | None:
+        """The number of the last complete version, if there is one."""
+        return next((version for version, _ in self._newest_first()), None)
+
     def exists(self, version: int | None = None) -> bool:
         """Whether that version, or any, is complete."""
-        return bool(self._find("*" if version is None else version))
+        return self.last_version() is not None if version is None else bool(self._find(version))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the next version, or as the given one unless it exists. Returns that version as stored."""
@@ -59,7 +65,7 @@ class Table:
 
     def latest(self) -> DataFrame:
         """The rows of the last version."""
-        return self._read(list(self.versions().values())[-1:]).drop("version")
+        return self._read([folder for _, folder in islice(self._newest_first(), 1)]).drop("version")
 
     def history(self) -> DataFrame:
         """The rows of all versions, with a ``version`` column."""
@@ -79,32 +85,42 @@ class Table:
         return lookup(rows, replaced, keys).where("_last is null or version = _last").drop("version", "_last")
 
     def _find(self, version: int | str) -> dict[int, str]:
-        filesystem, markers = hadoop_path(self.spark, f"{self.path}/version={version}/attempt=*/_SUCCESS")
-        found = filesystem.globStatus(markers) or []
-        folders = [status.getPath().toString().removesuffix("/_SUCCESS") for status in found]
+        markers = glob_paths(self.spark, f"{self.path}/version={version}/attempt=*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return dict(sorted((int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders))
 
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """The complete versions, looked into only as they are asked for, since a stream leaves very many."""
+        begun = (int(path.rpartition("=")[2]) for path in glob_paths(self.spark, f"{self.path}/version=*"))
+        for version in sorted(begun, reverse=True):
+            yield from self._find(version).items()
+
     def _layer_folders(self) -> list[str]:
-        folders = list(self.versions().values())
-        compactions = (at for at, folder in enumerate(folders) if folder.rpartition("=")[2].startswith(_COMPACTED))
-        return folders[max(compactions, default=0) :]
+        folders = []
+        for _, folder in self._newest_first():
+            folders.append(folder)
+            if folder.rpartition("=")[2].startswith(_COMPACTED):
+                break
+        return folders[::-1]
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> DataFrame:
         if version is None:
-            version, folder = max(self.versions(), default=-1) + 1, None
+            last = self.last_version()
+            version, folder = 0 if last is None else last + 1, None
         else:
             folder = self._find(version).get(version)
         if folder is None:
             folder = f"{self.path}/version={version}/attempt={kind}{uuid.uuid4().hex}"
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        self._schema = rows.schema
-        return self.spark.read.schema(self._schema).parquet(folder)
+            self._last_written = {posixpath.basename(folder): rows.schema}
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _read(self, folders: list[str]) -> DataFrame:
+        """The rows of the folders, under the schema of the last."""
         if not folders:
             raise FileNotFoundError(f"The table {self.path} has no complete version.")
-        reader = self.spark.read.option("basePath", self.path)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders).drop("attempt")
+        schema = self._last_written.get(posixpath.basename(folders[-1])) or self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.option("basePath", self.path).schema(schema).parquet(*folders).drop("attempt")
 
 
 class Output:

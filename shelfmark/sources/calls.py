@@ -1,166 +1,10 @@
-"""Calls to the catalog, and the hand-made JSON payloads they carry.
+"""Calls to the catalog: from the table of requests, or from the rows of a CSV sheet."""
 
-Field names ignore case, spaces and underscores, and some have spreadsheet headers as other spellings. JSON null and
-values of the wrong JSON kind count as absent; of two spellings, the first present one counts.
-"""
-
-import string
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.frames import with_computed
-from shelfmark.functions.columns import column_named, literal_map
-from shelfmark.functions.dates import parse_date
-from shelfmark.functions.json_values import (
-    ARRAY,
-    BOOLEAN,
-    NUMBER,
-    OBJECT,
-    STRING,
-    is_one_of,
-    kind_of,
-    parse_object,
-    text_of,
-)
-from shelfmark.functions.text import empty_to_null, split_list, tidy, to_flag
-
-# Spreadsheet headers and other spellings -> the field they stand for.
-SPELLINGS = {
-    "CDO Office": "business_domain",
-    "Data Element Description": "description",
-    "Data Element Name": "title",
-    "Local Data Element Reference ID": "source_identifier",
-    "publisherNode_publisherNodeIdentifier": "publisher_node_identifier",
-    "Regulatory Designated": "regulatory_related",
-    "Report Type": "risk_stripe",
-    "Report/Process Description": "description",
-    "Report/Process Name": "title",
-    "Sub-LOB": "sub_lob",
-    "tag": "tags",
-    "Tier Type": "tier_designation",
-}
-
-# The type of an application that is named by its id alone.
-DEFAULT_APPLICATION_TYPE = "Application (SEAL)"
-
-_VALUES = "map<string, variant>"
-
-
-class FieldType(NamedTuple):
-    """Which JSON kinds a field accepts, and how to convert an entry: struct(kind, text, value)."""
-
-    kinds: frozenset[str]
-    convert: Callable[[Column], Column]
-
-
-def _squash(name: str) -> str:
-    return name.replace(" ", "").replace("_", "").lower()
-
-
-def _entry(value: Column, *more: Column) -> Column:
-    return F.struct(kind_of(value).alias("kind"), text_of(value).alias("text"), value.alias("value"), *more)
-
-
-def nested_field(value: Column, name: str, field_type: FieldType) -> Column:
-    """A field of a nested object, found by its exact name; null if absent."""
-    nested = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(is_one_of(kind_of(nested), field_type.kinds), field_type.convert(_entry(nested)))
-
-
-def elements(entry: Column) -> Column:
-    """The values in an entry that holds an array; any other entry is a list of one."""
-    return F.coalesce(entry["value"].try_cast("array<variant>"), F.array(entry["value"]))
-
-
-def _to_list(entry: Column) -> Column:
-    as_given = F.when(is_one_of(entry["kind"], ARRAY), entry["value"].try_cast("array<string>"))
-    return as_given.otherwise(split_list(entry["text"]))
-
-
-def _to_answer(entry: Column) -> Column:
-    text = entry["text"]
-    return F.when(is_one_of(entry["kind"], STRING), text).when(text == "true", "yes").otherwise("no")
-
-
-def _to_date(entry: Column) -> Column:
-    return F.when(entry["text"] != "", F.struct(parse_date(entry["text"]).alias("date")))
-
-
-def _to_application(entry: Column) -> Column:
-    is_object = is_one_of(entry["kind"], OBJECT)
-
-    def part(name: str, otherwise: Column | str) -> Column:
-        return F.when(is_object, nested_field(entry["value"], name, TEXT)).otherwise(otherwise).alias(name)
-
-    return F.struct(part("id", entry["text"]), part("type", DEFAULT_APPLICATION_TYPE))
-
-
-# Text as given, tidy text, and tidy text with blank as null. Numbers are read as text.
-TEXT = FieldType(STRING | NUMBER, lambda entry: entry["text"])
-TIDY = FieldType(STRING | NUMBER, lambda entry: tidy(entry["text"]))
-FILLED = FieldType(STRING | NUMBER, lambda entry: empty_to_null(tidy(entry["text"])))
-# An array, or text split at commas.
-LIST = FieldType(ARRAY | STRING, _to_list)
-FLAG = FieldType(BOOLEAN | NUMBER | STRING, lambda entry: to_flag(entry["text"]))
-# The text of a yes-or-no answer, with JSON booleans spelled out.
-ANSWER = FieldType(BOOLEAN | STRING, _to_answer)
-# struct(date): null if absent or '', and holding null if the text is no date.
-DATE = FieldType(STRING | NUMBER, _to_date)
-# struct(id, type), from such an object or from the id alone.
-APPLICATION = FieldType(STRING | NUMBER | OBJECT, _to_application)
-# An object kept as JSON text.
-DOCUMENT = FieldType(OBJECT, lambda entry: entry["text"])
-
-
-def is_bad_date(field: Column) -> Column:
-    """Whether a ``DATE`` field holds text that is no date."""
-    return field.isNotNull() & field["date"].isNull()
-
-
-def given(name: str, default: object = None) -> Column:
-    """A field that ``read_fields`` has read, or the default where it is absent."""
-    field = F.col(f"given.{name}")
-    return field if default is None else F.coalesce(field, F.lit(default))
-
-
-def read_fields(calls: DataFrame, fields: Mapping[str, FieldType]) -> DataFrame:
-    """Add ``is_readable`` and the struct ``given``, which holds the named fields of ``payload``, null if absent."""
-    spellings = literal_map({_squash(other): _squash(name) for other, name in SPELLINGS.items()})
-
-    def named_entry(pair: Column) -> Column:
-        name = F.translate(pair["key"], string.ascii_uppercase + " _", string.ascii_lowercase)
-        return _entry(pair["value"], F.coalesce(spellings[name], name).alias("name"))
-
-    def read_all(names: list[str], field_type: FieldType) -> Column:
-        wanted, (kinds, convert) = list(map(_squash, names)), field_type
-        present = F.filter(entries, lambda entry: entry["name"].isin(wanted) & is_one_of(entry["kind"], kinds))
-        return F.transform(present, lambda entry: F.struct(entry["name"].alias("name"), convert(entry).alias("value")))
-
-    # Fields of one type are converted by one shared expression, which keeps plans small however many there are.
-    by_type: dict[FieldType, list[str]] = {}
-    for name, field_type in fields.items():
-        by_type.setdefault(field_type, []).append(name)
-    entries = F.col("_entries")
-    groups = {f"_group{at}": read_all(names, field_type) for at, (field_type, names) in enumerate(by_type.items())}
-    picks = [
-        f"get({group}, int(array_position({group}.name, '{_squash(name)}')) - 1).value as {name}"
-        for group, names in zip(groups, by_type.values())
-        for name in names
-    ]
-
-    pairs = F.map_entries(parse_object(F.col("payload"), _VALUES))
-    converted = with_computed(with_computed(calls, _entries=F.transform(pairs, named_entry)), **groups)
-    return converted.select(
-        *calls.columns, entries.isNotNull().alias("is_readable"), F.expr(f"struct({', '.join(picks)})").alias("given")
-    )
-
-
-def unreadable() -> Column:
-    """The start of a chain of reasons to refuse a call: only deletions can do without a readable payload."""
-    return F.when(~F.col("is_readable") & (F.col("verb") != "delete"), "unreadable_payload")
+from shelfmark.functions.columns import column_named
+from shelfmark.sources.fields import squash
 
 
 def select_calls(requests: DataFrame, *verbs: str, **equal: str) -> DataFrame:
@@ -186,7 +30,7 @@ def read_sheet(
     If the sheet lacks the field ``position_field``, each row's position from 0 stands in for it.
     """
     sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    if position_field and _squash(position_field) not in map(_squash, sheet.columns):
+    if position_field and squash(position_field) not in map(squash, sheet.columns):
         sheet = sheet.withColumn(position_field, F.monotonically_increasing_id())
     return sheet.select(
         (F.monotonically_increasing_id() + 1).alias("request_id"),

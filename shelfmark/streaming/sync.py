@@ -43,7 +43,7 @@ class ContinuousUpload:
 
     def last_scan_done(self) -> int | None:
         """The number of the last scan whose uploads are stored."""
-        return max(self.uploads.versions(), default=None)
+        return self.uploads.last_version()
 
     def local_state(self) -> DataFrame:
         """(file_path, mtime, token) of the tree as of the last scan that is done."""
@@ -104,7 +104,7 @@ class ContinuousUpload:
         """Scan a folder now. Only files that are new, modified or to be uploaded are opened."""
         listing = list_folder(self.spark, folder)
         if trees.has_changed(trees.standard_files(listing), self.local_state()):
-            scan_no = max(self._local_states.versions(), default=0) + 1
+            scan_no = (self._local_states.last_version() or 0) + 1
             scan = listing.withColumn("scan_no", F.lit(scan_no))
             self.sync_scans(scan, [scan_no], partial(with_bytes, folder=folder))
 

@@ -25,6 +25,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return filesystem, filesystem.makeQualified(parsed)
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a Hadoop glob pattern."""
+    filesystem, path = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

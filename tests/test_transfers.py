@@ -164,3 +164,12 @@ def test_publishing_replaces_whole_members_and_no_others(spark, output):
         ("A", "m", 1, start, start, TODAY),
         ("B", "m", 1, None, None, None),
     ]
+
+
+def test_published_members_may_differ_in_columns_but_not_in_types(spark, output):
+    store, dataset = output.table("rows"), spark.sql("select 'c' as catalog_id, 'A' as dataset_id")
+    publishing.publish(store, dataset.selectExpr("*", "1 as old"), Validity(TODAY), label="v1")
+    publishing.publish(store, dataset.selectExpr("*", "2 as new"), Validity(TODAY), label="v2")
+    with pytest.raises(ValueError, match="other types"):
+        publishing.publish(store, dataset.selectExpr("*", "'text' as old"), Validity(TODAY), label="v3")
+    assert rows_of(publishing.stored_rows(store), "member_id", "old", "new") == [("v1", 1, None), ("v2", None, 2)]
