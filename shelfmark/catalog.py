@@ -1,7 +1,7 @@
 """The entry point for people who use the data: browse, read, download and upload datasets by name."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ DEFAULT_CATALOG = "common"
 # 'dataset' or 'catalog/dataset', a list of these, or None for every dataset. Products are named the same way.
 Datasets = str | Sequence[str] | None
 
+# Keeps those rows of a table of addresses that a synchronisation covers.
+Scope = Callable[[DataFrame], DataFrame]
+
 
 class Catalog:
     """The tables below one root folder. What is named without a catalog is in ``default_catalog``."""
@@ -99,17 +102,23 @@ class Catalog:
             raise ValueError(f"Name a format for {dataset}; it is distributed as {found.available_formats}.")
         return found.file_format
 
-    def remote_state(
-        self, datasets: Datasets = None, products: Datasets = None, file_format: str | None = None
-    ) -> DataFrame:
-        """Size and token of the current distributions of the named datasets and products, or of all."""
-        state = change_feed.remote_state(self.table("change_pages"))
-        if file_format is not None:
-            state = state.where(F.col("file_format") == file_format)
-        if products is None:
-            return state if datasets is None else state.where(self._is_named("dataset_id", datasets))
-        is_named = self._is_named("dataset_id", datasets or [])
-        return union_all([state.where(is_named), listed_by(state.where(~is_named), self._products(products))])
+    def remote_state(self) -> DataFrame:
+        """The size and token of every distribution that the change feed lists as current."""
+        return change_feed.remote_state(self.table("change_pages"))
+
+    def scope(self, datasets: Datasets = None, products: Datasets = None, file_format: str | None = None) -> Scope:
+        """A filter for tables of addresses: the named datasets and those of the named products, or else all."""
+
+        def within(addresses: DataFrame) -> DataFrame:
+            if file_format is not None:
+                addresses = addresses.where(F.col("file_format") == file_format)
+            is_named = self._is_named("dataset_id", datasets or [])
+            if products is None:
+                return addresses if datasets is None else addresses.where(is_named)
+            of_products = listed_by(addresses.where(~is_named), self._products(products))
+            return union_all([addresses.where(is_named), of_products])
+
+        return within
 
     def members(self, datasets: Datasets = None, expression: str = LATEST) -> Result:
         """The members that the expression selects, and the datasets that are not subscribed or have no such member."""
@@ -157,6 +166,9 @@ class Catalog:
         contents = sound.select("file_id", *MEMBER, "file_bytes")
         if schema is None:
             schema = inference.infer_schema(contents, file_format)
+        if not schema:
+            # Nothing could be read, so there is nothing to select from. The reports say why.
+            columns = filters = None
         rows, rejected = parse_files(contents, file_format, schema, columns, filters)
         return reading.FileRead(rows, refused, failed, rejected)
 

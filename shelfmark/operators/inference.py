@@ -10,7 +10,7 @@ from shelfmark.functions.names import RAW, check_tabular
 from shelfmark.model import ATTRIBUTE, DATASET, Result
 from shelfmark.operators.schemas import schema_of
 from shelfmark.sources import archives, delimited, json_lines, parquet_files
-from shelfmark.workspace import stage
+from shelfmark.workspace import materialize, stage
 
 
 def _observed_values(files: DataFrame, file_format: str, delimiter: str | None) -> DataFrame:
@@ -45,8 +45,10 @@ def infer_attributes(files: DataFrame, file_format: str = "csv", delimiter: str
 
 
 def infer_schema(files: DataFrame, file_format: str, delimiter: str | None = ",") -> StructType:
-    """The Spark schema that the files of one dataset suggest."""
-    attributes = infer_attributes(files, file_format, delimiter)
+    """The Spark schema that the files of one dataset suggest. It has no columns if they have none."""
+    attributes = materialize(infer_attributes(files, file_format, delimiter))
+    if attributes.isEmpty():
+        return StructType()
     return schema_of(attributes.withColumns({"attribute_no": F.lit(0), "is_dataset_key": F.lit(False)}))
 
 

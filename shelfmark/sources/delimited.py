@@ -137,7 +137,8 @@ def parse_csv(files: DataFrame, schema: StructType, delimiter: str | None = ",")
     A missing column, an empty field and a value that does not fit its type are all null.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
+    names = F.lit(schema.names).cast("array<string>")
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = records(open_files(files, delimiter).withColumn("_places", places))
     sound = with_computed(lines.where("not is_malformed"), _fields=_written_fields(F.col("line")))
     values = (

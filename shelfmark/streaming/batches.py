@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def repeat(action: Callable[[], object], output: Output, name: str, interval: st
     def run(_tick: DataFrame, _batch_no: int) -> None:
         try:
             action()
-        except (PySparkException, OSError):
+        except (PySparkException, Py4JJavaError, OSError):
             _log.exception("%s failed and will be tried again in %s.", name, interval)
 
     ticks = output.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.catalog import Catalog, Datasets
+from shelfmark.catalog import Catalog, Scope
 from shelfmark.frames import last_per_key, union_all
 from shelfmark.functions.names import Layout
 from shelfmark.model import ADDRESS
@@ -100,17 +100,17 @@ class ContinuousUpload:
         for rows in self._held_back():
             self.sync_scans(rows, trees.scan_numbers(rows))
 
-    def sync_folder(self, folder: str) -> None:
-        """Scan a folder now. Only files that are new, modified or to be uploaded are opened."""
-        listing = list_folder(self.spark, folder)
-        if trees.has_changed(trees.standard_files(listing), self.local_state()):
+    def sync_folder(self, folder: str, scope: Scope | None = None) -> None:
+        """Scan a folder now. Only files in scope that are new, modified or to be uploaded are opened."""
+        files = trees.standard_files(list_folder(self.spark, folder))
+        files = (scope(files) if scope else files).drop(*ADDRESS)
+        if trees.has_changed(files, self.local_state()):
             scan_no = (self._local_states.last_version() or 0) + 1
-            scan = listing.withColumn("scan_no", F.lit(scan_no))
-            self.sync_scans(scan, [scan_no], partial(with_bytes, folder=folder))
+            self.sync_scans(files.withColumn("scan_no", F.lit(scan_no)), [scan_no], partial(with_bytes, folder=folder))
 
-    def watch_folder(self, folder: str, interval: str = POLL_INTERVAL) -> StreamingQuery:
+    def watch_folder(self, folder: str, interval: str = POLL_INTERVAL, scope: Scope | None = None) -> StreamingQuery:
         """Run ``sync_folder`` at intervals. A file stream would not do: it never reads a path a second time."""
-        return repeat(partial(self.sync_folder, folder), self.output, "continuous_upload", interval)
+        return repeat(partial(self.sync_folder, folder, scope), self.output, "continuous_upload", interval)
 
     def _held_back(self) -> list[DataFrame]:
         if not self._open_scan.exists():
@@ -120,35 +120,28 @@ class ContinuousUpload:
 
 
 class ContinuousDownload:
-    """Keeps a folder supplied with the current distributions of some datasets and products, or of all.
+    """Keeps a folder supplied with the current distributions in a scope, or with all.
 
     The folder itself tells what is done, so whatever fails or is cut short is found missing and fetched next time.
     The stored state only spares unmodified files from being hashed again.
     """
 
     def __init__(
-        self,
-        catalog: Catalog,
-        folder: str,
-        output: Output,
-        datasets: Datasets = None,
-        products: Sequence[str] | None = None,
-        file_format: str | None = None,
-        flatten: bool = False,
+        self, catalog: Catalog, folder: str, output: Output, scope: Scope | None = None, flatten: bool = False
     ):
         self.catalog = catalog
         self.folder = folder
         self.output = output
         self.reports = output.table("download_reports")
         self._local_states = output.table("downloaded_tree_state")
-        self._remote_state = partial(catalog.remote_state, datasets, products, file_format)
+        self._scope = scope or catalog.scope()
         self._layout = Layout.FLAT if flatten else Layout.NESTED
         create_folder(catalog.spark, folder)
 
     def sync(self) -> DataFrame:
         """Fetch what is out of step now, and return the report on it. Reports that are not empty are logged."""
         local, served = trees.standard_files(self._refreshed_state()), self.catalog.table("distribution_files")
-        report = sync_download(local, self._remote_state(), served, self.folder, self._layout)
+        report = sync_download(local, self._scope(self.catalog.remote_state()), served, self.folder, self._layout)
         return report if report.isEmpty() else self.reports.write(report)
 
     def watch(self, interval: str = POLL_INTERVAL) -> StreamingQuery:

@@ -66,12 +66,13 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.parquet(folder, mode="errorifexists")
     filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
     if cleanup := _step_cleanup.get():
         cleanup.callback(filesystem.delete, path, True)
     else:
         filesystem.deleteOnExit(path)
+    frame.write.parquet(folder, mode="append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

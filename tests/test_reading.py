@@ -113,6 +113,8 @@ def test_a_dataset_without_attributes_is_read_under_an_inferred_schema(spark, tm
     catalog = Catalog(spark, odd_catalog.write(tmp_path, tables))
     read = catalog.read_files("D", date_range(end=dt.date(2025, 1, 2)), file_format, infer_schema=True)
     assert rows_of(read.rows, "a", "b", "c") == [(1, "x", None), (2, "y", None), (3, None, "z")]
+    nothing = catalog.read_files("D", "v9", file_format, columns=["a"], infer_schema=True)
+    assert nothing.rows.isEmpty() and rows_of(nothing.refused_datasets, "reason") == [("no_members",)]
 
 
 @drifting_files

@@ -184,6 +184,12 @@ def test_a_watched_folder_is_uploaded_as_it_changes(upload, tmp_path):
     assert sent == [(1, "a", b"one"), (1, "b", b""), (2, "a", b"two")]
 
 
+def test_only_files_in_scope_are_uploaded(spark, empty_dir, upload, tmp_path):
+    write_tree(tmp_path / "tree", dict.fromkeys(["d__c__a.csv", "d__c__a.json", "e__c__a.csv"], b""))
+    upload.sync_folder(str(tmp_path / "tree"), Catalog(spark, empty_dir).scope("c/d", file_format="csv"))
+    assert rows_of(upload.transfer_log(), "file_path") == [("d__c__a.csv",)]
+
+
 def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path):
     def mention(dataset_id):
         values = ["", "", f"SHA-256={rules.token(dataset_id.encode())}"]
@@ -196,7 +202,7 @@ def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path):
         "distribution_files": [served(name, "m", "csv", name.encode(), file_id=ord(name)) for name in "ABCD"],
     }
     catalog, folder = Catalog(spark, odd_catalog.write(tmp_path / "tables", tables)), tmp_path / "mirror"
-    download = ContinuousDownload(catalog, str(folder), output, ["B", "C"], ["P"], "csv", flatten=True)
+    download = ContinuousDownload(catalog, str(folder), output, catalog.scope(["B", "C"], ["P"], "csv"), flatten=True)
     expected = {f"common/{name}/{name}__common__m.csv": name.encode() for name in "ABC"}
     assert rows_of(download.sync(), "dataset_id", "outcome") == [(name, "written") for name in "ABC"]
     assert download.sync().isEmpty()
@@ -207,16 +213,20 @@ def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path):
     assert files_below(folder) == expected | {"own notes": b"kept"}
 
 
-def test_a_repeated_job_goes_on_after_a_failure(output):
+def test_a_repeated_job_goes_on_after_a_failure(spark, output, tmp_path):
     runs = []
 
     def fail_at_first():
         runs.append(len(runs))
         if len(runs) == 1:
             raise OSError("the folder is away")
+        if len(runs) == 2:
+            spark.read.schema("id int").parquet(str(tmp_path / "damaged.parquet")).collect()
 
-    run_until(repeat(fail_at_first, output, "flaky", "1 second"), lambda: len(runs) > 1)
-    assert len(runs) > 1
+    # A made-up damaged file, on which a task fails.
+    write_tree(tmp_path, {"damaged.parquet": b"no parquet file"})
+    run_until(repeat(fail_at_first, output, "flaky", "1 second"), lambda: len(runs) > 2)
+    assert len(runs) > 2
 
 
 def test_batches_of_a_stateful_stream_are_processed_with_adaptive_execution(spark, odd_dir, output):
