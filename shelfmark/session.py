@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM does not compile longer methods, as a wide schema causes. Spark then splits the generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Micro-batches and graph searches repeat their plans. One class loader and a larger cache compile them once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

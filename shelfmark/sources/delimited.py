@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.frames import with_computed
+from shelfmark.functions.columns import let
 from shelfmark.functions.types import from_text
 from shelfmark.model import Result
 
 # The delimiters that are tried when none is declared, in order of preference.
 DELIMITERS = [",", ";", "\t", "|"]
 
-# In these patterns a comma stands for the delimiter. All repeats are possessive, so matching takes linear time.
-_QUOTED = '"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+# In these patterns a comma stands for the delimiter. No repeat gives back what it took, so matching takes linear time.
+_QUOTED = '(?:"[^"]*")++'
+_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
-_LINE = rf'(?:[^"\r\n]++|{_QUOTED})++'
+_LINE = r'(?:[^"\r\n]+|"[^"]*")++'
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -140,11 +141,14 @@ def parse_csv(files: DataFrame, schema: StructType, delimiter: str | None = ",")
     names = F.lit(schema.names).cast("array<string>")
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     lines = records(open_files(files, delimiter).withColumn("_places", places))
-    sound = with_computed(lines.where("not is_malformed"), _fields=_written_fields(F.col("line")))
-    values = (
-        from_text(_value(F.expr(f"get(_fields, _places[{at}])")), field.dataType).alias(field.name)
-        for at, field in enumerate(schema)
-    )
+
+    def wanted_texts(fields: Column) -> Column:
+        is_well_formed = F.array_size(fields) == F.array_size("header")
+        return F.when(is_well_formed, F.transform("_places", lambda place: _value(F.get(fields, place))))
+
+    # One loop over the columns, rather than code for each, keeps the generated method small enough to be compiled.
+    sound = with_computed(lines, _texts=let(_written_fields(F.col("line")), wanted_texts)).dropna(subset="_texts")
+    values = (from_text(F.get("_texts", at), field.dataType).alias(field.name) for at, field in enumerate(schema))
     return Result(
         sound.select(*carried, "record_no", *values),
         lines.where("is_malformed").select(*carried, "record_no", "line", F.lit("malformed_record").alias("reason")),

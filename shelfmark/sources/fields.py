@@ -145,30 +145,32 @@ def _named_entry(pair: Column) -> Column:
     return _entry(pair["value"], F.coalesce(spellings[name], name).alias("name"))
 
 
-def _converted(entries: Column, names: list[str], field_type: FieldType) -> Column:
-    """(name, value) for each entry that has one of the names and a kind that the type accepts, in payload order."""
-    wanted, (kinds, convert) = [squash(name) for name in names], field_type
-    present = F.filter(entries, lambda entry: entry["name"].isin(wanted) & is_one_of(entry["kind"], kinds))
-    return F.transform(present, lambda entry: F.struct(entry["name"].alias("name"), convert(entry).alias("value")))
+def _first_values(entries: Column, names: list[str], field_type: FieldType) -> Column:
+    """For each name, the converted value of the first entry that has it and is of an accepted kind; or null."""
+
+    def first_value(name: Column) -> Column:
+        present = F.filter(entries, lambda entry: (entry["name"] == name) & is_one_of(entry["kind"], field_type.kinds))
+        return F.get(F.transform(present, field_type.convert), 0)
+
+    return F.transform(F.lit([squash(name) for name in names]), first_value)
 
 
 def read_fields(calls: DataFrame, fields: Mapping[str, FieldType]) -> DataFrame:
     """Add ``is_readable`` and the struct ``given``, which holds the named fields of ``payload``, null if absent.
 
-    Fields of one type are converted by one shared expression, which keeps plans small however many there are.
+    Fields of one type are converted by one shared loop, which keeps plans small however many there are.
     """
-    entries, groups, first_values = F.col("_entries"), {}, []
-    for at, field_type in enumerate(dict.fromkeys(fields.values())):
-        group, names = f"_group{at}", [name for name in fields if fields[name] is field_type]
-        groups[group] = _converted(entries, names, field_type)
-        for name in names:
-            position = f"int(array_position({group}.name, '{squash(name)}'))"
-            first_values.append(f"get({group}, {position} - 1).value as {name}")
+    entries, groups, places = F.col("_entries"), {}, []
+    for number, field_type in enumerate(dict.fromkeys(fields.values())):
+        group, names = f"_group{number}", [name for name in fields if fields[name] == field_type]
+        groups[group] = _first_values(entries, names, field_type)
+        places += [f"get({group}, {at}) as {name}" for at, name in enumerate(names)]
 
     pairs = F.map_entries(parse_object(F.col("payload"), "map<string, variant>"))
     converted = with_computed(with_computed(calls, _entries=F.transform(pairs, _named_entry)), **groups)
-    values = F.expr(f"struct({', '.join(first_values)})")
-    return converted.select(*calls.columns, entries.isNotNull().alias("is_readable"), values.alias("given"))
+    # As a plain projection the struct would be inlined, and the optimizer's constraints would double with each field.
+    named = with_computed(converted, given=F.expr(f"struct({', '.join(places)})"))
+    return named.select(*calls.columns, entries.isNotNull().alias("is_readable"), "given")
 
 
 def unreadable() -> Column:
