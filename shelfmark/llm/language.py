@@ -29,7 +29,8 @@ _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" "
 _SMOOTHING = 0.02
 # Names and loan words fit any text, so no single word may count for more than this against a language.
 _LEAST_LIKELIHOOD = 1e-3
-_TOLERANCE = 1e-3
+# A text has settled when a step moves no share, and its log-likelihood, by more than these.
+_SHARE_TOLERANCE, _FIT_TOLERANCE = 1e-3, 0.5
 
 
 class LanguageModel(NamedTuple):
@@ -132,17 +133,19 @@ def _word_likelihoods(words: pa.Array, model: LanguageModel) -> np.ndarray:
 def fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best shares of each text's allowed languages (languages by texts), and the log-likelihood under them.
 
-    Each text stops on its own once its shares have settled, so its result does not depend on the texts beside it.
+    Each text stops on its own once it has settled, so its result does not depend on the texts beside it.
     """
-    shares, fit = (allowed / allowed.sum(axis=0)).astype(np.float32), np.zeros(len(lengths))
+    shares, fit = (allowed / allowed.sum(axis=0)).astype(np.float32), np.full(len(lengths), -np.inf)
     unsettled = np.arange(len(lengths))
     while len(unsettled):
         starts = batches.offsets_of(lengths)[:-1]
         weighted = np.repeat(shares[:, unsettled], lengths, axis=1) * likelihoods
         mixed = weighted.sum(axis=0)
         expected = np.add.reduceat(weighted / mixed, starts, axis=1) / lengths
-        moving = np.abs(expected - shares[:, unsettled]).max(axis=0) > _TOLERANCE
-        shares[:, unsettled], fit[unsettled] = expected, np.add.reduceat(np.log(mixed), starts)
+        new_fit = np.add.reduceat(np.log(mixed), starts, dtype=float)
+        moving = np.abs(expected - shares[:, unsettled]).max(axis=0) > _SHARE_TOLERANCE
+        moving |= new_fit - fit[unsettled] > _FIT_TOLERANCE
+        shares[:, unsettled], fit[unsettled] = expected, new_fit
         if not moving.all():
             likelihoods = likelihoods.compress(np.repeat(moving, lengths), axis=1)
             lengths, unsettled = lengths[moving], unsettled[moving]
@@ -152,7 +155,7 @@ def fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarr
 def _select_languages(likelihoods: np.ndarray, lengths: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The shares within each text's selected set (texts by languages), and the score of its main language."""
     texts = np.arange(len(lengths))
-    alone = np.add.reduceat(np.log(likelihoods), batches.offsets_of(lengths)[:-1], axis=1)
+    alone = np.add.reduceat(np.log(likelihoods), batches.offsets_of(lengths)[:-1], axis=1, dtype=float)
     unrestricted, best_fit = fit_mixtures(likelihoods, lengths, np.ones_like(alone, bool))
     first, *others = np.argsort(-unrestricted, axis=0, kind="stable")
     shares, fit, price = np.zeros(alone.shape), alone[first, texts], penalty * np.log1p(lengths)
