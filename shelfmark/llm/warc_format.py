@@ -10,8 +10,7 @@ CRLF = b"\r\n"
 MAX_BLOCK_BYTES = 2**31 - 2**20
 
 _LONGEST_LINE = 2**24
-_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
-_LINE_END = re.compile(rb"\r?\n")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
 
@@ -60,10 +59,11 @@ def http_payload(message: bytes) -> bytes:
     while size_line := _CHUNK_SIZE.match(body, position):
         if not (size := int(size_line[1], 16)):
             return b"".join(chunks)
-        if size > len(body) or not (line_end := _LINE_END.match(body, size_line.end() + size)):
+        end = size_line.end() + size
+        if not body.startswith(CRLF, end):
             break
-        chunks.append(body[size_line.end() : line_end.start()])
-        position = line_end.end()
+        chunks.append(body[size_line.end() : end])
+        position = end + len(CRLF)
     raise ValueError("the chunks do not have their stated sizes, or the last one is missing")
 
 
