@@ -145,7 +145,8 @@ def deal_into_cells(distinct: DataFrame, max_distance: int, cell_rows: int) -> D
     every step and fingerprints are distinct, so even a dense cluster of near copies ends up in small cells.
     """
     key, zero = ["cell", "mask"], F.lit(0).cast("bigint")
-    rows, settled = distinct.select(zero.alias("cell"), zero.alias("mask"), "fingerprint"), []
+    # Stored, the first cell's key is a column like any other. As a constant it would make the joins nested loops.
+    rows, settled = stage(distinct.select(zero.alias("cell"), zero.alias("mask"), "fingerprint")), []
     while not (crowded := stage(rows.groupBy(*key).count().where(F.col("count") > cell_rows))).isEmpty():
         settled.append(rows.join(crowded, key, "left_anti"))
         splits = crowded.select(
