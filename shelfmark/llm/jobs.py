@@ -16,7 +16,8 @@ from shelfmark.llm.html_text import extract_text
 from shelfmark.llm.licenses import scan_licenses
 from shelfmark.llm.quality_views import describe
 from shelfmark.llm.repetition import judge_repetition
-from shelfmark.workspace import new_folder, stage
+from shelfmark.sinks.tables import Output
+from shelfmark.workspace import stage
 
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -69,7 +70,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_path: str
 
 def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every page in a new folder, then report what reading that folder back finds for it."""
-    folder = output_dir or new_folder(spark, "archives")
+    folder = Output(spark, output_dir).new_path("archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     records = warc.resolve_revisits(warc.read_archives(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
