@@ -1,26 +1,33 @@
 """The entry point for people who use the data: browse, read, download and upload datasets by name."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.frames import flatten_columns, on_all_cores, union_all
+from shelfmark.functions.checksums import token_in_header
 from shelfmark.functions.dates import LATEST
 from shelfmark.functions.filters import Filters, narrow
 from shelfmark.functions.names import Layout, check_tabular
-from shelfmark.model import DATASET, MEMBER, Result
+from shelfmark.model import ADDRESS, DATASET, MEMBER, Result, content_columns
 from shelfmark.operators import downloads, inference, lineage, reading, schemas, search, uploads
 from shelfmark.operators.products import listed_by
+from shelfmark.operators.registry import attributes
+from shelfmark.operators.requested_reads import Answers, Measure, answer_reads
 from shelfmark.operators.uploads import Validity
-from shelfmark.sinks.tables import Table
+from shelfmark.sinks.tables import Output
 from shelfmark.sources import change_feed
-from shelfmark.sources.calls import select_calls
-from shelfmark.sources.distributions import parse_files
-from shelfmark.sources.folders import snapshot_folder
-from shelfmark.sources.tables import LISTING_ORDERS, SCHEMAS, read_table, stream_table
+from shelfmark.sources.calls import read_attribute_sheet, select_calls
+from shelfmark.sources.distributions import Wanted, parse_files
+from shelfmark.sources.folders import snapshot_folder, with_contents
+from shelfmark.sources.tables import LISTING_ORDERS, stream_table
+from shelfmark.store import Store
+from shelfmark.workspace import stage
 
 DEFAULT_CATALOG = "common"
 
@@ -32,18 +39,24 @@ Scope = Callable[[DataFrame], DataFrame]
 
 
 class Catalog:
-    """The tables below one root folder. What is named without a catalog is in ``default_catalog``."""
+    """The tables below one root folder. What is named without a catalog is in ``default_catalog``.
 
-    def __init__(self, spark: SparkSession, root: str, default_catalog: str = DEFAULT_CATALOG):
+    Whatever is uploaded, published or loaded shows in all later reads. It is written below the root, or below
+    ``write_to``, which then overlays the root and leaves it untouched.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, default_catalog: str = DEFAULT_CATALOG, write_to: str | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.default_catalog = default_catalog
+        self.store = Store(spark, root, write_to)
 
     def table(self, name: str, datasets: Datasets = None) -> DataFrame:
-        """A table, whole or for the named datasets: as a job last wrote it to the root, or else ``<name>.parquet``."""
-        maintained = Table(self.spark, f"{self.root}/{name}")
-        is_original = name in SCHEMAS and not maintained.exists()
-        table = read_table(self.spark, self.root, name) if is_original else maintained.latest()
+        """A table as it now stands, whole or for the named datasets."""
+        if (table := self.store.find(name)) is None:
+            raise FileNotFoundError(f"The catalog {self.root} has no table {name}.")
         return table if datasets is None else table.where(self._is_named("dataset_id", datasets))
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -97,14 +110,23 @@ class Catalog:
 
     def sole_format(self, dataset: str) -> str:
         """The one format that a dataset is distributed in. Raises ``ValueError`` if there are several or none."""
-        found = downloads.resolve_formats(self._named_datasets(dataset), self.table("change_pages")).first()
+        found = downloads.resolve_formats(self._named_datasets(dataset), self.formats()).first()
         if found.file_format is None:
             raise ValueError(f"Name a format for {dataset}; it is distributed as {found.available_formats}.")
         return found.file_format
 
+    def formats(self) -> DataFrame:
+        """The members and formats (as addresses, with repeats) that the change feed lists or that were uploaded."""
+        listed, uploaded = change_feed.member_formats(self.table("change_pages")), self.store.uploaded_files()
+        return union_all(each.select(ADDRESS) for each in (listed, uploaded) if each is not None)
+
     def remote_state(self) -> DataFrame:
-        """The size and token of every distribution that the change feed lists as current."""
-        return change_feed.remote_state(self.table("change_pages"))
+        """The size and token of every distribution: as uploaded, or else as the change feed lists it as current."""
+        listed = change_feed.remote_state(self.table("change_pages"))
+        if (uploaded := self.store.uploaded_files()) is None:
+            return listed
+        uploaded = uploaded.select(*ADDRESS, "size_bytes", token_in_header(F.col("digest")).alias("token"))
+        return union_all([listed.join(uploaded, ADDRESS, "left_anti"), uploaded])
 
     def scope(self, datasets: Datasets = None, products: Datasets = None, file_format: str | None = None) -> Scope:
         """A filter for tables of addresses: the named datasets and those of the named products, or else all."""
@@ -139,47 +161,85 @@ class Catalog:
         rows = reading.rows_of(self.table("series_rows", datasets), chosen, expression, columns, filters)
         return Result(rows, refused)
 
+    def files(
+        self,
+        datasets: Datasets = None,
+        expression: str = LATEST,
+        file_format: str | None = None,
+        file_names: Sequence[str] | None = None,
+    ) -> Result:
+        """The files of the selected members, without contents, and the reason for every dataset that gives none.
+
+        ``file_format`` is a format, '*' for all, or ``None`` for each dataset's only one.
+        """
+        members, refused = self.members(datasets, expression)
+        served = self.table("distribution_files", datasets)
+        chosen, left_out = reading.choose_files(served, members, file_format, file_names)
+        return Result(chosen, refused.union(left_out))
+
     def read_files(
         self,
         datasets: Datasets = None,
         expression: str = LATEST,
-        file_format: str = "parquet",
+        file_format: str | None = "parquet",
         schema: StructType | str | None = None,
         columns: Sequence[str] | None = None,
         filters: Filters | None = None,
         file_names: Sequence[str] | None = None,
         infer_schema: bool = False,
+        delimiter: str | None = ",",
     ) -> reading.FileRead:
-        """Verify and parse the served files of the selected members. One failed file aborts its dataset.
+        """Verify and parse what ``files`` selects. One failed file aborts its dataset.
 
         A single dataset needs no ``schema``: it is read under the declared one, or with ``infer_schema`` under the
-        one that its files suggest. Samples are always CSV.
+        one that its files suggest. Samples are always CSV. ``delimiter=None`` falls back to other delimiters, Latin-1
+        and stray quotes. If the data has a column such as member_id, the origin's is called source_member_id.
         """
         if expression == reading.SAMPLE_MEMBER:
             file_format = "csv"
-        files = reading.candidate_files(self.table("distribution_files", datasets), expression, file_format, file_names)
+        chosen, refused = self.files(datasets, expression, file_format, file_names)
+        if file_format is None:
+            file_format, *others = [row[0] for row in chosen.select("file_format").distinct().take(2)] or ["csv"]
+            if others:
+                raise ValueError("The datasets come in different formats; name one.")
         check_tabular(file_format)
         if schema is None and not infer_schema:
             schema = schemas.schema_of(self.table("dataset_attributes", datasets))
-        chosen, refused = self.members(datasets, expression)
-        sound, failed = reading.sound_files(files, chosen, self.table("datasets", datasets))
-        contents = sound.select("file_id", *MEMBER, "file_bytes")
+        files = self.table("distribution_files", datasets)
+        sound, failed = reading.sound_files(chosen, files, self.table("datasets", datasets))
+        contents = reading.contents_of(sound, files, file_format).select("file_id", *MEMBER, "file_bytes")
         if schema is None:
-            schema = inference.infer_schema(contents, file_format)
+            schema = inference.infer_schema(contents, file_format, delimiter)
         if not schema:
             # Nothing could be read, so there is nothing to select from. The reports say why.
             columns = filters = None
-        rows, rejected = parse_files(contents, file_format, schema, columns, filters)
+        rows, rejected = parse_files(contents, file_format, Wanted(schema, columns, filters, delimiter))
         return reading.FileRead(rows, refused, failed, rejected)
 
+    def answer_reads(
+        self, requests: DataFrame, wanted: Wanted, measures: Mapping[str, Measure] | None = None
+    ) -> Answers:
+        """Answer a table of requests (request_id, dataset, dt_str, dataset_format), in whichever tabular formats."""
+        datasets, members, files = self.tables("datasets", "series_members", "distribution_files")
+        return answer_reads(requests, datasets, self.formats(), members, files, wanted, measures or {})
+
+    def answer_read(
+        self, dataset: str, expression: str = LATEST, file_format: str | None = None, wanted: Wanted | None = None
+    ) -> Answers:
+        """``answer_reads`` for one request, by default under the dataset's declared schema."""
+        schema = "request_id bigint, catalog_id string, dataset_id string, dt_str string, dataset_format string"
+        request = self.spark.createDataFrame([(0, *self._keys(dataset)[0], expression, file_format)], schema)
+        return self.answer_reads(request, wanted or Wanted(self.schema(dataset)))
+
     def read_bytes(
         self, dataset: str, member_id: str, file_format: str = "parquet", file_names: Sequence[str] | None = None
     ) -> DataFrame:
-        """(file_name, file_bytes) of the files of one distribution, exactly as stored."""
+        """The ``file_name`` and the content of the files of one distribution, exactly as stored."""
         conditions = [("member_id", "=", member_id), ("file_format", "=", file_format)]
         if file_names is not None:
             conditions.append(("file_name", "in", file_names))
-        return narrow(self.table("distribution_files", dataset), ["file_name", "file_bytes"], conditions)
+        files = self.table("distribution_files", dataset)
+        return narrow(files, ["file_name", *content_columns(files)], conditions)
 
     def download(
         self,
@@ -191,43 +251,63 @@ class Catalog:
         overwrite: bool = False,
         file_names: Sequence[str] | None = None,
     ) -> Result:
-        """Copy the verified files of the selected members below a folder, in one format or in all.
-
-        Returns a report on every file, and the datasets that were refused.
-        """
-        chosen, refused = self.members(datasets, expression)
-        files = reading.candidate_files(self.table("distribution_files", datasets), expression, file_format, file_names)
-        verdicts = reading.verdicts_of(files, chosen, self.table("datasets", datasets))
-        return Result(downloads.download(verdicts, on_all_cores(files, "file_id"), folder, layout, overwrite), refused)
+        """Copy what ``files`` selects below a folder, verified. Returns a report on every file, and the refusals."""
+        chosen, refused = self.files(datasets, expression, file_format, file_names)
+        served, listed = (self.table(name, datasets) for name in ("distribution_files", "datasets"))
+        return Result(downloads.download(chosen, served, listed, folder, layout, overwrite), refused)
 
-    def upload(self, folder: str, store: str, validity: Validity | None = None, by_folder: bool = False) -> DataFrame:
-        """Upload a tree into the table at ``store`` and report on every file.
+    def upload(self, folder: str, validity: Validity | None = None, by_folder: bool = False) -> DataFrame:
+        """Upload a tree of files of any size, and report on every file.
 
         Files are placed by their names, dataset__catalog__member.extension, or with ``by_folder`` by their paths,
         catalog/dataset/folder/....
         """
         files = snapshot_folder(self.spark, folder)
         plan = (uploads.plan_folder_uploads if by_folder else uploads.plan_named_uploads)(files, self.table("datasets"))
-        uploads.store_uploads(Table(self.spark, store), plan, files, validity or Validity(dt.date.today()))
-        return plan
+        return self.carry_out_uploads(plan, files, validity)
+
+    def upload_file(
+        self, path: str, dataset: str, member_id: str = LATEST, validity: Validity | None = None
+    ) -> DataFrame:
+        """Upload one file of any size as a member of a dataset, by default today's. Its extension is its format."""
+        folder, name = posixpath.split(path)
+        file = stage(with_contents(self.spark.createDataFrame([(name,)], "file_path string"), folder or "."))
+        return self._upload_member(file, dataset, member_id, name.rpartition(".")[2].lower(), validity)
 
     def upload_bytes(
         self,
         content: bytes,
-        store: str,
         dataset: str,
         member_id: str = LATEST,
         file_format: str = "parquet",
         validity: Validity | None = None,
     ) -> DataFrame:
         """Upload one file from memory as a member of a dataset, by default today's, and report on it."""
-        validity = validity or Validity(dt.date.today())
-        described = {"file_path": file_format, "member_id": member_id, "file_format": file_format}
-        file = self.spark.createDataFrame([(*self._keys(dataset)[0], content)], [*DATASET, "file_bytes"])
-        file = file.withColumns({name: F.lit(value) for name, value in described.items()})
-        plan = uploads.plan_member_uploads(file, self.table("datasets", dataset), validity.today)
-        uploads.store_uploads(Table(self.spark, store), plan, file, validity)
-        return plan
+        file = self.spark.createDataFrame([(file_format, content)], "file_path string, file_bytes binary")
+        return self._upload_member(file, dataset, member_id, file_format, validity)
+
+    def carry_out_uploads(self, plan: DataFrame, files: DataFrame, validity: Validity | None = None) -> DataFrame:
+        """Store the files that a plan marks 'uploaded'. Returns the plan, with 'failed' for those that could not be."""
+        load = partial(uploads.attach_contents, files=files)
+        failed = self.store.put_files(plan.where("outcome = 'uploaded'"), load, validity or Validity(dt.date.today()))
+        outcome = F.when(F.col("error").isNull(), F.col("outcome")).otherwise("failed")
+        return plan.join(failed, "file_path", "left").withColumn("outcome", outcome)
+
+    def publish(self, rows: DataFrame, dataset: str, member_id: str = LATEST, validity: Validity | None = None) -> None:
+        """Store rows in table form as one member of a dataset, by default today's, replacing that member alone."""
+        key = dict(zip(DATASET, map(F.lit, self._keys(dataset)[0])))
+        self.store.publish(rows.withColumns(key), validity or Validity(dt.date.today()), member_id)
+
+    def load_attribute_sheets(self, path: str, dataset: str | None = None) -> DataFrame:
+        """Upsert the attributes of CSV sheets, as exported or edited, quarantine invalid rows, and report on every row.
+
+        Name the ``dataset`` if the sheets have no columns catalog_id and dataset_id.
+        """
+        key = self._keys(dataset)[0] if dataset else (self.default_catalog, None)
+        calls = read_attribute_sheet(self.spark, path, *key)
+        done = attributes.upsert_attributes(calls, *self.tables("dataset_attributes", "datasets"))
+        Output(self.spark, self.store.folder).save_result("dataset_attributes", done.result)
+        return done.report.withColumnRenamed("request_id", "row_no")
 
     def _keys(self, names: str | Sequence[str]) -> list[tuple[str, str]]:
         parts = (name.rpartition("/") for name in ([names] if isinstance(names, str) else names))

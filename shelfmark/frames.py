@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import DataType, StructType
 from shelfmark.functions.columns import column_named
 from shelfmark.workspace import materialize
 
+_ID_RANGES = 32
+
 
 def union_all(frames: Iterable[DataFrame], strict: bool = False) -> DataFrame:
     """Concatenate frames by column name. Missing columns become null; ``strict`` demands equal schemas instead."""
@@ -44,6 +47,20 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.select(key.alias("_key"), *values), key == F.col("_key"), how).drop("_key")
 
 
+def fetch(rows: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
+    """Join heavy rows to a staged choice of them by a numeric id, reading as few others as possible.
+
+    The ids are summed up in a few ranges, which the scan takes over and so skips the row groups between them. An
+    empty choice reads nothing.
+    """
+    number = F.col(id_column)
+    low, high = (chosen.agg(bound(number).cast("double")).scalar() for bound in (F.min, F.max))
+    runs = chosen.withColumn("_run", F.width_bucket(number.cast("double"), low, high + 1, _ID_RANGES))
+    bounds = runs.groupBy("_run").agg(F.min(number), F.max(number)).collect()
+    in_ranges = reduce(or_, ((number >= first) & (number <= last) for _, first, last in bounds), F.lit(False))
+    return on_all_cores(rows.where(in_ranges), id_column).join(chosen, id_column)
+
+
 def with_group_values(frame: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never brings a group into one task."""
     per_key = frame.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))

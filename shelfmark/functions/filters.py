@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -26,24 +26,43 @@ _COMPARISONS = {
 }
 
 
-def to_predicate(filters: Filters | None, schema: StructType) -> Column:
+def conjunctions(filters: Filters | None) -> Sequence[Sequence[Condition]]:
+    """The filters as groups of conditions, of which a row must meet one in full; no groups for no filters."""
+    groups = [filters] if filters and filters[0] and isinstance(filters[0][0], str) else filters or []
+    if not all(groups):
+        raise ValueError("A group of conditions must not be empty.")
+    return groups
+
+
+def to_predicate(
+    filters: Filters | None, schema: StructType, column_of: Callable[[str], Column] = column_named
+) -> Column:
     """Build the predicate, out of comparisons that Parquet scans can take over.
 
     Null satisfies only 'not in'. NaN satisfies only '!=' and 'not in', although Spark sorts it above every number.
     """
     if not filters:
         return F.lit(True)
-    groups = [filters] if filters[0] and isinstance(filters[0][0], str) else filters
-    if not all(groups):
-        raise ValueError("A group of conditions must not be empty.")
-    conjunctions = (reduce(operator.and_, (_condition(schema, *each) for each in group)) for group in groups)
-    return reduce(operator.or_, conjunctions)
+    groups = ([_condition(schema, column_of, *each) for each in group] for group in conjunctions(filters))
+    return reduce(operator.or_, (reduce(operator.and_, group) for group in groups))
+
+
+def may_hold(comparison: str, value: Any, least: Any, greatest: Any) -> bool:
+    """Whether anything from ``least`` to ``greatest`` could meet a condition. In doubt it could."""
+    if comparison == "in":
+        return any(may_hold("=", each, least, greatest) for each in value)
+    if {type(value), type(least)} == {int, float}:
+        value, least, greatest = float(value), float(least), float(greatest)
+    if type(value) is not type(least) or comparison in ("!=", "not in"):
+        return True
+    is_below, is_above = value < least, value > greatest
+    return not (is_below if "<" in comparison else is_above if ">" in comparison else is_below or is_above)
 
 
-def _condition(schema: StructType, name: str, comparison: str, value: Any) -> Column:
+def _condition(schema: StructType, column_of: Callable, name: str, comparison: str, value: Any) -> Column:
     if name not in schema.names:
         raise ValueError(f"Cannot filter on {name!r}: the columns are {schema.names}.")
-    column = column_named(name)
+    column = column_of(name)
     if comparison in ("in", "not in"):
         if isinstance(value, (str, bytes)):
             raise ValueError(f"{comparison!r} needs a collection of values, not {value!r}.")

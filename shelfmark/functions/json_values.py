@@ -1,5 +1,7 @@
 """Strict reading of JSON text. Values of unknown kind are held as variants, so that "5" and 5 stay apart."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -16,30 +18,36 @@ OBJECT = frozenset({"OBJ"})
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# ``from_json`` overlooks whatever follows the first value and recovers from errors inside fields. So a text is read as
+# the first of two elements of an array, and the second is a seal that no text can know. The parser finds the seal in
+# second place only if the text is exactly one value: one that closes the array itself shuts the seal out.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_SEALED_END = f',{{"{_SEAL}":"intact"}}]'
 
-def is_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object.
 
-    ``from_json`` alone overlooks whatever follows the first value and recovers from errors inside fields. Reading
-    the text as the first of two elements of an array, with no fields to fill, checks all of it at the speed of a skip.
-    """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>", _STRICT)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.array_size(elements) == 2), F.lit(False))
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object. With no fields to fill, this is as fast as a skip."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(_SEALED_END)), f"array<struct<{_SEAL}: string>>", _STRICT)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.array_position(elements[_SEAL], "intact") == 2), F.lit(False))
 
 
 def parse_object(text: Column, schema: DataType | str) -> Column:
-    """Read a JSON object as a struct or map; null if the text is anything else. A field that does not fit is null.
+    """Read a JSON object as a struct, or a map of texts or variants; null exactly if ``is_object`` is false.
 
-    Most texts are parsed only once, inside an envelope that shows whether all went well up to their very end. Only
-    the others are checked by ``is_object`` and read again.
+    A field that does not fit is null. Most texts are parsed only once, inside an envelope that shows whether all went
+    well up to their very end. Only the others are checked by ``is_object`` and read again.
     """
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    envelope = StructType().add("body", ArrayType(schema)).add("complete", "boolean").add("error", "string")
-    enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+    is_struct = isinstance(schema, StructType)
+    sealed = StructType(list(schema)).add(_SEAL, "string") if is_struct else schema
+    envelope = StructType().add(_SEAL, ArrayType(sealed)).add("error", "string")
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(_SEALED_END + "}"))
 
     def unwrap(parsed: Column) -> Column:
-        is_clean = parsed["complete"] & parsed["error"].isNull() & (F.array_size(parsed["body"]) == 1)
-        return F.when(is_clean, F.get(parsed["body"], 0)).when(is_object(text), F.from_json(text, schema, _STRICT))
+        body, seal = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)[_SEAL]
+        is_clean = parsed["error"].isNull() & body.isNotNull() & seal.isNotNull()
+        unsealed = F.struct(*(body[name].alias(name) for name in schema.names)) if is_struct else body
+        return F.when(is_clean, unsealed).when(is_object(text), F.from_json(text, schema, _STRICT))
 
     return let(F.from_json(enveloped, envelope, _STRICT | {"columnNameOfCorruptRecord": "error"}), unwrap)
 

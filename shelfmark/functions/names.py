@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 RAW = "raw"
 
 # The file formats that can be stored under their own name. Any other content is stored as RAW.
-KNOWN_FORMATS = """
-    arrow bmp css csv doc docm docx dot dotm dotx gif gtar gz htm html ipynb jpeg jpg json jsonl jsonld m4a md mkv
-    mov mp3 mp4 odt parquet pdb pdf png pptx psv rtf sql sqlite tar tif tiff txt wav xls xlsb xlsm xlsx xltm xltx
-    xml zip
-""".split()
+KNOWN_FORMATS = [
+    "arrow", "bmp", "css", "csv", "doc", "docm", "docx", "dot", "dotm", "dotx", "gif", "gtar", "gz", "htm", "html",
+    "ipynb", "jpeg", "jpg", "json", "jsonl", "jsonld", "m4a", "md", "mkv", "mov", "mp3", "mp4", "odt", "parquet",
+    "pdb", "pdf", "png", "pptx", "psv", "rtf", "sql", "sqlite", "tar", "tif", "tiff", "txt", "wav", "xls", "xlsb",
+    "xlsm", "xlsx", "xltm", "xltx", "xml", "zip",
+]
 
 # The formats that can be read as rows. A raw distribution is a zip archive of CSV files.
 TABULAR_FORMATS = ["csv", "json", "parquet", RAW]

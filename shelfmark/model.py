@@ -13,6 +13,11 @@ PRODUCT = ["catalog_id", "product_id"]
 ATTRIBUTE = [*DATASET, "attribute_id"]
 MEMBER = [*DATASET, "member_id"]
 ADDRESS = [*MEMBER, "file_format"]
+FILE = ["file_id", *ADDRESS, "file_name"]
+
+# A file's content is its ``file_bytes``. If it is too large for that, the column ``large_file`` says where it lies,
+# with its plain base64 SHA-256 and its token.
+LARGE_FILE = "struct<uri: string, size_bytes: bigint, checksum: string, token: string>"
 
 
 class Result(NamedTuple):
@@ -20,3 +25,13 @@ class Result(NamedTuple):
 
     rows: DataFrame
     rejected: DataFrame
+
+
+def content_columns(files: DataFrame) -> list[str]:
+    """The columns that hold the files' contents. A table without large files need not have ``large_file``."""
+    return [name for name in ("file_bytes", "large_file") if name in files.columns]
+
+
+def value_column(position: int) -> str:
+    """What a parser calls a column of the data, so that it cannot clash with the columns that tell a row's origin."""
+    return f"_value{position}"

@@ -29,16 +29,13 @@ class DeletionPlan(NamedTuple):
         absent = self.members.where("not is_listed and row_count = 0 and file_count = 0")
         return absent.select(*MEMBER, F.lit("unknown_member").alias("reason"))
 
-    def remaining(self, table: DataFrame) -> DataFrame:
-        """What is left of any table keyed by member."""
-        return table.join(self.members.where("is_deleted").select(MEMBER), MEMBER, "left_anti")
+    def deleted(self) -> DataFrame:
+        """The members that go."""
+        return self.members.where("is_deleted and (is_listed or row_count > 0 or file_count > 0)").select(MEMBER)
 
 
 def plan_deletions(calls: DataFrame, members: DataFrame, rows: DataFrame, files: DataFrame) -> DeletionPlan:
-    """Resolve 'delete' calls, which name ``series_members``, and 'delete_all' calls to single members.
-
-    With both kinds of call resolved on the members, the large tables need only one join each.
-    """
+    """Resolve 'delete' calls, which name ``series_members``, and 'delete_all' calls to single members."""
     calls = calls.withColumnRenamed("parent_id", "dataset_id")
     by_name = read_fields(calls.where("verb = 'delete'"), {"series_members": _NAMES})
     named = by_name.withColumn("member_id", F.explode(given("series_members"))).dropna(subset=MEMBER)

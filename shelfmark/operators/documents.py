@@ -12,28 +12,38 @@ from shelfmark.functions.json_values import parse_object
 from shelfmark.functions.text import camel_case, snake_case, strip
 
 
+class _Number(str):
+    """A number as it was written. As a float it could lose digits or overflow."""
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is no JSON value.")
 
 
+def _compact(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(inner)}" for key, inner in value.items()) + "}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
 def _leaves(text: str | None) -> Iterator[tuple[list[str], str | None]]:
     try:
-        document = json.loads(text or "", parse_constant=_refuse)
+        document = json.loads(text or "", parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+        open_objects = [([], document)] if isinstance(document, dict) else []
+        while open_objects:
+            keys, members = open_objects.pop()
+            for key, value in members.items():
+                path = [*keys, _encodable(key)]
+                if isinstance(value, dict):
+                    open_objects.append((path, value))
+                elif value is None:
+                    yield path, None
+                else:
+                    yield path, _encodable(value if isinstance(value, str) else _compact(value))
     except (ValueError, RecursionError):
         return
-    open_objects = [([], document)] if isinstance(document, dict) else []
-    while open_objects:
-        keys, members = open_objects.pop()
-        for key, value in members.items():
-            path = [*keys, _encodable(key)]
-            if isinstance(value, dict):
-                open_objects.append((path, value))
-            elif value is None:
-                yield path, None
-            elif isinstance(value, str):
-                yield path, _encodable(value)
-            else:
-                yield path, _encodable(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
 
 
 def _encodable(text: str) -> str:
@@ -44,7 +54,8 @@ def _encodable(text: str) -> str:
 def flatten_json(documents: DataFrame, column: str = "payload") -> DataFrame:
     """One row per leaf of each JSON object: its ``keys`` from the top, the dotted ``field_path`` and ``field_value``.
 
-    Arrays are leaves and are given as compact JSON. Column expressions cannot recurse, so the walk is in Python.
+    Arrays are leaves and are given as compact JSON, and numbers keep their own text. Spark's JSON functions can neither
+    recurse nor leave a number as it is, so the walk is in Python.
     """
     leaves = expand_rows(documents, [column], _leaves, "keys array<string>, field_value string")
     return leaves.withColumn("field_path", F.array_join("keys", "."))

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import lookup, union_all, with_group_values
+from shelfmark.frames import lookup, union_all
 from shelfmark.functions.dates import LATEST
 from shelfmark.functions.names import TABULAR_FORMATS, Layout, is_servable_format, local_path
 from shelfmark.model import ADDRESS, DATASET
+from shelfmark.operators.integrity import fetch_verified
 from shelfmark.operators.members import EXPRESSION, SELECTION, SIZES, selected_addresses, size_selections
 from shelfmark.operators.reading import subscribed
 from shelfmark.sinks.files import write_files
-from shelfmark.sources.change_feed import member_formats
 from shelfmark.sources.fields import TEXT, given, read_fields
 from shelfmark.sources.folders import folder_exists, list_folder
 from shelfmark.workspace import materialize, stage
@@ -31,14 +31,14 @@ def download_requests(calls: DataFrame, default_expression: str | None = LATEST)
     )
 
 
-def _with_formats(datasets: DataFrame, pages: DataFrame) -> DataFrame:
-    formats = member_formats(pages).groupBy(DATASET).agg(F.collect_set("file_format").alias("available_formats"))
+def _with_formats(datasets: DataFrame, formats: DataFrame) -> DataFrame:
+    formats = formats.groupBy(DATASET).agg(F.collect_set("file_format").alias("available_formats"))
     available = F.sort_array(F.coalesce("available_formats", F.array()))
     return datasets.join(formats, DATASET, "left").withColumn("available_formats", available)
 
 
-def resolve_formats(datasets: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per dataset the formats in the change feed, and the one that a download without a format would use."""
+def resolve_formats(datasets: DataFrame, formats: DataFrame) -> DataFrame:
+    """Per dataset the formats that are listed for it, and the one that a download without a format would use."""
     count, sole = F.size("available_formats"), F.get("available_formats", 0)
     outcome = (
         F.when(count == 0, "none")
@@ -47,14 +47,14 @@ def resolve_formats(datasets: DataFrame, pages: DataFrame) -> DataFrame:
         .otherwise("unsupported")
     )
     return (
-        _with_formats(datasets.select(DATASET), pages)
+        _with_formats(datasets.select(DATASET), formats)
         .withColumn("outcome", outcome)
         .withColumn("file_format", F.when(F.col("outcome") == "resolved", sole))
         .withColumn("is_tabular", F.coalesce(F.col("file_format").isin(TABULAR_FORMATS), F.lit(False)))
     )
 
 
-def _check_requests(requests: DataFrame, datasets: DataFrame, pages: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, datasets: DataFrame, formats: DataFrame) -> DataFrame:
     """Add the ``file_format`` to use, and the ``refusal`` if the subscription or the formats forbid the request."""
     wanted, available = F.col("dataset_format"), F.col("available_formats")
     refusal = (
@@ -65,22 +65,22 @@ def _check_requests(requests: DataFrame, datasets: DataFrame, pages: DataFrame)
     )
     allowed = subscribed(datasets).distinct().withColumn("is_subscribed", F.lit(True))
     file_format = F.coalesce(wanted, F.get(available, 0)).alias("file_format")
-    described = lookup(requests, _with_formats(allowed, pages), DATASET)
+    described = lookup(requests, _with_formats(allowed, formats), DATASET)
     return materialize(described.select("request_id", *EXPRESSION, file_format, refusal.alias("refusal")))
 
 
-def requested_addresses(requests: DataFrame, datasets: DataFrame, pages: DataFrame, members: DataFrame) -> DataFrame:
+def requested_addresses(requests: DataFrame, datasets: DataFrame, formats: DataFrame, members: DataFrame) -> DataFrame:
     """The addresses that the requests which pass all checks select, each once."""
     is_allowed = F.col("refusal").isNull() & is_servable_format(F.col("file_format"))
-    allowed = _check_requests(requests, datasets, pages).where(is_allowed)
+    allowed = check_requests(requests, datasets, formats).where(is_allowed)
     return selected_addresses(allowed.select(SELECTION).distinct(), members)
 
 
 def plan_downloads(
-    requests: DataFrame, datasets: DataFrame, pages: DataFrame, members: DataFrame, files: DataFrame
+    requests: DataFrame, datasets: DataFrame, formats: DataFrame, members: DataFrame, files: DataFrame
 ) -> DataFrame:
     """For each request the first check that it fails, or 'ready' with its format and the size of the transfer."""
-    checked = _check_requests(requests, datasets, pages)
+    checked = check_requests(requests, datasets, formats)
     sizes = size_selections(checked.where(F.col("refusal").isNull()).select(SELECTION).distinct(), members, files)
     late_outcome = (
         F.when(F.col("member_count").isNull(), "no_members")
@@ -93,54 +93,40 @@ def plan_downloads(
 
 
 def download(
-    verdicts: DataFrame,
+    chosen: DataFrame,
     files: DataFrame,
+    datasets: DataFrame,
     folder: str,
     layout: Layout = Layout.FLAT,
     overwrite: bool = False,
     present: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the files that passed verification below the folder, and report on every file of ``verdicts``.
+    """Write the chosen files (file_id, address, file_name) below the folder if they pass verification; report on each.
 
     The ``outcome`` is 'written' or 'failed' (with an ``error``), or tells why nothing had to be written:
     'kept' if the path is in the folder or in ``present`` (a table of ``file_path``), and 'skipped' if an earlier
     file takes the same path. With ``overwrite`` nothing is kept and the later file wins, the others being
-    'overwritten'. All of this is decided on rows without bytes; only the winners' bytes are fetched from ``files``.
+    'overwritten'. Files that are kept are never read. The others are fetched, verified and written in one pass.
     """
     spark = files.sparkSession
-    target_path = local_path(layout, F.col("file_name")).alias("target_path")
-    targets = verdicts.select("file_id", *ADDRESS, target_path, "verdict", "passed")
-
-    listings = [] if present is None or overwrite else [present]
+    missing = chosen.select("file_id", *ADDRESS, local_path(layout, F.col("file_name")).alias("target_path"))
+    listings, kept = [] if present is None or overwrite else [present], []
     if not overwrite and folder_exists(spark, folder):
         listings.append(list_folder(spark, folder))
     if listings:
         paths = union_all(listing.select(F.col("file_path").alias("target_path")) for listing in listings)
-        targets = lookup(targets, paths.distinct().withColumn("is_present", F.lit(True)), ["target_path"])
-    else:
-        targets = targets.withColumn("is_present", F.lit(False))
-
-    passing_id = F.when(F.col("passed"), F.col("file_id"))
-    winner = F.max(passing_id) if overwrite else F.min(passing_id)
-    outcome = (
-        F.when(F.col("is_present"), "kept")
-        .when(~F.col("passed"), "failed")
-        .when(F.col("file_id") == F.col("winner"), "written")
-        .otherwise("overwritten" if overwrite else "skipped")
-    )
-    plan = with_group_values(materialize(targets), ["target_path"], winner=winner).withColumn("outcome", outcome)
-    return transfer(plan.select("file_id", *ADDRESS, "target_path", "outcome", "verdict"), files, folder)
-
-
-def transfer(plan: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Write the files whose planned ``outcome`` is 'written'; one that cannot be written becomes 'failed'."""
-    plan = stage(plan)
-    wanted = plan.where(F.col("outcome") == "written").select("file_id", "target_path")
-    errors = write_files(files.select("file_id", "file_bytes").join(wanted, "file_id"), folder)
-    checksum_error = F.when(F.col("outcome") == "failed", F.concat(F.lit("checksum "), "verdict"))
-    error = F.coalesce(checksum_error, "write_error")
-    reported = lookup(plan, errors, ["target_path"]).withColumn("error", error).drop("verdict", "write_error")
-    return reported.withColumn("outcome", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("outcome")))
+        targets = stage(lookup(missing, paths.distinct().withColumn("outcome", F.lit("kept")), ["target_path"]))
+        missing, kept = targets.where("outcome is null").drop("outcome"), [targets.dropna(subset="outcome")]
+    rank, if_outranked = (F.col("file_id"), "overwritten") if overwrite else (F.bitwise_not("file_id"), "skipped")
+    return union_all([transfer(fetch_verified(missing, files, datasets), folder, rank, if_outranked), *kept])
+
+
+def transfer(verified: DataFrame, folder: str, rank: Column, if_outranked: str) -> DataFrame:
+    """Write the files that passed at their ``target_path``, and replace contents and verdict by outcome and error."""
+    error = F.when(F.col("passed"), F.col("write_error")).otherwise(F.concat(F.lit("checksum "), "verdict"))
+    outcome = F.when(error.isNotNull(), "failed").when(F.col("is_written"), "written").otherwise(if_outranked)
+    reported = write_files(verified, folder, rank).withColumns({"outcome": outcome, "error": error})
+    return reported.drop("verdict", "passed", "is_written", "write_error")
 
 
 def succeeded() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import lookup, with_computed
-from shelfmark.functions.json_values import is_object, parse_object
+from shelfmark.functions.json_values import parse_object
 
 HEARTBEAT = "HeartBeatNotification"
 DISTRIBUTION_ADDED = "DistributionAdded"
@@ -27,23 +27,24 @@ _FIELDS = {
 EVENT_SCHEMA = ", ".join(f"{field} string" for field in _FIELDS) + ", metaData map<string, string>"
 
 
-def parse_events(notifications: DataFrame) -> DataFrame:
-    """The notifications that are events, with their fields as columns and ``meta_data`` as a map of texts.
+def parse_notifications(notifications: DataFrame) -> DataFrame:
+    """Turn each event's payload into columns and ``meta_data``, a map of texts. Other payloads stay, with a ``reason``.
 
     The fields of a metaData object count as the event's own and override them, even with null.
     """
     event, meta_data = F.col("_event"), F.col("_event.metaData")
-    parsed = with_computed(notifications, _event=parse_object(F.col("payload"), EVENT_SCHEMA)).where(event.isNotNull())
+    parsed = with_computed(notifications, _event=parse_object(F.col("payload"), EVENT_SCHEMA))
     columns = {
         column: F.when(F.map_contains_key(meta_data, field), meta_data[field]).otherwise(event[field])
         for field, column in _FIELDS.items()
     }
-    return parsed.withColumns({**columns, "meta_data": meta_data}).drop("_event", "payload")
+    refusal = {"payload": F.when(event.isNull(), F.col("payload")), "reason": F.when(event.isNull(), "no_json_object")}
+    return parsed.withColumns({**columns, "meta_data": meta_data, **refusal}).drop("_event")
 
 
-def non_events(notifications: DataFrame) -> DataFrame:
-    """The notifications whose payload is no JSON object."""
-    return notifications.where(~is_object(F.col("payload"))).withColumn("reason", F.lit("no_json_object"))
+def parse_events(notifications: DataFrame) -> DataFrame:
+    """``parse_notifications`` for the events alone."""
+    return parse_notifications(notifications).where("reason is null").drop("payload", "reason")
 
 
 def without_heartbeats(events: DataFrame) -> DataFrame:

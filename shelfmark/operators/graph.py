@@ -17,8 +17,9 @@ def breadth_first(starts: DataFrame, edges: DataFrame, keys: Sequence[str]) -> D
     The result has one row per value of ``keys``: that with the fewest ``hops``, and then the least origin. With keys
     (origin, node) these are all shortest distances; with (node) alone, each node's nearest origin.
 
-    Only the newly reached rows are extended, and they are reduced after every hop, so the work follows the size of
-    the result and not the number of paths. A checkpoint every few hops keeps the plan short.
+    Every hop is reduced and loses the rows that were known at the last checkpoint, so cycles are not walked again and
+    the work follows the size of the result, not the number of paths. The hops between two checkpoints share one
+    shuffle of the known rows.
     """
 
     def best(rows: DataFrame) -> DataFrame:
@@ -35,11 +36,12 @@ def breadth_first(starts: DataFrame, edges: DataFrame, keys: Sequence[str]) -> D
     )
     reached, depth = frontier, 0
     while not frontier.isEmpty():
-        steps = [frontier]
+        steps, known = [frontier], reached.select(*keys)
         for _ in range(_HOPS_PER_JOB):
             followed = lookup(links, steps[-1], ["node"], "inner")
-            steps.append(best(followed.selectExpr("origin", "target as node", "hops + 1 as hops")))
+            step = best(followed.selectExpr("origin", "target as node", "hops + 1 as hops"))
+            steps.append(step.join(known, list(keys), "left_anti"))
         depth += _HOPS_PER_JOB
-        found = materialize(best(union_all(steps[1:])).join(reached.select(*keys), list(keys), "left_anti"))
+        found = materialize(best(union_all(steps[1:])))
         reached, frontier = reached.unionByName(found), found.where(F.col("hops") == depth)
     return reached

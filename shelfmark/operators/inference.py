@@ -10,6 +10,7 @@ from shelfmark.functions.names import RAW, check_tabular
 from shelfmark.model import ATTRIBUTE, DATASET, Result
 from shelfmark.operators.schemas import schema_of
 from shelfmark.sources import archives, delimited, json_lines, parquet_files
+from shelfmark.sources.distributions import Wanted, parse_files
 from shelfmark.workspace import materialize, stage
 
 
@@ -20,7 +21,7 @@ def _observed_values(files: DataFrame, file_format: str, delimiter: str | None)
     if file_format == "json":
         values = json_lines.cells(files).withColumn("fits", json_values.fitting_types(F.col("value")))
     else:
-        sheets = archives.unzip(files) if file_format == RAW else files
+        sheets = archives.unzip(files, test_first=True) if file_format == RAW else files
         cells = delimited.cells(delimited.open_files(sheets, delimiter))
         values = cells.withColumn("fits", types.fitting_types(F.col("value")))
     return values.withColumn("value_count", F.col("value").isNotNull().cast("bigint"))
@@ -54,22 +55,25 @@ def infer_schema(files: DataFrame, file_format: str, delimiter: str | None = ","
 
 def read_inferred(files: DataFrame) -> Result:
     """Read the delimited files of one dataset as an ordinary typed table, guessing delimiters and types."""
-    return delimited.parse_csv(files, infer_schema(files, "csv", delimiter=None), delimiter=None)
+    return parse_files(files, "csv", Wanted(infer_schema(files, "csv", delimiter=None), delimiter=None))
 
 
-def read_undeclared(files: DataFrame) -> DataFrame:
+def read_undeclared(files: DataFrame) -> Result:
     """Read delimited files of many datasets without any schema, guessing delimiters and each dataset's types.
 
-    The datasets have different columns, so the result has one row per field, with its value under its type.
+    The datasets have different columns, so the result has one row per field, with its value under its type. Files
+    that break the encoding or the quoting are read as well as can be, and reported.
     """
     inferred = infer_attributes(files, delimiter=None)
     column_types = stage(inferred.select(*DATASET, F.col("attribute_id").alias("column_name"), "data_type"))
-    cells = delimited.cells(delimited.open_files(files, delimiter=None)).where("record_no > 0")
+    opened = delimited.open_files(files, delimiter=None)
+    cells = delimited.cells(opened).where("record_no > 0")
     values = {
         f"{name.lower()}_value": F.when(F.col("data_type") == name, types.as_named_type(F.col("value"), name))
         for name in (*types.INFERRED_TYPES, "String")
     }
-    return lookup(cells, column_types, [*DATASET, "column_name"]).withColumns(values).drop("value")
+    mended = opened.dropna(subset="fault").drop("header", "lines").withColumnRenamed("fault", "reason")
+    return Result(lookup(cells, column_types, [*DATASET, "column_name"]).withColumns(values).drop("value"), mended)
 
 
 def check_union(files: DataFrame) -> DataFrame:

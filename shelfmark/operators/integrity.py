@@ -3,14 +3,22 @@
 Digests are always computed where the bytes are scanned, so only the short results are ever shuffled.
 """
 
+import base64
+import hashlib
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shelfmark.frames import lookup, union_all, with_computed
+from shelfmark.frames import fetch, lookup, with_computed
 from shelfmark.functions import checksums
 from shelfmark.functions.checksums import ALGORITHMS, CHUNK_BYTES, digest, digest_header
 from shelfmark.functions.text import fold_case, is_empty, strip
-from shelfmark.model import DATASET
+from shelfmark.model import DATASET, content_columns
+from shelfmark.sources.folders import read_chunks
+from shelfmark.workspace import stage
 
 # Files of datasets with this delivery channel are served without checksum headers.
 UNCHECKED_CHANNEL = "glue"
@@ -18,21 +26,51 @@ UNCHECKED_CHANNEL = "glue"
 _MULTIPART_SUFFIX = r"-\d+\z"
 
 
-def verify(files: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
-    """Add ``verdict``, ``computed_checksum`` and ``passed`` to served files.
+def verify(files: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Replace the contents of served files by ``verdict``, ``computed_checksum`` and ``passed``.
 
     The verdict is 'ok', 'mismatch', 'unsupported' (algorithm) or 'missing' (a header). A file without either header
-    is 'skipped', and passes, if ``datasets`` is given and its dataset is delivered through ``UNCHECKED_CHANNEL``.
+    is 'skipped', and passes, if its dataset is delivered through ``UNCHECKED_CHANNEL``.
     """
-    if datasets is None:
-        judged = _compare_checksums(files)
-    else:
-        has_no_header = is_empty("checksum_text") & is_empty("checksum_algorithm")
-        is_exempt = F.exists("delivery_channels", lambda channel: fold_case(strip(channel)) == UNCHECKED_CHANNEL)
-        exempt = datasets.where(is_exempt).select(*DATASET, F.lit("skipped").alias("verdict")).distinct()
-        unchecked = lookup(files.where(has_no_header), exempt, DATASET).fillna({"verdict": "missing"})
-        judged = union_all([_compare_checksums(files.where(~has_no_header)), unchecked])
-    return judged.withColumn("passed", F.col("verdict").isin("ok", "skipped"))
+    return _conclude(_with_exemptions(_compare_checksums(files).drop(*content_columns(files)), datasets))
+
+
+def fetch_verified(chosen: DataFrame, files: DataFrame, datasets: DataFrame | None) -> DataFrame:
+    """Add the verdicts of ``verify`` to a choice of files by ``file_id``, and the contents of those that pass.
+
+    No other file is hashed. Without ``datasets`` no file is exempt.
+    """
+    chosen = chosen.withColumn("_is_exempt", F.lit(False)) if datasets is None else _with_exemptions(chosen, datasets)
+    contents = content_columns(files)
+    fetched = fetch(files.select("file_id", "checksum_text", "checksum_algorithm", *contents), stage(chosen), "file_id")
+    judged = _conclude(_compare_checksums(fetched)).drop("checksum_text", "checksum_algorithm", "computed_checksum")
+    return judged.withColumns({name: F.when(F.col("passed"), F.col(name)) for name in contents})
+
+
+def _with_exemptions(files: DataFrame, datasets: DataFrame) -> DataFrame:
+    is_exempt = F.exists("delivery_channels", lambda channel: fold_case(strip(channel)) == UNCHECKED_CHANNEL)
+    exempt = datasets.where(is_exempt).select(*DATASET, F.lit(True).alias("_is_exempt")).distinct()
+    return lookup(files, exempt, DATASET)
+
+
+def _conclude(compared: DataFrame) -> DataFrame:
+    is_skipped = F.col("_is_exempt") & is_empty("checksum_text") & is_empty("checksum_algorithm")
+    judged = compared.withColumn("verdict", F.when(is_skipped, "skipped").otherwise(F.col("verdict")))
+    return judged.withColumn("passed", F.col("verdict").isin("ok", "skipped")).drop("_is_exempt")
+
+
+@F.arrow_udf(StringType())
+def _checksums_of_large_files(uris: pa.Array) -> pa.Array:
+    def checksum(uri: str) -> str:
+        whole = hashlib.sha256()
+        try:
+            for chunk in read_chunks(*fs.FileSystem.from_uri(uri)):
+                whole.update(chunk)
+        except OSError:
+            return "unreadable"
+        return base64.b64encode(whole.digest()).decode()
+
+    return pa.array([uri and checksum(uri) for uri in uris.to_pylist()], pa.string())
 
 
 def _compare_checksums(files: DataFrame) -> DataFrame:
@@ -40,6 +78,8 @@ def _compare_checksums(files: DataFrame) -> DataFrame:
     is_missing = is_empty(expected) | is_empty(algorithm)
     is_multipart = expected.rlike(_MULTIPART_SUFFIX)
     computed = checksums.checksum(F.col("file_bytes"), F.when(~is_missing, algorithm), is_multipart)
+    if "large_file" in files.columns:
+        computed = F.coalesce(computed, _checksums_of_large_files("large_file.uri"))
     verdict = (
         F.when(is_missing, "missing")
         .when(~algorithm.isin(ALGORITHMS), "unsupported")
@@ -49,11 +89,6 @@ def _compare_checksums(files: DataFrame) -> DataFrame:
     return with_computed(files, computed_checksum=computed).withColumn("verdict", verdict)
 
 
-def without_failed_bytes(verified: DataFrame) -> DataFrame:
-    """Make verified files safe to store: a failed file keeps its row and verdict but loses its bytes."""
-    return verified.withColumn("file_bytes", F.when(F.col("passed"), F.col("file_bytes")))
-
-
 def all_digests(files: DataFrame) -> DataFrame:
     """One row per distinct file and algorithm, with the checksum in its plain and its multipart form."""
     keys = [name for name in files.columns if name != "file_bytes"]

@@ -1,6 +1,6 @@
 """Which members a date expression selects: 'latest', one member by its identifier, or a range 'start:end'."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,25 +89,60 @@ def _stamped(members: DataFrame) -> DataFrame:
     return members.select(MEMBER).distinct().withColumn("stamp", F.coalesce(stamp_of("member_id"), F.lit("")))
 
 
-def resolve_requests(requests: DataFrame, members: DataFrame) -> Result:
-    """The members that each request (request_id, dataset, dt_str) selects, and the requests that select nothing.
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Store rows about members with their ``stamp`` and its ``day``, both empty for a member without a time."""
+    stamped = rows.withColumn("stamp", F.coalesce(stamp_of("member_id"), F.lit("")))
+    return materialize(stamped).withColumn("day", F.substring("stamp", 1, 8))
 
-    A range first meets the days on which its dataset has members and then only the members of the days it covers,
-    so a busy dataset's requests are not each compared with all of its members.
+
+def _touched_days(expressions: DataFrame, dated: DataFrame, series: Sequence[str], *totals: Column) -> DataFrame:
+    """Each range with the days of its series that it overlaps, their ``first`` and ``last`` stamps and their totals.
+
+    Going through days keeps the requests of a busy dataset from each being compared with all of its members.
     """
-    requests = materialize(requests.select("request_id", *EXPRESSION))
-    stamped = materialize(_stamped(members)).withColumn("day", F.substring("stamp", 1, 8))
-    in_range = (
-        lookup(_ranges(requests), stamped.select(*DATASET, "day").distinct(), DATASET, "inner")
-        .where("day between left(low, 8) and left(high, 8)")
-        .join(stamped, [*DATASET, "day"])
-        .where("stamp between low and high")
-    )
-    selected = materialize(union_all([_single_members(requests, members), in_range]).select("request_id", *MEMBER))
-    unanswered = requests.join(selected.select("request_id").distinct(), "request_id", "left_anti")
+    days = dated.groupBy(*series, "day").agg(F.min("stamp").alias("first"), F.max("stamp").alias("last"), *totals)
+    return lookup(_ranges(expressions), days, series, "inner").where("low <= last and first <= high")
+
+
+def _members_of(days: DataFrame, dated: DataFrame, series: Sequence[str]) -> DataFrame:
+    return days.join(dated, [*series, "day"]).where("stamp between low and high")
+
+
+def resolve_requests(requests: DataFrame, members: DataFrame, among: DataFrame | None = None) -> Result:
+    """Each request (request_id, dataset, dt_str) with every member it selects; and the requests that select nothing.
+
+    The latter are found without expanding any range. With ``among``, ranges are resolved to those members alone.
+    """
+    requests = materialize(requests)
+    dated = _by_day((among or members).select(MEMBER).distinct())
+    singles, days = _single_members(requests, members), _touched_days(requests, dated, DATASET)
+    selected = union_all([singles, _members_of(days, dated, DATASET)]).select(*requests.columns, "member_id")
+
+    reaches_a_member = F.expr("low <= first or last <= high")
+    answered = [singles, days.where(reaches_a_member), _members_of(days.where(~reaches_a_member), dated, DATASET)]
+    unanswered = requests.join(union_all(answered).select("request_id").distinct(), "request_id", "left_anti")
     return Result(selected, unanswered.withColumn("reason", F.lit("no_members")))
 
 
+def summarise_selections(
+    selections: DataFrame, members: DataFrame, facts: DataFrame, combine: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """Combine facts about the addresses of listed members for each (dataset, dt_str, file_format) that selects any.
+
+    ``combine`` has an aggregate per column that can be applied to its own results, like sum or max. A range takes the
+    totals of the days that it covers, and single members only on the days at its two ends.
+    """
+    totals = [how(name).alias(name) for name, how in combine.items()]
+    dated = _by_day(facts.groupBy(ADDRESS).agg(*totals))
+    days, is_covered = _touched_days(selections, dated, _SERIES, *totals), F.expr("low <= first and last <= high")
+    parts = [
+        _single_members(selections, members).join(dated, ADDRESS),
+        days.where(is_covered),
+        _members_of(days.where(~is_covered).drop(*combine), dated, _SERIES),
+    ]
+    return union_all(parts).groupBy(SELECTION).agg(*totals)
+
+
 def selected_addresses(selections: DataFrame, members: DataFrame) -> DataFrame:
     """The addresses that any (dataset, dt_str, file_format) selects, each once.
 

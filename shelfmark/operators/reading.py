@@ -1,21 +1,27 @@
-"""Read datasets: check the subscription, choose members, then fetch their rows or their verified files."""
+"""Read datasets: check the subscription, choose members and files, then fetch their rows or their verified files.
+
+Files are always chosen on their narrow columns. Only the chosen ones are fetched, and only those are hashed.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import lookup
+from shelfmark.frames import fetch, lookup, union_all
 from shelfmark.functions.filters import Filters, narrow
-from shelfmark.functions.names import KNOWN_FORMATS, RAW, is_servable_format
-from shelfmark.model import ADDRESS, DATASET, MEMBER, Result
-from shelfmark.operators.integrity import verify
+from shelfmark.functions.names import KNOWN_FORMATS, RAW, TABULAR_FORMATS, is_servable_format
+from shelfmark.model import ADDRESS, DATASET, FILE, MEMBER, Result
+from shelfmark.operators.integrity import fetch_verified
 from shelfmark.operators.members import may_be_selected, select_members
-from shelfmark.workspace import stage
+from shelfmark.sources.distributions import Wanted, parse_numbered
+from shelfmark.workspace import concurrently, stage
 
 SUBSCRIBED = "Subscribed"
 SAMPLE_MEMBER = "sample"
+ALL_FORMATS = "*"
 
 
 class FileRead(NamedTuple):
@@ -27,6 +33,15 @@ class FileRead(NamedTuple):
     rejected: DataFrame
 
 
+class AddressRead(NamedTuple):
+    """Rows, with numbered values, of the files that were found ``sound``; and the files and records left out."""
+
+    rows: DataFrame
+    sound: DataFrame
+    failed_files: DataFrame
+    rejected: DataFrame
+
+
 def subscribed(datasets: DataFrame) -> DataFrame:
     """The keys of the datasets that may be read."""
     return datasets.where(F.col("status") == SUBSCRIBED).select(DATASET)
@@ -56,35 +71,64 @@ def rows_of(
     return scanned.join(wanted, (dataset == F.col("_dataset")) & (member_id == F.col("_member")), "left_semi")
 
 
-def candidate_files(
-    files: DataFrame, expression: str, file_format: str | None, file_names: Sequence[str] | None = None
-) -> DataFrame:
-    """Narrow the served files by all that the scan can decide alone. Without a format, every servable one counts."""
-    if file_format not in (None, RAW, *KNOWN_FORMATS):
+def choose_files(
+    files: DataFrame, chosen: DataFrame, file_format: str | None, file_names: Sequence[str] | None = None
+) -> Result:
+    """The chosen members' files, without contents, and the datasets that have such members but give no file.
+
+    ``file_format`` is a format, ``ALL_FORMATS``, or ``None`` for the only one in which a dataset has files. The reasons
+    are 'no_distributions', 'format_unavailable', 'format_ambiguous' and, if just these members lack it, 'no_files'.
+    """
+    if file_format not in (None, ALL_FORMATS, RAW, *KNOWN_FORMATS):
         raise ValueError(f"{file_format!r} is no known file format.")
-    has_format = F.col("file_format") == file_format if file_format else is_servable_format(F.col("file_format"))
-    candidates = files.where(has_format & may_be_selected(expression))
-    return candidates if file_names is None else candidates.where(F.col("file_name").isin(list(file_names)))
+    listing, own_format = files.select(FILE), F.col("file_format")
+    has_format = is_servable_format(own_format) if file_format in (None, ALL_FORMATS) else own_format == file_format
+    is_ambiguous = F.lit(file_format is None) & (F.min(own_format) != F.max(own_format))
+    reason = F.when(is_ambiguous, "format_ambiguous").when(F.bool_or(has_format), "no_files")
+    reasons = listing.groupBy(DATASET).agg(reason.otherwise("format_unavailable").alias("reason"))
+
+    candidates = listing.where(has_format)
+    if file_names is not None:
+        candidates = candidates.where(F.col("file_name").isin(list(file_names)))
+    if file_format is None:
+        candidates = lookup(candidates, reasons.where("reason = 'format_ambiguous'"), DATASET, "left_anti")
+    taken = lookup(candidates, chosen, MEMBER, "left_semi")
+    left_out = chosen.select(DATASET).distinct().join(taken.select(DATASET).distinct(), DATASET, "left_anti")
+    return Result(taken, left_out.join(reasons, DATASET, "left").fillna({"reason": "no_distributions"}))
+
+
+def sound_files(chosen: DataFrame, files: DataFrame, datasets: DataFrame, unit: Sequence[str] = DATASET) -> Result:
+    """The chosen files of each unit in which all of them pass, and the failed files that abort the other units.
+
+    A unit is read whole or not at all, because rows that are silently missing look like complete data.
+    """
+    verdicts = stage(fetch_verified(chosen, files, datasets).select(*chosen.columns, "verdict", "passed"))
+    failed = verdicts.where("not passed").select("file_id", *ADDRESS, F.col("verdict").alias("reason"))
+    sound = lookup(verdicts.select(chosen.columns), failed.select(*unit).distinct(), unit, "left_anti")
+    return Result(stage(sound), failed)
 
 
-def verdicts_of(files: DataFrame, chosen: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The verified files of the chosen members, without their bytes."""
-    return lookup(verify(files, datasets).drop("file_bytes"), chosen, MEMBER, "inner")
+def contents_of(chosen: DataFrame, files: DataFrame, file_format: str) -> DataFrame:
+    """Add ``file_bytes`` to those of a staged choice of files that have the format."""
+    has_format = F.col("file_format") == file_format
+    return fetch(files.where(has_format).select("file_id", "file_bytes"), chosen.where(has_format), "file_id")
 
 
-def sound_files(files: DataFrame, chosen: DataFrame, datasets: DataFrame) -> Result:
-    """The chosen members' files from datasets where all of them pass, and the failed files that abort the others.
+def read_addresses(chosen: DataFrame, files: DataFrame, datasets: DataFrame, wanted: Wanted) -> AddressRead:
+    """Verify the chosen files and parse those of all tabular formats, each address on its own."""
+    sound, failed = sound_files(chosen, files, datasets, ADDRESS)
 
-    A dataset is read whole or not at all, because rows that are silently missing look like complete data.
-    """
-    verdicts = stage(verdicts_of(files, chosen, datasets).select("file_id", *ADDRESS, "verdict", "passed"))
-    failed = verdicts.where("not passed").select("file_id", *ADDRESS, F.col("verdict").alias("reason"))
-    sound = lookup(verdicts, failed.select(DATASET).distinct(), DATASET, "left_anti")
-    return Result(files.join(sound.select("file_id"), "file_id", "left_semi"), failed)
+    def parse(file_format: str) -> Result:
+        return parse_numbered(contents_of(sound, files, file_format), file_format, wanted, ADDRESS)
+
+    rows, rejected = zip(*concurrently(files.sparkSession, [partial(parse, name) for name in TABULAR_FORMATS]))
+    positions = dict.fromkeys(["line_no", "row_no"], "record_no")
+    rows = union_all(of_format.withColumnsRenamed(positions) for of_format in reversed(rows))
+    return AddressRead(rows, sound, failed, union_all(rejected))
 
 
 def bytes_at(files: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every file at any of the addresses, once and exactly as stored."""
     return lookup(files, stage(addresses.select(ADDRESS).dropna().distinct()), ADDRESS, "left_semi").select(
-        "file_id", *ADDRESS, "file_name", F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"
+        *FILE, F.length("file_bytes").cast("bigint").alias("size_bytes"), "file_bytes"
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import last_per_key, lookup, union_all
+from shelfmark.frames import last_per_key, lookup, union_all, with_group_values
 from shelfmark.functions.columns import names_where
-from shelfmark.functions.text import tidy_or, title_from_identifier, to_identifier
+from shelfmark.functions.text import strip, tidy_or, title_from_identifier, to_identifier
 from shelfmark.functions.types import as_named_type, type_name
-from shelfmark.model import ATTRIBUTE, Result
+from shelfmark.model import ATTRIBUTE
 from shelfmark.operators.registry import changes
 from shelfmark.sources.fields import APPLICATION, DATE, FLAG, TEXT, Field, given, read_fields, unreadable
 from shelfmark.workspace import materialize
@@ -16,7 +16,6 @@ CATALOG_ATTRIBUTE = ["catalog_id", "attribute_id"]
 
 # Column -> the field it is read from, with the catalog's default.
 _PLAIN_COLUMNS = {
-    "source_name": Field("source", TEXT),
     "unit": Field("unit", TEXT),
     "term": Field("term", TEXT, "bizterm1"),
     "attribute_type": Field("attribute_type", TEXT),
@@ -30,7 +29,7 @@ _PLAIN_COLUMNS = {
     "is_critical_data_element": Field("is_key_data_element", FLAG),
 }
 _DATES = ["available_from", "deprecated_from"]
-_TEXTS = ["identifier", "index", "data_type", "title", "description", "source_field_id", "multiplier"]
+_TEXTS = ["identifier", "index", "data_type", "title", "description", "source", "source_field_id", "multiplier"]
 _FIELDS = {
     **dict.fromkeys(_TEXTS, TEXT),
     **dict.fromkeys(_DATES, DATE),
@@ -48,6 +47,7 @@ def _columns() -> dict[str, Column]:
         "data_type": type_name(given("data_type")),
         "title": title,
         "description": tidy_or(given("description"), title),
+        "source_name": strip(given("source")),
         "source_field_id": F.coalesce(to_identifier(given("source_field_id")), attribute_id),
         "multiplier": F.coalesce(as_named_type(given("multiplier"), "Double"), F.lit(1.0)),
         **{name: given(f"{name}.date").cast("string") for name in _DATES},
@@ -55,8 +55,12 @@ def _columns() -> dict[str, Column]:
     }
 
 
-def upsert_attributes(calls: DataFrame, attributes: DataFrame, datasets: DataFrame) -> Result:
-    """Apply 'create' (insert, or replace whole) and 'delete' calls; an attribute's last accepted call decides."""
+def upsert_attributes(calls: DataFrame, attributes: DataFrame, datasets: DataFrame) -> changes.Registration:
+    """Apply 'create' (insert, or replace whole) and 'delete' calls; an attribute's last accepted call decides.
+
+    Its ``outcome`` is 'stored', that of earlier ones 'replaced', and that of refused ones 'invalid'. A ``request_id``
+    needs to be unique only within a dataset.
+    """
     listed = datasets.select("catalog_id", F.col("dataset_id").alias("parent_id"), F.lit(True).alias("is_listed"))
     fields = lookup(read_fields(calls, _FIELDS), listed.distinct(), ["catalog_id", "parent_id"])
     reason = (
@@ -69,14 +73,20 @@ def upsert_attributes(calls: DataFrame, attributes: DataFrame, datasets: DataFra
 
     accepted = judged.where(changes.is_accepted()).drop("payload")
     deciding = last_per_key(accepted, ATTRIBUTE, "request_id")
-    number = F.coalesce("attribute_no", changes.next_number(attributes, "attribute_no", judged))
+    last_number = attributes.agg(F.coalesce(F.max("attribute_no"), F.lit(0))).scalar()
     written = (
         deciding.where(F.col("verb") == "create")
         .join(attributes.groupBy(ATTRIBUTE).agg(F.min("attribute_no").alias("attribute_no")), ATTRIBUTE, "left")
-        .withColumn("attribute_no", number)
+        .orderBy("request_id", *ATTRIBUTE)
+        .withColumn("attribute_no", F.coalesce("attribute_no", last_number + 1 + F.monotonically_increasing_id()))
     )
     untouched = attributes.join(accepted.select(ATTRIBUTE).distinct(), ATTRIBUTE, "left_anti")
-    return Result(union_all([untouched, changes.entities(written)]), changes.rejected(judged, ATTRIBUTE))
+
+    decisive = F.max(F.when(changes.is_accepted(), F.col("request_id")))
+    outcome = F.when(~changes.is_accepted(), "invalid").when(F.expr("request_id < decisive"), "replaced")
+    report = with_group_values(judged, ATTRIBUTE, decisive=decisive).withColumn("outcome", outcome.otherwise("stored"))
+    table = union_all([untouched, changes.entities(written)])
+    return changes.Registration(report.drop("decisive"), table, changes.rejected(judged, ATTRIBUTE))
 
 
 def register_catalog_attributes(calls: DataFrame, registered: DataFrame | None = None) -> changes.Registration:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.frames import lookup, union_all, with_preceding
+from shelfmark.frames import last_per_key, lookup, union_all, with_preceding
 from shelfmark.model import Result
 from shelfmark.workspace import materialize
 
@@ -83,6 +83,19 @@ def register(calls: DataFrame, key: Sequence[str], listing: DataFrame, number: s
     return Registration(report, union_all([listing, entities(created)]), rejected(calls, key))
 
 
+def load_into(stored: DataFrame | None, calls: DataFrame, key: str) -> DataFrame:
+    """Add the entities of the accepted calls to the stored ones, so that loading the same calls again adds nothing.
+
+    An entity with a key replaces any earlier one with that key. One without is known by all of its columns.
+    """
+    accepted = calls.where(is_accepted())
+    columns = entities(accepted).columns
+    rows = union_all([accepted.select(*columns, "request_id"), *([] if stored is None else [stored])])
+    identity = F.when(F.col(key).isNull(), F.sha2(F.to_json(F.struct(*columns)), 256))
+    latest = last_per_key(rows.withColumn("_identity", identity), [key, "_identity"], "request_id")
+    return latest.select(entities(rows).columns)
+
+
 def last_values(applied: DataFrame, key: Sequence[str], is_set_by: Mapping[str, Column]) -> DataFrame:
     """Per entity, each column as the last call that sets it left it, with ``last_verb`` and ``last_request_id``."""
     request_id = F.col("request_id")

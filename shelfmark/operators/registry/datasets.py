@@ -22,10 +22,19 @@ from shelfmark.sources.fields import (
 )
 
 # The yes-or-no properties of a dataset that have no default.
-_FLAGS = """
-    is_active is_client is_confidential is_highly_confidential is_immutable is_internal is_mnpi is_pci is_pii
-    is_public is_restricted
-""".split()
+_FLAGS = [
+    "is_active",
+    "is_client",
+    "is_confidential",
+    "is_highly_confidential",
+    "is_immutable",
+    "is_internal",
+    "is_mnpi",
+    "is_pci",
+    "is_pii",
+    "is_public",
+    "is_restricted",
+]
 
 # Column -> the field it is read from, with the catalog's default.
 _PLAIN_COLUMNS = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.frames import lookup, union_all
 from shelfmark.functions.text import fold_case, tidy_or, title_from_identifier, to_identifier
 from shelfmark.model import PRODUCT, Result
-from shelfmark.operators.products import product_links
+from shelfmark.operators.products import LINKED_DATASET, product_links, with_dataset_key
 from shelfmark.operators.registry import changes
 from shelfmark.sources.fields import DATE, FLAG, LIST, TEXT, Field, given, is_bad_date, read_fields, unreadable
 
@@ -94,3 +94,19 @@ def maintain_links(calls: DataFrame, products: DataFrame) -> Result:
     is_removed = F.max_by(F.col("verb") == "remove_from_product", "request_id").eqNullSafe(True)
     links = union_all(history).groupBy(LINK).agg(is_removed.alias("is_removed")).where("not is_removed").select(LINK)
     return Result(links, changes.rejected(judged, LINK))
+
+
+def with_links(products: DataFrame, links: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The products with ``dataset_ids`` brought in line with the links, so that searches and scopes follow them.
+
+    Ids that stay keep their place and spelling. New ones follow, spelled as in the dataset listing if they are there.
+    """
+    listed = product_links(products).select(LINK)
+    spellings = with_dataset_key(datasets).groupBy(LINKED_DATASET).agg(F.min("dataset_id").alias("added"))
+    added = lookup(links.subtract(listed), spellings, LINKED_DATASET).withColumn("added", F.nvl("added", "dataset_key"))
+    removed = listed.subtract(links).withColumnRenamed("dataset_key", "removed")
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("added", "removed"))
+    differences = union_all([added, removed]).groupBy(PRODUCT).agg(*lists)
+    kept = F.filter("dataset_ids", lambda each: ~F.array_contains("removed", fold_case(each)))
+    dataset_ids = F.coalesce(F.concat(F.coalesce(kept, F.array()), "added"), "dataset_ids")
+    return products.join(differences, PRODUCT, "left").withColumn("dataset_ids", dataset_ids).select(products.columns)

@@ -28,10 +28,10 @@ def _element_rows(calls: DataFrame) -> DataFrame:
     return changes.as_rows(read_fields(calls, dict.fromkeys(_FIELDS.values(), TEXT)), columns, unreadable())
 
 
-def load_elements(calls: DataFrame) -> changes.Registration:
-    """Map spreadsheet rows or JSON to data elements, dropping all other fields."""
+def load_elements(calls: DataFrame, stored: DataFrame | None = None) -> changes.Registration:
+    """Map spreadsheet rows or JSON to data elements, dropping all other fields, and add them to the stored."""
     report = materialize(_element_rows(calls))
-    table = changes.entities(report.where(changes.is_accepted()))
+    table = changes.load_into(stored, report, "element_id")
     return changes.Registration(report, table, changes.rejected(report, ["report_id", "element_id"]))
 
 

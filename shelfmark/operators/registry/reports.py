@@ -52,10 +52,10 @@ def _with_answers(reports: DataFrame) -> DataFrame:
     return reports.withColumns({name: yes_or_no(name) for name in _ANSWERS})
 
 
-def load_reports(calls: DataFrame) -> changes.Registration:
-    """Map spreadsheet rows to reports with nested nodes, and tell the complete from those with ``missing_fields``."""
+def load_reports(calls: DataFrame, stored: DataFrame | None = None) -> changes.Registration:
+    """Map spreadsheet rows to reports with nested nodes, and add those without ``missing_fields`` to the stored."""
     report = materialize(_with_answers(_report_rows(calls)))
-    table = changes.entities(report.where(changes.is_accepted())).drop("missing_fields")
+    table = changes.load_into(stored, report.drop("missing_fields"), "report_id")
     return changes.Registration(report, table, changes.rejected(report, ["report_id", "missing_fields"]))
 
 

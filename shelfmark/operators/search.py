@@ -20,7 +20,14 @@ Terms = str | Sequence[str] | None
 
 DATASET_KEY_COLUMNS = [
     *DATASET,
-    *"title container_type region category coverage_start_date coverage_end_date description status".split(),
+    "title",
+    "container_type",
+    "region",
+    "category",
+    "coverage_start_date",
+    "coverage_end_date",
+    "description",
+    "status",
     "dataset_type",
 ]
 PRODUCT_KEY_COLUMNS = [*PRODUCT, "title", "region", "category", "status", "description"]

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.frames import first_per_key, last_per_key, lookup, union_all
+from shelfmark.frames import last_per_key, lookup, union_all
 from shelfmark.functions.names import Layout, local_path
 from shelfmark.model import ADDRESS, DATASET
 from shelfmark.operators.downloads import transfer
-from shelfmark.operators.integrity import verify
-from shelfmark.operators.trees import hashed, standard_files
+from shelfmark.operators.integrity import fetch_verified
+from shelfmark.operators.trees import hashed, standard_files, token_of
 from shelfmark.operators.uploads import address_named_files, settle_addresses
+from shelfmark.workspace import materialize
 
 
 def local_state(files: DataFrame) -> DataFrame:
     """The address and ``token`` of every local file with a standard name."""
-    return hashed(standard_files(files.select("file_path", "file_bytes")))
+    return hashed(standard_files(files), "file_path", *ADDRESS)
 
 
 def plan_sync_upload(files: DataFrame, remote: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -24,43 +25,55 @@ def plan_sync_upload(files: DataFrame, remote: DataFrame, datasets: DataFrame) -
     """
     held = remote.select(*ADDRESS, F.col("token").alias("remote_token"))
     compared = lookup(address_named_files(files, datasets), held, ADDRESS)
-    return settle_addresses(compared.where("reason is not null or not token <=> remote_token"))
+    return settle_addresses(compared.where("reason is not null or (token = remote_token) is not true"))
 
 
-def uploads_by_scan(states: DataFrame, remote: DataFrame) -> DataFrame:
-    """The uploads that successive scans (scan_no, file_path, token) cause on a platform that starts as ``remote``.
+def offers_by_scan(states: DataFrame, remote: DataFrame) -> DataFrame:
+    """The file that each of successive scans (scan_no, file_path, token) offers per address, with ``is_upload``.
 
-    After a scan the platform holds what that scan offered, so each offer is compared with the one before it. The
-    window over an address holds one row per scan.
+    The platform starts as ``remote``, and after a scan holds what that scan offered, so each offer is compared with the
+    one before it. The window over an address holds one row per scan.
     """
     files = standard_files(states.select("scan_no", "file_path", "token"))
     offers = last_per_key(files, ["scan_no", *ADDRESS], "file_path")
-    history = Window.partitionBy(ADDRESS).orderBy(F.asc_nulls_first("scan_no"))
-    return (
-        union_all([offers, remote.select(*ADDRESS, "token")])
-        .withColumn("held", F.lag("token").over(history))
-        .where("scan_no is not null and not token <=> held")
-        .drop("held")
-    )
+    held = F.lag("token").over(Window.partitionBy(ADDRESS).orderBy(F.asc_nulls_first("scan_no")))
+    history = union_all([offers, remote.select(*ADDRESS, "token")])
+    return history.withColumn("is_upload", ~F.col("token").eqNullSafe(held)).dropna(subset="scan_no")
+
+
+def out_of_step(local: DataFrame, remote: DataFrame) -> DataFrame:
+    """The remote addresses for which ``local`` has no file with the same token. A null token is never in step."""
+    content = [*ADDRESS, "token"]
+    return remote.join(local.select(content).distinct(), content, "left_anti").select(ADDRESS)
+
+
+def main_files(files: DataFrame) -> DataFrame:
+    """The main files, with the ``precedence`` by which one of several at an address is served: the first listed."""
+    return files.where("file_name = file_format").withColumn("precedence", F.bitwise_not("file_id"))
 
 
-def sync_download(
-    local: DataFrame, remote: DataFrame, served: DataFrame, folder: str, layout: Layout = Layout.NESTED
-) -> DataFrame:
-    """Fetch the main file of each remote address for which ``local`` has no file with the same token.
+def with_revisions(files: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Main files and their revisions, which have a ``feed_no``. The newest revision has precedence, else the last file.
 
-    Reports 'written', 'failed' or 'not_found' per address. No delivery channel waives the checksum here, since an
-    unverified copy would be found out of step again.
+    Revisions get the file ids that follow those of the files.
     """
-    content = [*ADDRESS, "token"]
-    behind = remote.join(local.select(content).distinct(), content, "left_anti").select(ADDRESS)
-    main_files = served.where("file_name = file_format")
-    verdicts = first_per_key(verify(main_files).select(*ADDRESS, "file_id", "verdict", "passed"), ADDRESS, "file_id")
-    outcome = F.when(F.col("file_id").isNull(), "not_found").when(F.col("passed"), "written").otherwise("failed")
-    plan = behind.join(verdicts, ADDRESS, "left").select(
-        *ADDRESS, "file_id", local_path(layout).alias("target_path"), outcome.alias("outcome"), "verdict"
-    )
-    return transfer(plan, main_files, folder)
+    last_file, first_revision = files.agg(F.max("file_id")).first()[0], revisions.agg(F.min("revision_id")).first()[0]
+    file_id = F.col("revision_id") + ((last_file or 0) + 1 - (first_revision or 0))
+    served = union_all([main_files(files), revisions.withColumn("file_id", file_id)])
+    return served.withColumn("precedence", F.struct("feed_no", "file_id"))
+
+
+def fetch_main_files(addresses: DataFrame, served: DataFrame, folder: str, layout: Layout = Layout.NESTED) -> DataFrame:
+    """Fetch each address's file among ``served``. Reports 'written' (with its ``token``), 'failed' or 'not_found'.
+
+    No delivery channel waives the checksum here, since an unverified copy would be found out of step again.
+    """
+    offered = served.groupBy(ADDRESS).agg(F.max_by("file_id", "precedence").alias("file_id"))
+    wanted = materialize(addresses.join(offered, ADDRESS, "left").withColumn("target_path", local_path(layout)))
+    verified = fetch_verified(wanted.dropna(subset="file_id"), served, None)
+    fetched = transfer(verified.withColumn("token", token_of(verified)), folder, F.col("file_id"), "written")
+    fetched = fetched.withColumn("token", F.when(F.col("outcome") == "written", F.col("token")))
+    return union_all([fetched, wanted.where("file_id is null").withColumn("outcome", F.lit("not_found"))])
 
 
 def audit(local: DataFrame, remote: DataFrame) -> DataFrame:

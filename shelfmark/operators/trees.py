@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.frames import union_all, with_computed
@@ -14,7 +14,7 @@ from shelfmark.workspace import stage
 STATE_SCHEMA = "file_path string, mtime timestamp, token string"
 SCANNED_FILE = ["scan_no", "file_path"]
 
-# Adds ``file_bytes`` to a table of paths, so that only the files that matter have to be opened.
+# Adds the contents to a table of paths, so that only the files that matter have to be opened.
 Loader = Callable[[DataFrame], DataFrame]
 
 _VERSION = ["file_path", "mtime"]
@@ -47,9 +47,15 @@ def standard_files(files: DataFrame) -> DataFrame:
     return with_address(files).where(F.col("dataset_id").isNotNull())
 
 
-def hashed(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by their ``token``. Repeated rows are dropped afterwards, when they are short."""
-    return files.withColumn("token", token(F.col("file_bytes"))).drop("file_bytes").distinct()
+def token_of(files: DataFrame) -> Column:
+    """The token of each file's content; null for a file that has none."""
+    of_bytes = token(F.col("file_bytes"))
+    return F.coalesce("large_file.token", of_bytes) if "large_file" in files.columns else of_bytes
+
+
+def hashed(files: DataFrame, *columns: str) -> DataFrame:
+    """The columns and the ``token`` of each file. Repeated rows are dropped afterwards, when they are short."""
+    return files.select(*columns, token_of(files).alias("token")).distinct()
 
 
 def check_names(files: DataFrame) -> DataFrame:
@@ -74,7 +80,8 @@ def refresh_state(files: DataFrame, previous: DataFrame, load: Loader | None = N
 def track_tokens(scans: DataFrame, numbers: list[int], previous: DataFrame, load: Loader | None = None) -> DataFrame:
     """``refresh_state`` for successive scans at once. ``previous`` is the state before the first of ``numbers``.
 
-    The window over a path holds one row per scan. Without ``load`` the bytes come from ``scans``.
+    The window over a path holds one row per scan. Without ``load`` the bytes come from ``scans``. A file that cannot
+    be read is left out of its scan, and so counts as new in the next one.
     """
     turn, history = F.col("turn"), Window.partitionBy("file_path").orderBy("turn")
     listed = scans.select("scan_no", *_VERSION).distinct()
@@ -90,7 +97,8 @@ def track_tokens(scans: DataFrame, numbers: list[int], previous: DataFrame, load
     changed = marked.where("rehashed").select(SCANNED_FILE)
     contents = load(changed) if load else scans.join(changed, SCANNED_FILE, "left_semi")
     return (
-        marked.join(hashed(contents.select(*SCANNED_FILE, "file_bytes")), SCANNED_FILE, "left")
+        marked.join(hashed(contents, *SCANNED_FILE), SCANNED_FILE, "left")
+        .where("not rehashed or token is not null")
         .withColumn("token", F.last(F.coalesce("token", "known_token"), ignorenulls=True).over(history))
         .where(turn > 0)
         .select("scan_no", *_VERSION, "rehashed", "token")

@@ -8,25 +8,21 @@ from shelfmark.functions.types import fitting_types, includes, type_name
 from shelfmark.model import DATASET, Result
 from shelfmark.operators.schemas import declared_columns
 from shelfmark.operators.trees import standard_files, with_address
-from shelfmark.operators.uploads import attach_bytes
+from shelfmark.operators.uploads import attach_contents
 from shelfmark.sources import delimited
 from shelfmark.workspace import stage
 
 
 def _policies(uploads: DataFrame, datasets: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per dataset with uploads, the ``verdict`` that all its files get unread; null if they have to be read."""
-    declared = attributes.groupBy(DATASET).agg(
-        F.bool_and(type_name("data_type").isNotNull()).alias("has_schema"),
-        F.sum(F.octet_length("attribute_id")).alias("header_bytes"),
-    )
-    largest = uploads.groupBy(DATASET).agg(F.max(F.length("file_bytes")).alias("largest_file"))
-    # The last rule bounds the schemas that are gathered into one row by the size of a file.
+    declared = attributes.groupBy(DATASET).agg(F.bool_and(type_name("data_type").isNotNull()).alias("has_schema"))
     verdict = (
         F.when(F.coalesce("is_raw_data", F.lit(True)), "unchecked")
         .when(~F.col("has_schema").eqNullSafe(True), "no_schema")
-        .when(F.col("header_bytes") > F.col("largest_file"), "bad_header")
+        .alias("verdict")
     )
-    return datasets.join(largest, DATASET).join(declared, DATASET, "left").select(*DATASET, verdict.alias("verdict"))
+    concerned = datasets.join(uploads.select(DATASET).distinct(), DATASET)
+    return concerned.join(declared, DATASET, "left").select(*DATASET, verdict)
 
 
 def _offence(value: Column, column: Column) -> Column:
@@ -81,6 +77,6 @@ def split_checked(report: DataFrame, files: DataFrame) -> Result:
     """The whole files of a ``check_against_schemas`` report: those to store, by address, and those to quarantine."""
     is_good = F.col("outcome").isin("accepted", "unchecked")
     return Result(
-        with_address(attach_bytes(report.where(is_good).select("file_path", "outcome"), files)),
-        attach_bytes(report.where(~is_good).withColumnRenamed("outcome", "reason"), files),
+        with_address(attach_contents(report.where(is_good).select("file_path", "outcome"), files)),
+        attach_contents(report.where(~is_good).withColumnRenamed("outcome", "reason"), files),
     )

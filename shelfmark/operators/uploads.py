@@ -1,6 +1,7 @@
-"""Uploads: find each local file's address, decide whether it may go there, and store it.
+"""Uploads: find each local file's address, and decide whether it may go there. ``store.Store`` stores it.
 
-The plans take any table of (file_path, file_bytes), such as ``sources.folders.read_folder`` gives.
+The plans take any table of (file_path, file_bytes), or what ``sources.folders.snapshot_folder`` gives. A file without
+content is refused as 'unreadable'.
 """
 
 import datetime as dt
@@ -11,13 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.frames import lookup, with_group_values
-from shelfmark.functions.checksums import digest_header
 from shelfmark.functions.dates import LATEST, member_of_day
 from shelfmark.functions.names import RAW, base_name, is_known_format
 from shelfmark.functions.text import fold_case
-from shelfmark.model import ADDRESS, DATASET
+from shelfmark.model import ADDRESS, DATASET, content_columns
 from shelfmark.operators.trees import hashed, with_address
-from shelfmark.sinks.tables import Table
 from shelfmark.workspace import materialize, stage
 
 OPEN_END = dt.date(2199, 12, 31)
@@ -47,7 +46,7 @@ def address_named_files(files: DataFrame, datasets: DataFrame) -> DataFrame:
     A dataset of raw data stores files of unknown formats as 'raw'.
     """
     extension = F.col("file_format")
-    named = _with_dataset(with_address(hashed(files.select("file_path", "file_bytes"))), datasets)
+    named = _with_dataset(with_address(hashed(files, "file_path")), datasets)
     columns = {
         "file_format": F.when(F.col("is_raw_data") & ~is_known_format(extension), RAW).otherwise(extension),
         "file_name": base_name("file_path"),
@@ -59,6 +58,7 @@ def address_named_files(files: DataFrame, datasets: DataFrame) -> DataFrame:
 def settle_addresses(candidates: DataFrame) -> DataFrame:
     """Add the ``outcome``: the file's ``reason``, or 'uploaded' for an address's greatest path, else 'replaced'."""
     path = F.col("file_path")
+    candidates = candidates.withColumn("reason", F.coalesce("reason", F.when(F.col("token").isNull(), "unreadable")))
     winner = F.max(F.when(F.col("reason").isNull(), path))
     ranked = with_group_values(materialize(candidates), ADDRESS, winner=winner)
     outcome = F.coalesce("reason", F.when(path == F.col("winner"), "uploaded").otherwise("replaced"))
@@ -78,7 +78,7 @@ def plan_folder_uploads(files: DataFrame, datasets: DataFrame) -> DataFrame:
     segments, flat_name = F.split("file_path", "/"), F.col("file_name")
     extension = fold_case(F.regexp_extract(flat_name, r"\.([^.]*)\z", 1))
     addressed = (
-        hashed(files.select("file_path", "file_bytes").where(F.size(segments) >= 4))
+        hashed(files.where(F.size(segments) >= 4), "file_path")
         .withColumns({name: segments[at] for at, name in enumerate([*DATASET, "folder"])})
         .withColumn("file_name", F.array_join(F.slice(segments, 3, F.size(segments)), "__"))
         .withColumn("member_id", F.regexp_replace(flat_name, r"\.[^.]*\z", ""))
@@ -100,28 +100,15 @@ def plan_member_uploads(files: DataFrame, datasets: DataFrame, today: dt.date) -
         "file_name": base_name("file_path"),
         "reason": F.when(F.col("is_known").isNull(), "unknown_dataset"),
     }
-    addressed = _with_dataset(hashed(files.select("file_path", *ADDRESS, "file_bytes")), datasets)
+    addressed = _with_dataset(hashed(files, "file_path", *ADDRESS), datasets)
     return settle_addresses(addressed.withColumns(columns).drop("is_known", "is_raw_data"))
 
 
-def attach_bytes(chosen: DataFrame, files: DataFrame, key: Sequence[str] = ("file_path",)) -> DataFrame:
-    """Add ``file_bytes`` to a table with one row per file, however often ``files`` repeats a file.
+def attach_contents(chosen: DataFrame, files: DataFrame, key: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Add the contents to a table with one row per file, however often ``files`` repeats a file.
 
     The bytes are shuffled once, without their copies. The semi join lets a small choice thin them out before that.
     """
     key = list(key)
-    contents = files.select(*key, "file_bytes").dropDuplicates(key)
+    contents = files.select(*key, *content_columns(files)).dropDuplicates(key)
     return contents.join(chosen.select(key), key, "left_semi").join(chosen, key)
-
-
-def store_uploads(store: Table, plan: DataFrame, files: DataFrame, validity: Validity) -> None:
-    """Store the files that a plan marks 'uploaded', except those whose address already holds the same content.
-
-    ``store.merged(ADDRESS)`` is what the store holds afterwards.
-    """
-    uploads = plan.where(F.col("outcome") == "uploaded").select(
-        *ADDRESS, "file_name", "file_path", digest_header(F.col("token")).alias("digest")
-    )
-    if store.exists():
-        uploads = stage(uploads.join(store.merged(ADDRESS), [*ADDRESS, "digest"], "left_anti"))
-    store.write(attach_bytes(uploads, files).withColumns(validity.columns()))

@@ -8,7 +8,6 @@ import pyarrow as pa
 # The size of the largest intermediate matrix.
 NUMBERS_IN_MEMORY = 2**20
 
-_MAX_ITERATIONS = 30
 _SEED_TRIALS = 4
 
 
@@ -74,21 +73,24 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.around(np.square(centres).sum(axis=1) - 2 * points @ centres.T, 10).argmin(axis=1)
 
 
-def k_means(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def k_means(
+    points: np.ndarray, weights: np.ndarray, count: int, tolerance: float = 1e-4
+) -> tuple[np.ndarray, np.ndarray]:
     """At most ``count`` centres of weighted points, none of them empty, and each point's centre.
 
-    The result depends on the points alone, not on their order.
+    It iterates until a step lowers the sum of squared distances by no more than the share ``tolerance``. The result
+    depends on the points alone, not on their order.
     """
     distinct, original = np.unique(np.around(points, 12) + 0.0, axis=0, return_inverse=True)
     weights = np.bincount(original, weights)
-    centres, labels = _seed(distinct, weights, min(count, len(distinct))), None
-    for _ in range(_MAX_ITERATIONS):
-        previous, labels = labels, np.unique(nearest_centre(distinct, centres), return_inverse=True)[1]
-        if np.array_equal(previous, labels):
-            break
+    centres, cost = _seed(distinct, weights, min(count, len(distinct))), np.inf
+    while True:
+        labels = np.unique(nearest_centre(distinct, centres), return_inverse=True)[1]
         sums = np.stack([np.bincount(labels, weights * axis) for axis in distinct.T], axis=1)
         centres = sums / np.bincount(labels, weights)[:, None]
-    return centres, labels[original]
+        previous, cost = cost, weights @ np.square(distinct - centres[labels]).sum(axis=1)
+        if previous - cost <= tolerance * cost:
+            return centres, labels[original]
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

@@ -10,11 +10,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.arrow_tasks import match_in_blocks
-from shelfmark.frames import lookup, union_all
 from shelfmark.operators.vectors import cells
 from shelfmark.operators.vectors.arrays import NUMBERS_IN_MEMORY, best_pairs, directions, to_matrix
 from shelfmark.operators.vectors.bulk import DOCUMENT
@@ -27,18 +26,10 @@ QUERY = ["request_id", "clause_no", *INDEX]
 _QUERY_SCHEMA = "request_id bigint, clause_no int, knowledge_base string, index_name string, k int"
 _FLOAT_ERROR = 1e-9
 
-# An exact search learns cells for an index only if both its queries and its documents fill this many blocks.
-_BLOCKS_WORTH_PRUNING = 8
-
-# An approximate search compares a query with all documents of an index up to this size.
-SMALL_INDEX = 256
-_LEAST_CELLS = 16
-# In a larger index it looks into the cells whose centre is at most this many times as far as the nearest, ...
-_REACH = 1.5
-# ... which where vectors hardly cluster are cut to this multiple of the square root of the number of cells, ...
-_PROBE_FACTOR = 4
-# ... but always into enough cells for this many candidates per wanted hit.
-_CANDIDATES_PER_HIT = 10
+# By default an approximate search looks into the cells whose centre is at most this many times as far as the nearest.
+REACH = 1.5
+# Whatever its reach, it looks into enough cells for this many candidates per wanted hit.
+CANDIDATES_PER_HIT = 3
 
 # Prepares, from a block of queries and one of documents, what to add to the similarities of the query at a position.
 Bonus = Callable[[pa.Table, pa.Table], Callable[[int], np.ndarray]]
@@ -83,59 +74,47 @@ def compare(
 
 def nearest(queries: DataFrame, documents: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The exact best k documents of each query. Zero vectors and vectors of another length never match."""
-    queries = answerable(queries)
     documents = documents.where(has_direction("embedding")).select(*DOCUMENT, "embedding")
-    many = _BLOCKS_WORTH_PRUNING * rows_per_block
-    busy = (
-        union_all([queries.select(*INDEX, "request_id"), documents.select(DOCUMENT)])
-        .groupBy(INDEX)
-        .agg(F.least(F.count("request_id"), F.count("doc_id")).alias("smaller_side"))
-        .where(F.col("smaller_side") > many)
-        .select(INDEX)
-    )
-    if busy.isEmpty():
-        return compare(queries, documents, INDEX, rows_per_block)
-    busy = materialize(busy)
-    quiet_hits = compare(lookup(queries, busy, INDEX, "left_anti"), documents, INDEX, rows_per_block)
-    busy_sides = (lookup(side, busy, INDEX, "left_semi") for side in (queries, documents))
-    return union_all([quiet_hits, _nearest_by_cells(*busy_sides, rows_per_block)])
+    return compare(answerable(queries), documents, INDEX, rows_per_block)
 
 
-def _nearest_by_cells(queries: DataFrame, documents: DataFrame, rows_per_block: int) -> DataFrame:
-    """Exact search that skips most of an index.
+def nearest_by_cells(
+    queries: DataFrame, assigned: DataFrame, centres: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """The hits of ``nearest`` from trained cells, skipping those that cannot hold one.
 
     A query's nearest cell gives a score that its k-th hit reaches at least. Only cells whose centre and radius allow
-    that score can hold a hit.
+    that score are searched.
     """
-    budget = partial(_search_budget, rows_per_block=rows_per_block)
-    assigned = materialize(cells.assign_cells(documents, budget, rows_per_block))
-    centres = materialize(cells.cell_centres(assigned))
+    queries = materialize(answerable(queries))
     radii = cells.with_distances(assigned, centres).groupBy(CELL).agg(F.sqrt(F.max("squared_distance")).alias("radius"))
     centres = materialize(centres.join(radii, CELL))
-
     first_hits = compare(_route(queries, centres, _nearest_cell, rows_per_block), assigned, CELL, rows_per_block)
     floors = first_hits.where("hit_rank = k").select(*QUERY, F.col("score").alias("floor"))
     bounded = materialize(queries.drop("floor").join(floors, QUERY, "left").fillna({"floor": -math.inf}))
     return compare(_route(bounded, centres, _cells_in_reach, rows_per_block), assigned, CELL, rows_per_block)
 
 
-def _search_budget(documents: Column, rows_per_block: int = ROWS_PER_BLOCK) -> Column:
-    """Cells of about half a block: sending a query to a cell costs more than scoring a few thousand documents."""
-    return F.greatest(F.ceil(2 * documents / rows_per_block), F.lit(_LEAST_CELLS))
-
+def probed_cells(
+    queries: DataFrame, centres: DataFrame, reach: float = REACH, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """One row per query and cell whose centre is at most ``reach`` times as far from it as the nearest centre.
 
-def approximate_budget(documents: Column) -> Column:
-    """The number of cells for approximate search: one for a small index, which is then searched exactly."""
-    budget = F.least(_search_budget(documents), cells.square_root_budget(documents))
-    return F.when(documents > SMALL_INDEX, budget).otherwise(1)
+    This is the one setting for recall: 1 takes the fewest cells, and more takes more. Where vectors hardly cluster, all
+    centres are about equally far, so the search widens by itself instead of losing hits.
+    """
+    return _route(answerable(queries), centres, partial(_closest_cells, reach=reach), rows_per_block)
 
 
 def nearest_approximately(
-    queries: DataFrame, assigned: DataFrame, centres: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
+    queries: DataFrame,
+    assigned: DataFrame,
+    centres: DataFrame,
+    reach: float = REACH,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Like ``nearest``, but looking only into the cells closest to each query. The scores are exact."""
-    routed = _route(answerable(queries), centres, _closest_cells, rows_per_block)
-    return compare(routed, assigned, CELL, rows_per_block)
+    """Like ``nearest``, but looking only into the ``probed_cells``, for indexes of every size. The scores are exact."""
+    return compare(probed_cells(queries, centres, reach, rows_per_block), assigned, CELL, rows_per_block)
 
 
 def _route(
@@ -166,10 +145,9 @@ def _nearest_cell(queries: pa.Table, centres: pa.Table, distances: np.ndarray) -
     return _closest(centres, distances, np.ones(len(queries)), queries["k"].to_numpy())
 
 
-def _closest_cells(queries: pa.Table, centres: pa.Table, distances: np.ndarray) -> np.ndarray:
-    candidates = _CANDIDATES_PER_HIT * queries["k"].to_numpy().astype(np.int64)
-    in_reach = (distances <= _REACH * distances.min(axis=1, keepdims=True)).sum(axis=1)
-    return _closest(centres, distances, np.minimum(in_reach, _PROBE_FACTOR * math.sqrt(len(centres))), candidates)
+def _closest_cells(queries: pa.Table, centres: pa.Table, distances: np.ndarray, reach: float) -> np.ndarray:
+    in_reach = (distances <= reach * distances.min(axis=1, keepdims=True)).sum(axis=1)
+    return _closest(centres, distances, in_reach, CANDIDATES_PER_HIT * queries["k"].to_numpy().astype(np.int64))
 
 
 def _closest(centres: pa.Table, distances: np.ndarray, cell_counts: np.ndarray, doc_counts: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog
 from shelfmark.frames import on_all_cores
+from shelfmark.model import ADDRESS
 from shelfmark.operators import events
 from shelfmark.operators.documents import flatten_json
 from shelfmark.operators.events import IDENTITY
@@ -29,7 +30,7 @@ def listen_to_events(
 ) -> DataFrame:
     """Follow the notifications into a table that has every change once, without heartbeats."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
-    await_all(*streams.listen(catalog.stream("notifications", files_per_batch), output))
+    await_all(streams.listen(catalog.stream("notifications", files_per_batch), output))
     logged = output.table(streams.EVENTS).history()
     return logged.select("arrival_no", *IDENTITY, "dataset_id", "member_id", "file_format")
 
@@ -63,7 +64,7 @@ def event_driven_download(
     """Verify and store the files of subscribed datasets as events announce them, each file once."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     await_all(streams.download_announced_files(catalog.stream("notifications", files_per_batch), catalog, output))
-    return output.table(streams.ANNOUNCED_FILES).history().drop("file_name", "verdict", "file_bytes", "version")
+    return output.table(streams.ANNOUNCED_FILES).history().select("file_id", *ADDRESS, "first_arrival_no", "outcome")
 
 
 def resume_after_event(

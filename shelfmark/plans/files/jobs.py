@@ -34,7 +34,7 @@ def verify_checksums(spark: SparkSession, data_dir: str, output_dir: str | None
     """Verify every served file. The verified store gets the bytes of sound and exempt files; the rest are reported."""
     files, datasets = Catalog(spark, data_dir).tables("distribution_files", "datasets")
     output = Output(spark, output_dir)
-    verdicts = output.table("checksum_verdicts").write(integrity.verify(files, datasets).drop("file_bytes"))
+    verdicts = output.table("checksum_verdicts").write(integrity.verify(files, datasets))
     failed = verdicts.where("not passed").select("file_id", *ADDRESS, "file_name", "verdict")
     output.save(verified_files=files.join(failed, "file_id", "left_anti"), rejected_files=failed)
     return verdicts.select("file_id", "verdict", "computed_checksum")
@@ -44,7 +44,7 @@ def incremental_local_state(spark: SparkSession, data_dir: str, output_dir: str
     """Refresh the mirror's state from the scan before, hashing only files that are new or have another mtime."""
     scans = Catalog(spark, data_dir).table("local_files")
     previous_no, last_no = [None, None, *trees.scan_numbers(scans)][-2:]
-    previous = trees.hashed(trees.scan_of(scans, previous_no, MIRROR))
+    previous = trees.hashed(trees.scan_of(scans, previous_no, MIRROR), "file_path", "mtime")
     state = trees.refresh_state(trees.standard_files(trees.scan_of(scans, last_no, MIRROR)), previous)
     return Output(spark, output_dir).table("local_state").write(state)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.catalog import Catalog
 from shelfmark.functions.names import Layout, local_path, remote_path
-from shelfmark.model import ADDRESS
+from shelfmark.model import ADDRESS, MEMBER
 from shelfmark.operators import deletions, downloads, members
 from shelfmark.sinks.tables import Output
 from shelfmark.sources import change_feed
@@ -46,29 +46,34 @@ def resolve_requested_members(spark: SparkSession, data_dir: str, output_dir: st
     catalog = Catalog(spark, data_dir)
     selected, unanswered = members.resolve_requests(_download_requests(catalog), catalog.table("series_members"))
     Output(spark, output_dir).save(unanswered_calls=unanswered)
-    return selected
+    return selected.select("request_id", *MEMBER)
 
 
 def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the subscription, format and members of every download call, and size the transfer it would cause."""
     catalog = Catalog(spark, data_dir)
-    tables = catalog.tables("datasets", "change_pages", "series_members", "distribution_files")
+    tables = catalog.table("datasets"), catalog.formats(), *catalog.tables("series_members", "distribution_files")
     return downloads.plan_downloads(_download_requests(catalog), *tables).drop(*members.EXPRESSION)
 
 
 def delete_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the members, rows and files that remain after all delete calls, and count what each member has left."""
-    catalog = Catalog(spark, data_dir)
-    tables = {name: catalog.table(name) for name in ("series_members", "series_rows", "distribution_files")}
-    plan = deletions.plan_deletions(catalog.calls("member", "delete", "delete_all"), *tables.values())
-    remaining = {name: plan.remaining(table) for name, table in tables.items()}
-    Output(spark, output_dir).save(**remaining, unknown_members=plan.unknown())
+    """Carry out all delete calls on members, with their rows and files, and count what each member has left.
+
+    The remaining tables are those of ``Catalog(spark, data_dir, write_to=output_dir)``. They keep their partitioning.
+    """
+    output = Output(spark, output_dir)
+    catalog = Catalog(spark, data_dir, write_to=output.folder)
+    tables = catalog.tables("series_members", "series_rows", "distribution_files")
+    plan = deletions.plan_deletions(catalog.calls("member", "delete", "delete_all"), *tables)
+    catalog.store.delete(plan.deleted())
+    output.save(unknown_members=plan.unknown())
     return plan.kept()
 
 
 def resolve_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every dataset which formats exist, and which one a download without a format would use."""
-    return downloads.resolve_formats(*Catalog(spark, data_dir).tables("datasets", "change_pages"))
+    catalog = Catalog(spark, data_dir)
+    return downloads.resolve_formats(catalog.table("datasets"), catalog.formats())
 
 
 def feed_member_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Read datasets, from table form or from served files. A job given a ``folder`` reads the files there instead."""
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog, Datasets
@@ -13,18 +14,16 @@ from shelfmark.functions.names import RAW
 from shelfmark.model import DATASET, MEMBER, Result
 from shelfmark.operators import inference, reading
 from shelfmark.operators.downloads import download_requests
+from shelfmark.operators.requested_reads import Measure
+from shelfmark.plans import QUOTE_COLUMNS, QUOTE_SCHEMA
 from shelfmark.sinks.tables import Output
 from shelfmark.sources import delimited
-from shelfmark.sources.distributions import parse_files, parse_folder
+from shelfmark.sources.distributions import Wanted, parse_files, parse_folder
 
 Columns = Sequence[str] | None
 
 SPRING = "20250301:20250531"
 
-# The columns that the files of most datasets share.
-QUOTE_SCHEMA = "instrument string, as_of date, price double, volume bigint, currency string, note string"
-QUOTE_COLUMNS = ("instrument", "as_of", "price", "volume")
-
 # Dear quotes in the main currencies, and large trades over the counter.
 NOTABLE_QUOTES = [
     [("currency", "in", ["ALD", "BRN"]), ("price", ">", 100)],
@@ -95,8 +94,8 @@ def read_verified_csv_by_date(
 
 def _parse(spark: SparkSession, data_dir: str, folder: str | None, file_format: str, *selection) -> Result:
     if folder is not None:
-        return parse_folder(spark, folder, file_format, *selection)
-    return parse_files(Catalog(spark, data_dir).contents(file_format), file_format, *selection)
+        return parse_folder(spark, folder, file_format, Wanted(*selection))
+    return parse_files(Catalog(spark, data_dir).contents(file_format), file_format, Wanted(*selection))
 
 
 def read_csv_distributions(
@@ -109,7 +108,7 @@ def read_csv_distributions(
     columns: Columns = (*QUOTE_COLUMNS, "note"),
     filters: Filters | None = ([("price", ">", 50)], [("currency", "=", "CRW")]),
 ) -> DataFrame:
-    """Read all CSV files into one typed table although their headers drift, and quarantine malformed records."""
+    """Read all CSV files into one typed table although their headers drift, and quarantine what cannot be read."""
     rows, malformed = _parse(spark, data_dir, folder, "csv", schema, columns, filters)
     Output(spark, output_dir).quarantine("csv_records").write(malformed)
     return rows
@@ -166,9 +165,9 @@ def read_zipped_distributions(
 def read_sample_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview every subscribed dataset through its verified sample, as the header and the fields of each record."""
     catalog = Catalog(spark, data_dir)
-    chosen = catalog.members(expression=reading.SAMPLE_MEMBER).rows
-    files = reading.candidate_files(catalog.table("distribution_files"), reading.SAMPLE_MEMBER, "csv")
-    sound = reading.sound_files(files, chosen, catalog.table("datasets")).rows
+    chosen = catalog.files(expression=reading.SAMPLE_MEMBER, file_format="csv").rows
+    files, datasets = catalog.tables("distribution_files", "datasets")
+    sound = reading.contents_of(reading.sound_files(chosen, files, datasets).rows, files, "csv")
     records = delimited.records(delimited.open_files(sound)).where("not is_malformed")
     names, values = F.col("header").alias("column_names"), delimited.fields_of(F.col("line")).alias("field_values")
     return records.select("file_id", "record_no", *DATASET, names, values)
@@ -183,6 +182,37 @@ def read_member_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading.bytes_at(catalog.table("distribution_files"), addresses)
 
 
-def read_csv_any_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all delimited files without a schema: one row per field, under a delimiter and a type that are guessed."""
-    return inference.read_undeclared(Catalog(spark, data_dir).contents("csv", "psv"))
+def read_csv_any_dialect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read all delimited files without a schema: one row per field, under a delimiter and a type that are guessed.
+
+    Files that are no UTF-8 or have stray quotes are read too, and listed in ``mended_files``.
+    """
+    rows, mended = inference.read_undeclared(Catalog(spark, data_dir).contents("csv", "psv"))
+    Output(spark, output_dir).save(mended_files=mended)
+    return rows
+
+
+def read_requested_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer every download call as a read in its format: sum up the quotes that it gets, or say why it gets none.
+
+    The rows themselves are written once per file, however many calls read it.
+    """
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+
+    def finite(price: Column) -> Column:
+        return F.when(F.abs(price) < math.inf, price)
+
+    measures = {
+        "price_sum": Measure(F.sum, "price", finite),
+        "price_count": Measure(F.sum, "price", lambda price: finite(price).isNotNull().cast("int")),
+        "max_volume": Measure(F.max, "volume"),
+        "first_as_of": Measure(F.min, "as_of"),
+        "last_as_of": Measure(F.max, "as_of"),
+    }
+    requests = download_requests(catalog.calls("member", "download"))
+    answers = catalog.answer_reads(requests, Wanted(QUOTE_SCHEMA, QUOTE_COLUMNS), measures)
+    output.save_result("requested_rows", Result(answers.rows, answers.rejected))
+    output.save(refused_calls=answers.refused)
+    figures = ["row_count", "mean_price", "max_volume", "first_as_of", "last_as_of"]
+    report = answers.report.withColumn("mean_price", F.try_divide("price_sum", "price_count"))
+    return report.select("request_id", "outcome", "file_format", "file_count", *figures)

@@ -1,6 +1,7 @@
 """Download, upload, publish and synchronise.
 
-Uploads take the last scan of a local tree, or the files below ``folder`` if they are given one.
+Uploads take the last scan of a local tree, or the files below ``folder`` if they are given one. They go into the
+catalog as ``Catalog(spark, data_dir, write_to=output_dir)`` shows it, so into the catalog itself if both are the same.
 """
 
 import datetime as dt
@@ -10,31 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.catalog import Catalog, Datasets
-from shelfmark.frames import lookup, on_all_cores, union_all
+from shelfmark.frames import lookup, union_all
 from shelfmark.functions.checksums import digest_header
-from shelfmark.functions.names import Layout, is_servable_format
-from shelfmark.model import ADDRESS, DATASET, MEMBER
+from shelfmark.functions.names import TABULAR_FORMATS, Layout, is_servable_format
+from shelfmark.model import ADDRESS, DATASET, FILE, MEMBER
 from shelfmark.operators import downloads, sync, upload_checks, uploads
-from shelfmark.operators.integrity import verify
 from shelfmark.operators.products import listed_by
-from shelfmark.operators.reading import subscribed
+from shelfmark.operators.reading import ALL_FORMATS, read_addresses, subscribed
 from shelfmark.operators.trees import last_scan
 from shelfmark.operators.uploads import Validity
-from shelfmark.plans import BUSINESS_DATE, MIRROR, OUTBOX
+from shelfmark.plans import BUSINESS_DATE, MIRROR, OUTBOX, QUOTE_COLUMNS, QUOTE_SCHEMA
 from shelfmark.sinks.exports import EXPORT_FORMATS, export, finite_or_null
 from shelfmark.sinks.tables import Output
-from shelfmark.sources.change_feed import remote_state
-from shelfmark.sources.folders import snapshot_folder
+from shelfmark.sources.distributions import Wanted
+from shelfmark.sources.folders import list_folder, read_folder, snapshot_folder, with_contents
 from shelfmark.sources.scans import scan
 from shelfmark.streaming.batches import await_all
-from shelfmark.streaming.sync import ContinuousUpload
-from shelfmark.workspace import concurrently
+from shelfmark.streaming.sync import ContinuousUpload, SnapshotDownload
+from shelfmark.workspace import concurrently, stage
 
 FIRST_QUARTER = "20250101:20250331"
 
-# Within the output folder: the tree that downloads fill, and the table that uploads fill.
+# The tree that downloads fill, within the output folder.
 DOWNLOAD_FOLDER = "files"
-UPLOAD_STORE = "stored_files"
 
 
 def download_date_range(
@@ -59,32 +58,36 @@ def download_latest_forced(
 ) -> DataFrame:
     """Refresh the latest snapshot of subscribed datasets under flat names, overwriting what is there."""
     folder = Output(spark, output_dir).path(DOWNLOAD_FOLDER)
-    report, _ = Catalog(spark, data_dir).download(folder, datasets, overwrite=True)
+    report, _ = Catalog(spark, data_dir).download(folder, datasets, file_format=ALL_FORMATS, overwrite=True)
     return report.select("file_id", "member_id", "target_path", "outcome")
 
 
 def download_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Complete a bulk download of all subscribed datasets: fetch what neither the mirror nor an earlier run has."""
     datasets, served, scans = Catalog(spark, data_dir).tables("datasets", "distribution_files", "local_files")
-    files = served.where(is_servable_format(F.col("file_format")))
-    verdicts = lookup(verify(files, datasets).drop("file_bytes"), subscribed(datasets).distinct(), DATASET, "inner")
+    servable = served.select(FILE).where(is_servable_format(F.col("file_format")))
+    chosen = lookup(servable, subscribed(datasets).distinct(), DATASET, "left_semi")
     folder, mirrored = Output(spark, output_dir).path(DOWNLOAD_FOLDER), last_scan(scans, MIRROR)
-    report = downloads.download(verdicts, on_all_cores(files, "file_id"), folder, Layout.NESTED, present=mirrored)
+    report = downloads.download(chosen, served, datasets, folder, Layout.NESTED, present=mirrored)
     return report.select("file_id", "target_path", "outcome", downloads.succeeded().alias("succeeded"))
 
 
 def download_requested_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out all download calls that pass their checks, fetching each file once however many calls select it."""
     catalog = Catalog(spark, data_dir)
-    datasets, pages, members, files = catalog.tables("datasets", "change_pages", "series_members", "distribution_files")
+    datasets, members, files = catalog.tables("datasets", "series_members", "distribution_files")
     requests = downloads.download_requests(catalog.calls("member", "download"))
-    addresses = downloads.requested_addresses(requests, datasets, pages, members)
-    verdicts = lookup(verify(files, datasets).drop("file_bytes"), addresses, ADDRESS, "inner")
-    folder = Output(spark, output_dir).path(DOWNLOAD_FOLDER)
-    report = downloads.download(verdicts, on_all_cores(files, "file_id"), folder, Layout.NESTED)
+    addresses = downloads.requested_addresses(requests, datasets, catalog.formats(), members)
+    chosen = lookup(files.select(FILE), addresses, ADDRESS, "left_semi")
+    report = downloads.download(chosen, files, datasets, Output(spark, output_dir).path(DOWNLOAD_FOLDER), Layout.NESTED)
     return report.select("file_id", *ADDRESS, "target_path", "outcome")
 
 
+def _writable(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Catalog, Output]:
+    output = Output(spark, output_dir)
+    return Catalog(spark, data_dir, write_to=output.folder), output
+
+
 def _local_files(catalog: Catalog, tree_name: str, folder: str | None) -> DataFrame:
     if folder is None:
         return last_scan(catalog.table("local_files"), tree_name)
@@ -100,16 +103,40 @@ def upload_named_files(
     today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
     """Upload the mirror's files to the addresses that their names give, with digests and validity dates."""
-    catalog = Catalog(spark, data_dir)
+    catalog, _ = _writable(spark, data_dir, output_dir)
     files, validity = _local_files(catalog, MIRROR, folder), Validity(today)
-    plan = uploads.plan_named_uploads(files, catalog.table("datasets"))
-    uploads.store_uploads(Output(spark, output_dir).table(UPLOAD_STORE), plan, files, validity)
+    plan = catalog.carry_out_uploads(uploads.plan_named_uploads(files, catalog.table("datasets")), files, validity)
     described = plan.withColumns({"digest": digest_header(F.col("token")), **validity.columns()})
     details = [*ADDRESS, "digest", "from_date", "to_date"]
     is_placed = F.col("reason").isNull()
     return described.select("file_path", "outcome", *(F.when(is_placed, F.col(name)).alias(name) for name in details))
 
 
+def upload_and_read_back(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    today: dt.date = BUSINESS_DATE,
+) -> DataFrame:
+    """Upload the mirror, then read every tabular address of the subscribed datasets from the catalog, verified.
+
+    Each address is read on its own, and gives no rows if one of its files fails. ``is_uploaded`` marks the uploads.
+    """
+    catalog, output = _writable(spark, data_dir, output_dir)
+    sent = upload_named_files(spark, data_dir, output.folder, folder=folder, today=today)
+    files, datasets = catalog.tables("distribution_files", "datasets")
+    listing = files.selectExpr(*FILE, "digest is not null as is_uploaded")
+    tabular = listing.where(F.col("file_format").isin(TABULAR_FORMATS))
+    chosen = lookup(tabular, catalog.members(expression=":").rows, MEMBER, "left_semi")
+    wanted = Wanted(QUOTE_SCHEMA, QUOTE_COLUMNS)
+    read = read_addresses(chosen, files, datasets, wanted)
+    refused = sent.where("outcome not in ('uploaded', 'replaced')").selectExpr("file_path", "outcome as reason")
+    output.save(refused_uploads=refused, aborted_reads=read.failed_files, unreadable=read.rejected)
+    return wanted.label(read.rows).select(*ADDRESS, "file_name", "is_uploaded", *QUOTE_COLUMNS)
+
+
 def upload_directories(
     spark: SparkSession,
     data_dir: str,
@@ -119,22 +146,28 @@ def upload_directories(
     today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
     """Upload the outbox's folders, flattening nested paths into member names. A folder may hold one raw file."""
-    catalog = Catalog(spark, data_dir)
+    catalog, _ = _writable(spark, data_dir, output_dir)
     files = _local_files(catalog, OUTBOX, folder)
     plan = uploads.plan_folder_uploads(files, catalog.table("datasets"))
-    uploads.store_uploads(Output(spark, output_dir).table(UPLOAD_STORE), plan, files, Validity(today))
+    plan = catalog.carry_out_uploads(plan, files, Validity(today))
     return plan.selectExpr("file_path", "file_name as flat_name", *ADDRESS, "outcome")
 
 
 def upload_with_schema_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
-    """Check the mirror's CSV files against their datasets' attributes; store the good and quarantine the rest."""
-    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
-    files = _local_files(catalog, MIRROR, folder)
+    """Check the mirror's CSV files against their datasets' attributes; upload the good and quarantine the rest."""
+    catalog, output = _writable(spark, data_dir, output_dir)
+    files = _local_files(catalog, MIRROR, None) if folder is None else stage(read_folder(spark, folder, ("csv",)))
     checked = upload_checks.check_against_schemas(files, *catalog.tables("datasets", "dataset_attributes"))
     report = output.table("schema_check_report").write(checked)
-    output.save_result("checked_files", upload_checks.split_checked(report, files))
+    good = output.save_result("checked_files", upload_checks.split_checked(report, files))
+    catalog.carry_out_uploads(uploads.plan_named_uploads(good, catalog.table("datasets")), good, Validity(today))
     return report
 
 
@@ -173,40 +206,55 @@ def sync_upload(
     today: dt.date = BUSINESS_DATE,
 ) -> DataFrame:
     """Send the mirror's files that the platform lacks or holds with other content, and report the skipped names."""
-    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    catalog, output = _writable(spark, data_dir, output_dir)
     files = _local_files(catalog, MIRROR, folder)
     plan = sync.plan_sync_upload(files, catalog.remote_state(), catalog.table("datasets"))
-    uploads.store_uploads(output.table(UPLOAD_STORE), plan, files, Validity(today))
-    output.save(sync_report=plan)
+    output.save(sync_report=catalog.carry_out_uploads(plan, files, Validity(today)))
     return plan.where("reason is null").selectExpr("file_path", *ADDRESS, "token as local_token", "remote_token")
 
 
 def sync_download(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch the distributions of all active products that the mirror lacks or holds with other content."""
-    products, pages, scans, served = Catalog(spark, data_dir).tables(
-        "products", "change_pages", "local_files", "distribution_files"
-    )
-    remote = listed_by(remote_state(pages), products.where("is_active"))
-    local = sync.local_state(last_scan(scans, MIRROR))
-    report = sync.sync_download(local, remote, served, Output(spark, output_dir).path(DOWNLOAD_FOLDER))
+    catalog = Catalog(spark, data_dir)
+    products, scans, served = catalog.tables("products", "local_files", "distribution_files")
+    remote = listed_by(catalog.remote_state(), products.where("is_active"))
+    behind = sync.out_of_step(sync.local_state(last_scan(scans, MIRROR)), remote)
+    report = sync.fetch_main_files(behind, sync.main_files(served), Output(spark, output_dir).path(DOWNLOAD_FOLDER))
     return report.select(*ADDRESS, "target_path", "outcome")
 
 
 def sync_continuous(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, whole_scans: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: dt.date = BUSINESS_DATE
 ) -> DataFrame:
-    """Follow the mirror's scans as a stream and upload what each changes. A rerun goes on where the last one ended.
+    """Follow the mirror's scans as a stream and upload what each changes.
 
-    Turn ``whole_scans`` off if the newest scan may still be arriving; it then waits until the next one begins.
+    A rerun goes on where the last one ended, even if that was in the middle of a scan.
     """
-    catalog = Catalog(spark, data_dir)
-    upload = ContinuousUpload(catalog.remote_state(), Output(spark, output_dir))
-    scans = catalog.stream("local_files").where(F.col("tree_name") == MIRROR)
-    await_all(upload.follow_scans(scans, whole_scans=whole_scans))
-    return upload.transfer_log()
+    catalog, output = _writable(spark, data_dir, output_dir)
+    upload = ContinuousUpload(catalog, output, today)
+    await_all(upload.follow_scans(catalog.stream("local_files").where(F.col("tree_name") == MIRROR)))
+    return upload.log.rows()
+
+
+def sync_continuous_download(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Follow the snapshots of the change feed as a stream and fetch what each shows the local tree to lack.
+
+    The tree starts as the mirror's last scan, or is the ``folder`` if one is given. Transfers that fail are tried again
+    with the next snapshot. A rerun goes on where the last one ended, even if that was in the middle of a snapshot.
+    """
+    catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
+    if folder is None:
+        folder, files = output.path(DOWNLOAD_FOLDER), _local_files(catalog, MIRROR, None)
+    else:
+        files = with_contents(list_folder(spark, folder), folder, cell_bytes=0)
+    download = SnapshotDownload(catalog, sync.local_state(files), folder, output)
+    await_all(download.follow(catalog.stream("feed_snapshots")))
+    return download.log.rows().drop("error")
 
 
 def mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per dataset the addresses that are in step, differ, or exist only in the mirror or on the platform."""
-    scans, pages = Catalog(spark, data_dir).tables("local_files", "change_pages")
-    return sync.audit(sync.local_state(last_scan(scans, MIRROR)), remote_state(pages))
+    catalog = Catalog(spark, data_dir)
+    return sync.audit(sync.local_state(_local_files(catalog, MIRROR, None)), catalog.remote_state())

@@ -1,4 +1,8 @@
-"""Load and search the vector store."""
+"""Load and search the vector store.
+
+Searches read the documents that ``vector_bulk_load`` stored in the catalog's folder. Only a catalog that has none has
+its bulk calls replayed. ``trained_dir`` is a folder to which ``train_vector_cells`` wrote the cells of those documents.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +15,8 @@ from shelfmark.streaming.batches import await_all
 from shelfmark.streaming.vectors import current_documents, upsert_documents
 from shelfmark.workspace import concurrently, materialize
 
-# The tables that training writes.
-CELL_DOCUMENTS, CELL_CENTRES = "cell_documents", "cell_centres"
+# The tables that loading and training write.
+DOCUMENTS, CELL_DOCUMENTS, CELL_CENTRES = "vector_documents", "cell_documents", "cell_centres"
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +27,27 @@ def _pairs(requests: DataFrame) -> DataFrame:
     return read_pairs(requests, indexes.index_summary(requests))
 
 
-def _documents(requests: DataFrame) -> DataFrame:
-    return materialize(stored_documents(_pairs(requests)).rows)
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = Catalog(spark, data_dir).store.find(DOCUMENTS)
+    return stored or materialize(stored_documents(_pairs(_requests(spark, data_dir))).rows)
+
+
+def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.single_base_queries(select_calls(_requests(spark, data_dir), "search"))
 
 
 def _queries_and_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    requests = _requests(spark, data_dir)
-    searches = select_calls(requests, "search")
-    return concurrently(spark, [lambda: search.single_base_queries(searches), lambda: _documents(requests)])
+    return concurrently(spark, [lambda: _queries(spark, data_dir), lambda: _documents(spark, data_dir)])
+
+
+def _trained(spark: SparkSession, trained_dir: str) -> list[DataFrame]:
+    return [Output(spark, trained_dir).table(name).latest() for name in (CELL_DOCUMENTS, CELL_CENTRES)]
+
+
+def _exact_hits(queries: DataFrame, documents: DataFrame, trained_dir: str | None) -> DataFrame:
+    if trained_dir is None:
+        return nearest.nearest(queries, documents)
+    return nearest.nearest_by_cells(queries, *_trained(queries.sparkSession, trained_dir))
 
 
 def vector_index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +63,7 @@ def vector_index_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the documents of all bulk calls into their indexes, and quarantine what cannot be written."""
     pairs = materialize(_pairs(_requests(spark, data_dir)))
-    return Output(spark, output_dir).save_result("documents", stored_documents(pairs))
+    return Output(spark, output_dir).save_result(DOCUMENTS, stored_documents(pairs))
 
 
 def vector_stream_upsert(
@@ -59,13 +76,15 @@ def vector_stream_upsert(
     return current_documents(output).select(*DOCUMENT, "request_id", "write_count", "content", "embedding")
 
 
-def vector_knn_search(spark: SparkSession, data_dir: str, *, client_shape: bool = False) -> DataFrame:
+def vector_knn_search(
+    spark: SparkSession, data_dir: str, *, client_shape: bool = False, trained_dir: str | None = None
+) -> DataFrame:
     """Answer all searches on one knowledge base exactly, leaving out the fields that each one excludes.
 
     With ``client_shape`` a hit is given as _id, _score and _source.
     """
     queries, documents = _queries_and_documents(spark, data_dir)
-    hits = search.with_sources(nearest.nearest(queries, documents), queries, documents)
+    hits = search.with_sources(_exact_hits(queries, documents, trained_dir), queries, documents)
     if client_shape:
         return search.client_hits(hits)
     return hits.select("request_id", "hit_rank", "doc_id", "score", "content", "embedding")
@@ -73,8 +92,7 @@ def vector_knn_search(spark: SparkSession, data_dir: str, *, client_shape: bool
 
 def vector_multi_base_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all searches over several knowledge bases, merging the hits of their clauses into one ranking."""
-    requests = _requests(spark, data_dir)
-    return search.search_many_bases(select_calls(requests, "search"), _documents(requests))
+    return search.search_many_bases(select_calls(_requests(spark, data_dir), "search"), _documents(spark, data_dir))
 
 
 def vector_text_hybrid_search(spark: SparkSession, data_dir: str, *, keyword_weight: float = 0.5) -> DataFrame:
@@ -90,33 +108,35 @@ def assemble_prompts(
     package: str = "langchain",
     task: str = "RAG",
     templates: prompts.PromptTemplates | None = None,
+    trained_dir: str | None = None,
 ) -> DataFrame:
     """Build a prompt for every search with a question, from the passages it retrieves and the chosen template."""
     queries, documents = _queries_and_documents(spark, data_dir)
     asked = queries.dropna(subset="question")
-    hits = nearest.nearest(asked, documents)
+    hits = _exact_hits(asked, documents, trained_dir)
     return prompts.assemble_prompts(asked.select("request_id", "question"), hits, documents, package, task, templates)
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Divide every index into cells of similar documents, and save the cells and their centres for later searches."""
     output = Output(spark, output_dir)
-    assigned = output.table(CELL_DOCUMENTS).write(cells.assign_cells(_documents(_requests(spark, data_dir))))
+    assigned = output.table(CELL_DOCUMENTS).write(cells.assign_cells(_documents(spark, data_dir)))
     centres = output.table(CELL_CENTRES).write(cells.cell_centres(assigned))
     return cells.with_distances(assigned, centres).select(*DOCUMENT, "cell_no", "squared_distance")
 
 
-def vector_approximate_search(spark: SparkSession, data_dir: str, *, trained_dir: str | None = None) -> DataFrame:
+def vector_approximate_search(
+    spark: SparkSession, data_dir: str, *, trained_dir: str | None = None, reach: float = nearest.REACH
+) -> DataFrame:
     """Answer all searches on one knowledge base from the cells nearest to each, instead of the whole index.
 
-    The cells are those that ``train_vector_cells`` wrote to ``trained_dir``; without it they are learned now.
+    Without ``trained_dir`` the cells are learned now. A greater ``reach`` searches more of them.
     """
     if trained_dir is None:
         queries, documents = _queries_and_documents(spark, data_dir)
-        assigned = materialize(cells.assign_cells(documents, nearest.approximate_budget))
+        assigned = materialize(cells.assign_cells(documents))
         centres = materialize(cells.cell_centres(assigned))
     else:
-        queries = search.single_base_queries(select_calls(_requests(spark, data_dir), "search"))
-        assigned, centres = (Output(spark, trained_dir).table(name).latest() for name in (CELL_DOCUMENTS, CELL_CENTRES))
-    hits = nearest.nearest_approximately(queries, assigned, centres)
+        queries, (assigned, centres) = _queries(spark, data_dir), _trained(spark, trained_dir)
+    hits = nearest.nearest_approximately(queries, assigned, centres, reach)
     return hits.select("request_id", "doc_id", "hit_rank", "score")

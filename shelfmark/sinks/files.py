@@ -1,38 +1,75 @@
-"""Write byte columns as plain files under names of the caller's choice, which Spark's own writers cannot do."""
+"""Write contents as plain files under names of the caller's choice, which Spark's own writers cannot do."""
 
+import base64
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.arrow_tasks import expand_rows
-from shelfmark.sources.folders import STAGING_FOLDER, open_folder
+from shelfmark.frames import with_group_values
+from shelfmark.model import content_columns
+from shelfmark.sources.folders import STAGING_FOLDER, open_folder, read_chunks, share_out
 from shelfmark.workspace import materialize
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each ``file_bytes`` at its ``target_path`` below the folder, replacing what is there.
+def write_files(files: DataFrame, folder: str, rank: Column) -> DataFrame:
+    """Write each row's content at its ``target_path`` below the folder, replacing what is there.
 
-    A file is written to a staging folder and then moved into place, so a lost task leaves no half-written target.
-    Returns (target_path, write_error) for the files that could not be written; they do not stop the others.
+    The contents are read once, into drafts in a staging folder. Of the drafts for one path, that with the greatest
+    ``rank`` is then moved into place, so a lost task leaves no half-written target. A row without content writes
+    nothing. Returns the rows without contents, but with ``is_written`` and a ``write_error``, which stops no others.
     """
     filesystem, root = open_folder(files.sparkSession, folder)
     staging = f"{root}/{STAGING_FOLDER}"
     filesystem.create_dir(staging)
 
-    def write(path: str, content: bytes) -> Iterator[tuple[str, str]]:
-        if ".." in path.split("/"):
-            yield path, "the path leaves its folder"
-            return
-        target, staged = f"{root}/{path}", f"{staging}/{uuid.uuid4().hex}"
+    def draft(path: str, content: bytes | None, large_file: dict | None = None) -> Iterator[tuple]:
+        if content is None and large_file is None:
+            yield None, None
+        elif ".." in path.split("/"):
+            yield None, "the path leaves its folder"
+        else:
+            name = uuid.uuid4().hex
+            try:
+                with filesystem.open_output_stream(f"{staging}/{name}", compression=None) as stream:
+                    stream.writelines(_unchanged_chunks(large_file) if content is None else [content])
+                yield name, None
+            except (OSError, ValueError) as error:
+                yield None, str(error)
+
+    def place(path: str, name: str | None, winner: str | None, error: str | None) -> Iterator[tuple]:
         try:
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(staged, compression=None) as stream:
-                stream.write(content)
-            filesystem.move(staged, target)
-        except (OSError, ValueError) as error:
-            yield path, str(error)
-
-    inputs = ["target_path", "file_bytes"]
-    return materialize(expand_rows(files.select(*inputs), inputs, write, "target_path string, write_error string"))
+            # A draft that is gone was dealt with by an earlier attempt of this task.
+            if name and filesystem.get_file_info(f"{staging}/{name}").is_file:
+                if name == winner:
+                    filesystem.create_dir(posixpath.dirname(f"{root}/{path}"))
+                    filesystem.move(f"{staging}/{name}", f"{root}/{path}")
+                else:
+                    filesystem.delete_file(f"{staging}/{name}")
+        except (OSError, ValueError) as failure:
+            error = str(failure)
+        yield bool(name and name == winner and not error), error
+
+    def with_path(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_path", F.col("target_path"))
+
+    inputs = ["_path", *content_columns(files)]
+    drafts = materialize(expand_rows(with_path(files), inputs, draft, "_draft string, _error string"))
+    contenders = F.when(F.col("_draft").isNotNull(), F.struct(rank, "_draft"))
+    ranked = share_out(with_group_values(drafts, ["target_path"], _winner=F.max(contenders)["_draft"]), "target_path")
+    inputs = ["_path", "_draft", "_winner", "_error"]
+    return materialize(expand_rows(with_path(ranked), inputs, place, "is_written boolean, write_error string"))
+
+
+def _unchanged_chunks(large_file: dict) -> Iterator[bytes]:
+    digest = hashlib.sha256()
+    for chunk in read_chunks(*fs.FileSystem.from_uri(large_file["uri"])):
+        digest.update(chunk)
+        yield chunk
+    if base64.b64encode(digest.digest()).decode() != large_file["checksum"]:
+        raise ValueError("the file has changed since it was hashed")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark.frames import lookup, union_all
 from shelfmark.model import Result
-from shelfmark.workspace import concurrently, glob_paths, new_folder
+from shelfmark.workspace import concurrently, glob_paths, new_folder, stage
 
 # The attempt of a version starts with this if the version holds all keys, so that earlier layers need not be read.
 _COMPACTED = "compacted-"
@@ -123,6 +123,34 @@ class Table:
         return self.spark.read.option("basePath", self.path).schema(schema).parquet(*folders).drop("attempt")
 
 
+class Changes:
+    """Replacements and deletions by key, kept as layers beside a table that is itself never rewritten."""
+
+    def __init__(self, table: Table, keys: Sequence[str]):
+        self.table = table
+        self.keys = keys
+
+    def put(self, rows: DataFrame) -> None:
+        """Replace all rows of each key that ``rows`` has. They may bring new columns."""
+        self._add_layer(rows.withColumn("_is_deleted", F.lit(False)))
+
+    def delete(self, rows: DataFrame) -> None:
+        """Delete all rows of each key that ``rows`` has."""
+        self._add_layer(rows.select(*self.keys).distinct().withColumn("_is_deleted", F.lit(True)))
+
+    def apply(self, base: DataFrame) -> DataFrame:
+        """The table with the changes. Filters still reach its scan, and it is not shuffled while changes are few."""
+        if not self.table.exists():
+            return base
+        changed = stage(self.table.layers().select(*self.keys).distinct())
+        current = self.table.merged(self.keys).where("not _is_deleted").drop("_is_deleted")
+        return union_all([lookup(base, changed, self.keys, "left_anti"), current])
+
+    def _add_layer(self, rows: DataFrame) -> None:
+        earlier_columns = [self.table.latest().limit(0)] if self.table.exists() else []
+        self.table.upsert(union_all([*earlier_columns, rows]), self.keys)
+
+
 class Output:
     """The folder that holds everything a job writes; by default a new one in the shared folder."""
 

@@ -4,35 +4,41 @@ import io
 import lzma
 import zipfile
 import zlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.arrow_tasks import expand_rows
-from shelfmark.model import Result
-from shelfmark.sources.delimited import open_files, parse_csv, records
+from shelfmark.sources.delimited import parse_csv
+
+UNREADABLE_ARCHIVE = "unreadable_archive"
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def _entries(content: bytes) -> list[tuple[str | None, bytes | None, str | None]]:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return [(entry.filename, archive.read(entry), None) for entry in archive.infolist() if not entry.is_dir()]
-    except _DAMAGE as error:
-        return [(None, None, repr(error))]
+def unzip(files: DataFrame, test_first: bool = False) -> DataFrame:
+    """One row per file in each archive, inflated one at a time: ``entry_name`` and ``file_bytes``.
+
+    Damage gives one row with an ``error``. It follows the entries before it, unless the archive is tested first.
+    """
 
+    def entries(content: bytes | None) -> Iterator[tuple[str | None, bytes | None, str | None]]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                if test_first and (damaged := archive.testzip()):
+                    raise zipfile.BadZipFile(f"Bad CRC-32 for file {damaged!r}")
+                for entry in archive.infolist():
+                    if not entry.is_dir():
+                        yield entry.filename, archive.read(entry), None
+        except _DAMAGE as error:
+            yield None, None, repr(error)
 
-def unzip(files: DataFrame) -> DataFrame:
-    """One row per file in each archive: ``entry_name`` and ``file_bytes``. A damaged archive gives one ``error``."""
-    return expand_rows(files, ["file_bytes"], _entries, "entry_name string, file_bytes binary, error string")
+    return expand_rows(files, ["file_bytes"], entries, "entry_name string, file_bytes binary, error string")
 
 
-def parse_zipped_csv(files: DataFrame, schema: StructType) -> Result:
-    """Typed rows of all entries, each read with its own header; and damaged archives and malformed records."""
-    entries = unzip(files)
-    reason = F.when(F.col("error").isNotNull(), "unreadable_archive").when(F.col("is_malformed"), "malformed_record")
-    judged = records(open_files(entries), keep_empty=True).withColumn("reason", reason)
-    rejected = judged.dropna(subset="reason").drop("delimiter", "header", "is_malformed")
-    return Result(parse_csv(entries.drop("error"), schema).rows, rejected)
+def parse_zipped_csv(files: DataFrame, schema: StructType, delimiter: str | None = ",") -> DataFrame:
+    """``parse_csv`` for all entries, each read with its own header, and a row for each damaged archive."""
+    reason = F.when(F.col("error").isNotNull(), UNREADABLE_ARCHIVE).otherwise(F.col("reason"))
+    return parse_csv(unzip(files), schema, delimiter).withColumn("reason", reason)

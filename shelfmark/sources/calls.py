@@ -1,10 +1,18 @@
 """Calls to the catalog: from the table of requests, or from the rows of a CSV sheet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import column_named
-from shelfmark.sources.fields import squash
+from shelfmark.sources.fields import SPELLINGS, squash
+
+# Spreadsheets write whole numbers as 5.0. In fields that end like this, and so name or count something, that means 5.
+_NAMES_OR_COUNTS = ("identifier", "id", "nodename", "index", "rowno")
+
+# Header of an exported attribute sheet -> the field that it stands for.
+_EXPORTED_HEADERS = {"attribute_id": "identifier", "attribute_index": "index", "source_name": "source"}
 
 
 def select_calls(requests: DataFrame, *verbs: str, **equal: str) -> DataFrame:
@@ -22,21 +30,63 @@ def read_sheet(
     verb: str = "create",
     parent_id: str | None = None,
     id_column: str | None = None,
-    position_field: str | None = None,
+    json_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the rows of a CSV sheet into calls, in sheet order, with its non-empty cells as fields.
 
-    ``parent_id`` is the dataset or report that the rows belong to; ``id_column`` holds their ``entity_id``.
-    If the sheet lacks the field ``position_field``, each row's position from 0 stands in for it.
+    ``parent_id`` is the dataset or report that the rows belong to; ``id_column`` holds their ``entity_id``. The cells
+    of ``json_fields`` hold nested values, written as JSON.
     """
-    sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    if position_field and squash(position_field) not in map(squash, sheet.columns):
-        sheet = sheet.withColumn(position_field, F.monotonically_increasing_id())
-    return sheet.select(
+    sheet = _open_sheet(spark, path)
+    nested = [name for name in sheet.columns if squash(name) in map(squash, json_fields)]
+    return sheet.withColumns({name: F.try_parse_json(column_named(name)) for name in nested}).select(
         (F.monotonically_increasing_id() + 1).alias("request_id"),
         F.lit(catalog_id).alias("catalog_id"),
         F.lit(verb).alias("verb"),
         F.lit(parent_id).cast("string").alias("parent_id"),
-        (column_named(id_column) if id_column else F.lit(None).cast("string")).alias("entity_id"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("payload"),
+        (_without_fraction(column_named(id_column)) if id_column else F.lit(None).cast("string")).alias("entity_id"),
+        _payload(),
+    )
+
+
+def read_attribute_sheet(spark: SparkSession, path: str, catalog_id: str, dataset_id: str | None = None) -> DataFrame:
+    """Turn attribute sheets into create calls whose ``request_id`` is the row's number within its dataset.
+
+    An exported sheet names each row's catalog_id, dataset_id and row_no. For a sheet without them the arguments and the
+    row's position stand in, and the position also for a missing index column.
+    """
+    sheet = _open_sheet(spark, path, verbatim=("catalog_id", "dataset_id", "attribute_id"))
+    sheet = sheet.withColumnsRenamed(_EXPORTED_HEADERS)
+    position, headers = F.monotonically_increasing_id(), set(map(squash, sheet.columns))
+    defaults = {"catalog_id": catalog_id, "dataset_id": dataset_id, "row_no": position + 1, "index": position}
+    missing = {name: F.lit(value).cast("string") for name, value in defaults.items() if squash(name) not in headers}
+    return sheet.withColumns(missing).select(
+        # Rows that an editor added without a number come after the numbered ones.
+        F.coalesce(F.col("row_no").try_cast("bigint"), position + 2**31).alias("request_id"),
+        "catalog_id",
+        F.lit("create").alias("verb"),
+        F.col("dataset_id").alias("parent_id"),
+        F.lit(None).cast("string").alias("entity_id"),
+        _payload(),
     )
+
+
+def _open_sheet(spark: SparkSession, path: str, verbatim: Sequence[str] = ()) -> DataFrame:
+    """All cells as text, null if empty. Cells may hold line breaks, so each file is read by one task."""
+    sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    fields = {squash(other): squash(name) for other, name in SPELLINGS.items()}
+
+    def cell(header: str) -> Column:
+        text, field = F.nullif(column_named(header), F.lit("")), fields.get(squash(header), squash(header))
+        is_number_like = header not in verbatim and field.endswith(_NAMES_OR_COUNTS)
+        return (_without_fraction(text) if is_number_like else text).alias(header)
+
+    return sheet.select(*map(cell, sheet.columns))
+
+
+def _without_fraction(text: Column) -> Column:
+    return F.regexp_replace(text, r"\A(-?\d+)\.0+\z", "$1")
+
+
+def _payload() -> Column:
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("payload")

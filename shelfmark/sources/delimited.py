@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all files and numbers no records. Here each file has its own header, columns
 are found by name, and records keep their number so that faults can be reported. Files are UTF-8 with an optional
-byte order mark and RFC 4180 quoting; a file that breaks either rule counts as empty.
+byte order mark and RFC 4180 quoting. One that breaks either rule is reported, and counts as empty unless mended.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shelfmark.frames import with_computed
 from shelfmark.functions.columns import let
 from shelfmark.functions.types import from_text
-from shelfmark.model import Result
+from shelfmark.model import value_column
 
 # The delimiters that are tried when none is declared, in order of preference.
 DELIMITERS = [",", ";", "\t", "|"]
@@ -22,6 +22,7 @@ _QUOTED = '(?:"[^"]*")++'
 _FIELD = rf'(?>{_QUOTED}|[^",\r\n]*)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 _LINE = r'(?:[^"\r\n]+|"[^"]*")++'
+_FIELD_OR_SEPARATOR = rf"{_QUOTED}(?![^,\r\n])|[^,\r\n]+|[,\r\n]"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -30,9 +31,8 @@ def _pattern(template: str) -> Column:
     return F.replace(F.lit(template), F.lit(","), "delimiter")
 
 
-def _decode(content: Column) -> Column:
-    has_mark = F.substring(content, 1, 3) == F.lit(_BYTE_ORDER_MARK)
-    return F.try_validate_utf8(F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content).cast("string"))
+def _without_mark(content: Column) -> Column:
+    return F.when(F.substring(content, 1, 3) == F.lit(_BYTE_ORDER_MARK), F.substr(content, F.lit(4))).otherwise(content)
 
 
 def _guess_delimiter(text: Column) -> Column:
@@ -41,9 +41,14 @@ def _guess_delimiter(text: Column) -> Column:
     return F.get(F.lit(DELIMITERS), F.array_position(lengths_without, F.array_min(lengths_without)).cast("int") - 1)
 
 
-def _split_lines(text: Column) -> Column:
-    is_sound = ~text.contains('"') | F.regexp_like(text, _pattern(_WELL_QUOTED))
-    return F.when(is_sound, F.regexp_extract_all(text, F.lit(_LINE), 0))
+def _requoted(text: Column) -> Column:
+    """The text with every field that has stray quotes put in quotes, so that it reads as it stands."""
+
+    def mended(piece: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(piece, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(piece.contains('"') & ~piece.rlike(rf"\A{_QUOTED}\z"), in_quotes).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, _pattern(_FIELD_OR_SEPARATOR), 0), mended), "")
 
 
 def _count_fields(line: Column) -> Column:
@@ -78,18 +83,31 @@ def distinct_names(header: Column) -> Column:
 
 
 def open_files(files: DataFrame, delimiter: str | None = ",") -> DataFrame:
-    """Replace ``file_bytes`` by ``delimiter``, ``header`` (null for an empty file) and the records' ``lines``.
+    """Replace ``file_bytes`` by ``delimiter``, ``header`` (null for an empty file), ``lines`` and ``fault``.
 
-    With ``delimiter=None`` each file gets the one of ``DELIMITERS`` that its header holds most often.
+    The fault is 'unreadable_file' (no bytes), 'not_utf8' or 'bad_quoting'. With ``delimiter=None`` each file gets the
+    one of ``DELIMITERS`` that its header holds most often, and is read in spite of its fault: as Latin-1, and with
+    stray quotes as ordinary characters.
     """
     if delimiter is not None and delimiter not in DELIMITERS:
         raise ValueError(f"The delimiter must be one of {DELIMITERS}.")
-    text, lines = F.col("_text"), F.col("lines")
-    decoded = with_computed(files, _text=_decode(F.col("file_bytes")))
-    decoded = decoded.withColumn("delimiter", F.lit(delimiter) if delimiter else _guess_delimiter(text))
-    split = with_computed(decoded, lines=_split_lines(text))
-    opened = with_computed(split, header=fields_of(F.get(lines, 0)))
-    return opened.withColumn("lines", F.slice(lines, 2, F.array_size(lines))).drop("file_bytes", "_text")
+    content, text, lines = _without_mark(F.col("file_bytes")), F.col("_text"), F.col("lines")
+    decoded = with_computed(files, _utf8=F.try_validate_utf8(content.cast("string")))
+    if delimiter:
+        decoded = decoded.withColumns({"_text": F.col("_utf8"), "delimiter": F.lit(delimiter)})
+    else:
+        decoded = with_computed(decoded, _text=F.coalesce("_utf8", F.decode(content, "ISO-8859-1")))
+        decoded = decoded.withColumn("delimiter", _guess_delimiter(text))
+    checked = with_computed(decoded, _is_sound=~text.contains('"') | F.regexp_like(text, _pattern(_WELL_QUOTED)))
+    fault = (
+        F.when(F.col("file_bytes").isNull(), "unreadable_file")
+        .when(F.col("_utf8").isNull(), "not_utf8")
+        .when(~F.col("_is_sound"), "bad_quoting")
+    )
+    readable = F.when(F.col("_is_sound"), text).otherwise(None if delimiter else _requoted(text))
+    split = with_computed(checked, lines=F.regexp_extract_all(readable, F.lit(_LINE), 0), fault=fault)
+    opened = with_computed(split.drop("file_bytes", "_utf8", "_text", "_is_sound"), header=fields_of(F.get(lines, 0)))
+    return opened.withColumn("lines", F.slice(lines, 2, F.array_size(lines)))
 
 
 def records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -116,7 +134,7 @@ def cells(opened: DataFrame) -> DataFrame:
     """
     blank_line = F.repeat("delimiter", F.array_size("header") - 1)
     padded = opened.withColumn("lines", F.concat(F.array(blank_line), "lines"))
-    carried = [name for name in opened.columns if name not in ("header", "lines")]
+    carried = [name for name in opened.columns if name not in ("header", "lines", "fault")]
     return (
         records(padded.withColumn("_names", distinct_names(F.col("header"))))
         .where("not is_malformed")
@@ -132,24 +150,24 @@ def cells(opened: DataFrame) -> DataFrame:
     )
 
 
-def parse_csv(files: DataFrame, schema: StructType, delimiter: str | None = ",") -> Result:
-    """Typed rows under a declared schema, and the malformed records. Other columns of ``files`` are carried along.
+def parse_csv(files: DataFrame, schema: StructType, delimiter: str | None = ",") -> DataFrame:
+    """One row per record, with its numbered values, or with its ``line`` and a ``reason``; and one per unread file.
 
     A missing column, an empty field and a value that does not fit its type are all null.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
     names = F.lit(schema.names).cast("array<string>")
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    lines = records(open_files(files, delimiter).withColumn("_places", places))
+    lines = records(open_files(files, delimiter).withColumn("_places", places), keep_empty=True)
 
     def wanted_texts(fields: Column) -> Column:
         is_well_formed = F.array_size(fields) == F.array_size("header")
         return F.when(is_well_formed, F.transform("_places", lambda place: _value(F.get(fields, place))))
 
     # One loop over the columns, rather than code for each, keeps the generated method small enough to be compiled.
-    sound = with_computed(lines, _texts=let(_written_fields(F.col("line")), wanted_texts)).dropna(subset="_texts")
-    values = (from_text(F.get("_texts", at), field.dataType).alias(field.name) for at, field in enumerate(schema))
-    return Result(
-        sound.select(*carried, "record_no", *values),
-        lines.where("is_malformed").select(*carried, "record_no", "line", F.lit("malformed_record").alias("reason")),
-    )
+    split = with_computed(lines, _texts=let(_written_fields(F.col("line")), wanted_texts))
+    values = (from_text(F.get("_texts", at), field.dataType).alias(value_column(at)) for at, field in enumerate(schema))
+    is_unread = F.col("_texts").isNull()
+    reason = F.when(F.col("line").isNull(), F.col("fault")).when(is_unread, "malformed_record")
+    faults = F.when(is_unread, F.col("line")).alias("line"), reason.alias("reason")
+    return split.where("line is not null or fault is not null").select(*carried, "record_no", *values, *faults)

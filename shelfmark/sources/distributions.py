@@ -1,58 +1,102 @@
 """One entry point for reading distribution files of any tabular format, from a table of files or from a folder."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.functions.filters import Filters, narrow
+from shelfmark.functions.filters import Filters, conjunctions, to_predicate
 from shelfmark.functions.names import RAW, check_tabular
-from shelfmark.model import Result
-from shelfmark.sources.archives import parse_zipped_csv
+from shelfmark.model import DATASET, Result, value_column
+from shelfmark.sources.archives import UNREADABLE_ARCHIVE, parse_zipped_csv
 from shelfmark.sources.delimited import parse_csv
 from shelfmark.sources.folders import read_folder
 from shelfmark.sources.json_lines import parse_json_lines
 from shelfmark.sources.parquet_files import parse_parquet
+from shelfmark.workspace import stage
 
-_TEXT_PARSERS = {"csv": parse_csv, "json": parse_json_lines, RAW: parse_zipped_csv}
 _EXTENSIONS = {"csv": ("csv",), "json": ("json", "jsonl"), "parquet": ("parquet", "parq"), RAW: (RAW, "zip")}
+_ABOUT_FAULTS = ["reason", "line", "error", "read_error"]
 
 
-def parse_files(
-    files: DataFrame,
-    file_format: str,
-    schema: StructType | str,
-    columns: Sequence[str] | None = None,
-    filters: Filters | None = None,
-) -> Result:
-    """Read the ``file_bytes`` of all files into one table under a declared schema.
+class Wanted(NamedTuple):
+    """What to take from files: some columns of a schema, or all, in the rows that pass the filters.
+
+    With ``delimiter=None`` each CSV file's is guessed, and files that break the encoding or quoting are mended.
+    """
+
+    schema: StructType | str
+    columns: Sequence[str] | None = None
+    filters: Filters | None = None
+    delimiter: str | None = ","
+
+    def names(self) -> list[str]:
+        """The columns to return."""
+        return list(dict.fromkeys(self._declared().names if self.columns is None else self.columns))
+
+    def needed(self) -> StructType:
+        """The columns to return, followed by those that only the filters use. No others are decoded."""
+        declared = self._declared()
+        names = dict.fromkeys([*self.names(), *(each[0] for group in conjunctions(self.filters) for each in group)])
+        if unknown := [name for name in names if name not in declared.names]:
+            raise ValueError(f"Cannot select or filter on {unknown}: the columns are {declared.names}.")
+        return StructType([declared[name] for name in names])
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Give the numbered columns their names. A column about a row's origin steps aside, as source_<name>."""
+        values = {value_column(at): name for at, name in enumerate(self.names())}
+        taken = {name.lower() for name in values.values()}
+
+        def free(name: str) -> str:
+            return free(f"source_{name}") if name in taken else name
+
+        return rows.toDF(*(values[name] if name in values else free(name) for name in rows.columns))
+
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+
+def parse_files(files: DataFrame, file_format: str, wanted: Wanted) -> Result:
+    """Read the ``file_bytes`` of all files into one table, and report every file or record that could not be read.
 
     A row has the first column of ``files``, which names the file, its position there, the other columns of
-    ``files``, and then ``columns``.
+    ``files``, and then the wanted columns.
+    """
+    rows, rejected = parse_numbered(files, file_format, wanted)
+    return Result(wanted.label(rows), rejected)
+
+
+def parse_numbered(files: DataFrame, file_format: str, wanted: Wanted, unit: Sequence[str] = DATASET) -> Result:
+    """``parse_files`` with the wanted columns numbered, not named, so that they clash with no others.
+
+    Text is parsed once: rows and faults are stored together and then told apart. Parquet files must agree on their
+    types within each ``unit``.
     """
     check_tabular(file_format)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema, file_key = wanted.needed(), files.columns[0]
+    values = [value_column(at) for at in range(len(schema))]
+    returned = values[: len(wanted.names())]
+    passes = to_predicate(wanted.filters, schema, dict(zip(schema.names, map(F.col, values))).get)
     if file_format == "parquet":
-        rows, rejected = parse_parquet(files, schema, filters)
+        rows, rejected = parse_parquet(files, schema, wanted.filters, unit)
+        rows = rows.where(passes)
     else:
-        rows, rejected = _TEXT_PARSERS[file_format](files, schema)
-        rows = narrow(rows, filters=filters)
-    carried = [name for name in files.columns if name != "file_bytes"]
-    position = [name for name in rows.columns if name not in (*carried, *schema.names)]
-    keep = [*carried[:1], *position, *carried[1:]]
-    return Result(narrow(rows, schema.names if columns is None else columns, keep=keep), rejected)
-
-
-def parse_folder(
-    spark: SparkSession,
-    folder: str,
-    file_format: str,
-    schema: StructType | str,
-    columns: Sequence[str] | None = None,
-    filters: Filters | None = None,
-) -> Result:
+        if file_format == "json":
+            parsed = parse_json_lines(files, schema)
+        else:
+            parsed = (parse_zipped_csv if file_format == RAW else parse_csv)(files, schema, wanted.delimiter)
+        parsed = stage(parsed.where(F.col("reason").isNotNull() | passes).drop(*values[len(returned) :]))
+        rows, rejected = parsed.where("reason is null"), parsed.where("reason is not null").drop(*returned)
+    if file_format == RAW:
+        damaged = stage(rejected.where(F.col("reason") == UNREADABLE_ARCHIVE).select(file_key))
+        rows = rows.join(damaged, file_key, "left_anti")
+    origin = [name for name in rows.columns if name not in (file_key, *values, *_ABOUT_FAULTS)]
+    return Result(rows.select(file_key, *sorted(origin, key=files.columns.__contains__), *returned), rejected)
+
+
+def parse_folder(spark: SparkSession, folder: str, file_format: str, wanted: Wanted) -> Result:
     """``parse_files`` for the files of that format anywhere below a folder. Rows start with their ``file_path``."""
     check_tabular(file_format)
-    files = read_folder(spark, folder, _EXTENSIONS[file_format]).drop("mtime")
-    return parse_files(files, file_format, schema, columns, filters)
+    return parse_files(read_folder(spark, folder, _EXTENSIONS[file_format]), file_format, wanted)

@@ -1,11 +1,17 @@
 """Folder trees as tables of files.
 
-Spark's binaryFile source leaves out empty files and names that start with '_' or '.', and holds the whole listing
-in one process. Transfers must see every file, so here the tasks walk the tree and read it.
+Spark's binaryFile source leaves out empty files and names that start with '_' or '.', holds the whole listing in one
+process, and stops at 2 GB. Transfers must see every file, so here the tasks walk the tree and read it.
 """
 
+import base64
 import datetime as dt
+import hashlib
+import os
 from collections.abc import Iterator
+from contextlib import suppress
+from pathlib import Path
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +19,36 @@ from pyspark.sql import functions as F
 
 from shelfmark.arrow_tasks import expand_rows
 from shelfmark.frames import union_all
+from shelfmark.functions.checksums import CHUNK_BYTES
 from shelfmark.functions.text import fold_case
-from shelfmark.workspace import hadoop_path, stage
+from shelfmark.model import LARGE_FILE
+from shelfmark.workspace import hadoop_path, shares_local_disk, stage
 
 STAGING_FOLDER = ".staging"
 
+# A transfer carries a file below this size in its row. A larger one stays where it is and is streamed in chunks.
+CELL_BYTES = 64 * 2**20
+# What a cell can hold at all, and so the largest file that can be parsed record by record.
+MAX_CELL_BYTES = 2**31 - 2**26
+
 _LISTING = "file_path string, mtime timestamp, size_bytes bigint"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it for a folder, resolved the way Spark resolves paths."""
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Arrow names it, resolved the way Spark resolves paths. Refuses one that executors do not share."""
     uri = hadoop_path(spark, folder)[1].toUri()
-    if uri.getScheme() == "file":
-        return fs.LocalFileSystem(), uri.getPath()
-    scheme, _, rest = uri.toASCIIString().partition(":")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    if uri.getScheme() != "file":
+        scheme, _, rest = uri.toASCIIString().partition(":")
+        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    if not shares_local_disk(spark):
+        raise ValueError(f"On a cluster, {folder} would be another folder on every executor.")
+    return Path(uri.getPath()).as_uri()
+
+
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and its path within that."""
+    return fs.FileSystem.from_uri(folder_uri(spark, folder))
 
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
@@ -50,7 +70,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     filesystem, root = open_folder(spark, folder)
 
     def children(parent: str) -> Iterator[tuple[str, dt.datetime, int, bool]]:
-        for entry in filesystem.get_file_info(fs.FileSelector(f"{root}/{parent}", allow_not_found=True)):
+        for entry in _entries(filesystem, f"{root}/{parent}"):
             path = parent + entry.base_name
             if entry.is_file:
                 yield path, entry.mtime, entry.size, False
@@ -66,29 +86,67 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(levels).where("not is_folder").drop("is_folder")
 
 
-def with_bytes(listing: DataFrame, folder: str) -> DataFrame:
-    """Add ``file_bytes`` to a listing of the folder. Filter the listing first: only its files are opened."""
-    spark = listing.sparkSession
-    filesystem, root = open_folder(spark, folder)
+def _entries(filesystem: fs.FileSystem, directory: str) -> Iterator[fs.FileInfo]:
+    """A mounted directory is read entry by entry. For other stores Arrow offers only the whole listing."""
+    if filesystem.type_name != "local":
+        yield from filesystem.get_file_info(fs.FileSelector(directory, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(directory) as entries:
+        yield from (filesystem.get_file_info(entry.path) for entry in entries)
 
-    def read(path: str) -> Iterator[tuple[bytes]]:
-        with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            yield (stream.read(),)
 
-    # A listing is tiny next to the bytes it stands for, so its own size must not decide the number of tasks.
+def share_out(paths: DataFrame, column: str) -> DataFrame:
+    """A table of paths is tiny next to the work it stands for, so its own size must not decide the number of tasks."""
+    spark = paths.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shared_out = listing.repartition(tasks, "file_path").withColumn("_path", F.col("file_path"))
-    return expand_rows(shared_out, ["_path"], read, "file_bytes binary")
+    return paths.repartition(tasks, column)
+
+
+def read_chunks(filesystem: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """A file in the chunks that its token is made from, one ranged read each."""
+    with filesystem.open_input_file(path) as file:
+        for start in range(0, file.size(), CHUNK_BYTES):
+            yield file.read_at(CHUNK_BYTES, start)
+
+
+def with_contents(listing: DataFrame, folder: str, cell_bytes: int | None = None) -> DataFrame:
+    """Add each file's content to a listing of the folder. Filter the listing first: only its files are opened.
+
+    A file has ``file_bytes`` if it is smaller than ``cell_bytes`` (by default ``CELL_BYTES``), and otherwise a
+    ``large_file`` that describes it. One that has gone, or cannot be read, has a ``read_error`` instead.
+    """
+    uri = folder_uri(listing.sparkSession, folder)
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    cell_bytes = CELL_BYTES if cell_bytes is None else cell_bytes
+
+    def describe(path: str) -> tuple[str, int, str, str]:
+        whole, of_chunks, size = hashlib.sha256(), hashlib.sha256(), 0
+        for chunk in read_chunks(filesystem, f"{root}/{path}"):
+            whole.update(chunk)
+            of_chunks.update(hashlib.sha256(chunk).digest())
+            size += len(chunk)
+        digests = whole, of_chunks if size > CHUNK_BYTES else whole
+        return f"{uri}/{quote(path)}", size, *(base64.b64encode(each.digest()).decode() for each in digests)
+
+    def read(path: str) -> Iterator[tuple[bytes | None, tuple | None, str | None]]:
+        try:
+            with filesystem.open_input_file(f"{root}/{path}") as file:
+                yield (file.read(), None, None) if file.size() < cell_bytes else (None, describe(path), None)
+        except OSError as error:
+            yield None, None, str(error)
+
+    paths = share_out(listing, "file_path").withColumn("_path", F.col("file_path"))
+    return expand_rows(paths, ["_path"], read, f"file_bytes binary, large_file {LARGE_FILE}, read_error string")
 
 
-def read_folder(spark: SparkSession, folder: str, extensions: tuple[str, ...] = ()) -> DataFrame:
-    """(file_path, mtime, file_bytes) of the files below the folder: all, or those with one of the extensions."""
-    listing = list_folder(spark, folder).drop("size_bytes")
-    if extensions:
-        listing = listing.where(fold_case(F.substring_index("file_path", ".", -1)).isin(*extensions))
-    return with_bytes(listing, folder)
+def read_folder(spark: SparkSession, folder: str, extensions: tuple[str, ...]) -> DataFrame:
+    """(file_path, file_bytes, read_error) of the files below the folder that have one of the extensions."""
+    listing = list_folder(spark, folder).select("file_path")
+    listing = listing.where(fold_case(F.substring_index("file_path", ".", -1)).isin(*extensions))
+    error = F.coalesce("read_error", F.when(F.col("large_file").isNotNull(), "too large for a cell; use scans.scan"))
+    return with_contents(listing, folder, MAX_CELL_BYTES).withColumn("read_error", error).drop("large_file")
 
 
 def snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_folder`` as of now: the bytes that are hashed are the bytes that are stored, even if the tree changes."""
-    return stage(read_folder(spark, folder))
+    """The files below a folder as of now: what is hashed is what is stored, even if the tree changes meanwhile."""
+    return stage(with_contents(list_folder(spark, folder).drop("size_bytes"), folder))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from shelfmark.frames import with_computed
-from shelfmark.functions.json_values import is_object, parse_object, typed_value
-from shelfmark.model import Result
+from shelfmark.functions.columns import let
+from shelfmark.functions.json_values import parse_object, typed_value
+from shelfmark.model import value_column
 
 
 def _split_lines(content: Column) -> Column:
@@ -17,8 +18,11 @@ def _split_lines(content: Column) -> Column:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by each non-empty ``line`` and its ``line_no``, counted from 1 over all lines."""
-    numbered = files.select("*", F.posexplode(_split_lines(F.col("file_bytes"))).alias("line_no", "line"))
+    """Replace ``file_bytes`` by each non-empty ``line`` and its ``line_no``, counted from 1 over all lines.
+
+    A file without bytes gives one row of nulls.
+    """
+    numbered = files.select("*", F.posexplode_outer(_split_lines(F.col("file_bytes"))).alias("line_no", "line"))
     filled = numbered.where("not line <=> ''").drop("file_bytes")
     return filled.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
@@ -30,17 +34,21 @@ def cells(files: DataFrame) -> DataFrame:
     return _lines(files).select("*", fields).withColumn("value", value).drop("line")
 
 
-def parse_json_lines(files: DataFrame, schema: StructType) -> Result:
-    """Typed rows with their ``line_no``, and the non-empty lines that are no JSON object.
+def parse_json_lines(files: DataFrame, schema: StructType) -> DataFrame:
+    """One row per non-empty line: its ``line_no`` and numbered values, or the ``line`` and a ``reason`` to reject it.
 
-    A missing key or a value of the wrong kind is null in that column alone.
+    A missing key or a value of the wrong kind is null in that column alone. Of equal keys the last counts.
     """
-    carried = [name for name in files.columns if name != "file_bytes"]
-    lines, line, parsed = _lines(files), F.col("line"), F.col("_object")
-    untyped = StructType([StructField(name, VariantType()) for name in schema.names])
-    objects = with_computed(lines, _object=parse_object(line, untyped)).where(parsed.isNotNull())
-    values = (typed_value(parsed[field.name], field.dataType).alias(field.name) for field in schema)
-    return Result(
-        objects.select(*carried, "line_no", *values),
-        lines.where(~is_object(line)).withColumn("reason", F.lit("no_json_object")),
-    )
+    carried, line, parsed = [name for name in files.columns if name != "file_bytes"], F.col("line"), F.col("_found")
+
+    def wanted_values(members: Column) -> Column:
+        keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+        names = F.lit(schema.names).cast("array<string>")
+        found = F.transform(names, lambda name: F.get(values, F.array_position(keys, name).cast("int") - 1))
+        return F.when(members.isNotNull(), found)
+
+    objects = with_computed(_lines(files), _found=let(parse_object(line, "map<string, variant>"), wanted_values))
+    values = (typed_value(F.get(parsed, at), field.dataType).alias(value_column(at)) for at, field in enumerate(schema))
+    reason = F.when(F.col("line_no").isNull(), "unreadable_file").when(parsed.isNull(), "no_json_object")
+    faults = F.when(parsed.isNull(), line).alias("line"), reason.alias("reason")
+    return objects.select(*carried, "line_no", *values, *faults)

@@ -1,26 +1,30 @@
-"""Parquet files held in a ``file_bytes`` column, which Spark's reader cannot open. Arrow decodes them in the tasks."""
+"""Parquet files held in a ``file_bytes`` column, which Spark's reader cannot open. Arrow decodes them in the tasks.
+
+Only the wanted columns are decoded, and only in the row groups whose statistics allow a row to pass the filters.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from shelfmark.arrow_tasks import BATCH_ROWS, expand_rows
 from shelfmark.frames import lookup, union_all
-from shelfmark.functions.filters import Filters, to_predicate
+from shelfmark.functions.filters import Filters, conjunctions, may_hold
 from shelfmark.functions.types import from_text
-from shelfmark.model import DATASET, Result
-from shelfmark.workspace import materialize
+from shelfmark.model import Result, value_column
+from shelfmark.workspace import materialize, stage
 
 _DAMAGE = (pa.ArrowException, OSError, ValueError)
-_FILE_SUMMARY = "_stored array<struct<column_name: string, stored_type: string>>, _error string"
+_SURVEY = "stored array<struct<column_name: string, stored_type: string>>, error string"
 
 # Type name -> the test for the stored types that it can hold. Anything else is read as a String.
 _TYPE_FAMILIES = {
@@ -30,6 +34,8 @@ _TYPE_FAMILIES = {
     "Date": pa.types.is_date,
     "Timestamp": pa.types.is_timestamp,
 }
+# The types whose statistics compare in Python exactly as their values do in Spark.
+_PRUNABLE = (pa.int8(), pa.int16(), pa.int32(), pa.int64(), pa.float64(), pa.date32(), pa.string())
 
 
 class _Piece(NamedTuple):
@@ -40,38 +46,47 @@ class _Piece(NamedTuple):
     rows: pa.RecordBatch
 
 
-def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None = None) -> Result:
-    """Typed rows with their ``row_no``; and unreadable files and columns with conflicting types.
+def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None, unit: Sequence[str]) -> Result:
+    """Rows with their ``row_no`` and numbered values; and unreadable files and columns with conflicting types.
 
-    Columns are matched by name, missing ones are null, and text is converted where it fits. If one name has two types
-    among a dataset's files, the dataset gives no rows. Files without dataset columns count as one dataset.
-    Every file is decoded once: its filtered rows and its summary are stored together and then told apart.
+    Columns are matched by name, missing ones are null, and each value is converted if it fits. If one name has two
+    types among the files that agree in the ``unit`` columns, those files give no rows. Filters only spare work here.
     """
-    carried = [name for name in files.columns if name != "file_bytes"]
-    dataset = [name for name in DATASET if name in carried]
-    values = (
-        F.coalesce(f"_value{at}", from_text(F.col(f"_text{at}"), field.dataType)).alias(field.name)
-        for at, field in enumerate(schema)
-    )
-    typed = _decode(files, schema).select(*carried, "row_no", *values, "_stored", "_error")
-    is_summary = F.col("row_no").isNull()
-    decoded = materialize(typed.where(is_summary | to_predicate(filters, typed.schema)))
-    decoded = decoded.withColumn("_dataset", F.struct(*dataset) if dataset else F.lit(True))
-
-    unreadable = decoded.dropna(subset="_error").select(*carried, F.col("_error").alias("error"))
+    file_key, unit = files.columns[0], [name for name in unit if name in files.columns]
+    surveyed = materialize(survey(files, schema, filters).withColumn("_unit", F.struct(F.lit(True), *unit)))
     conflicts = (
-        decoded.select("_dataset", *dataset, F.inline("_stored"))
-        .groupBy("_dataset", *dataset, "column_name")
+        surveyed.select("_unit", *unit, F.inline("stored"))
+        .groupBy("_unit", *unit, "column_name")
         .agg(F.sort_array(F.collect_set("stored_type")).alias("stored_types"))
         .where(F.size("stored_types") > 1)
     )
-    rows = lookup(decoded.where(~is_summary), unreadable.select(*carried), carried, "left_anti")
-    rows = lookup(rows, conflicts.select("_dataset"), ["_dataset"], "left_anti")
+    unreadable = surveyed.dropna(subset="error")
+    unusable = unreadable.union(lookup(surveyed, conflicts.select("_unit"), ["_unit"], "left_semi"))
+    usable = files.join(stage(unusable.select(file_key)), file_key, "left_anti")
     rejected = [
-        unreadable.withColumn("reason", F.lit("unreadable_file")),
-        conflicts.drop("_dataset").withColumn("reason", F.lit("conflicting_types")),
+        unreadable.drop("stored", "_unit").withColumn("reason", F.lit("unreadable_file")),
+        conflicts.drop("_unit").withColumn("reason", F.lit("conflicting_types")),
     ]
-    return Result(rows.drop("_stored", "_error", "_dataset"), union_all(rejected))
+    return Result(_decode(usable, schema, filters), union_all(rejected))
+
+
+def survey(files: DataFrame, schema: StructType, filters: Filters | None = None) -> DataFrame:
+    """Replace ``file_bytes`` by the ``stored`` columns that the footer names, or by an ``error``.
+
+    The parts that a read with this schema and these filters would decode are tried, so their damage shows here.
+    """
+    wanted = to_arrow_schema(schema)
+
+    def examine(content: bytes | None) -> Iterator[tuple[list | None, str | None]]:
+        try:
+            file = pq.ParquetFile(pa.BufferReader(content or b""))
+            for _, rows in _wanted_rows(file, wanted, filters):
+                rows.validate(full=True)
+            yield [(field.name, str(_value_type(field.type))) for field in file.schema_arrow], None
+        except _DAMAGE as error:
+            yield None, repr(error)
+
+    return expand_rows(files, ["file_bytes"], examine, _SURVEY)
 
 
 def stored_columns(files: DataFrame) -> DataFrame:
@@ -80,9 +95,9 @@ def stored_columns(files: DataFrame) -> DataFrame:
     return expand_rows(files, ["file_bytes"], _describe_columns, schema)
 
 
-def _describe_columns(content: bytes) -> list[tuple[int, str, str, int]]:
+def _describe_columns(content: bytes | None) -> list[tuple[int, str, str, int]]:
     try:
-        file = pq.ParquetFile(pa.BufferReader(content))
+        file = pq.ParquetFile(pa.BufferReader(content or b""))
         counts = np.zeros(len(file.schema_arrow), np.int64)
         for rows in file.iter_batches(BATCH_ROWS, use_threads=False):
             counts += [len(column) - column.null_count for column in rows.columns]
@@ -91,47 +106,72 @@ def _describe_columns(content: bytes) -> list[tuple[int, str, str, int]]:
     return [(at, field.name, _family(field.type), counts[at]) for at, field in enumerate(file.schema_arrow)]
 
 
-def _decode(files: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of each file, every wanted column as a typed value or as text, and one summary row per file."""
+def _wanted_rows(
+    file: pq.ParquetFile, wanted: pa.Schema, filters: Filters | None
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches of the wanted columns, each with the number of its first row."""
+    stored, next_row_no = file.schema_arrow, 1
+    present = [name for name in wanted.names if name in stored.names]
+    unique = (field for field in wanted if field.type in _PRUNABLE and stored.names.count(field.name) == 1)
+    prunable = {field.name for field in unique if stored.field(field.name).type == field.type}
+    for number in range(file.num_row_groups):
+        group = file.metadata.row_group(number)
+        row_no, next_row_no = next_row_no, next_row_no + group.num_rows
+        if not filters or _may_pass(group, prunable, filters):
+            for rows in file.iter_batches(BATCH_ROWS, [number], present, use_threads=False):
+                yield row_no, rows.select([rows.schema.names.index(name) for name in present])
+                row_no += len(rows)
+
+
+def _may_pass(group: pq.RowGroupMetaData, prunable: set[str], filters: Filters) -> bool:
+    chunks = (chunk for chunk in map(group.column, range(group.num_columns)) if chunk.path_in_schema in prunable)
+    known = {chunk.path_in_schema: chunk.statistics for chunk in chunks if chunk.is_stats_set}
+    return any(
+        all(
+            may_hold(comparison, value, known[name].min, known[name].max)
+            for name, comparison, value in conditions
+            if name in known and known[name].has_min_max
+        )
+        for conditions in conjunctions(filters)
+    )
+
+
+def _decode(files: DataFrame, schema: StructType, filters: Filters | None) -> DataFrame:
     carried = StructType([field for field in files.schema if field.name != "file_bytes"])
-    decoded = StructType.fromDDL(f"row_no bigint, {_FILE_SUMMARY}")
+    decoded = StructType.fromDDL("row_no bigint")
     for at, field in enumerate(schema):
-        decoded.add(f"_value{at}", field.dataType).add(f"_text{at}", StringType())
+        decoded.add(f"_typed{at}", field.dataType).add(f"_text{at}", BinaryType())
     layout, wanted = to_arrow_schema(decoded), to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for origins, columns in _decode_contents(batch["file_bytes"], wanted):
+            for origins, columns in _decode_contents(batch["file_bytes"], wanted, filters):
                 arrays = batch.select(carried.names).take(origins).columns
                 for name, kind in zip(layout.names, layout.types):
                     arrays.append(pa.array(columns[name], kind) if name in columns else pa.nulls(len(origins), kind))
                 yield pa.RecordBatch.from_arrays(arrays, carried.names + layout.names)
 
-    return files.mapInArrow(run, StructType(carried.fields + decoded.fields))
+    texts = (F.try_validate_utf8(F.col(f"_text{at}").cast("string")) for at in range(len(schema)))
+    values = (
+        F.coalesce(f"_typed{at}", from_text(text, field.dataType)).alias(value_column(at))
+        for at, (text, field) in enumerate(zip(texts, schema))
+    )
+    return files.mapInArrow(run, StructType(carried.fields + decoded.fields)).select(*carried.names, "row_no", *values)
 
 
-def _decode_contents(contents: pa.Array, wanted: pa.Schema) -> Iterator[tuple[np.ndarray, dict]]:
+def _decode_contents(
+    contents: pa.Array, wanted: pa.Schema, filters: Filters | None
+) -> Iterator[tuple[np.ndarray, dict]]:
     """Blocks of decoded columns, each with the positions of the files that its rows come from."""
-    stored_types, errors = [None] * len(contents), [None] * len(contents)
     pieces, pending_rows = [], 0
     for origin, content in enumerate(contents):
-        try:
-            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-            names, row_no = file.schema_arrow.names, 1
-            places = [names.index(name) for name in wanted.names if name in names]
-            for rows in file.iter_batches(BATCH_ROWS, use_threads=False):
-                rows.validate(full=True)
-                pieces.append(_Piece(origin, row_no, rows.select(places)))
-                row_no += len(rows)
-                pending_rows += len(rows)
-                if pending_rows >= BATCH_ROWS:
-                    yield from _convert(pieces, wanted)
-                    pieces, pending_rows = [], 0
-            stored_types[origin] = [(field.name, str(_value_type(field.type))) for field in file.schema_arrow]
-        except _DAMAGE as error:
-            errors[origin] = repr(error)
+        for row_no, rows in _wanted_rows(pq.ParquetFile(pa.BufferReader(content.as_buffer())), wanted, filters):
+            pieces.append(_Piece(origin, row_no, rows))
+            pending_rows += len(rows)
+            if pending_rows >= BATCH_ROWS:
+                yield from _convert(pieces, wanted)
+                pieces, pending_rows = [], 0
     yield from _convert(pieces, wanted)
-    yield np.arange(len(contents)), {"_stored": stored_types, "_error": errors}
 
 
 def _convert(pieces: list[_Piece], wanted: pa.Schema) -> Iterator[tuple[np.ndarray, dict]]:
@@ -145,8 +185,8 @@ def _convert(pieces: list[_Piece], wanted: pa.Schema) -> Iterator[tuple[np.ndarr
         rows = pa.Table.from_batches(piece.rows for piece in alike)
         for name, column in zip(rows.column_names, rows.columns):
             at = wanted.get_field_index(name)
-            values = _as_type_or_text(column.combine_chunks(), wanted[at].type)
-            columns[f"_value{at}" if values.type == wanted[at].type else f"_text{at}"] = values
+            values = _as_type_or_text(column.cast(_value_type(column.type)).combine_chunks(), wanted[at].type)
+            columns[f"_typed{at}" if values.type == wanted[at].type else f"_text{at}"] = values
         yield np.repeat([piece.origin for piece in alike], [len(each) for each in numbers]), columns
 
 
@@ -163,12 +203,24 @@ def _family(kind: pa.DataType) -> str:
 
 
 def _as_type_or_text(values: pa.Array, target: pa.DataType) -> pa.Array:
-    """Cast numbers to numbers and times to times if nothing is lost; leave all else as text for the strict rules."""
+    """Cast numbers to numbers and times to times; leave all else as the bytes of its text, for the strict rules.
+
+    The way is chosen by the two types alone, so no value ever bears on another.
+    """
     families = {_family(values.type), _family(target)}
-    is_akin = _value_type(values.type) == target or families <= {"Long", "Double"} or families <= {"Date", "Timestamp"}
-    for candidate in [target, pa.string()] if is_akin else [pa.string()]:
-        try:
-            return values.cast(candidate)
-        except pa.ArrowException:
-            continue
-    return pa.nulls(len(values), target)
+    if values.type == target:
+        return values
+    if pa.types.is_decimal(values.type) and pa.types.is_integer(target):
+        return pc.replace_substring_regex(values.cast(pa.string()), r"\.0*$|^(0)E-\d+$", r"\1").cast(pa.binary())
+    if families <= {"Long", "Double"} and pa.types.is_integer(target):
+        whole = values.cast(target, safe=False)
+        is_same = pc.equal(whole.cast(pa.float64(), safe=False), values.cast(pa.float64(), safe=False))
+        return pc.if_else(is_same, whole, None)
+    if families <= {"Date", "Timestamp"} or (families <= {"Long", "Double"} and pa.types.is_floating(target)):
+        return values.cast(target, safe=False)
+    if pa.types.is_binary(values.type) or pa.types.is_fixed_size_binary(values.type):
+        return values.cast(pa.binary())
+    try:
+        return values.cast(pa.string()).cast(pa.binary())
+    except pa.ArrowException:
+        return pa.nulls(len(values), target)

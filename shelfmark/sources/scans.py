@@ -16,7 +16,6 @@ _READ_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
-        "multiLine": "true",
         "inferSchema": "true",
         "enforceSchema": "false",
         # An empty field is null anyway. Under the default of this option a quoted empty text would be null too.
@@ -34,8 +33,13 @@ def scan(
     schema: StructType | str | None = None,
     columns: Sequence[str] | None = None,
     filters: Filters | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV, JSON-lines or Parquet files. Without a schema, one is inferred and unified over the files."""
+    """Read CSV, JSON-lines or Parquet files. Without a schema, one is inferred and unified over the files.
+
+    A CSV file is read by one task, unless ``multi_line=False`` promises that no field holds a line break.
+    """
     if file_format not in _READ_OPTIONS:
         raise ValueError(f"Cannot scan {file_format!r} files; choose from {list(_READ_OPTIONS)}.")
-    return narrow(spark.read.load(paths, file_format, schema, **_READ_OPTIONS[file_format]), columns, filters)
+    reader = spark.read.options(**_READ_OPTIONS[file_format], multiLine=multi_line and file_format == "csv")
+    return narrow(reader.load(paths, file_format, schema), columns, filters)

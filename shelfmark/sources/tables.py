@@ -29,6 +29,10 @@ SCHEMAS = {
         checksum_text string, checksum_algorithm string, file_bytes binary""",
     "local_files": "file_path string, tree_name string, scan_no int, mtime timestamp, file_bytes binary",
     "change_pages": "listing_id bigint, page_no int, catalog_id string, payload string",
+    "feed_snapshots": "listing_id bigint, page_no int, feed_no int, catalog_id string, payload string",
+    "file_revisions": """
+        revision_id bigint, feed_no int, catalog_id string, dataset_id string, member_id string, file_format string,
+        checksum_text string, checksum_algorithm string, file_bytes binary""",
     "notifications": "arrival_no bigint, received_at timestamp, catalog_id string, payload string",
     "catalog_requests": """
         request_id bigint, requested_at timestamp, catalog_id string, entity string, verb string, parent_id string,

@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting queries, and storing each micro-batch exactly once."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -95,22 +95,23 @@ def await_all(*queries: StreamingQuery) -> None:
 def thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Keep one row per key of each Arrow batch, without a shuffle.
 
-    Streaming deduplication sends all copies of a key to one task. After this step, even a flood of them is few.
+    Streaming deduplication sends all copies of a key to one task. After this step, even a flood of them is few. Only
+    the keys travel to Python.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_at", pa.array(range(len(batch)), pa.int32()))
-            yield batch.take(numbered.group_by(keys).aggregate([("_at", "min")])["_at_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(texts: pa.Array) -> pa.Array:
+        return pa.array(~texts.dictionary_encode().indices.to_pandas().duplicated())
 
-    return stream.mapInArrow(thin_out, stream.schema)
+    return stream.where(is_first.asNondeterministic()(F.to_json(F.struct(*keys))))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each key once: its row with the least ``arrival_no`` in the first micro-batch that has it.
 
     ``dropDuplicates`` would pick any row of that batch, and would shuffle all copies of a key to one task. Here an
-    aggregate picks the row, and a key is new as long as all its rows carry the same batch time.
+    aggregate picks the row, and a key is new as long as all its rows carry the same batch time. The row stays in the
+    state, so give this narrow rows.
     """
     first_row = F.min_by(F.struct(*(name for name in stream.columns if name not in keys)), "arrival_no")
     is_new = F.min("_batch_time") == F.max("_batch_time")

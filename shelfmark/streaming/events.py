@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.catalog import Catalog
-from shelfmark.frames import lookup
+from shelfmark.frames import lookup, union_all
 from shelfmark.functions.types import as_named_type
-from shelfmark.model import ADDRESS, DATASET
-from shelfmark.operators.events import DISTRIBUTION_ADDED, IDENTITY, non_events, parse_events, without_heartbeats
-from shelfmark.operators.integrity import verify, without_failed_bytes
+from shelfmark.model import ADDRESS, DATASET, FILE, content_columns
+from shelfmark.operators.events import (
+    DISTRIBUTION_ADDED,
+    IDENTITY,
+    parse_events,
+    parse_notifications,
+    without_heartbeats,
+)
+from shelfmark.operators.integrity import fetch_verified
 from shelfmark.operators.reading import subscribed
 from shelfmark.sinks.tables import Output
 from shelfmark.streaming.batches import first_arrivals, fold_into, start_table, thin_out_copies
-from shelfmark.workspace import materialize, stage
+from shelfmark.workspace import materialize
 
 # The tables that the streams write.
 EVENTS = "events"
@@ -23,13 +29,23 @@ DATASET_CHANGES = "dataset_changes"
 ANNOUNCED_FILES = "announced_files"
 
 
-def listen(notifications: DataFrame, output: Output, interval: str | None = None) -> list[StreamingQuery]:
-    """Log every change once in ``EVENTS``, however late it is sent again, and other payloads in ``NON_EVENTS``."""
-    events = first_arrivals(without_heartbeats(parse_events(notifications)), IDENTITY)
-    return [
-        start_table(events, output, EVENTS, interval),
-        start_table(non_events(notifications), output, NON_EVENTS, interval),
-    ]
+def listen(notifications: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
+    """Log every change once in ``EVENTS``, however late it is sent again, and other payloads in ``NON_EVENTS``.
+
+    The state holds each event's identity and its first arrival number, never the event. The rows of a batch travel
+    beside the numbers that the state lets through, and are matched with them when the batch is stored.
+    """
+    rows = without_heartbeats(parse_notifications(notifications))
+    firsts = first_arrivals(rows.where("reason is null").select(*IDENTITY, "arrival_no"), IDENTITY)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        batch = materialize(batch)
+        refused = batch.dropna(subset="reason").select(*notifications.columns, "reason")
+        output.table(NON_EVENTS).write(refused, batch_no)
+        new = batch.join(batch.selectExpr("first_no as arrival_no").dropna(), "arrival_no", "left_semi")
+        output.table(EVENTS).write(new.drop("payload", "reason", "first_no"), batch_no)
+
+    return start_table(union_all([rows, firsts.selectExpr("arrival_no as first_no")]), output, EVENTS, interval, store)
 
 
 def listen_with_bounded_state(
@@ -78,15 +94,13 @@ def download_announced_files(
 
     def store(addresses: DataFrame, batch_no: int) -> None:
         datasets, files = catalog.tables("datasets", "distribution_files")
-        wanted = stage(materialize(addresses).join(subscribed(datasets), DATASET, "left_semi"))
-        fetched = without_failed_bytes(verify(lookup(files, wanted, ADDRESS, "inner"), datasets)).select(
-            "file_id",
-            *ADDRESS,
-            "file_name",
+        wanted = materialize(addresses).join(subscribed(datasets), DATASET, "left_semi")
+        fetched = fetch_verified(lookup(files.select(FILE), wanted, ADDRESS, "inner"), files, datasets).select(
+            *FILE,
             F.col("arrival_no").alias("first_arrival_no"),
             F.when(F.col("passed"), "written").otherwise("failed").alias("outcome"),
             "verdict",
-            "file_bytes",
+            *content_columns(files),
         )
         output.table(ANNOUNCED_FILES).write(fetched, batch_no)
 

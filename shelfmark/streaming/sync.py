@@ -1,5 +1,6 @@
 """Keep the platform and a local tree in step, in either direction, while they go on changing."""
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,116 +12,124 @@ from shelfmark.catalog import Catalog, Scope
 from shelfmark.frames import last_per_key, union_all
 from shelfmark.functions.names import Layout
 from shelfmark.model import ADDRESS
-from shelfmark.operators import trees
-from shelfmark.operators.sync import sync_download, uploads_by_scan
-from shelfmark.operators.uploads import attach_bytes
+from shelfmark.operators import sync, trees
+from shelfmark.operators.uploads import Validity, attach_contents
 from shelfmark.sinks.tables import Output
-from shelfmark.sources.folders import create_folder, list_folder, with_bytes
-from shelfmark.streaming.batches import no_rows, repeat, start
+from shelfmark.sources.change_feed import remote_state
+from shelfmark.sources.folders import create_folder, list_folder, with_contents
+from shelfmark.streaming.batches import no_rows, repeat
+from shelfmark.streaming.cycles import CycleLog, follow_cycles
 from shelfmark.workspace import stage
 
 POLL_INTERVAL = "10 seconds"
 
-_LOG_COLUMNS = ["scan_no", *ADDRESS, "file_path", "token"]
-_LOG_SCHEMA = "scan_no int, " + ", ".join(f"{name} string" for name in _LOG_COLUMNS[1:])
+_ADDRESS = ", ".join(f"{name} string" for name in ADDRESS)
 
 
 class ContinuousUpload:
-    """Uploads, scan after scan, the addresses whose content the platform lacks or holds differently.
+    """Uploads to a catalog, scan after scan, the addresses whose content it lacks or holds differently.
 
-    A step stores the local state and then its uploads, bytes included, both under the number of its last scan. The
-    state counts only once the uploads are stored, so a step that is cut short is done again and no upload is stored
-    twice. What the platform holds is its state at the start, ``remote``, overlaid with the uploads so far.
+    A step stores its files first and advances the state and the log only then. Storing is idempotent, so a step that is
+    cut short neither loses nor repeats an upload. The platform holds its state at the start, overlaid with the log.
     """
 
-    def __init__(self, remote: DataFrame, output: Output):
-        self.spark = output.spark
+    def __init__(self, catalog: Catalog, output: Output, today: dt.date | None = None):
+        self.catalog = catalog
         self.output = output
-        self.uploads = output.table("uploads")
-        self._initial_remote = output.table("initial_remote_state").write(remote.select(*ADDRESS, "token"), 0)
-        self._local_states = output.table("uploaded_tree_state")
-        self._open_scan = output.table("open_scan")
-
-    def last_scan_done(self) -> int | None:
-        """The number of the last scan whose uploads are stored."""
-        return self.uploads.last_version()
+        self.log = CycleLog(output, "uploads", f"scan_no int, {_ADDRESS}, file_path string, token string")
+        self._today = today
+        remote = catalog.remote_state().select(*ADDRESS, "token")
+        self._initial_remote = output.table("initial_remote_state").write(remote, 0)
 
     def local_state(self) -> DataFrame:
-        """(file_path, mtime, token) of the tree as of the last scan that is done."""
-        done = self.last_scan_done()
-        if done is None:
-            return no_rows(self.spark, trees.STATE_SCHEMA)
-        return self._local_states.version(done).where(F.col("scan_no") == done).drop("scan_no")
-
-    def transfer_log(self) -> DataFrame:
-        """One row per upload so far."""
-        if not self.uploads.exists():
-            return no_rows(self.spark, _LOG_SCHEMA)
-        return self.uploads.history().select(_LOG_COLUMNS)
-
-    def remote_state(self) -> DataFrame:
-        """The ``token`` that the platform now holds per address."""
-        held = union_all([self._initial_remote, self.transfer_log().drop("file_path")])
-        return last_per_key(held, ADDRESS, "scan_no").drop("scan_no")
-
-    def sync_scans(self, scans: DataFrame, numbers: Sequence[int], load: trees.Loader | None = None) -> None:
-        """Upload what each of the numbered, complete scans shows to be out of step. Scans that are done are skipped.
-
-        ``load`` adds the bytes to a table of paths; by default they come from ``scans``.
-        """
-        done = self.last_scan_done()
-        numbers = sorted(number for number in numbers if done is None or number > done)
-        if not numbers:
-            return
-        files = trees.standard_files(scans.where(F.col("scan_no").isin(numbers)))
-        states = trees.track_tokens(files, numbers, self.local_state(), load).drop("rehashed")
-        states = self._local_states.write(states, numbers[-1])
-        behind = stage(uploads_by_scan(states, self.remote_state()))
-        self.uploads.write(load(behind) if load else attach_bytes(behind, scans, trees.SCANNED_FILE), numbers[-1])
+        """(file_path, mtime, token) of the tree as of the last closed scan."""
+        return self.log.state() or no_rows(self.catalog.spark, trees.STATE_SCHEMA)
 
-    def follow_scans(self, scans: DataFrame, interval: str | None = None, whole_scans: bool = False) -> StreamingQuery:
-        """Follow a stream of (scan_no, file_path, mtime, file_bytes) that comes in the order of ``scan_no``.
+    def sync_scans(
+        self, scans: DataFrame, numbers: Sequence[int], load: trees.Loader | None = None, last_is_open: bool = False
+    ) -> None:
+        """Upload what each of the numbered scans shows to be out of step. Scans that are closed are skipped.
 
-        Unless every micro-batch is known to hold ``whole_scans``, a scan counts as complete only when the next
-        begins. Until then its rows are held back; ``close_scan`` releases the last one.
+        ``load`` adds the contents to a table of paths; by default they come from ``scans``.
         """
-
-        def on_batch(batch: DataFrame, batch_no: int) -> None:
-            arrived = union_all([batch, *self._held_back()])
-            numbers = trees.scan_numbers(arrived)
-            self.sync_scans(arrived, numbers if whole_scans else numbers[:-1])
-            if numbers and not whole_scans:
-                self._open_scan.write(batch.where(F.col("scan_no") == numbers[-1]), batch_no)
-
+        if not (numbers := self.log.pending(numbers)):
+            return
+        files = trees.standard_files(scans.where(F.col("scan_no").isin(numbers)))
+        states = stage(trees.track_tokens(files, numbers, self.local_state(), load).drop("rehashed"))
+        held = last_per_key(union_all([self._initial_remote, self.log.closed_rows()]), ADDRESS, "scan_no")
+        offers = stage(sync.offers_by_scan(states, held))
+        uploads = offers.where("is_upload")
+
+        # The rest of a scan can overrule what its first part sent, so those addresses get their last offer too.
+        touched = union_all([uploads, self.log.open_rows()]).select(ADDRESS).distinct()
+        sent = stage(last_per_key(offers, ADDRESS, "scan_no").join(touched, ADDRESS, "left_semi"))
+        load = load or partial(attach_contents, files=scans, key=trees.SCANNED_FILE)
+        failed = self.catalog.store.put_files(sent, load, Validity(self._today or dt.date.today()))
+        if failure := failed.first():
+            raise OSError(f"{failure.file_path} could not be uploaded: {failure.error}")
+
+        if closed := numbers[:-1] if last_is_open else numbers:
+            self.log.close(closed[-1], uploads, trees.scan_of(states, closed[-1]))
+        if last_is_open:
+            self.log.keep_open(numbers[-1], uploads)
+
+    def follow_scans(self, scans: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of (scan_no, file_path, mtime, file_bytes) that comes in the order of ``scan_no``."""
         listed = scans.select("scan_no", "file_path", "mtime", "file_bytes")
-        return start(listed, self.output, "scans", on_batch, interval)
-
-    def close_scan(self) -> None:
-        """Declare that the scan held back by ``follow_scans`` is complete, and synchronise it."""
-        for rows in self._held_back():
-            self.sync_scans(rows, trees.scan_numbers(rows))
+        carry_out = partial(self.sync_scans, last_is_open=True)
+        return follow_cycles(listed, "scan_no", self.output, "open_scan", carry_out, interval)
 
     def sync_folder(self, folder: str, scope: Scope | None = None) -> None:
         """Scan a folder now. Only files in scope that are new, modified or to be uploaded are opened."""
-        files = trees.standard_files(list_folder(self.spark, folder))
+        files = trees.standard_files(list_folder(self.catalog.spark, folder))
         files = (scope(files) if scope else files).drop(*ADDRESS)
         if trees.has_changed(files, self.local_state()):
-            scan_no = (self._local_states.last_version() or 0) + 1
-            self.sync_scans(files.withColumn("scan_no", F.lit(scan_no)), [scan_no], partial(with_bytes, folder=folder))
+            scan_no, load = self.log.next_number(), partial(with_contents, folder=folder)
+            self.sync_scans(files.withColumn("scan_no", F.lit(scan_no)), [scan_no], load)
 
     def watch_folder(self, folder: str, interval: str = POLL_INTERVAL, scope: Scope | None = None) -> StreamingQuery:
         """Run ``sync_folder`` at intervals. A file stream would not do: it never reads a path a second time."""
         return repeat(partial(self.sync_folder, folder, scope), self.output, "continuous_upload", interval)
 
-    def _held_back(self) -> list[DataFrame]:
-        if not self._open_scan.exists():
-            return []
-        rows, done = self._open_scan.history().drop("version"), self.last_scan_done()
-        return [rows if done is None else rows.where(F.col("scan_no") > done)]
+
+class SnapshotDownload:
+    """Supplies a folder from successive snapshots of the change feed, one after the other.
+
+    The state is the tokens that the tree holds per address: at first those of ``local``, and after a write that of the
+    written bytes. A file that is missing or fails changes nothing, so the next snapshot tries it again.
+    """
+
+    def __init__(self, catalog: Catalog, local: DataFrame, folder: str, output: Output):
+        self.catalog = catalog
+        self.folder = folder
+        self.output = output
+        details = "target_path string, outcome string, token string, error string"
+        self.log = CycleLog(output, "downloads", f"feed_no int, {_ADDRESS}, {details}")
+        self._initial_local = output.table("initial_local_state").write(local.select(*ADDRESS, "token"), 0)
+
+    def follow(self, snapshots: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of the snapshots' pages that comes in the order of ``feed_no``."""
+        return follow_cycles(snapshots, "feed_no", self.output, "open_snapshot", self._carry_out, interval)
+
+    def _carry_out(self, pages: DataFrame, numbers: list[int]) -> None:
+        served = sync.with_revisions(*self.catalog.tables("distribution_files", "file_revisions"))
+        for feed_no in self.log.pending(numbers):
+            held, is_this_one = self.log.state() or self._initial_local, F.col("feed_no") == feed_no
+            behind = stage(sync.out_of_step(held, remote_state(pages.where(is_this_one))))
+            # What the first pages of this snapshot already caused is not fetched again.
+            done = self.log.open_rows().where(is_this_one).join(behind, ADDRESS, "left_semi")
+            so_far = served.where(F.col("feed_no").isNull() | (F.col("feed_no") <= feed_no))
+            fetched = sync.fetch_main_files(behind.join(done, ADDRESS, "left_anti"), so_far, self.folder)
+            report = union_all([done, fetched.withColumn("feed_no", F.lit(feed_no))])
+            if feed_no == numbers[-1]:
+                self.log.keep_open(feed_no, report)
+            else:
+                written = report.where("outcome = 'written'").select(*ADDRESS, "token")
+                self.log.close(feed_no, report, held.join(written, ADDRESS, "left_anti").union(written))
 
 
 class ContinuousDownload:
-    """Keeps a folder supplied with the current distributions in a scope, or with all.
+    """Keeps a folder supplied with the current distributions in a scope, or with all, by polling the change feed.
 
     The folder itself tells what is done, so whatever fails or is cut short is found missing and fetched next time.
     The stored state only spares unmodified files from being hashed again.
@@ -141,7 +150,8 @@ class ContinuousDownload:
     def sync(self) -> DataFrame:
         """Fetch what is out of step now, and return the report on it. Reports that are not empty are logged."""
         local, served = trees.standard_files(self._refreshed_state()), self.catalog.table("distribution_files")
-        report = sync_download(local, self._scope(self.catalog.remote_state()), served, self.folder, self._layout)
+        behind = sync.out_of_step(local, self._scope(self.catalog.remote_state()))
+        report = sync.fetch_main_files(behind, sync.main_files(served), self.folder, self._layout)
         return report if report.isEmpty() else self.reports.write(report)
 
     def watch(self, interval: str = POLL_INTERVAL) -> StreamingQuery:
@@ -154,4 +164,5 @@ class ContinuousDownload:
         previous = states.latest() if states.exists() else no_rows(spark, trees.STATE_SCHEMA)
         if not trees.has_changed(files, previous):
             return previous
-        return states.write(trees.refresh_state(files, previous, partial(with_bytes, folder=self.folder)))
+        hash_in_chunks = partial(with_contents, folder=self.folder, cell_bytes=0)
+        return states.write(trees.refresh_state(files, previous, hash_in_chunks))

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not _is_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfmark-")
     folder = folder.rstrip("/")
@@ -46,6 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def shares_local_disk(spark: SparkSession) -> bool:
+    """Whether a ``file:`` path is the same for all executors: on one machine, or if the shared folder is a mount."""
+    return _is_one_machine(spark) or hadoop_path(spark, shared_folder(spark))[1].toUri().getScheme() == "file"
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/shelfmark/{label}-{uuid.uuid4().hex}"

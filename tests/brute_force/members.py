@@ -38,12 +38,14 @@ def _formats(tables):
     return {key: sorted({rules.value_at(entry, 6) for entry in found} - {None}) for key, found in entries}
 
 
-def plan_downloads(tables):
+def plan_downloads(tables, sample_format=None):
     formats, subscribed = _formats(tables), rules.subscribed(tables)
     selected = rules.group(resolve_requested_members(tables), lambda row: row[0])
     files = rules.group(tables.distribution_files, rules.address)
     for call, fields in _downloads(tables):
         key, wanted = (call.catalog_id, call.parent_id), fields.text("dataset_format")
+        if sample_format and fields.text("dt_str") == "sample":
+            wanted = sample_format
         available, members = formats.get(key, []), selected[call.request_id]
         file_format = wanted if wanted is not None or not available else available[0]
         faults = {

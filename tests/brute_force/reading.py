@@ -1,13 +1,15 @@
 import datetime as dt
 import io
+import math
 import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.brute_force import rules
+from tests.brute_force import members, rules
 from tests.brute_force.schemas import narrowest
 
+TABULAR = ("csv", "json", "parquet", "raw")
 QUOTE_TYPES = {"instrument": "String", "as_of": "Date", "price": "Double", "volume": "Long"}
 
 
@@ -44,50 +46,100 @@ def read_csv_distributions(tables):
                 yield file.file_id, number, *rules.member(file), *_quote(fields), fields.get("note") or None
 
 
-def read_json_distributions(tables):
-    for file in rules.files_in(tables, "json"):
-        for number, line in enumerate(file.file_bytes.split(b"\n"), 1):
-            row = rules.json_object(line)
-            if row is None or row.get("currency") in ("ALD", "BRN"):
-                continue
+def _json_rows(content):
+    for number, line in enumerate(content.split(b"\n"), 1):
+        if (row := rules.json_object(line)) is not None:
             text = {key: value for key, value in row.items() if isinstance(value, str)}
             numbers = {key: value for key, value in row.items() if rules.is_number(value)}
             as_of = rules.as_type(text.get("as_of"), "Date")
             price = float(numbers["price"]) if "price" in numbers else None
             volume = rules.as_type(rules.as_text(numbers.get("volume")), "Long")
-            values = text.get("instrument"), as_of, price, volume, text.get("note")
-            yield file.file_id, number, *rules.member(file), *values
+            yield number, text, (text.get("instrument"), as_of, price, volume)
+
+
+def read_json_distributions(tables):
+    for file in rules.files_in(tables, "json"):
+        for number, text, quote in _json_rows(file.file_bytes):
+            if text.get("currency") not in ("ALD", "BRN"):
+                yield file.file_id, number, *rules.member(file), *quote, text.get("note")
+
+
+def _parquet_rows(files):
+    """The rows of the readable files; None if these give a column two types."""
+    readable, rows = [], []
+    for file in files:
+        try:
+            readable.append((file, pq.ParquetFile(io.BytesIO(file.file_bytes)).read()))
+        except (pa.ArrowException, OSError):
+            continue
+    columns = {(field.name, field.type) for _, table in readable for field in table.schema}
+    for file, table in readable:
+        for number, row in enumerate(table.to_pylist(), 1):
+            values = [(row.get(name), kind) for name, kind in QUOTE_TYPES.items()]
+            quote = [rules.as_type(value, kind) if isinstance(value, str) else value for value, kind in values]
+            rows.append((file, number, row, quote))
+    return rows if len(columns) == len(dict(columns)) else None
 
 
 def read_parquet_distributions(tables):
     for files in rules.group(rules.files_in(tables, "parquet"), rules.dataset).values():
-        readable = []
-        for file in files:
-            try:
-                readable.append((file, pq.ParquetFile(io.BytesIO(file.file_bytes)).read()))
-            except (pa.ArrowException, OSError):
-                continue
-        columns = {(field.name, field.type) for _, table in readable for field in table.schema}
-        if len(columns) > len(dict(columns)):
-            continue
-        for file, table in readable:
-            for number, row in enumerate(table.to_pylist(), 1):
-                values = [(row.get(name), kind) for name, kind in QUOTE_TYPES.items()]
-                quote = [rules.as_type(value, kind) if isinstance(value, str) else value for value, kind in values]
-                if None not in quote[1:3] and quote[2] <= 150 and quote[1] >= dt.date(2025, 2, 1):
-                    yield file.file_id, number, *rules.member(file), *quote, row.get("currency")
+        for file, number, row, quote in _parquet_rows(files) or []:
+            if None not in quote[1:3] and quote[2] <= 150 and quote[1] >= dt.date(2025, 2, 1):
+                yield file.file_id, number, *rules.member(file), *quote, row.get("currency")
+
+
+def _zipped_rows(content):
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        entries = [(entry.filename, archive.read(entry)) for entry in archive.infolist() if not entry.is_dir()]
+    except zipfile.BadZipFile:
+        entries = []
+    return [(name, number, _quote(fields)) for name, sheet in entries for number, fields in rules.sound_records(sheet)]
 
 
 def read_zipped_distributions(tables):
     for file in rules.files_in(tables, "raw"):
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(file.file_bytes))
-            entries = [(entry.filename, archive.read(entry)) for entry in archive.infolist() if not entry.is_dir()]
-        except zipfile.BadZipFile:
-            continue
-        for name, content in entries:
-            for number, fields in rules.sound_records(content):
-                yield file.file_id, name, number, *rules.member(file), *_quote(fields)
+        for name, number, quote in _zipped_rows(file.file_bytes):
+            yield file.file_id, name, number, *rules.member(file), *quote
+
+
+def quotes_of(files, file_format):
+    """(file, quote) for every row of some files of one format; None if their types conflict."""
+    if file_format == "parquet":
+        rows = _parquet_rows(files)
+        return rows and [(row[0], row[-1]) for row in rows]
+    if file_format == "csv":
+        return [(file, _quote(fields)) for file in files for _, fields in rules.sound_records(file.file_bytes)]
+    parse = _json_rows if file_format == "json" else _zipped_rows
+    return [(file, row[-1]) for file in files for row in parse(file.file_bytes)]
+
+
+def requested_files(tables):
+    """(request_id, outcome, file_format, files, quotes) per call."""
+    selected = rules.group(members.resolve_requested_members(tables), lambda row: row[0])
+    served, passing = rules.group(tables.distribution_files, rules.address), rules.passing_files(tables)
+    for request_id, outcome, file_format, *_ in members.plan_downloads(tables, sample_format="csv"):
+        files, quotes = [file for member in selected[request_id] for file in served[*member[1:], file_format]], None
+        if outcome != "ready":
+            files = None
+        elif not files:
+            outcome = "no_files"
+        elif any(file.file_id not in passing for file in files):
+            outcome = "failed"
+        elif file_format not in TABULAR:
+            outcome = "not_tabular"
+        else:
+            outcome = "schema_conflict" if (quotes := quotes_of(files, file_format)) is None else "read"
+        yield request_id, outcome, file_format, files, quotes
+
+
+def read_requested_datasets(tables):
+    for request_id, outcome, file_format, files, quotes in requested_files(tables):
+        days, prices, volumes = ([row[at] for _, row in quotes or [] if row[at] is not None] for at in (1, 2, 3))
+        prices = list(filter(math.isfinite, prices))
+        counts = (None if found is None else len(found) for found in (files, quotes))
+        extremes = max(volumes, default=None), min(days, default=None), max(days, default=None)
+        yield request_id, outcome, file_format, *counts, math.fsum(prices) / len(prices) if prices else None, *extremes
 
 
 def read_member_bytes(tables):
@@ -105,8 +157,9 @@ def read_csv_any_dialect(tables):
     for file in rules.files_in(tables, "csv") + rules.files_in(tables, "psv"):
         unquoted = b"".join(file.file_bytes.split(b"\n")[0].split(b'"')[::2])
         delimiter = chr(max(b",;\t|", key=unquoted.count))
-        header, _ = rules.parse_csv(file.file_bytes, delimiter)
-        for number, fields in rules.sound_records(file.file_bytes, delimiter):
+        content = rules.mended(file.file_bytes, delimiter)
+        header, _ = rules.parse_csv(content, delimiter)
+        for number, fields in rules.sound_records(content, delimiter):
             cells += [
                 (file, delimiter, number, header.index(name), name, value or None) for name, value in fields.items()
             ]

@@ -187,6 +187,21 @@ def parse_csv(content, delimiter=","):
     return (rows[0], rows[1:]) if rows else (None, [])
 
 
+def mended(content, delimiter):
+    """The file as sound UTF-8, with every field that breaks the quoting taken as it stands."""
+    content = content.removeprefix("\N{BYTE ORDER MARK}".encode())
+    try:
+        text = content.decode()
+    except UnicodeDecodeError:
+        text = content.decode("latin-1")
+    ends = re.escape(delimiter) + "\r\n"
+
+    def quoted(field):
+        return field[1] or '"' + field[0].replace('"', '""') + '"'
+
+    return re.sub(f'("(?:[^"]|"")*+")(?![^{ends}])|[^{ends}]+', quoted, text).encode()
+
+
 def sound_records(content, delimiter=","):
     """The number of each record that is not malformed, and its fields by name."""
     header, records = parse_csv(content, delimiter)

@@ -1,7 +1,8 @@
 import datetime as dt
 from collections import Counter
+from types import SimpleNamespace
 
-from tests.brute_force import members, rules
+from tests.brute_force import members, reading, rules
 
 
 def _target(file, main_stem, *folders):
@@ -88,6 +89,23 @@ def upload_named_files(tables):
                 yield file.file_path, outcome, *[None] * 7
 
 
+def upload_and_read_back(tables):
+    local, passing = rules.scan(tables, "mirror"), rules.passing_files(tables) | {None}
+    served, listed = rules.group(tables.distribution_files, rules.address), set(map(rules.member, tables.series_members))
+    for path, outcome, *details in upload_named_files(tables):
+        if outcome == "uploaded":
+            address = tuple(details[:4])
+            upload = SimpleNamespace(file_id=None, file_name=address[3], file_bytes=local[path].file_bytes)
+            served[address] = [upload, *(file for file in served[address] if file.file_name != address[3])]
+            listed.add(address[:3])
+    subscribed = rules.subscribed(tables)
+    for address, files in served.items():
+        is_read = address[:3] in listed and address[:2] in subscribed and address[3] in reading.TABULAR
+        if is_read and all(file.file_id in passing for file in files):
+            for file, quote in reading.quotes_of(files, address[3]) or []:
+                yield *address, file.file_name, file.file_id is None, *quote
+
+
 def upload_directories(tables):
     known, files, taken = {rules.dataset(row) for row in tables.datasets}, [], set()
     for path in sorted(rules.scan(tables, "outbox"), reverse=True):
@@ -178,6 +196,24 @@ def sync_continuous(tables):
                 yield scan_no, *address, path, token
 
 
+def sync_continuous_download(tables):
+    held = _local_tokens(tables)
+    files = sorted(tables.distribution_files, key=lambda file: file.file_id)
+    served = {rules.address(file): file for file in files if file.file_name == file.file_format}
+    revisions = sorted(tables.file_revisions, key=lambda file: (file.feed_no, file.revision_id))
+    for feed_no, pages in sorted(rules.group(tables.feed_snapshots, lambda page: page.feed_no).items()):
+        served |= {rules.address(file): file for file in revisions if file.feed_no <= feed_no}
+        for address, token in rules.remote_tokens(SimpleNamespace(change_pages=pages)).items():
+            if token not in held.get(address, ()):
+                file = served.get(address)
+                path = "/".join([*address[:3], f"{rules.safe(_standard_stem(*address[:3]))}.{address[3]}"])
+                if file and rules.checksum_matches(file):
+                    held[address] = {rules.token(file.file_bytes)}
+                    yield feed_no, *address, path, "written", *held[address]
+                else:
+                    yield feed_no, *address, path, "failed" if file else "not_found", None
+
+
 def mirror_audit(tables):
     local, remote = _local_tokens(tables), rules.remote_tokens(tables)
     for key, addresses in rules.group({*local, *remote}, lambda address: address[:2]).items():

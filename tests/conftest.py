@@ -2,8 +2,10 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark import build_session
+from shelfmark.functions import checksums
 from shelfmark.sinks.tables import Output
 from tests import odd_catalog
 
@@ -52,3 +54,20 @@ def sample_dir():
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def files_hashed(spark, monkeypatch):
+    """An accumulator that counts the files which are put through verification."""
+    count, checksum = spark.sparkContext.accumulator(0), checksums.checksum
+
+    @F.udf("boolean")
+    def counted(_content):
+        count.add(1)
+        return True
+
+    def counting_checksum(content, *others):
+        return F.when(counted(content), checksum(content, *others))
+
+    monkeypatch.setattr(checksums, "checksum", counting_checksum)
+    return count

@@ -18,8 +18,8 @@ NOON = dt.datetime(2025, 3, 9, 12)
 _TEXTS = pa.list_(pa.string())
 _NODE = pa.struct([(name, pa.string()) for name in ("entity_type", "entity_id", "attribute_id", "data_space")])
 _TYPES = {
-    pa.int64(): "dataset_no product_no attribute_no volume file_id listing_id arrival_no request_id",
-    pa.int32(): "attribute_index scan_no page_no",
+    pa.int64(): "dataset_no product_no attribute_no volume file_id revision_id listing_id arrival_no request_id",
+    pa.int32(): "attribute_index scan_no page_no feed_no",
     pa.float64(): "price",
     pa.bool_(): "is_raw_data is_active is_dataset_key is_kde",
     pa.timestamp("us"): "observed_at mtime received_at requested_at",
@@ -46,6 +46,9 @@ _COLUMNS = {
         file_id catalog_id dataset_id member_id file_format file_name checksum_text checksum_algorithm file_bytes""",
     "local_files": "file_path tree_name scan_no mtime file_bytes",
     "change_pages": "listing_id page_no catalog_id payload",
+    "feed_snapshots": "listing_id page_no feed_no catalog_id payload",
+    "file_revisions": """
+        revision_id feed_no catalog_id dataset_id member_id file_format checksum_text checksum_algorithm file_bytes""",
     "notifications": "arrival_no received_at catalog_id payload",
     "catalog_requests": "request_id requested_at catalog_id entity verb parent_id entity_id payload",
     "lineage_requests": "request_id requested_at link_kind verb target_node source_nodes term_id is_kde",
@@ -79,6 +82,8 @@ def tables():
         "distribution_files": _numbered("file_id", _served_files()),
         "local_files": _with_copies(_local_files()),
         "change_pages": _with_copies(_pages()),
+        "feed_snapshots": _with_copies(_snapshots()),
+        "file_revisions": _numbered("revision_id", _revisions()),
         "notifications": _numbered("arrival_no", _notifications()),
         "catalog_requests": _as_calls(_catalog_calls()),
         "lineage_requests": _as_calls(_lineage_calls()),
@@ -368,6 +373,7 @@ def _local_files():
         for scan_no, content, hours in history:
             yield file(f"common/BOND/BOND__common__{label}.csv", content, scan_no, hours)
     yield file("GONE__common__v1.csv", scan_no=2)
+    yield file("a/BOND__common__v10.csv", b"overruled by a greater path", scan_no=2)
     uploads = """
         BOND/f/a/b.CSV BOND/f/a__b.csv BOND/f__a/b.csv BOND/f/v1.2/notes BOND/g/x.bin BOND/g/sub/y BOND/g/z.csv
         BOND/g__z/.csv NOWHERE/f/a.csv NOWHERE/g/a. NOWHERE/g/b.raw BOND/loose.csv"""
@@ -411,6 +417,32 @@ def _pages():
         yield {"listing_id": 10 + at, "page_no": 1, "payload": payload}
 
 
+def _snapshots():
+    def page(feed_no, listing_id, **contents):
+        entries = [
+            {"key": f"BOND/{label}/distribution.csv", "values": ["t", "1", content and rules.token(content)]}
+            for label, content in contents.items()
+        ]
+        payload = _json({"datasets": [{"key": "BOND", "distributions": entries}]})
+        return {"feed_no": feed_no, "listing_id": listing_id, "page_no": 1, "payload": payload}
+
+    yield from ({**first, "feed_no": 1} for first in _pages())
+    steady = {"late": b"late", "mended": b"mended", "tokenless": None, "v10": QUOTES}
+    yield page(3, 2, v10=b"from a stale mention")
+    yield page(3, 1, sample=b"second", **steady)
+    yield page(4, 1, **steady)
+    yield page(7, 1, sample=QUOTES, **steady)
+
+
+def _revisions():
+    for feed_no, label, content in [(3, "sample", b"first"), (3, "sample", b"second"), (7, "sample", QUOTES)]:
+        yield served("BOND", label, "csv", content, feed_no=feed_no)
+    yield served("BOND", "late", "csv", b"late", feed_no=4)
+    yield served("BOND", "mended", "csv", b"mended", feed_no=2, file_bytes=b"damaged")
+    yield served("BOND", "mended", "csv", b"mended", feed_no=5, algorithm="CRC32C")
+    yield served("BOND", "tokenless", "csv", b"", feed_no=1)
+
+
 def _notifications():
     chance = random.Random(3)
     address = {"dataset": ["BOND", "CURVE", "BROKEN", "bond", None], "seriesMember": ["20250301", 20250301, "v9"]}

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import math
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from shelfmark.functions import checksums, dates, text
 from shelfmark.functions.crc import crc_digests
 from shelfmark.functions.filters import narrow
 from shelfmark.functions.json_values import is_object, parse_object
+from shelfmark.operators.documents import flatten_json
 from tests.brute_force import rules
 from tests.comparing import rows_of
 from tests.odd_catalog import LABELS, NO_OBJECTS
@@ -102,6 +104,21 @@ def test_only_a_whole_json_object_is_one(spark, accepts):
     assert not any(apply(spark, accepts, [*texts, *NO_OBJECTS, '{"a": tru, "b": 1}']))
     assert all(apply(spark, accepts, [document, " {}\r\n", '{"a": 1, "a": 2}']))
 
+    # Made-up near misses, among them texts that close whatever they are pasted into.
+    chance = random.Random(0)
+    pieces = ['{"a":"x"}', '{"c":', '{"a":', '"d":', "[1", '],"x":[', ",null", "{}", *'[]{},"1 ']
+    texts = ['{"a":"x"}],"x":[1', *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(20_000))]
+    texts = sorted({each for each in texts if each.startswith("{")})
+    accepted = {each for each, verdict in zip(texts, apply(spark, accepts, texts)) if verdict}
+    assert accepted == {each for each in texts if rules.json_object(each) is not None}
+
+
+def test_flattening_leaves_numbers_as_they_are_written(spark):
+    numbers = ["1e999", "0.12345678901234567890123", "-0.0", "1.50", "9" * 5000]
+    payload = f'{{"a": {{"b": {numbers[0]}}}, "c": [ {", ".join(numbers)}, {{"d" : "\\u00e9 "}}, null, true ]}}'
+    leaves = flatten_json(spark.createDataFrame([(payload,)], "payload string")).select("field_path", "field_value")
+    assert dict(leaves.collect()) == {"a.b": "1e999", "c": f'[{",".join(numbers)},{{"d":"é "}},null,true]'}
+
 
 def test_checksums_have_their_published_check_values(spark):
     expected = {"CRC32": "CBF43926", "CRC32C": "E3069283", "CRC64NVME": "AE8B14860A799888"}

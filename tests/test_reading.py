@@ -1,15 +1,26 @@
 import datetime as dt
+import io
+import json
+import math
+import zipfile
+from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmark import Catalog
 from shelfmark.functions.dates import date_range
+from shelfmark.model import MEMBER
 from shelfmark.operators import inference, schemas
 from shelfmark.plans.reading import jobs
 from shelfmark.sinks.exports import EXPORT_FORMATS, export, finite_or_null
-from shelfmark.sources.distributions import parse_folder
+from shelfmark.sources import folders
+from shelfmark.sources.distributions import Wanted, parse_files, parse_folder
 from shelfmark.sources.scans import scan
 from tests import odd_catalog
+from tests.brute_force import rules
+from tests.brute_force.reading import requested_files
 from tests.comparing import assert_same_rows, rows_of
 from tests.helpers import configured, executed_plan
 from tests.odd_catalog import parquet_bytes, served, zip_bytes
@@ -20,6 +31,29 @@ def catalog(spark, odd_dir):
     return Catalog(spark, odd_dir)
 
 
+def as_files(spark, *contents):
+    """One file per dataset, all in one batch."""
+    rows = [(at, "c", f"d{at}", content) for at, content in enumerate(contents)]
+    schema = "file_id bigint, catalog_id string, dataset_id string, file_bytes binary"
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
+def serving(spark, folder, *files):
+    """A catalog in which the datasets, members and formats of these files are subscribed and listed."""
+    by_dataset = rules.group(files, lambda file: file["dataset_id"])
+    mentions = [
+        {"key": name, "distributions": [{"values": [file["file_format"]] * 7} for file in own]}
+        for name, own in by_dataset.items()
+    ]
+    tables = {
+        "datasets": [{"dataset_id": name, "status": "Subscribed"} for name in [*by_dataset, "FILELESS"]],
+        "series_members": [*files, {"dataset_id": "FILELESS", "member_id": "m"}],
+        "distribution_files": [{**file, "file_id": at} for at, file in enumerate(files)],
+        "change_pages": [{"listing_id": 1, "page_no": 1, "payload": json.dumps({"datasets": mentions})}],
+    }
+    return Catalog(spark, odd_catalog.write(folder, tables))
+
+
 def test_named_datasets_are_read_or_refused_with_a_reason(catalog):
     rows, refused = catalog.read(["BOND", "other/BOND", "TYPES", "NOWHERE"], "2025-03-01", columns=["price"])
     assert rows.columns == ["catalog_id", "dataset_id", "member_id", "price"]
@@ -48,8 +82,13 @@ def test_only_the_partitions_of_selected_members_are_opened(spark, catalog, tmp_
     rows.write.partitionBy("member_id").parquet(f"{tmp_path}/series_rows.parquet")
     # A made-up damaged file, which would fail the read if its partition were opened.
     (tmp_path / "series_rows.parquet/member_id=20250601/damaged.parquet").write_bytes(b"no parquet file")
-    read = Catalog(spark, str(tmp_path)).read("BOND", expression, ["volume"]).rows
-    assert read.count() == rows.where(rows.member_id == member_id).count() > 0
+    in_place, expected = Catalog(spark, str(tmp_path)), rows.where(rows.member_id == member_id).count()
+    assert in_place.read("BOND", expression, ["volume"]).rows.count() == expected > 0
+
+    in_place.store.delete(spark.createDataFrame([("common", "BOND", "sample")], MEMBER))
+    in_place.publish(spark.sql("select 1L as volume"), "BOND", "v10")
+    assert in_place.read("BOND", expression, ["volume"]).rows.count() == expected
+    assert rows_of(in_place.read("BOND", "v10", ["volume"]).rows, "volume") == [(1,)]
 
 
 def test_one_dataset_is_read_under_its_declared_schema(catalog):
@@ -90,6 +129,97 @@ def test_readers_quarantine_what_they_cannot_read(spark, odd_dir, output, job, n
     assert rows_of(output.quarantine(name).latest().groupBy("reason").count()) == reasons
 
 
+def test_every_unread_csv_file_and_record_is_quarantined(spark, odd_dir, output):
+    jobs.read_csv_distributions(spark, odd_dir, output.folder)
+    expected = []
+    for file in rules.files_in(rules.Tables(odd_dir), "csv"):
+        header, records = rules.parse_csv(file.file_bytes)
+        if header is None and rules.parse_csv(rules.mended(file.file_bytes, ","))[0]:
+            expected.append((file.file_id, None))
+        expected += [(file.file_id, number) for number, fields in enumerate(records, 1) if len(fields) != len(header)]
+    assert_same_rows(output.quarantine("csv_records").latest().select("file_id", "record_no"), expected)
+
+
+def test_irregular_csv_is_reported_or_on_request_read(spark, output, tmp_path):
+    irregular = served("D", "a", "csv", b'item;n\n5" pipe;1\n'), served("D", "b", "csv", "item,n\ncafé,2".encode("latin-1"))
+    catalog = serving(spark, tmp_path / "tables", *irregular)
+    strict, lenient = (catalog.read_files("D", ":", None, "item string, n int", delimiter=each) for each in (",", None))
+    assert strict.rows.isEmpty() and rows_of(strict.rejected, "reason") == [("bad_quoting",), ("not_utf8",)]
+    assert rows_of(lenient.rows, "item", "n") == [('5" pipe', 1), ("café", 2)] and lenient.rejected.isEmpty()
+    assert jobs.read_csv_any_dialect(spark, catalog.root, output.folder).count() == 4
+    assert_same_rows(output.table("mended_files").latest().select("reason"), strict.rejected.select("reason"))
+
+
+def test_every_dataset_that_gives_no_file_gets_its_reason(spark, tmp_path):
+    addresses = ["CSV m csv", "BOTH m csv", "BOTH m parquet", "OLD a parquet", "OLD m csv"]
+    catalog = serving(spark, tmp_path, *(served(*address.split(), b"") for address in addresses))
+    fileless = ("FILELESS", "no_distributions")
+    refused = catalog.read_files(schema="a int").refused_datasets
+    assert rows_of(refused, "dataset_id", "reason") == [("CSV", "format_unavailable"), fileless, ("OLD", "no_files")]
+    chosen, refused = catalog.files()
+    assert rows_of(chosen, "dataset_id") == [("CSV",)]
+    ambiguous = [(name, "format_ambiguous") for name in ("BOTH", "OLD")]
+    assert_same_rows(refused.select("dataset_id", "reason"), [fileless, *ambiguous])
+
+
+def test_one_request_is_answered_whatever_its_columns_are_called(spark, tmp_path):
+    names = ["member_id", "reason", "a.b", "FILE_ID"]
+    first, retyped = parquet_bytes(**dict.fromkeys(names, [1, 2])), parquet_bytes(reason=["text"])
+    files = served("D", "20250101", "parquet", first), served("D", "20250102", "parquet", retyped)
+    catalog = serving(spark, tmp_path, *files, served("D", "20250101", "csv", f"{';'.join(names)}\n2;2;2;2".encode()))
+    wanted = Wanted(", ".join(f"`{name}` int" for name in names), None, [("member_id", ">", 1)], delimiter=None)
+    rows = catalog.answer_read("D", ":20250101", "csv", wanted).rows
+    assert rows.columns[-4:] == names and rows_of(rows, "source_member_id", "member_id") == [("20250101", 2)]
+
+    asked = [(at, "common", "D", text, "parquet") for at, text in enumerate(["20250101", "20250101:20250102"])]
+    requests = spark.createDataFrame(asked, ["request_id", "catalog_id", "dataset_id", "dt_str", "dataset_format"])
+    report = catalog.answer_reads(requests, wanted).report
+    assert rows_of(report, "request_id", "outcome", "row_count") == [(0, "read", 1), (1, "schema_conflict", None)]
+
+
+def test_requested_rows_are_written_once_and_refusals_name_their_files(spark, sample_dir, output):
+    jobs.read_requested_datasets(spark, sample_dir, output.folder)
+    tables, rows, refusals = rules.Tables(sample_dir), {}, []
+    passing = rules.passing_files(tables)
+    for request_id, outcome, _, files, quotes in requested_files(tables):
+        rows |= rules.group([(file.file_id, *quote) for file, quote in quotes or []], lambda row: row[0])
+        causes = [file.file_id for file in files if file.file_id not in passing] if outcome == "failed" else [None]
+        refusals += [(request_id, outcome, file_id) for file_id in causes if outcome != "read"]
+    written = output.table("requested_rows").latest().select("file_id", "instrument", "as_of", "price", "volume")
+    assert_same_rows(written, [row for of_file in rows.values() for row in of_file])
+    assert_same_rows(output.table("refused_calls").latest().select("request_id", "reason", "file_id"), refusals)
+    assert ("malformed_record",) in rows_of(output.quarantine("requested_rows").latest(), "reason")
+
+
+def test_a_parquet_value_does_not_depend_on_any_other(spark):
+    stored = [[12345678901.0], [1.5, 3.0, math.nan, 2.0**63], [Decimal("4.00"), Decimal("4.50")], [b"\xff", b"5"]]
+    files = as_files(spark, *(parquet_bytes(volume=values) for values in stored))
+    rows = parse_files(files, "parquet", Wanted("volume bigint")).rows.orderBy("file_id", "row_no")
+    assert [row.volume for row in rows.collect()] == [12345678901, None, 3, None, None, 4, None, None, 5]
+
+
+def test_only_wanted_columns_and_row_groups_of_a_parquet_file_are_decoded(spark):
+    sink = io.BytesIO()
+    pq.write_table(pa.table({"a": [1, 2, 3, 4], "b": list("wxyz")}), sink, row_group_size=2)
+    content, metadata = bytearray(sink.getvalue()), pq.read_metadata(sink)
+    # Made-up damage to everything but column a of the second row group.
+    for group, column in [(0, 0), (0, 1), (1, 1)]:
+        start = metadata.row_group(group).column(column).dictionary_page_offset
+        content[start : start + 12] = b"\xff" * 12
+    files = as_files(spark, bytes(content))
+    rows, rejected = parse_files(files, "parquet", Wanted("a bigint, b string", ["a"], [("a", ">", 3)]))
+    assert rows_of(rows, "row_no", "a") == [(4, 4)] and rejected.isEmpty()
+    rows, rejected = parse_files(files, "parquet", Wanted("a bigint"))
+    assert rows.isEmpty() and rows_of(rejected, "reason") == [("unreadable_file",)]
+
+
+def test_an_archive_whose_last_entry_is_damaged_gives_no_rows(spark):
+    # Made-up damage, which only the entry's checksum reveals.
+    content = zip_bytes({"p": b"a\n1\n", "q": b"a\n22222\n"}, zipfile.ZIP_STORED).replace(b"22222", b"33333")
+    rows, rejected = parse_files(as_files(spark, content), "raw", Wanted("a int"))
+    assert rows.isEmpty() and rows_of(rejected, "reason") == [("unreadable_archive",)]
+
+
 drifting_files = pytest.mark.parametrize(
     ("file_format", "first", "second"),
     [
@@ -118,12 +248,17 @@ def test_a_dataset_without_attributes_is_read_under_an_inferred_schema(spark, tm
 
 
 @drifting_files
-def test_a_folder_of_drifting_files_is_read_as_one_table(spark, tmp_path, file_format, first, second):
+def test_a_folder_of_drifting_files_is_read_as_one_table(spark, tmp_path, monkeypatch, file_format, first, second):
     (tmp_path / "sub folder").mkdir()
     names = [f"_first.{file_format}", f"sub folder/sécond.{file_format}", f"empty.{file_format}", "notes.txt"]
     for name, content in zip(names, [first, second, b"", first]):
         (tmp_path / name).write_bytes(content)
-    rows, _ = parse_folder(spark, str(tmp_path), file_format, "a int, b string", ["b"], [("a", ">", 1)])
+    (gone := tmp_path / f"gone.{file_format}").write_bytes(first)
+    listing = folders.list_folder(spark, str(tmp_path))
+    gone.unlink()
+    monkeypatch.setattr(folders, "list_folder", lambda *_: listing)
+    rows, rejected = parse_folder(spark, str(tmp_path), file_format, Wanted("a int, b string", ["b"], [("a", ">", 1)]))
+    assert rows_of(rejected.dropna(subset="read_error"), "file_path") == [(gone.name,)]
     assert rows_of(rows, "file_path", "b") == [(names[0], "y"), (names[1], None)]
     assert "a" not in rows.columns
 

@@ -7,12 +7,15 @@ import pytest
 
 from shelfmark import Catalog
 from shelfmark.model import MEMBER
+from shelfmark.operators.products import product_links
 from shelfmark.operators.registry import attributes, datasets, payloads, products, reports
+from shelfmark.plans.browsing.jobs import expand_products
 from shelfmark.plans.lineage import jobs as lineage_jobs
-from shelfmark.plans.members.jobs import delete_members
+from shelfmark.plans.members.jobs import delete_members, feed_member_formats, resolve_requested_members
 from shelfmark.plans.registry import jobs
 from shelfmark.sources.calls import read_sheet
 from tests import odd_catalog
+from tests.brute_force import members, rules
 from tests.comparing import assert_same_rows, rows_of
 
 TODAY = dt.date(2025, 7, 1)
@@ -70,9 +73,9 @@ def test_exported_products_can_be_registered_again(catalog):
 
 def test_upserting_attributes_again_changes_nothing(catalog):
     calls, listing = catalog.calls("attribute", "create", "delete"), catalog.table("datasets")
-    once = attributes.upsert_attributes(calls, catalog.table("dataset_attributes"), listing).rows
+    once = attributes.upsert_attributes(calls, catalog.table("dataset_attributes"), listing).table
     assert once.select("attribute_no").distinct().count() == once.count()
-    assert_same_rows(attributes.upsert_attributes(calls, once, listing).rows, once)
+    assert_same_rows(attributes.upsert_attributes(calls, once, listing).table, once)
 
 
 def test_copies_are_added_and_all_other_rows_stay(spark, odd_dir, catalog, output):
@@ -90,6 +93,8 @@ def test_copies_are_added_and_all_other_rows_stay(spark, odd_dir, catalog, outpu
         (jobs.register_datasets, "bad_date missing_identifier unreadable_payload"),
         (jobs.upsert_dataset_attributes, "missing_identifier unknown_dataset unknown_type unreadable_payload"),
         (jobs.maintain_datasets, "already_deleted bad_date not_found unreadable_payload"),
+        (jobs.maintain_products, "not_found"),
+        (jobs.maintain_dataflows, "exists not_found"),
         (jobs.maintain_product_links, "missing_dataset missing_product unknown_product"),
         (jobs.maintain_reports, "exists missing_id not_found unreadable_payload"),
         (jobs.maintain_report_attributes, "already_deleted exists missing_id not_found unreadable_payload"),
@@ -107,11 +112,51 @@ def test_refused_calls_are_quarantined_once_with_their_reason(spark, odd_dir, ou
     assert quarantine.distinct().count() == quarantine.count()
 
 
-def test_deleting_members_reports_the_unknown_ones(spark, odd_dir, output):
+@pytest.mark.parametrize(
+    ("job", "name", "is_refused"),
+    [
+        (jobs.load_dataflows, "dataflows", "not is_valid"),
+        (jobs.register_catalog_attributes, "catalog_attributes", "outcome = 'invalid'"),
+    ],
+)
+def test_a_load_quarantines_its_invalid_rows_and_adds_nothing_when_repeated(spark, odd_dir, output, job, name, is_refused):
+    refused = rows_of(job(spark, odd_dir, output.folder).where(is_refused), "request_id")
+    assert refused and rows_of(output.quarantine(name).latest(), "request_id") == refused
+    job(spark, odd_dir, output.folder)
+    assert_same_rows(output.table(name).version(1), output.table(name).version(0))
+    assert not output.table(name).latest().isEmpty()
+
+
+def test_products_calls_and_pages_that_give_nothing_are_reported(spark, odd_dir, output):
+    tables = rules.Tables(odd_dir)
+    filled = set(rows_of(expand_products(spark, odd_dir, output.folder), "catalog_id", "product_id"))
+    empty = {(product.catalog_id, product.product_id) for product in tables.products} - filled
+    assert_same_rows(output.table("empty_products").latest().drop("reason"), empty)
+    answered = set(rows_of(resolve_requested_members(spark, odd_dir, output.folder), "request_id"))
+    unanswered = {plan[:1] for plan in members.plan_downloads(tables)} - answered
+    assert_same_rows(output.table("unanswered_calls").latest().select("request_id"), unanswered)
+    feed_member_formats(spark, odd_dir, output.folder)
+    pages = {(page.listing_id, page.page_no) for page in tables.change_pages if rules.json_object(page.payload) is None}
+    assert_same_rows(output.quarantine("change_pages").latest().select("listing_id", "page_no"), pages)
+    assert empty and unanswered and pages
+
+
+def test_deleting_members_leaves_the_others_whole_and_reports_the_unknown_ones(spark, odd_dir, output, catalog):
     left = rows_of(delete_members(spark, odd_dir, output.folder), *MEMBER)
     unknown = rows_of(output.table("unknown_members").latest(), *MEMBER)
     assert any(member[2] == "v11" for member in unknown) and not set(unknown) & set(left)
-    assert set(rows_of(output.table("distribution_files").latest(), *MEMBER)) <= set(left)
+    assert rows_of(delete_members(spark, odd_dir, output.folder), *MEMBER) == left
+    for name in ("series_members", "series_rows", "distribution_files"):
+        before = catalog.table(name).collect()
+        remaining = [row for row in before if rules.member(row) in left]
+        assert_same_rows(Catalog(spark, odd_dir, write_to=output.folder).table(name), remaining)
+        assert len(remaining) < len(before)
+
+
+def test_the_product_listing_follows_the_links(spark, odd_dir, output):
+    links = jobs.maintain_product_links(spark, odd_dir, output.folder)
+    listing = Catalog(spark, odd_dir, write_to=output.folder).table("products")
+    assert_same_rows(product_links(listing).select(links.columns), links)
 
 
 def test_datasets_and_products_are_registered_from_a_sheet(catalog, sheet):
@@ -127,13 +172,35 @@ def test_datasets_and_products_are_registered_from_a_sheet(catalog, sheet):
     assert rows_of(table.where("product_id = 'fx_spot'"), "short_abstract", "regions") == [("Fx Spot", ["Global"])]
 
 
-def test_attributes_from_a_sheet_are_indexed_by_position(catalog, sheet):
-    calls = sheet("identifier,dataType", "b,long", "a,", parent_id="BARE", position_field="index")
-    table = attributes.upsert_attributes(calls, *catalog.tables("dataset_attributes", "datasets")).rows
+def test_attributes_from_a_sheet_are_indexed_by_position(spark, odd_dir, tmp_path):
+    (tmp_path / "sheet.csv").write_text("identifier,dataType\nb,long\na,", encoding="utf-8")
+    table = jobs.upsert_dataset_attributes(spark, odd_dir, sheet=str(tmp_path / "sheet.csv"), sheet_dataset="BARE")
     found = rows_of(table.where("dataset_id = 'BARE'"), "attribute_index", "attribute_id", "data_type")
     assert found == [(0, "b", "Long"), (1, "a", "String")]
 
 
+@pytest.mark.parametrize("header", ["identifier,index,source", "attribute_id,attribute_index,source_name"])
+def test_an_edited_attribute_sheet_is_upserted(spark, odd_dir, output, tmp_path, header):
+    lines = [f"{header},data_type", "null,1,,", '007,2.0," a,""b""\r\nc ",types.LONG', "null,,,", ",3,,", "x,4,,int"]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines), encoding="utf-8")
+    catalog = Catalog(spark, odd_dir, write_to=output.folder)
+    before = catalog.table("dataset_attributes").count()
+    report = catalog.load_attribute_sheets(str(tmp_path / "sheet.csv"), "BARE")
+    assert [row.outcome for row in report.orderBy("row_no").collect()] == ["replaced", *["stored"] * 2, *["invalid"] * 2]
+    stored = rows_of(catalog.table("dataset_attributes", "BARE"), "attribute_id", "attribute_index", "source_name")
+    assert stored == [("007", 2, 'a,"b"\r\nc'), ("null", -1, None)]
+    assert catalog.table("dataset_attributes").count() == before + 2
+    refused = rows_of(output.quarantine("dataset_attributes").latest(), "reason")
+    assert refused == [("missing_identifier",), ("unknown_type",)]
+
+
+def test_dataflows_are_loaded_from_a_sheet(spark, odd_dir, tmp_path):
+    node = '"{""name"": ""n"", ""type"": ""App""}"'
+    (tmp_path / "flows.csv").write_text(f"Id,providerNode,consumerNode,connectionType\n7.0,{node},{node},Feeds")
+    report = jobs.load_dataflows(spark, odd_dir, sheet=str(tmp_path / "flows.csv"), id_column="Id")
+    assert rows_of(report, "flow_id", "is_valid", "provider_name") == [("7", True, "n")]
+
+
 def test_reports_are_loaded_from_a_sheet_with_nested_nodes(sheet):
     headers = [
         "Id,Report/Process Name,Report/Process Description,Frequency,Category,Sub Category,CDO Office",
@@ -146,8 +213,10 @@ def test_reports_are_loaded_from_a_sheet_with_nested_nodes(sheet):
     assert rows_of(done.rejected, "report_id", "missing_fields") == [("r2", ["description", "owner_node"])]
 
 
-def test_report_elements_are_loaded_from_a_sheet(spark, odd_dir, output, tmp_path):
+def test_report_elements_of_several_sheets_all_stay_and_stay_once(spark, odd_dir, output, tmp_path):
     path = tmp_path / "elements.csv"
-    path.write_text("Local Data Element Reference ID,Data Element Name,Steward\n5, Net amount,north", encoding="utf-8")
-    jobs.load_report_attributes(spark, odd_dir, output.folder, sheet=str(path), sheet_report="r1")
-    assert rows_of(output.table("report_elements").latest()) == [("r1", None, "5", " Net amount", None, None, None)]
+    path.write_text("Local Data Element Reference ID,Data Element Name,Steward\n5.0, Net 1.0,north", encoding="utf-8")
+    for report_id in ("r1", "r2", "r1"):
+        jobs.load_report_attributes(spark, odd_dir, output.folder, sheet=str(path), sheet_report=report_id)
+    expected = [(report_id, None, "5", " Net 1.0", None, None, None) for report_id in ("r1", "r2")]
+    assert rows_of(output.table("report_elements").latest()) == expected

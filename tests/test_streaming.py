@@ -11,11 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfmark import Catalog
+from shelfmark.model import ADDRESS
 from shelfmark.operators import events
 from shelfmark.plans.events import jobs
-from shelfmark.plans.transfers.jobs import sync_continuous
+from shelfmark.plans.transfers.jobs import DOWNLOAD_FOLDER, sync_continuous, sync_continuous_download
 from shelfmark.plans.vectors.jobs import vector_stream_upsert
-from shelfmark.sources.change_feed import remote_state
 from shelfmark.streaming import events as streams
 from shelfmark.streaming.batches import await_all, repeat, start, thin_out_copies
 from shelfmark.streaming.sync import ContinuousDownload, ContinuousUpload
@@ -101,6 +101,12 @@ def test_the_listener_keeps_metadata_and_quarantines_non_events(spark, odd_dir,
     jobs.listen_to_events(spark, odd_dir, output.folder)
     assert_same_rows(output.table(streams.NON_EVENTS).history().select("payload"), zip(odd_catalog.NO_OBJECTS))
     assert not output.table(streams.EVENTS).history().where("meta_data.seriesMember = member_id").isEmpty()
+    (checkpoint,) = Path(output.path("checkpoints")).iterdir()
+    assert "string" not in spark.read.format("statestore").load(str(checkpoint)).schema["value"].simpleString()
+
+
+def test_only_announced_files_are_hashed(spark, odd_dir, files_hashed):
+    assert jobs.event_driven_download(spark, odd_dir).count() == files_hashed.value > 0
 
 
 def test_bounded_deduplication_remembers_across_restarts_and_forgets_in_time(spark, output, tmp_path):
@@ -137,21 +143,41 @@ def test_vector_writes_count_once_in_any_order(spark, odd_dir, output, tmp_path)
 
 def test_scans_may_span_batches_and_restarts(spark, odd_dir, output, tmp_path):
     growing = GrowingCatalog(tmp_path / "tables", "local_files")
-    catalog = Catalog(spark, growing.root)
-    mirror = sorted((row for row in growing.rows if row["tree_name"] == "mirror"), key=lambda row: row["scan_no"])
-    for at, piece in enumerate([mirror[:2], mirror[2:8], mirror[8:40], mirror[40:]]):
+    mirror = sorted(growing.rows, key=lambda row: (row["scan_no"], row["file_path"]))
+    first_cut = 1 + max(at for at, row in enumerate(mirror) if row["file_path"].startswith("a/"))
+    for at, piece in enumerate([mirror[:first_cut], mirror[first_cut:10], mirror[10:40], mirror[40:]]):
+        growing.add(piece)
+        result = sync_continuous(spark, growing.root, output.folder)
+        if at == 1:
+            forget_last_commits(output)
+    expected = expected_rows(sync_continuous, odd_dir)
+    assert_same_rows(result, expected)
+    stored = rows_of(Catalog(spark, growing.root, write_to=output.folder).store.uploaded_files(), *ADDRESS, "file_bytes")
+    assert {row[:4]: rules.token(row[4]) for row in stored} == {row[1:5]: row[6] for row in expected}
+
+    growing.add(mirror[:1])
+    assert_same_rows(sync_continuous(spark, growing.root, output.folder), expected)
+    assert rows_of(output.quarantine("open_scan").history(), "reason") == [("already_closed",)]
+
+
+def test_snapshots_may_span_batches_and_restarts(spark, odd_dir, output, tmp_path, files_hashed):
+    growing = GrowingCatalog(tmp_path / "tables", "feed_snapshots")
+    pages = sorted(growing.rows, key=lambda row: (row["feed_no"], row["listing_id"], row["page_no"]))
+    for at, piece in enumerate([pages[:1], pages[1:-3], pages[-3:]]):
         growing.add(piece)
-        upload = ContinuousUpload(remote_state(catalog.table("change_pages")), output)
-        await_all(upload.follow_scans(catalog.stream("local_files")))
+        result = sync_continuous_download(spark, growing.root, output.folder)
         if at == 1:
             forget_last_commits(output)
-    upload.close_scan()
-    assert_same_rows(upload.transfer_log(), expected_rows(sync_continuous, odd_dir))
+    expected = expected_rows(sync_continuous_download, odd_dir)
+    assert_same_rows(result, expected)
+    assert files_hashed.value == sum(outcome != "not_found" for *_, outcome, _ in expected)
+    on_disk = {path: rules.token(content) for path, content in files_below(output.path(DOWNLOAD_FOLDER)).items()}
+    assert on_disk == {path: token for *_, path, _, token in expected if token}
 
 
 @pytest.fixture
 def upload(spark, empty_dir, output):
-    return ContinuousUpload(remote_state(Catalog(spark, empty_dir).table("change_pages")), output)
+    return ContinuousUpload(Catalog(spark, empty_dir, write_to=output.folder), output)
 
 
 def test_a_failed_transfer_does_not_advance_the_state(spark, upload):
@@ -163,10 +189,10 @@ def test_a_failed_transfer_does_not_advance_the_state(spark, upload):
 
     with pytest.raises(PySparkException):
         upload.sync_scans(files, [1], load_but_fail_to_send)
-    assert upload.local_state().isEmpty() and upload.transfer_log().isEmpty()
+    assert upload.local_state().isEmpty() and upload.log.rows().isEmpty()
     for _ in range(2):
         upload.sync_scans(files, [1])
-    assert rows_of(upload.transfer_log(), "scan_no", "token") == [(1, rules.token(b"\1"))]
+    assert rows_of(upload.log.rows(), "scan_no", "token") == [(1, rules.token(b"\1"))]
 
 
 def test_a_watched_folder_is_uploaded_as_it_changes(upload, tmp_path):
@@ -174,23 +200,24 @@ def test_a_watched_folder_is_uploaded_as_it_changes(upload, tmp_path):
     write_tree(tree, {"d__c__a.csv": b"one", "d__c__b.csv": b"", "notes": b""})
     for _ in range(2):
         upload.sync_folder(str(tree))
-    assert upload.last_scan_done() == 1
+    assert upload.log.last_closed() == 1
     write_tree(tree, {"d__c__a.csv": b"two"})
     for name in ("d__c__a.csv", "d__c__b.csv"):
         os.utime(tree / name, (1e9, 1e9))
     query = upload.watch_folder(str(tree), "1 hour")
     run_until(query, lambda: query.lastProgress)
-    sent = rows_of(upload.uploads.history(), "scan_no", "member_id", "file_bytes")
-    assert sent == [(1, "a", b"one"), (1, "b", b""), (2, "a", b"two")]
+    assert rows_of(upload.log.rows(), "scan_no", "member_id") == [(1, "a"), (1, "b"), (2, "a")]
+    sent = upload.catalog.store.changes("distribution_files").table.history()
+    assert rows_of(sent, "version", "member_id", "file_bytes") == [(0, "a", b"one"), (0, "b", b""), (1, "a", b"two")]
 
 
 def test_only_files_in_scope_are_uploaded(spark, empty_dir, upload, tmp_path):
     write_tree(tmp_path / "tree", dict.fromkeys(["d__c__a.csv", "d__c__a.json", "e__c__a.csv"], b""))
     upload.sync_folder(str(tmp_path / "tree"), Catalog(spark, empty_dir).scope("c/d", file_format="csv"))
-    assert rows_of(upload.transfer_log(), "file_path") == [("d__c__a.csv",)]
+    assert rows_of(upload.log.rows(), "file_path") == [("d__c__a.csv",)]
 
 
-def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path):
+def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path, files_hashed):
     def mention(dataset_id):
         values = ["", "", f"SHA-256={rules.token(dataset_id.encode())}"]
         entries = [{"key": f"{dataset_id}/m/distribution.{kind}", "values": values} for kind in ("csv", "json")]
@@ -205,7 +232,7 @@ def test_a_supplied_folder_gets_back_what_it_loses(spark, output, tmp_path):
     download = ContinuousDownload(catalog, str(folder), output, catalog.scope(["B", "C"], ["P"], "csv"), flatten=True)
     expected = {f"common/{name}/{name}__common__m.csv": name.encode() for name in "ABC"}
     assert rows_of(download.sync(), "dataset_id", "outcome") == [(name, "written") for name in "ABC"]
-    assert download.sync().isEmpty()
+    assert download.sync().isEmpty() and files_hashed.value == 3
 
     (folder / "common/A/A__common__m.csv").unlink()
     write_tree(folder, {"common/B/B__common__m.csv": b"edited", "own notes": b"kept"})

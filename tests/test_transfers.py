@@ -1,6 +1,7 @@
 """What the transfer jobs leave on disk and in their stores."""
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -8,10 +9,10 @@ import pytest
 from shelfmark import Catalog
 from shelfmark.functions.names import Layout
 from shelfmark.model import ADDRESS, MEMBER
-from shelfmark.operators import publishing
 from shelfmark.operators.uploads import OPEN_END, Validity
 from shelfmark.plans.files.jobs import verify_checksums
 from shelfmark.plans.transfers import jobs
+from shelfmark.sources import folders
 from shelfmark.sources.folders import list_folder
 from tests import odd_catalog
 from tests.brute_force import rules
@@ -22,6 +23,11 @@ from tests.odd_catalog import served
 TODAY = dt.date(2025, 7, 1)
 
 
+@pytest.fixture
+def catalog(spark, odd_dir, output):
+    return Catalog(spark, odd_dir, write_to=output.folder)
+
+
 def written_files(report, odd_dir):
     contents = {file.file_id: file.file_bytes for file in rules.Tables(odd_dir).distribution_files}
     return {row.target_path: contents[row.file_id] for row in report.collect() if row.outcome == "written"}
@@ -30,9 +36,10 @@ def written_files(report, odd_dir):
 @pytest.mark.parametrize(
     "job", [jobs.download_date_range, jobs.download_latest_forced, jobs.download_resume, jobs.download_requested_files]
 )
-def test_a_download_writes_exactly_the_files_it_reports(spark, odd_dir, output, job):
+def test_a_download_writes_and_hashes_exactly_the_files_it_reports(spark, odd_dir, output, files_hashed, job):
     report = job(spark, odd_dir, output.folder)
     assert files_below(output.path(jobs.DOWNLOAD_FOLDER)) == written_files(report, odd_dir)
+    assert files_hashed.value == report.where("outcome != 'kept'").count()
 
 
 def test_a_forced_download_replaces_files_but_not_by_failed_ones(spark, odd_dir, output):
@@ -67,8 +74,9 @@ def test_a_file_that_cannot_be_written_fails_alone(spark, tmp_path):
     assert files_below(tmp_path / "outer") == {"inner/common/D/fine/D.gz": b"not gzip"}
 
 
-def test_a_sync_download_writes_the_verified_main_files(spark, odd_dir, output):
+def test_a_sync_download_writes_the_verified_main_files(spark, odd_dir, output, files_hashed):
     report = jobs.sync_download(spark, odd_dir, output.folder).collect()
+    assert files_hashed.value == sum(row.outcome != "not_found" for row in report)
     files = rules.Tables(odd_dir).distribution_files
     main = {rules.address(file): file.file_bytes for file in files if file.file_name == file.file_format}
     assert {row.outcome for row in report} == {"written", "failed", "not_found"}
@@ -87,19 +95,19 @@ def test_only_sound_files_reach_the_verified_store(spark, odd_dir, output):
 
 
 @pytest.mark.parametrize(("job", "tree"), [(jobs.upload_named_files, "mirror"), (jobs.upload_directories, "outbox")])
-def test_uploaded_files_are_stored_once(spark, odd_dir, output, job, tree):
+def test_uploaded_files_are_stored_once(spark, odd_dir, output, catalog, job, tree):
     files = rules.scan(rules.Tables(odd_dir), tree)
     for _ in range(2):
         report = job(spark, odd_dir, output.folder)
     uploaded = rows_of(report.where("outcome = 'uploaded'"), *ADDRESS, "file_path")
-    stored = output.table(jobs.UPLOAD_STORE).history().select(*ADDRESS, "file_bytes", "created_date")
+    stored = catalog.store.changes("distribution_files").table.history().select(*ADDRESS, "file_bytes", "created_date")
     assert_same_rows(stored, [(*row[:4], files[row[4]].file_bytes, TODAY) for row in uploaded])
 
 
-def test_a_sync_upload_stores_the_greatest_path_of_each_address(spark, odd_dir, output):
+def test_a_sync_upload_stores_the_greatest_path_of_each_address(spark, odd_dir, output, catalog):
     sent = rows_of(jobs.sync_upload(spark, odd_dir, output.folder), *ADDRESS, "file_path")
     winners = map(max, rules.group(sent, lambda row: row[:4]).values())
-    assert_same_rows(output.table(jobs.UPLOAD_STORE).latest().select(*ADDRESS, "file_path"), winners)
+    assert_same_rows(catalog.store.uploaded_files().select(*ADDRESS, "file_path"), winners)
     outcomes = {row.outcome for row in output.table("sync_report").latest().collect()}
     assert outcomes == {"uploaded", "replaced", "bad_name", "unknown_dataset"}
 
@@ -114,14 +122,14 @@ def test_checked_uploads_are_stored_or_quarantined_whole(spark, odd_dir, output)
     assert_same_rows(quarantined.select("file_path", "reason", "file_bytes"), by_fate[False])
 
 
-def test_a_tree_on_disk_is_uploaded_with_its_empty_files_and_later_changes(spark, odd_dir, output, tmp_path):
-    catalog, tree, store = Catalog(spark, odd_dir), str(tmp_path / "tree"), output.table("store")
+def test_a_tree_on_disk_is_uploaded_with_its_empty_files_and_later_changes(catalog, tmp_path):
+    tree = str(tmp_path / "tree")
     write_tree(tree, {"a/b/BOND__common__v1.csv": b"", "BOND__common__v2.gz": b"one", "_notes": b"x"})
-    report = catalog.upload(tree, store.path, Validity(TODAY))
+    report = catalog.upload(tree, Validity(TODAY))
     assert rows_of(report, "outcome") == [("bad_name",), ("uploaded",), ("uploaded",)]
     write_tree(tree, {"BOND__common__v2.gz": b"two"})
-    catalog.upload(tree, store.path, Validity(TODAY, dt.date(2025, 1, 1), dt.date(2025, 1, 2)))
-    assert rows_of(store.merged(ADDRESS), "member_id", "file_bytes", "to_date") == [
+    catalog.upload(tree, Validity(TODAY, dt.date(2025, 1, 1), dt.date(2025, 1, 2)))
+    assert rows_of(catalog.store.uploaded_files(), "member_id", "file_bytes", "to_date") == [
         ("v1", b"", OPEN_END),
         ("v2", b"two", dt.date(2025, 1, 2)),
     ]
@@ -134,42 +142,92 @@ def test_a_folder_is_broadcast_only_if_it_really_is_small(spark, tmp_path):
         assert "Broadcast" not in executed_plan(paths.join(list_folder(spark, str(tmp_path)), "file_path"))
 
 
-def test_folders_on_disk_are_uploaded_under_flat_names(spark, odd_dir, output, tmp_path):
+def test_folders_on_disk_are_uploaded_under_flat_names(catalog, tmp_path):
     write_tree(tmp_path / "tree/common/BOND", {"f/sub/.empty.TXT": b"", "g/a": b"1", "g/b": b"2"})
-    Catalog(spark, odd_dir).upload(str(tmp_path / "tree"), output.path("store"), by_folder=True)
-    stored = rows_of(output.table("store").latest(), "file_name", "member_id", "file_format", "file_bytes")
+    catalog.upload(str(tmp_path / "tree"), by_folder=True)
+    stored = rows_of(catalog.store.uploaded_files(), "upload_name", "member_id", "file_format", "file_bytes")
     assert stored == [("f__sub__.empty.TXT", "f__sub__.empty", "txt", b"")]
 
 
-def test_bytes_from_memory_become_a_member(spark, odd_dir, output):
-    catalog, store = Catalog(spark, odd_dir), output.table("store")
-    catalog.upload_bytes(b"one", store.path, "BOND", file_format="dat", validity=Validity(TODAY))
-    refused = catalog.upload_bytes(b"two", store.path, "NOWHERE", "v1")
+def test_bytes_from_memory_become_a_member(catalog):
+    catalog.upload_bytes(b"one", "BOND", file_format="dat", validity=Validity(TODAY))
+    refused = catalog.upload_bytes(b"two", "NOWHERE", "v1")
     assert rows_of(refused, "outcome") == [("unknown_dataset",)]
-    assert rows_of(store.merged(ADDRESS), *ADDRESS, "file_bytes") == [("common", "BOND", "20250701", "raw", b"one")]
+    stored = rows_of(catalog.store.uploaded_files(), *ADDRESS, "file_bytes")
+    assert stored == [("common", "BOND", "20250701", "raw", b"one")]
 
 
-def test_publishing_replaces_whole_members_and_no_others(spark, output):
-    def frame(*rows):
-        return spark.createDataFrame([("c", *row) for row in rows], [*MEMBER, "n"])
+def test_an_upload_shows_in_listings_reads_and_downloads(catalog, tmp_path):
+    write_tree(tmp_path, {"any name.CSV": b"n\n7\n"})
+    catalog.upload_file(str(tmp_path / "any name.CSV"), "TYPES", "new")
+    assert rows_of(catalog.members("TYPES").rows, "member_id") == [("new",)]
+    assert catalog.sole_format("TYPES") == "csv"
+    assert ("common", "TYPES", "new", "csv", 4, rules.token(b"n\n7\n")) in rows_of(catalog.remote_state())
+    assert rows_of(catalog.read_files("TYPES", file_format="csv", schema="n int").rows, "n") == [(7,)]
+    catalog.download(str(tmp_path / "copy"), "TYPES", file_format="csv")
+    assert files_below(tmp_path / "copy") == {"common/TYPES/TYPES__common__new.csv": b"n\n7\n"}
 
-    store, start = output.table("rows"), dt.date(2025, 1, 1)
-    publishing.create_store(store, frame(("A", "m", 1), ("A", "m", 2), ("B", "m", 3)))
+
+def test_reading_back_reports_what_it_leaves_out_and_a_rerun_stores_nothing(spark, odd_dir, output, catalog):
+    first, second = (jobs.upload_and_read_back(spark, odd_dir, output.folder) for _ in range(2))
+    assert_same_rows(first, second)
+    for name in ("distribution_files", "series_members"):
+        assert catalog.store.changes(name).table.latest().isEmpty()
+    file_ids = rows_of(catalog.table("distribution_files"), "file_id")
+    assert len(file_ids) == len(set(file_ids))
+    reports = {"refused_uploads": "bad_name", "aborted_reads": "mismatch", "unreadable": "not_utf8"}
+    assert all((reason,) in rows_of(output.table(name).latest(), "reason") for name, reason in reports.items())
+
+
+def test_a_file_too_large_for_a_cell_is_moved_in_chunks_and_verified(catalog, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "CELL_BYTES", 1000)
+    content = random.Random(0).randbytes(11 * 2**20)
+    write_tree(tmp_path / "a tree", {"BOND__common__größer%41.gz": content})
+    assert rows_of(catalog.upload(str(tmp_path / "a tree")), "outcome", "token") == [("uploaded", rules.token(content))]
+    write_tree(tmp_path / "a tree", {"BOND__common__größer%41.gz": b"changed afterwards"})
+    assert rows_of(catalog.store.uploaded_files(), "file_bytes", "size_bytes") == [(None, len(content))]
+    catalog.download(str(tmp_path / "copy"), "BOND", "größer%41", "gz")
+    assert list(files_below(tmp_path / "copy").values()) == [content]
+
+    # Made-up damage to the stored copy.
+    write_tree(output.path("large_files"), dict.fromkeys(files_below(output.path("large_files")), content[:-1]))
+    report, _ = catalog.download(str(tmp_path / "second"), "BOND", "größer%41", "gz")
+    assert rows_of(report, "error") == [("checksum mismatch",)] and not files_below(tmp_path / "second")
+
+
+def test_a_file_that_has_gone_since_the_listing_is_refused_alone(catalog, tmp_path, monkeypatch):
+    def list_and_lose_one(spark, folder):
+        listing = list_folder(spark, folder)
+        (tmp_path / "tree/BOND__common__gone.csv").unlink()
+        return listing
+
+    monkeypatch.setattr(folders, "list_folder", list_and_lose_one)
+    write_tree(tmp_path / "tree", {"BOND__common__gone.csv": b"", "BOND__common__here.csv": b""})
+    report = catalog.upload(str(tmp_path / "tree"))
+    assert rows_of(report, "member_id", "outcome") == [("gone", "unreadable"), ("here", "uploaded")]
+
+
+def test_publishing_replaces_whole_members_and_no_others(spark, tmp_path):
+    def frame(*volumes):
+        return spark.createDataFrame(zip(volumes), "volume bigint")
+
+    stored = [{"dataset_id": name, "member_id": "m", "volume": volume} for volume, name in enumerate("AAB", 1)]
+    catalog, start = Catalog(spark, odd_catalog.write(tmp_path, {"series_rows": stored})), dt.date(2025, 1, 1)
     for _ in range(2):
-        publishing.publish(store, frame(("A", "m", 4)), Validity(TODAY, start, start))
-        publishing.publish(store, frame(("A", "m", 5), ("A", "m", 5)), Validity(TODAY, start), label="latest")
-    assert rows_of(publishing.stored_rows(store), "n") == [(3,), (4,), (5,), (5,)]
-    assert rows_of(publishing.stored_members(store).drop("catalog_id")) == [
-        ("A", "20250701", 2, TODAY, OPEN_END, TODAY),
-        ("A", "m", 1, start, start, TODAY),
-        ("B", "m", 1, None, None, None),
+        catalog.publish(frame(4), "A", "m", Validity(TODAY, start, start))
+        catalog.publish(frame(5, 5), "A", validity=Validity(TODAY, start))
+    assert rows_of(catalog.table("series_rows"), *MEMBER[1:], "volume", "from_date", "to_date", "created_date") == [
+        *[("A", "20250701", 5, TODAY, OPEN_END, TODAY)] * 2,
+        ("A", "m", 4, start, start, TODAY),
+        ("B", "m", 3, None, None, None),
     ]
+    listed = rows_of(catalog.table("series_members"), "member_id", "to_date")
+    assert listed == [("20250701", "2199-12-31"), ("m", "2025-01-01")]
 
 
-def test_published_members_may_differ_in_columns_but_not_in_types(spark, output):
-    store, dataset = output.table("rows"), spark.sql("select 'c' as catalog_id, 'A' as dataset_id")
-    publishing.publish(store, dataset.selectExpr("*", "1 as old"), Validity(TODAY), label="v1")
-    publishing.publish(store, dataset.selectExpr("*", "2 as new"), Validity(TODAY), label="v2")
+def test_published_members_may_differ_in_columns_but_not_in_types(spark, catalog):
+    catalog.publish(spark.sql("select 1 as old"), "A", "v1")
+    catalog.publish(spark.sql("select 2 as new"), "A", "v2")
     with pytest.raises(ValueError, match="other types"):
-        publishing.publish(store, dataset.selectExpr("*", "'text' as old"), Validity(TODAY), label="v3")
-    assert rows_of(publishing.stored_rows(store), "member_id", "old", "new") == [("v1", 1, None), ("v2", None, 2)]
+        catalog.publish(spark.sql("select 'text' as old"), "A", "v3")
+    assert rows_of(catalog.table("series_rows", "A"), "member_id", "old", "new") == [("v1", 1, None), ("v2", None, 2)]

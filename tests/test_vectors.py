@@ -6,9 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmark.operators.vectors import arrays, cells, indexes, keywords, nearest, prompts
+from shelfmark import Catalog
+from shelfmark.operators.vectors import arrays, cells, indexes, keywords, nearest, prompts, search
 from shelfmark.plans.vectors import jobs
+from shelfmark.sources.calls import select_calls
 from shelfmark.workspace import materialize
+from tests import odd_catalog
 from tests.brute_force.vectors import converged_k_means_cost
 from tests.comparing import assert_same_rows, rows_of
 from tests.expectations import expected_rows
@@ -52,9 +55,21 @@ def true_hits():
             yield at, rank, f"d{best:04}", float(scores[best])
 
 
-@pytest.mark.parametrize("rows_per_block", [400, 64], ids=["all blocks", "cells in reach"])
-def test_exact_search_of_a_large_index_equals_brute_force(queries, documents, rows_per_block):
-    hits = nearest.nearest(queries, documents, rows_per_block)
+@pytest.fixture(scope="module")
+def trained(documents):
+    assigned = materialize(cells.assign_cells(documents))
+    return assigned, materialize(cells.cell_centres(assigned))
+
+
+def share_of_pairs_compared(queries, centres, **options):
+    compared = nearest.probed_cells(queries, centres, **options).join(centres, cells.CELL)
+    possible = nearest.answerable(queries).join(centres, indexes.INDEX)
+    return compared.agg(F.sum("doc_count")).first()[0] / possible.agg(F.sum("doc_count")).first()[0]
+
+
+@pytest.mark.parametrize("has_cells", [False, True], ids=["all blocks", "cells in reach"])
+def test_exact_search_of_a_large_index_equals_brute_force(queries, documents, trained, has_cells):
+    hits = nearest.nearest_by_cells(queries, *trained, 64) if has_cells else nearest.nearest(queries, documents, 400)
     assert_same_rows(hits.select("request_id", "hit_rank", "doc_id", "score"), true_hits())
 
 
@@ -70,9 +85,10 @@ def test_the_short_list_loses_no_hit_among_near_ties(seed, count, limits):
         assert columns[rows == row].tolist() == expected.tolist()
 
 
-def test_approximate_search_of_a_large_index_finds_nearly_all_hits(queries, documents):
-    assigned = materialize(cells.assign_cells(documents, nearest.approximate_budget))
-    hits = nearest.nearest_approximately(queries, assigned, cells.cell_centres(assigned))
+def test_approximate_search_of_a_large_index_finds_nearly_all_hits_in_few_pairs(queries, trained):
+    assert share_of_pairs_compared(queries, trained[1]) < 0.15
+    assert share_of_pairs_compared(queries, trained[1], reach=1e9) == 1
+    hits = nearest.nearest_approximately(queries, *trained)
     expected = {(at, doc_id) for at, _, doc_id, _ in true_hits()}
     assert len(expected & set(rows_of(hits, "request_id", "doc_id"))) >= 0.95 * len(expected)
 
@@ -116,6 +132,17 @@ def test_saved_cells_serve_later_searches(spark, sample_dir, output):
     found = jobs.vector_approximate_search(spark, sample_dir, trained_dir=output.folder)
     expected = {(row[0], row[2]) for row in expected_rows(jobs.vector_knn_search, sample_dir)}
     assert len(expected & set(rows_of(found, "request_id", "doc_id"))) >= 0.95 * len(expected)
+    assert_same_rows(jobs.vector_approximate_search(spark, sample_dir), found)
+    asked = search.single_base_queries(select_calls(Catalog(spark, sample_dir).table("vector_requests"), "search"))
+    assert share_of_pairs_compared(asked, output.table(jobs.CELL_CENTRES).latest()) < 0.6
+
+
+def test_searches_read_the_stored_documents_and_not_the_bulk_calls(spark, odd_dir, tmp_path):
+    calls = odd_catalog.tables()["vector_requests"]
+    root = odd_catalog.write(tmp_path, {"vector_requests": calls})
+    jobs.vector_bulk_load(spark, root, root)
+    odd_catalog.write(tmp_path, {"vector_requests": [call for call in calls if call["verb"] == "search"]})
+    assert_same_rows(jobs.vector_knn_search(spark, root), expected_rows(jobs.vector_knn_search, odd_dir))
 
 
 def test_a_registered_template_is_chosen_by_package_and_task(queries, documents):
