@@ -124,4 +124,5 @@ def split_words(texts: pa.Array) -> Words:
     numbers = encoded.indices.to_numpy()
     is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[numbers]
     owners = owners_of(pc.list_value_length(pieces).to_numpy())[is_word]
-    return Words(encoded.dictionary, numbers[is_word].astype(np.intp), owners, np.bincount(owners, minlength=len(texts)))
+    per_text = np.bincount(owners, minlength=len(texts))
+    return Words(encoded.dictionary, numbers[is_word].astype(np.intp), owners, per_text)

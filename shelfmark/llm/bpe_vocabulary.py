@@ -75,7 +75,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         spellings[token] = written.translate(as_latin_1).encode("latin-1", "ignore")
     for spelling, token in special_tokens.items():
         spellings[token] = spelling
-    byte_tokens = np.array([ids[chr(256 + invisible.index(byte) if byte in invisible else byte)] for byte in range(256)])
+    as_written = {byte: code_point for code_point, byte in as_latin_1.items()}
+    byte_tokens = np.array([ids[chr(as_written.get(byte, byte))] for byte in range(256)])
 
     left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int64).reshape(-1, 3).T
     ranks, made_at = np.arange(len(merges)), np.full(len(spellings), -1)
@@ -101,7 +102,8 @@ def _check_kind(tokenizer: dict) -> None:
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token.get(option) for token in tokenizer["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
-    if "merges" not in model or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(extras):
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if "merges" not in model or not is_byte_level or any(extras):
         raise ValueError("Only byte-level BPE without a normalizer, affixes or dropout is supported.")
 
 

@@ -107,7 +107,9 @@ class Page:
             self._close()
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text)
+        if "&" in text:
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+        self._pieces.append(text)
         if self._in_link:
             self._link_chars += len(self._pieces[-1])
 
@@ -181,8 +183,8 @@ def _name_and_hint(tag: str, attributes: str) -> tuple[str, int]:
         return "", hint
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = f"{values.get('class', '')} {values.get('id', '')}"
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", ""))
-    if is_hidden or values.get("role") in _FURNITURE_ROLES:
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    if is_hidden or _HIDDEN_STYLE.search(values.get("style", "")) or values.get("role") in _FURNITURE_ROLES:
         hint = FURNITURE
     elif _FURNITURE_NAME.search(names):
         hint = max(hint, NAMED_LIKE_FURNITURE)

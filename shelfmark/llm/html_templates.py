@@ -119,23 +119,29 @@ def _tokenise(markups: pa.Array) -> list[list]:
     return [[[token[part] for token in tokens] for tokens in pages] for part in range(3)]
 
 
-def _equivalence_classes(tokenised: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """(host, class_id, support, is_record, members) for the frequent classes that hold markup."""
-    page = F.xxhash64("tokens").alias("page")
+def _occurrence_vectors(tokenised: DataFrame) -> DataFrame:
+    """Per (host, role, token): its vector's hash as class_id, its pages (support), its most in a page, its chars."""
     # Sorted, the occurrences of a token in a page are one run, so they are counted without a shuffle.
-    tokenised = tokenised.select("host", page, F.sort_array(F.arrays_zip("tokens", "roles", "chars")).alias("sorted"))
-    token_at = "get(sorted, {}).tokens".format
-    ends = F.expr(f"filter(sequence(0, size(sorted)), i -> not {token_at('i - 1')} <=> {token_at('i')})")
-    runs = F.expr("transform(slice(ends, 2, size(ends)), (end, i) -> struct(sorted[ends[i]] as first, end - ends[i] as n))")
-    counts = tokenised.withColumn("ends", ends).select("host", "page", F.inline(runs))
-    census = counts.groupBy("host", F.col("first.roles").alias("role"), F.col("first.tokens").alias("token")).agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("class_id"),
-        F.count("*").alias("support"),
-        F.max("n").alias("most"),
-        F.max("first.chars").alias("chars"),
+    in_order = F.sort_array(F.arrays_zip("tokens", "roles", "chars")).alias("sorted")
+    edges = F.expr("filter(sequence(0, size(sorted)), i -> not get(sorted, i - 1).tokens <=> get(sorted, i).tokens)")
+    runs = "transform(slice(edges, 2, size(edges)), (end, i) -> struct(sorted[edges[i]] as first, end - edges[i] as n))"
+    return (
+        tokenised.select("host", F.xxhash64("tokens").alias("page"), in_order)
+        .withColumn("edges", edges)
+        .select("host", "page", F.inline(F.expr(runs)))
+        .groupBy("host", F.col("first.roles").alias("role"), F.col("first.tokens").alias("token"))
+        .agg(
+            F.bit_xor(F.xxhash64("page", "n")).alias("class_id"),
+            F.count("*").alias("support"),
+            F.max("n").alias("most"),
+            F.max("first.chars").alias("chars"),
+        )
     )
 
-    hosts = stage(tokenised.groupBy("host").count())
+
+def _equivalence_classes(tokenised: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """(host, class_id, support, is_record, members) for the frequent classes that hold markup."""
+    census, hosts = _occurrence_vectors(tokenised), stage(tokenised.groupBy("host").count())
     is_frequent = F.col("support") >= F.greatest(F.lit(min_pages), min_share * F.col("count"))
     roles = census.join(hosts, "host").groupBy("host", "role").agg(
         F.collect_list(F.when(is_frequent, F.struct("token", "class_id", "support", "most"))).alias("frequent"),

@@ -89,7 +89,7 @@ def _inherit(page: Page, holds: Callable[[int], bool]) -> list[bool]:
 
 
 def _furniture(page: Page) -> list[bool]:
-    """Which elements are no part of an article by their markup. A mere name does not condemn the page's main wrapper."""
+    """Which elements are no part of an article by their markup. A mere name does not condemn the main wrapper."""
     elements = page.elements
     in_article = _inherit(page, lambda n: elements[n].tag in ("article", "main"))
     chars = _totals(page, page.blocks, lambda block: block.plain_chars)

@@ -100,6 +100,7 @@ def source_mix(
     spark: SparkSession, data_dir: str, *, weights: Mapping[str | None, float] | Sequence[float] = SOURCE_WEIGHTS
 ) -> DataFrame:
     """Decide how often a mix of the sources at their target weights takes each document."""
-    drawn = stage(mixing.with_draws(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size", "draw"))
+    docs = read_table(spark, data_dir, "documents")
+    drawn = stage(mixing.with_draws(docs).select("doc_id", "source", "size", "draw"))
     mixed = mixing.with_copies(drawn, mixing.plan_mix(drawn, weights))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "inclusion")

@@ -63,7 +63,7 @@ SENTENCES = {
     "unencumbered": r"\bfree and unencumbered software\b",
     "mit-grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "mit-notice": r"\bcopyright notice and this permission notice (?:\w+ ){0,4}shall be included in all copies\b",
-    "isc-grant": r"\bpermission to use copy modify and(?: or)? distribute this software for any purpose with or without\b",
+    "isc-grant": r"\bpermission to use copy modify and(?: or)? distribute this software for any purpose with or\b",
     "bsd-grant": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
     "bsd-source": r"\bredistributions of source code must retain the (?:above )?copyright notice\b",
     "bsd-binary": r"\bredistributions in binary form must reproduce the (?:above )?copyright notice\b",

@@ -36,8 +36,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("sentence_ids", "licenses", "license_category")
     relevant = F.filter(F.array(F.lower("text")), _may_be_about_rights)
-    sentences = F.filter(F.flatten(F.transform(relevant, lambda text: F.split(text, _SENTENCE_END))), _may_be_about_rights)
-    docs = with_computed(docs, sentence_ids=F.flatten(F.transform(F.transform(sentences, _normalise), _identifiers)))
+    sentences = F.flatten(F.transform(relevant, lambda text: F.split(text, _SENTENCE_END)))
+    normalised = F.transform(F.filter(sentences, _may_be_about_rights), _normalise)
+    docs = with_computed(docs, sentence_ids=F.flatten(F.transform(normalised, _identifiers)))
 
     has_sentences = F.size("sentence_ids") > 0
     docs = with_computed(docs, licenses=F.when(has_sentences, _findings(F.col("sentence_ids"))).otherwise(F.array()))
@@ -78,7 +79,7 @@ def _identifiers(sentence: Column) -> Column:
 
 
 def _findings(identifiers: Column) -> Column:
-    """'licence/rank of its category' per match. Each rule in turn replaces the identifiers it matches by its finding."""
+    """'licence/rank of its category' per match. Each rule in turn replaces what it matches by its finding."""
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "), F.lit(" "))
     for rule in RULES:
         finding = f"{rule.license.format('$1')}/{CATEGORIES.index(rule.category)}"

@@ -138,7 +138,7 @@ def _fill_levels(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     gives a level which is never too high, and is right for one of the claims, so the greatest of them is the answer.
     """
     fills_at = (F.col("limit") / F.col("weight")).alias("fills_at")
-    steps = claims.groupBy(*keys, "budget", fills_at).agg(F.sum("limit").alias("limit"), F.sum("weight").alias("weight"))
+    steps = claims.groupBy(*keys, "budget", fills_at).agg(*(F.sum(name).alias(name) for name in ("limit", "weight")))
     steps = with_preceding(steps, keys, ["fills_at"], F.sum, full=F.col("limit"), full_weight=F.col("weight"))
     steps = steps.fillna(0, ["full", "full_weight"])
     totals = steps.groupBy(*keys, "budget").agg(F.max(F.col("full_weight") + F.col("weight")).alias("all_weight"))

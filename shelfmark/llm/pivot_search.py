@@ -2,7 +2,7 @@
 
 Every vector's distances to some pivots are computed once. By the triangle inequality, the largest difference between
 the distances of a query and those of a candidate is a lower bound L on their distance, so their inner product is at
-most (|q|² + |x|² - L²) / 2. Candidates are scored in the order of that bound, until it falls below the k-th best score.
+most (|q|² + |x|² - L²) / 2. Candidates are scored in the order of that bound, until it is below the k-th best.
 
 Queries and candidates meet in blocks of bounded size, and only each block's best k leave a task. How many scores the
 bounds spare depends on the data: most for clustered vectors, next to none for noise in many dimensions.

@@ -100,8 +100,8 @@ def _content_view(texts: pa.Array) -> list[pa.Array]:
     shares += [count / n_words for count in counts]
     # The square root gives finer buckets to small shares, where a little makes a difference.
     buckets = np.minimum(np.sqrt(np.column_stack(shares)) * 16, 15).astype(np.int16)
-    commonest = _commonest(owners, uses, (words.hashes() % (_WORD_BUCKETS - 1) + 1).astype(np.int64)[numbers], len(texts))
-    view = np.column_stack([buckets, commonest])
+    word_buckets = (words.hashes() % (_WORD_BUCKETS - 1) + 1).astype(np.int64)
+    view = np.column_stack([buckets, _commonest(owners, uses, word_buckets[numbers], len(texts))])
     return [batches.as_lists(view.ravel(), np.full(len(texts), view.shape[1]))]
 
 

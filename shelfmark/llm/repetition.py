@@ -28,7 +28,7 @@ _SCHEMA = """
 
 
 class RepetitionLimits(NamedTuple):
-    """What a kept text may not exceed. The coverage limits are those of Rae et al., "Scaling Language Models" (2021)."""
+    """What a kept text may not exceed. Coverage limits are those of Rae et al., "Scaling Language Models" (2021)."""
 
     min_words: int = 50
     repeat_percent: int = 50
@@ -42,8 +42,8 @@ def judge_repetition(docs: DataFrame, limits: RepetitionLimits = RepetitionLimit
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (characters of ``SYMBOLS``).
     - ``n_dup_lines``: lines that have a word and equal an earlier line.
     - ``n_repeat_words``: words in three-word windows that occur twice or more, the first occurrence included.
-    - ``dup_line_coverage``, ``dup_ngram_coverage``: the share of ``word_chars`` inside lines, and inside n-grams of each
-      length in the limits, that repeat earlier ones. Overlaps count once.
+    - ``dup_line_coverage``, ``dup_ngram_coverage``: the share of ``word_chars`` inside lines, and inside n-grams of
+      each length in the limits, that repeat earlier ones. Overlaps count once.
     - ``base_failed``: too few words or too many repeat words. ``failed_rules`` names every rule that the text breaks,
       and ``kept`` says that there is none.
 

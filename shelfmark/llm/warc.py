@@ -139,8 +139,8 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 2**3
     """One row per logical record of the .warc and .warc.gz files below a folder.
 
     The columns are record_id, record_type, url, captured_at, content_type, page_id, refers_to_record, payload,
-    payload_bytes, payload_digest (hex SHA-1) and error. A revisit has no payload; see ``resolve_revisits``. Segments may
-    lie in any files in any order, and only they are shuffled. A record that was written twice is read twice.
+    payload_bytes, payload_digest (hex SHA-1) and error. A revisit has no payload; see ``resolve_revisits``. Segments
+    may lie in any files in any order, and only they are shuffled. A record that was written twice is read twice.
 
     Damage never fails the job. A record whose ``error`` is missing_segment, conflicting_segments, wrong_total_length,
     too_large (segments above ``max_record_bytes``) or bad_chunking has no payload; one with digest_mismatch keeps it.

@@ -64,7 +64,7 @@ def test_the_job_matches_the_library_on_odd_and_very_long_texts(spark, library,
 def test_decoding_broken_lists(spark, vocabulary, library):
     half_a_character = library.encode("😀").ids[:1]
     lists = [None, [], [64, None, -1, 10**6, 65], [*half_a_character, 64]]
-    decoded = bpe.decode(spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1), vocabulary)
+    decoded = bpe.decode(spark.createDataFrame(zip(lists), "token_ids array<int>").coalesce(1), vocabulary)
     assert [row.decoded for row in decoded.collect()] == ["", "", "ab", library.decode(lists[3])]
 
 

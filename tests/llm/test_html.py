@@ -11,8 +11,9 @@ from tests.helpers import configured
 from tests.llm.corpora import PAGES, prose
 
 MARKUP_PIECES = [
-    *("<p>", "</p>", "<div>", "</div>", "<li>", "<h1>", "<article>", "</article>", "<nav>", "<a href=x>", "<td>", "<br>"),
-    *("<!--", "-->", "<script>", "<span hidden>", "</span>", "<", ">", '="', "&#x110000;", "&", "text ", "\xa0"),
+    *("<p>", "</p>", "<div>", "</div>", "<li>", "<h1>", "<article>", "</article>", "<nav>", "<a href=x>", "<td>"),
+    *("<br>", "<!--", "-->", "<script>", "<span hidden>", "</span>", "<", ">", '="', "&#x110000;"),
+    *("&", "text ", "\xa0"),
 ]
 
 
@@ -85,7 +86,10 @@ def test_only_ordered_and_nested_classes_are_valid():
         ("<p>a <button>no</button><span hidden>no <span>no</span> no</span>b</p><form><p>no</form>", "a b"),
         ("<article><header><h1>T</h1>by me</header><p>x</p><aside>no</aside><div id=comments>no</div>", "T\nx"),
         ("<header><h1>Site</h1></header><main><p>x</p><ul><li>a<li>b</ul></main><div>no</div>", "x\na\nb"),
-        ("<form><div class='has-sidebar'><h1>T</h1><p>all of it</p></div><div class=cookie-bar>no</div></form>", "T\nall of it"),
+        (
+            "<form><div class='has-sidebar'><h1>T</h1><p>all of it</p></div><div class=cookie-bar>no</div></form>",
+            "T\nall of it",
+        ),
         ("<article><p><a href=1>all</a> <a href=2>links</a><ul><li><a href=1>no</a><li><a href=2>no</a>", "all links"),
         ("<nav>only</nav><article></article><footer>furniture</footer>", ""),
         ("<p>kept</p><script>never closed <p>", "kept"),

@@ -49,7 +49,8 @@ def test_odd_rows_with_no_usable_labels_or_one_kind(spark, labels, all_kept):
     assert all(row.kept == all_kept and (row.score == 0.5) == all_kept and row.label == "mine" for row in scored)
     for row in scored:
         for view, features in VIEWS.items():
-            assert all(0 <= bucket < feature.buckets for bucket, feature in zip(row[f"{view}_view"], features, strict=True))
+            placed = zip(row[f"{view}_view"], features, strict=True)
+            assert all(0 <= bucket < feature.buckets for bucket, feature in placed)
 
 
 def test_the_views_are_separate_and_independent_of_other_rows(spark):

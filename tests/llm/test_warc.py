@@ -90,7 +90,8 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
 
 def test_chunk_extensions_trailers_and_plain_bodies():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: CHUNKED\r\n\r\n"
-    assert warc_format.http_payload(head + b"A;x=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nA: b\r\n\r\n") == b"0123456789\r\n"
+    body = b"A;x=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nA: b\r\n\r\n"
+    assert warc_format.http_payload(head + body) == b"0123456789\r\n"
     assert warc_format.http_payload(b"HTTP/1.1 200 OK\r\n\r\n2\r\n\r\nab") == b"2\r\n\r\nab"
     for broken in (b"", b"3\r\nab\r\n0\r\n", b"-1\r\n", b"f" * 40 + b"\r\n"):
         with pytest.raises(ValueError):
