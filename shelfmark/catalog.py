@@ -309,6 +309,14 @@ class Catalog:
         Output(self.spark, self.store.folder).save_result("dataset_attributes", done.result)
         return done.report.withColumnRenamed("request_id", "row_no")
 
+    def _upload_member(
+        self, file: DataFrame, dataset: str, member_id: str, file_format: str, validity: Validity | None
+    ) -> DataFrame:
+        validity = validity or Validity(dt.date.today())
+        address = dict(zip(ADDRESS, map(F.lit, [*self._keys(dataset)[0], member_id, file_format])))
+        plan = uploads.plan_member_uploads(file.withColumns(address), self.table("datasets", dataset), validity.today)
+        return self.carry_out_uploads(plan, file, validity)
+
     def _keys(self, names: str | Sequence[str]) -> list[tuple[str, str]]:
         parts = (name.rpartition("/") for name in ([names] if isinstance(names, str) else names))
         return sorted({(catalog_id or self.default_catalog, identifier) for catalog_id, _, identifier in parts})

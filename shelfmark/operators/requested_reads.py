@@ -107,8 +107,8 @@ def answer_reads(
 
 def _contested_types(contents: DataFrame, wanted: Wanted) -> DataFrame:
     """Per address, the ``types`` of just those columns that have several somewhere in the dataset."""
-    surveyed = parquet_files.survey(contents, wanted.needed(), wanted.filters)
-    columns = materialize(surveyed.select(*ADDRESS, F.inline("stored")))
+    examined = parquet_files.examine(contents, wanted.needed(), wanted.filters)
+    columns = materialize(examined.select(*ADDRESS, F.inline("stored")))
     key = [*DATASET, "column_name"]
     contested = columns.groupBy(key).agg((F.min("stored_type") != F.max("stored_type")).alias("is_contested"))
     types = F.array(F.struct("column_name", "stored_type")).alias("types")

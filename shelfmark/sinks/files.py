@@ -5,6 +5,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,10 @@ def write_files(files: DataFrame, folder: str, rank: Column) -> DataFrame:
     staging = f"{root}/{STAGING_FOLDER}"
     filesystem.create_dir(staging)
 
+    def discard(name: str) -> None:
+        with suppress(OSError):
+            filesystem.delete_file(f"{staging}/{name}")
+
     def draft(path: str, content: bytes | None, large_file: dict | None = None) -> Iterator[tuple]:
         if content is None and large_file is None:
             yield None, None
@@ -40,20 +45,23 @@ def write_files(files: DataFrame, folder: str, rank: Column) -> DataFrame:
                     stream.writelines(_unchanged_chunks(large_file) if content is None else [content])
                 yield name, None
             except (OSError, ValueError) as error:
+                discard(name)
                 yield None, str(error)
 
     def place(path: str, name: str | None, winner: str | None, error: str | None) -> Iterator[tuple]:
+        is_winner = name is not None and name == winner
         try:
-            # A draft that is gone was dealt with by an earlier attempt of this task.
-            if name and filesystem.get_file_info(f"{staging}/{name}").is_file:
-                if name == winner:
-                    filesystem.create_dir(posixpath.dirname(f"{root}/{path}"))
-                    filesystem.move(f"{staging}/{name}", f"{root}/{path}")
-                else:
-                    filesystem.delete_file(f"{staging}/{name}")
+            # A draft that is gone was moved by an earlier attempt of this task.
+            if is_winner and filesystem.get_file_info(f"{staging}/{name}").is_file:
+                filesystem.create_dir(posixpath.dirname(f"{root}/{path}"))
+                filesystem.move(f"{staging}/{name}", f"{root}/{path}")
+            elif is_winner and not filesystem.get_file_info(f"{root}/{path}").is_file:
+                error = "the file could not be moved into place"
         except (OSError, ValueError) as failure:
             error = str(failure)
-        yield bool(name and name == winner and not error), error
+        if name and (error or not is_winner):
+            discard(name)
+        yield is_winner and not error, error
 
     def with_path(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_path", F.col("target_path"))

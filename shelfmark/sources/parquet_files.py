@@ -24,7 +24,7 @@ from shelfmark.model import Result, value_column
 from shelfmark.workspace import materialize, stage
 
 _DAMAGE = (pa.ArrowException, OSError, ValueError)
-_SURVEY = "stored array<struct<column_name: string, stored_type: string>>, error string"
+_FINDINGS = "stored array<struct<column_name: string, stored_type: string>>, error string"
 
 # Type name -> the test for the stored types that it can hold. Anything else is read as a String.
 _TYPE_FAMILIES = {
@@ -53,15 +53,15 @@ def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None,
     types among the files that agree in the ``unit`` columns, those files give no rows. Filters only spare work here.
     """
     file_key, unit = files.columns[0], [name for name in unit if name in files.columns]
-    surveyed = materialize(survey(files, schema, filters).withColumn("_unit", F.struct(F.lit(True), *unit)))
+    examined = materialize(examine(files, schema, filters).withColumn("_unit", F.struct(F.lit(True), *unit)))
     conflicts = (
-        surveyed.select("_unit", *unit, F.inline("stored"))
+        examined.select("_unit", *unit, F.inline("stored"))
         .groupBy("_unit", *unit, "column_name")
         .agg(F.sort_array(F.collect_set("stored_type")).alias("stored_types"))
         .where(F.size("stored_types") > 1)
     )
-    unreadable = surveyed.dropna(subset="error")
-    unusable = unreadable.union(lookup(surveyed, conflicts.select("_unit"), ["_unit"], "left_semi"))
+    unreadable = examined.dropna(subset="error")
+    unusable = unreadable.union(lookup(examined, conflicts.select("_unit"), ["_unit"], "left_semi"))
     usable = files.join(stage(unusable.select(file_key)), file_key, "left_anti")
     rejected = [
         unreadable.drop("stored", "_unit").withColumn("reason", F.lit("unreadable_file")),
@@ -70,14 +70,14 @@ def parse_parquet(files: DataFrame, schema: StructType, filters: Filters | None,
     return Result(_decode(usable, schema, filters), union_all(rejected))
 
 
-def survey(files: DataFrame, schema: StructType, filters: Filters | None = None) -> DataFrame:
+def examine(files: DataFrame, schema: StructType, filters: Filters | None = None) -> DataFrame:
     """Replace ``file_bytes`` by the ``stored`` columns that the footer names, or by an ``error``.
 
     The parts that a read with this schema and these filters would decode are tried, so their damage shows here.
     """
     wanted = to_arrow_schema(schema)
 
-    def examine(content: bytes | None) -> Iterator[tuple[list | None, str | None]]:
+    def describe(content: bytes | None) -> Iterator[tuple[list | None, str | None]]:
         try:
             file = pq.ParquetFile(pa.BufferReader(content or b""))
             for _, rows in _wanted_rows(file, wanted, filters):
@@ -86,7 +86,7 @@ def survey(files: DataFrame, schema: StructType, filters: Filters | None = None)
         except _DAMAGE as error:
             yield None, repr(error)
 
-    return expand_rows(files, ["file_bytes"], examine, _SURVEY)
+    return expand_rows(files, ["file_bytes"], describe, _FINDINGS)
 
 
 def stored_columns(files: DataFrame) -> DataFrame:

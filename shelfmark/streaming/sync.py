@@ -60,9 +60,11 @@ class ContinuousUpload:
         offers = stage(sync.offers_by_scan(states, held))
         uploads = offers.where("is_upload")
 
-        # The rest of a scan can overrule what its first part sent, so those addresses get their last offer too.
+        # Each address gets its last upload. If the rest of a scan overrules what its first part sent, and so leaves no
+        # upload, the address gets that scan's true offer back.
         touched = union_all([uploads, self.log.open_rows()]).select(ADDRESS).distinct()
-        sent = stage(last_per_key(offers, ADDRESS, "scan_no").join(touched, ADDRESS, "left_semi"))
+        deciding = last_per_key(offers, ADDRESS, F.when(F.col("is_upload"), F.col("scan_no")), -F.col("scan_no"))
+        sent = stage(deciding.join(touched, ADDRESS, "left_semi"))
         load = load or partial(attach_contents, files=scans, key=trees.SCANNED_FILE)
         failed = self.catalog.store.put_files(sent, load, Validity(self._today or dt.date.today()))
         if failure := failed.first():

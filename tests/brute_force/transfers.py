@@ -91,7 +91,8 @@ def upload_named_files(tables):
 
 def upload_and_read_back(tables):
     local, passing = rules.scan(tables, "mirror"), rules.passing_files(tables) | {None}
-    served, listed = rules.group(tables.distribution_files, rules.address), set(map(rules.member, tables.series_members))
+    served = rules.group(tables.distribution_files, rules.address)
+    listed = set(map(rules.member, tables.series_members))
     for path, outcome, *details in upload_named_files(tables):
         if outcome == "uploaded":
             address = tuple(details[:4])

@@ -39,7 +39,7 @@ def test_the_rows_of_a_hot_member_are_read_by_several_tasks(skewed):
 
 
 def test_the_files_of_a_hot_dataset_are_judged_by_several_tasks(skewed):
-    no_headers = ["string(null) as checksum_text", "string(null) as checksum_algorithm"]
+    no_headers = ["text as file_name", "string(null) as checksum_text", "string(null) as checksum_algorithm"]
     files = skewed.selectExpr("catalog_id", "key as dataset_id", "binary(text) as file_bytes", *no_headers)
     datasets = skewed.where("id < 100").selectExpr("catalog_id", "key dataset_id", "array('Glue') delivery_channels")
     verified = integrity.verify(files, datasets)

@@ -76,7 +76,7 @@ def test_names_filters_and_columns_reach_the_scan(spark, catalog):
 
 @pytest.mark.parametrize(("expression", "member_id"), [("20250301:20250331", "20250301"), ("latest", "v9")])
 def test_only_the_partitions_of_selected_members_are_opened(spark, catalog, tmp_path, expression, member_id):
-    for name in ("datasets", "series_members"):
+    for name in ("datasets", "series_members", "distribution_files"):
         catalog.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
     rows = catalog.table("series_rows", "BOND").where("member_id in ('20250301', '20250601', 'v9')")
     rows.write.partitionBy("member_id").parquet(f"{tmp_path}/series_rows.parquet")
@@ -112,7 +112,12 @@ def test_a_verified_read_reports_all_that_it_leaves_out(spark, odd_dir, output):
     jobs.read_verified_csv_by_date(spark, odd_dir, output.folder)
     aborted = output.table("aborted_datasets").latest()
     assert rows_of(aborted, "dataset_id", "reason") == [("BROKEN", "mismatch"), ("BROKEN", "missing")]
-    assert rows_of(output.table("malformed_records").latest(), "record_no", "line") == [(1, "A;60,5;100"), (2, "short")]
+    assert rows_of(output.table("malformed_records").latest(), "reason", "record_no", "line") == [
+        *[("bad_quoting", None, None)] * 2,
+        ("malformed_record", 1, "A;60,5;100"),
+        ("malformed_record", 2, "short"),
+        ("not_utf8", None, None),
+    ]
     assert ("common", "bond", "not_subscribed") in rows_of(output.table("refused_datasets").latest())
 
 
@@ -120,7 +125,11 @@ def test_a_verified_read_reports_all_that_it_leaves_out(spark, odd_dir, output):
     ("job", "name", "reasons"),
     [
         (jobs.read_parquet_distributions, "parquet_files", [("conflicting_types", 1), ("unreadable_file", 3)]),
-        (jobs.read_zipped_distributions, "archives", [("malformed_record", 2), ("unreadable_archive", 3)]),
+        (
+            jobs.read_zipped_distributions,
+            "archives",
+            [("bad_quoting", 2), ("malformed_record", 2), ("not_utf8", 1), ("unreadable_archive", 3)],
+        ),
         (jobs.read_json_distributions, "json_lines", [("no_json_object", 9)]),
     ],
 )
@@ -141,8 +150,8 @@ def test_every_unread_csv_file_and_record_is_quarantined(spark, odd_dir, output)
 
 
 def test_irregular_csv_is_reported_or_on_request_read(spark, output, tmp_path):
-    irregular = served("D", "a", "csv", b'item;n\n5" pipe;1\n'), served("D", "b", "csv", "item,n\ncafé,2".encode("latin-1"))
-    catalog = serving(spark, tmp_path / "tables", *irregular)
+    irregular = {"a": b'item;n\n5" pipe;1\n', "b": "item,n\ncafé,2".encode("latin-1")}
+    catalog = serving(spark, tmp_path / "tables", *(served("D", name, "csv", data) for name, data in irregular.items()))
     strict, lenient = (catalog.read_files("D", ":", None, "item string, n int", delimiter=each) for each in (",", None))
     assert strict.rows.isEmpty() and rows_of(strict.rejected, "reason") == [("bad_quoting",), ("not_utf8",)]
     assert rows_of(lenient.rows, "item", "n") == [('5" pipe', 1), ("café", 2)] and lenient.rejected.isEmpty()

@@ -119,7 +119,7 @@ def test_refused_calls_are_quarantined_once_with_their_reason(spark, odd_dir, ou
         (jobs.register_catalog_attributes, "catalog_attributes", "outcome = 'invalid'"),
     ],
 )
-def test_a_load_quarantines_its_invalid_rows_and_adds_nothing_when_repeated(spark, odd_dir, output, job, name, is_refused):
+def test_a_load_quarantines_invalid_rows_and_adds_nothing_if_repeated(spark, odd_dir, output, job, name, is_refused):
     refused = rows_of(job(spark, odd_dir, output.folder).where(is_refused), "request_id")
     assert refused and rows_of(output.quarantine(name).latest(), "request_id") == refused
     job(spark, odd_dir, output.folder)
@@ -186,7 +186,8 @@ def test_an_edited_attribute_sheet_is_upserted(spark, odd_dir, output, tmp_path,
     catalog = Catalog(spark, odd_dir, write_to=output.folder)
     before = catalog.table("dataset_attributes").count()
     report = catalog.load_attribute_sheets(str(tmp_path / "sheet.csv"), "BARE")
-    assert [row.outcome for row in report.orderBy("row_no").collect()] == ["replaced", *["stored"] * 2, *["invalid"] * 2]
+    outcomes = [row.outcome for row in report.orderBy("row_no").collect()]
+    assert outcomes == ["replaced", *["stored"] * 2, *["invalid"] * 2]
     stored = rows_of(catalog.table("dataset_attributes", "BARE"), "attribute_id", "attribute_index", "source_name")
     assert stored == [("007", 2, 'a,"b"\r\nc'), ("null", -1, None)]
     assert catalog.table("dataset_attributes").count() == before + 2

@@ -152,7 +152,8 @@ def test_scans_may_span_batches_and_restarts(spark, odd_dir, output, tmp_path):
             forget_last_commits(output)
     expected = expected_rows(sync_continuous, odd_dir)
     assert_same_rows(result, expected)
-    stored = rows_of(Catalog(spark, growing.root, write_to=output.folder).store.uploaded_files(), *ADDRESS, "file_bytes")
+    store = Catalog(spark, growing.root, write_to=output.folder).store
+    stored = rows_of(store.uploaded_files(), *ADDRESS, "file_bytes")
     assert {row[:4]: rules.token(row[4]) for row in stored} == {row[1:5]: row[6] for row in expected}
 
     growing.add(mirror[:1])
