@@ -11,17 +11,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send a few slices at a time, unless the session sets a limit of its own.
+
+    By default a batch is 10,000 texts, of which the JVM and Python each hold several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut texts, or lists, into runs of about ``limit`` bytes, or elements. Structs go by their first field."""
     bulk = values.field(0) if pa.types.is_struct(values.type) else values
@@ -37,6 +47,7 @@ def with_results(
 
     Only ``source`` travels to Python. The generator around the call keeps the optimizer from repeating it.
     """
+    limit_batches(frame.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -63,6 +74,7 @@ def sum_counts(frame: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], N
         cells = np.flatnonzero(table)
         yield pa.record_batch([cells, table.ravel()[cells]], ["cell", "n"])
 
+    limit_batches(frame.sparkSession)
     cells = frame.mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(shape, np.int64)
     total.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
