@@ -41,15 +41,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def decode_slice(lists: pa.Array) -> list[list[str]]:
-        ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
-        unknown = (ids < 0) | (ids >= len(vocabulary.spellings))
-        data, offsets = batches.unpack(vocabulary.spellings.take(pa.array(ids, mask=unknown)))
-        texts = batches.pack(data, offsets[batches.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
-        return [[text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]]
+        return [decode_lists(lists, vocabulary)]
 
     return batches.with_results(encoded, F.col("token_ids"), decode_slice, "decoded string", batches.SLICE_BYTES // 4)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> list:
+        lists = encode_texts(texts, vocabulary)
+        return [lists, decode_lists(lists, vocabulary)]
+
+    schema = "token_ids array<int>, decoded string"
+    return batches.with_results(docs, F.col("text"), both, schema, 2 * batches.SLICE_BYTES)
+
+
+def decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> list[str]:
+    """One text per list of tokens."""
+    ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
+    unknown = (ids < 0) | (ids >= len(vocabulary.spellings))
+    data, offsets = batches.unpack(vocabulary.spellings.take(pa.array(ids, mask=unknown)))
+    texts = batches.pack(data, offsets[batches.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """One list of tokens per text. Each distinct word is encoded once."""
     data, text_offsets = batches.unpack(texts)

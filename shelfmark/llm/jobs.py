@@ -58,9 +58,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of its tokens and of the decoded text."""
-    vocabulary = load_vocabulary(tokenizer_path)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_path)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
