@@ -5,6 +5,8 @@ return the columns of the documents. ``run`` stores each result in the cluster's
 reads it, so a lost executor costs no more than its own tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,23 @@ from shelfmark.llm.quality_views import describe
 from shelfmark.llm.repetition import judge_repetition
 from shelfmark.workspace import stage
 
+_DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects. Without labels, all stay."""
-    described = describe(_beside_own_row(docs, "doc_id", "text", "lang", "source", "n_chars"))
-    model = quality.co_train(described, read_table(spark, data_dir, "labels"))
-    return quality.score_quality(described, model).where("kept").select("row.*")
+    labels = read_table(spark, data_dir, "labels")
+
+    def judge(rows: DataFrame) -> DataFrame:
+        described = describe(rows)
+        return quality.score_quality(described, quality.co_train(described, labels))
+
+    return _kept_by(judge, docs)
 
 
 def drop_repetitive_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that repeat themselves or are too short, as null and empty texts are."""
-    return judge_repetition(_beside_own_row(docs, "text")).where("kept").select("row.*")
+    return _kept_by(judge_repetition, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The tokens of every row, and whether they decode to its text. A null text has none."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
@@ -70,6 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _beside_own_row(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs and the whole row, whose columns thus come back untouched, whatever their names."""
-    return docs.select(*inputs, F.struct("*").alias("row"))
+def _kept_by(judge: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """The rows that an operator marks as kept. Extra columns pass it under neutral names, so that none is replaced."""
+    rows = docs.toDF(*(name if name in _DOCUMENT_COLUMNS else f"extra_{at}" for at, name in enumerate(docs.columns)))
+    return judge(rows).where("kept").select(rows.columns).toDF(*docs.columns)
