@@ -27,8 +27,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 # The part of each language's n-gram distribution that is taken from all languages together.
 _SMOOTHING = 0.02
-# Names and loan words fit any text, so no single word may count for more than this against a language.
-_LEAST_LIKELIHOOD = 1e-3
+# Names and loan words fit any text, so a word counts against a language by a factor of at most this plus the number
+# of words. That excuses about one stray word however long a text is, but never a passage.
+_STRAY_ODDS = 1000
 # A text has settled when a step moves no share, and its log-likelihood, by more than these.
 _SHARE_TOLERANCE, _FIT_TOLERANCE = 1e-3, 0.5
 
@@ -126,8 +127,7 @@ def _word_likelihoods(words: pa.Array, model: LanguageModel) -> np.ndarray:
         for total, log_probabilities in zip(logs, model.log_probabilities):
             total += np.bincount(word, log_probabilities.take(bucket), len(words))
     # The n-grams of each length tell of the same letters, so their evidence is averaged rather than added.
-    relative = np.exp((logs - logs.max(axis=0)) / (LONGEST_NGRAM - 1))
-    return np.maximum(relative, _LEAST_LIKELIHOOD).astype(np.float32)
+    return np.exp((logs - logs.max(axis=0)) / (LONGEST_NGRAM - 1)).astype(np.float32)
 
 
 def fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +155,7 @@ def fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarr
 def _select_languages(likelihoods: np.ndarray, lengths: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The shares within each text's selected set (texts by languages), and the score of its main language."""
     texts = np.arange(len(lengths))
+    likelihoods = np.maximum(likelihoods, np.repeat((1 / (_STRAY_ODDS + lengths)).astype(np.float32), lengths))
     alone = np.add.reduceat(np.log(likelihoods), batches.offsets_of(lengths)[:-1], axis=1, dtype=float)
     unrestricted, best_fit = fit_mixtures(likelihoods, lengths, np.ones_like(alone, bool))
     first, *others = np.argsort(-unrestricted, axis=0, kind="stable")
