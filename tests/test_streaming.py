@@ -154,7 +154,10 @@ def test_scans_may_span_batches_and_restarts(spark, odd_dir, output, tmp_path):
     assert_same_rows(result, expected)
     store = Catalog(spark, growing.root, write_to=output.folder).store
     stored = rows_of(store.uploaded_files(), *ADDRESS, "file_bytes")
-    assert {row[:4]: rules.token(row[4]) for row in stored} == {row[1:5]: row[6] for row in expected}
+    # One cut sends a file that a greater path of the same scan overrules. That address gets its own content back.
+    overruled = ("common", "BOND", "20250301", "csv")
+    restored = {overruled: rules.remote_tokens(rules.Tables(odd_dir))[overruled]}
+    assert {row[:4]: rules.token(row[4]) for row in stored} == {row[1:5]: row[6] for row in expected} | restored
 
     growing.add(mirror[:1])
     assert_same_rows(sync_continuous(spark, growing.root, output.folder), expected)
