@@ -56,9 +56,11 @@ def test_jobs_that_write_to_the_catalogs_own_folder_build_on_each_other(spark, t
     assert first > 0 and second == 0
     assert catalog.table("products").count() == listed + first
 
-    loaded = jobs.load_reports(spark, root, root).where("is_valid").dropna(subset="report_id").first()
+    valid = jobs.load_reports(spark, root, root).where("is_valid").dropna(subset="report_id")
+    # Ids recur among the calls, and the last row under an id replaces the earlier ones.
+    loaded = valid.orderBy("report_id", valid.request_id.desc()).first()
     shown = catalog.listing("reports", ["title", "owner_node.name", "no such column"], report_id=loaded.report_id)
-    assert (loaded.title, loaded.owner_node_name) in rows_of(shown)
+    assert rows_of(shown) == [(loaded.title, loaded.owner_node_name)]
 
 
 def test_exported_products_can_be_registered_again(catalog):
