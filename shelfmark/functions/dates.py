@@ -6,6 +6,7 @@ and do not depend on the session's time zone.
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -132,6 +133,28 @@ class DateRange:
             return F.lit(True)
         return F.rpad(_without_separators(member_id), 14, "0").between(self.low, self.high)
 
+    def excluded_spans(self) -> list[tuple[str, str]]:
+        """Spans of text, each from its start to just before its end, that hold no identifier of the range.
+
+        An identifier that follows a bound's spelling up to a digit beyond the bound is outside however it goes on.
+        Unlike a stamp, such spans can be held against the least and greatest identifier of a row group.
+        """
+        if self.low == "":
+            return []
+        earlier = {(f"{head}0", head + digit) for head, digit in _digits_of_day(self.low)}
+        later = {(head + _after(digit), head + _after("9")) for head, digit in _digits_of_day(self.high)}
+        return sorted((start, end) for start, end in earlier | later if start < end)
+
+
+def _digits_of_day(stamp: str) -> Iterator[tuple[str, str]]:
+    """Each digit of a stamp's day, as yyyyMMdd and as yyyy-MM-dd, after the text that precedes it."""
+    for day in (stamp[:8], f"{stamp[:4]}-{stamp[4:6]}-{stamp[6:8]}"):
+        yield from ((day[:at], character) for at, character in enumerate(day) if character.isdigit())
+
+
+def _after(character: str) -> str:
+    return chr(ord(character) + 1)
+
 
 def _bound(side: str) -> str:
     if not side:

@@ -37,11 +37,14 @@ def select_members(members: DataFrame, expression: str) -> DataFrame:
 
 
 def may_be_selected(expression: str) -> Column:
-    """A condition on ``member_id`` alone that all selected members meet. It prunes partitions before any join."""
+    """A condition on ``member_id`` alone that all selected members meet. It prunes partitions and row groups."""
     if expression == LATEST:
         return F.lit(True)
-    member_id = F.col("member_id")
-    return DateRange.parse(expression).may_contain(member_id) if ":" in expression else member_id == expression
+    if ":" not in expression:
+        return F.col("member_id") == expression
+    limits = DateRange.parse(expression)
+    beside_spans = (f"(member_id < '{start}' or member_id >= '{end}')" for start, end in limits.excluded_spans())
+    return F.expr(" and ".join(beside_spans) or "true") & limits.may_contain("member_id")
 
 
 def members_in_ranges(members: DataFrame, ranges: Sequence[str]) -> DataFrame:

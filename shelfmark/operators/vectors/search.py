@@ -1,12 +1,14 @@
 """Answer search calls with their nearest neighbours, in one knowledge base or in several at once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.frames import with_computed
 from shelfmark.functions.json_values import parse_object
 from shelfmark.operators.vectors.bulk import DOCUMENT
-from shelfmark.operators.vectors.nearest import QUERY, nearest
+from shelfmark.operators.vectors.nearest import QUERY
 from shelfmark.workspace import materialize
 
 DEFAULT_SIZE = 10
@@ -71,11 +73,11 @@ def client_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def search_many_bases(calls: DataFrame, documents: DataFrame) -> DataFrame:
+def search_many_bases(calls: DataFrame, find_hits: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Answer the calls that name several knowledge bases with one ranking each.
 
-    A clause's candidates are its best k of every base, with similarities scaled to between 0 and 1. A document's
-    score is the mean over the call's clauses, counting 0 where it is no candidate.
+    A clause's candidates are its best k of every base, as ``find_hits`` gives them, with similarities scaled to between
+    0 and 1. A document's score is the mean over the call's clauses, counting 0 where it is no candidate.
     """
     queries = materialize(search_queries(calls).where("base_count > 1"))
     clause = Window.partitionBy("request_id", "clause_no")
@@ -85,7 +87,7 @@ def search_many_bases(calls: DataFrame, documents: DataFrame) -> DataFrame:
     total = F.aggregate(F.sort_array(F.collect_list("scaled")), F.lit(0.0), lambda so_far, part: so_far + part)
     ranking = Window.partitionBy("request_id").orderBy(F.desc("score"), "knowledge_base", "doc_id")
     return (
-        nearest(queries, documents)
+        find_hits(queries)
         .join(queries.select(*QUERY, "size", "clause_count"), QUERY)
         .repartition("request_id")
         .withColumn("scaled", scaled)

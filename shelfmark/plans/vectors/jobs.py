@@ -90,9 +90,10 @@ def vector_knn_search(
     return hits.select("request_id", "hit_rank", "doc_id", "score", "content", "embedding")
 
 
-def vector_multi_base_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_multi_base_search(spark: SparkSession, data_dir: str, *, trained_dir: str | None = None) -> DataFrame:
     """Answer all searches over several knowledge bases, merging the hits of their clauses into one ranking."""
-    return search.search_many_bases(select_calls(_requests(spark, data_dir), "search"), _documents(spark, data_dir))
+    calls, documents = select_calls(_requests(spark, data_dir), "search"), _documents(spark, data_dir)
+    return search.search_many_bases(calls, lambda queries: _exact_hits(queries, documents, trained_dir))
 
 
 def vector_text_hybrid_search(spark: SparkSession, data_dir: str, *, keyword_weight: float = 0.5) -> DataFrame:

@@ -54,6 +54,20 @@ def test_a_range_selects_the_same_members_however_it_is_checked(spark, expressio
     assert all(may >= must for may, must in zip(apply(spark, date_range.may_contain, LABELS), expected))
 
 
+@settings(database=None)
+@given(
+    st.lists(st.dates(dt.date(2024, 10, 1), dt.date(2025, 3, 31)), min_size=3, max_size=3).map(sorted),
+    st.lists(st.sampled_from(["", "", "", *" :T-"]), min_size=8, max_size=8),
+    st.sampled_from(["", "T23:59", "235959"]),
+)
+def test_no_spelling_of_a_day_in_a_range_lies_in_an_excluded_span(days, separators, time):
+    start, day, end = days
+    spellings = [f"{day:%Y%m%d}", str(day), "".join(map("".join, zip(separators, f"{day:%Y%m%d}")))]
+    for bounds in [(start, end), (None, end), (start, None), (day, day)]:
+        spans = dates.DateRange.parse(dates.date_range(*bounds)).excluded_spans()
+        assert not any(first <= spelling + time < beyond for first, beyond in spans for spelling in spellings)
+
+
 def test_dates_and_times_make_a_range():
     expression = dates.date_range(dt.datetime(2025, 3, 1, 9, 30), dt.date(2025, 3, 31))
     assert dates.DateRange.parse(expression) == dates.DateRange("20250301093000", "20250331235959")

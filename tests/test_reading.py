@@ -91,6 +91,23 @@ def test_only_the_partitions_of_selected_members_are_opened(spark, catalog, tmp_
     assert rows_of(in_place.read("BOND", "v10", ["volume"]).rows, "volume") == [(1,)]
 
 
+@pytest.mark.parametrize("spelling", ["%Y%m%d", "%Y-%m-%dT06:30"])
+def test_only_the_row_groups_of_a_range_are_decoded(spark, tmp_path, spelling):
+    months = [(2024, 3), (2025, 2), (2025, 3), (2025, 4), (2025, 11)]
+    days = [dt.date(*month, day) for month in months for day in (1, 28)]
+    rows = [{"dataset_id": "D", "member_id": day.strftime(spelling), "volume": at} for at, day in enumerate(days)]
+    tables = {"datasets": [{"dataset_id": "D", "status": "Subscribed"}], "series_members": rows, "series_rows": rows}
+    root, path = odd_catalog.write(tmp_path, tables), tmp_path / "series_rows.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=2, use_dictionary=False)
+    # Made-up damage to the other months, which would fail the read if their row groups were decoded.
+    content, footer = bytearray(path.read_bytes()), pq.read_metadata(path)
+    for group in (0, 1, 3, 4):
+        start = footer.row_group(group).column(footer.schema.names.index("volume")).data_page_offset
+        content[start : start + 16] = b"\xff" * 16
+    path.write_bytes(content)
+    assert rows_of(Catalog(spark, root).read("D", "20250301:20250331", ["volume"]).rows, "volume") == [(4,), (5,)]
+
+
 def test_one_dataset_is_read_under_its_declared_schema(catalog):
     read = catalog.read_files("BOND", "sample", file_names=["csv"])
     assert read.rows.dtypes[-3:] == [("instrument", "string"), ("price", "double"), ("volume", "bigint")]

@@ -137,6 +137,12 @@ def test_saved_cells_serve_later_searches(spark, sample_dir, output):
     assert share_of_pairs_compared(asked, output.table(jobs.CELL_CENTRES).latest()) < 0.6
 
 
+@pytest.mark.parametrize("job", [jobs.vector_knn_search, jobs.vector_multi_base_search])
+def test_exact_searches_give_the_same_hits_from_saved_cells(spark, odd_dir, output, job):
+    jobs.train_vector_cells(spark, odd_dir, output.folder)
+    assert_same_rows(job(spark, odd_dir, trained_dir=output.folder), expected_rows(job, odd_dir))
+
+
 def test_searches_read_the_stored_documents_and_not_the_bulk_calls(spark, odd_dir, tmp_path):
     calls = odd_catalog.tables()["vector_requests"]
     root = odd_catalog.write(tmp_path, {"vector_requests": calls})
