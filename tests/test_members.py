@@ -1,4 +1,4 @@
-"""A long member listing must stay off the driver, however small its files are."""
+"""A long member listing must not be broadcast, however small its files are."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +63,12 @@ def test_requests_are_resolved_without_a_broadcast(requests, listing):
     assert_shuffled_to(unanswered, ["dt_str", "reason"], [("20250301:", "no_members")])
 
 
+def test_unanswered_requests_are_found_without_an_adaptive_broadcast(spark, requests, listing):
+    with configured(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10mb"}):
+        unanswered = members.resolve_requests(requests, listing).rejected
+        assert_shuffled_to(unanswered, ["request_id", "reason"], [(3, "no_members")])
+
+
 def test_addresses_are_selected_without_a_broadcast(requests, listing):
     addresses = members.selected_addresses(requests.select(members.SELECTION), listing)
     expected = [("7", member) for found in SELECTED.values() for member in found]
